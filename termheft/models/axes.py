@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termheft.models.sparse import UnitVectors
+from termheft.models.sparse import UnitVectors, per_column
 from termheft.operators.matrix import TermMatrix
 from termheft.session import side_by_side
 from termheft.sources.scratch import materialize
@@ -72,11 +72,11 @@ def _dominant_basis(
 ) -> DataFrame:
     """Iterate until the energy still to be gained is estimated to be under `energy_gap`.
 
-    On the flattest spectra that remainder shrinks like 1/p over p passes, so it is about p times the
-    last gain. On any steeper one it is less.
+    On the flattest spectra that remainder shrinks like 1/p over p passes, so it is about p times
+    the last gain. On any steeper one it is less.
     """
-    noise = [F.xxhash64(F.lit(column), "term") / 2.0**63 for column in range(width)]
-    basis = vectors.terms.select("term_key", F.array(*noise).alias("factor"))
+    noise = per_column("xxhash64({}, term) / pow(2, 63)", range(width))
+    basis = vectors.terms.select("term_key", noise.alias("factor"))
     captured = 0.0
     for number in range(1, max_passes + 1):
         basis = materialize(basis, "basis")

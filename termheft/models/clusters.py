@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termheft.models.sparse import UnitVectors
+from termheft.models.sparse import UnitVectors, per_column
 from termheft.operators.matrix import TermMatrix
 from termheft.operators.ranking import best, first_rows
 from termheft.session import side_by_side
@@ -89,17 +89,18 @@ def _seeds(vectors: UnitVectors, k: int) -> DataFrame:
 
 def _measure(vectors: UnitVectors, assigned: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
     """Each document's `cosines` with the centres of an assignment, and those centres."""
-    membership = F.array(*[(F.col("cluster") == c).cast("double") for c in range(k)])
+    membership = per_column("double(cluster = {})", range(k))
     centres = vectors.gather(assigned.select("doc_key", membership.alias("factor")), k)
     centres = materialize(centres, "centres")
-    length = [F.sqrt(F.sum(F.col("factor")[c] ** 2)) for c in range(k)]
+    length = per_column("sqrt(sum(pow(factor[{}], 2)))", range(k))
     products, lengths = side_by_side(
         assigned.sparkSession,
         lambda: materialize(vectors.project(centres, k), "products"),
-        lambda: centres.agg(*length).first(),
+        lambda: centres.agg(length).first()[0],
     )
-    cosines = [F.col("factor")[c] * (1 / lengths[c] if lengths[c] else 0.0) for c in range(k)]
-    return products.select("doc_key", F.array(*cosines).alias("cosines")), centres
+    scales = F.lit([1 / length if length else 0.0 for length in lengths])
+    cosines = F.zip_with("factor", scales, lambda product, scale: product * scale)
+    return products.select("doc_key", cosines.alias("cosines")), centres
 
 
 def _closest() -> Column:

@@ -12,11 +12,12 @@ from pyspark.sql.types import ArrayType
 from termheft.operators.joins import lookup
 from termheft.operators.matrix import TermMatrix
 from termheft.operators.ranking import number_rows
+from termheft.operators.sizing import task_count
 from termheft.session import side_by_side
 from termheft.sources.scratch import materialize
 from termheft.sources.tables import literal_table, publish_table
 
-DOCUMENTS_PER_UPDATE = 4096
+DOCUMENTS_PER_UPDATE = 2048
 MIN_UPDATE_SHARE = 0.05
 
 
@@ -71,7 +72,9 @@ def discover_topics(
         mixes = matrix.totals.select("doc_id", F.lit(0).alias("topic"), F.lit(0.0).alias("share"))
         return TopicMixtures(literal_table(matrix.spark, [], terms), mixes)
 
-    counts = materialize(_count_vectors(matrix.cells, vocabulary, size), "count-vectors")
+    counts = _count_vectors(matrix.cells, vocabulary, size)
+    counts = counts.repartition(task_count(matrix.cells), "doc_id").sortWithinPartitions("doc_id")
+    counts = materialize(counts, "count-vectors")
     model = LDA(
         k=n_topics,
         maxIter=updates,

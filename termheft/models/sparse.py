@@ -4,9 +4,10 @@ A dense *factor table* has one row per document or per term, with a short array
 nor the matrix is ever gathered in one place, so documents and vocabulary can both be of any size.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termheft.operators.joins import lookup
@@ -16,6 +17,11 @@ from termheft.session import side_by_side
 from termheft.sources.scratch import materialize
 
 
+def per_column(template: str, columns: Iterable[int]) -> Column:
+    """An array with one SQL expression per column of a factor table, built in a single call."""
+    return F.expr(f"array({', '.join(map(template.format, columns))})").cast("array<double>")
+
+
 @dataclass(frozen=True)
 class UnitVectors:
     """The documents' non-zero tfidf vectors at length 1, under numeric keys that shuffle cheaply.
@@ -58,10 +64,10 @@ class UnitVectors:
 
     def _multiply(self, factors: DataFrame, inner: str, outer: str, width: int) -> DataFrame:
         """The result counts each key's `n_entries`, by which the next product finds busy keys."""
-        sums = [F.sum(F.col("weight") * F.col("factor")[column]) for column in range(width)]
+        sums = per_column("sum(weight * factor[{}])", range(width))
         uses = "n_entries" if "n_entries" in factors.columns else None
         return (
             lookup(self.entries, factors, [inner], uses=uses)
             .groupBy(outer)
-            .agg(F.array(*sums).alias("factor"), F.count("*").alias("n_entries"))
+            .agg(sums.alias("factor"), F.count("*").alias("n_entries"))
         )

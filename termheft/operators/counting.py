@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from termheft.functions.scalars import computed_once
 from termheft.functions.text import ALL_RUNS, WORDS, Tokenizer
-from termheft.operators.joins import estimated_bytes, shuffle_partitions
+from termheft.operators.sizing import shuffle_partitions, task_count
 from termheft.sources.scratch import materialize
 
 LARGE_DOCUMENT_ROWS = 20_000
 SHARDS_PER_PARTITION = 4
-SMALL_INPUT_BYTES_PER_CORE = 8 << 20
 
 
 def mark_tokens(docs: DataFrame, tokenizer: Tokenizer = WORDS) -> DataFrame:
@@ -33,17 +32,10 @@ def count_totals(docs: DataFrame, tokenizer: Tokenizer = WORDS) -> DataFrame:
     return totals.where(F.col("total") > 0)
 
 
-def spread(docs: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores. A large one already has enough splits and stays put."""
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    is_small = estimated_bytes(docs) < cores * SMALL_INPUT_BYTES_PER_CORE
-    return docs.repartition(cores) if is_small else docs
-
-
 def count_whole_documents(docs: DataFrame, tokenizer: Tokenizer = WORDS) -> DataFrame:
     """The cells of documents that are one row each. It needs no shuffle and works on streams.
 
-    Sorting a row's terms makes equal ones adjacent, and a term's count is the length of its stretch.
+    Sorting a row's terms makes equal ones adjacent, so a term's count is the length of its stretch.
     """
     others = [name for name in docs.columns if name != "text"]
     terms, ends = F.col("terms"), F.col("ends")
@@ -86,9 +78,9 @@ def count_lines(
     salt = 1 + F.pmod(F.hash("text", F.spark_partition_id()), F.lit(n_shards))
     shard = F.when(F.xxhash64("doc_id").isin(large), salt).otherwise(0)
     piece = [*document, "shard"] if large else document
-    pieces = docs.withColumn("shard", shard).select(*piece, "text").repartition(*piece)
+    pieces = docs.withColumn("shard", shard).select(*piece, "text")
     cells = materialize(
-        tokenizer.explode(pieces)
+        tokenizer.explode(pieces.repartition(task_count(docs), *piece))
         .groupBy(*piece, "term")
         .agg(F.count("*").alias("f"))
         .withColumn("total", F.sum("f").over(Window.partitionBy(*piece))),
@@ -101,7 +93,7 @@ def count_lines(
 
 
 def _largest_documents(sizes: DataFrame, large_rows: int, at_most: int) -> list[int]:
-    """Id hashes of the documents to shard. Any other is small or has under 1/at_most of the rows."""
+    """Id hashes of the documents to shard. Any other is small, or under 1/at_most of the rows."""
     largest = (
         sizes.groupBy(F.xxhash64("doc_id").alias("id_hash"))
         .agg(F.sum("n_rows").alias("n_rows"))

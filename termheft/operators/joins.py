@@ -2,27 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termheft.operators.sizing import broadcast_budget, fits_broadcast, shuffle_partitions
 from termheft.sources.scratch import materialize
 
-MIN_BROADCAST_BYTES = 1 << 20
 ROW_OVERHEAD_BYTES = 32
 TILE_ROWS = 2000
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate, which for a stored table rests on the size of its files."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def broadcast_budget(spark: SparkSession) -> int:
-    """How many bytes a join may broadcast: `spark.sql.autoBroadcastJoinThreshold`, or 1 MiB."""
-    threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return max(threshold, MIN_BROADCAST_BYTES)
-
-
 def lookup(
     facts: DataFrame,
     table: DataFrame,
@@ -38,9 +27,9 @@ def lookup(
     Both sides may be read more than once, so they should be stored tables or cheap views of such.
     """
     keys = list(keys)
-    budget = broadcast_budget(facts.sparkSession)
-    if estimated_bytes(table) <= budget:
+    if fits_broadcast(table):
         return facts.join(F.broadcast(table), keys, how)
+    budget = broadcast_budget(facts.sparkSession)
     busy = F.broadcast(materialize(busiest_keys(facts, table, keys, uses, budget), "busy-keys"))
     head = F.broadcast(table.join(busy, keys, "left_semi"))
     in_place = facts.join(busy, keys, "left_semi").join(head, keys, how)
@@ -67,7 +56,9 @@ def busiest_keys(
     return load.where(share > F.col("n_bytes") / budget).select(*keys)
 
 
-def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = TILE_ROWS) -> DataFrame:
+def tiled_join(
+    left: DataFrame, right: DataFrame, key: str, tile_rows: int = TILE_ROWS
+) -> DataFrame:
     """An inner many-to-many join in which no key's matches fall to a single task.
 
     Each side of a key is cut into strips of about `tile_rows` rows. A strip of the left side meets
@@ -98,9 +89,5 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = TIL
     return matched.drop("down", "across")
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _row_bytes(columns: Sequence[str]) -> Column:
     return (F.octet_length(F.to_json(F.struct(*columns))) + ROW_OVERHEAD_BYTES).alias("n_bytes")

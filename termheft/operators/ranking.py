@@ -1,7 +1,6 @@
 """Top-k lists, listings and global numbering, none of which sorts a whole group in one task."""
 
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -76,14 +75,12 @@ def number_rows(rows: DataFrame, order: Order, weight: str | None = None) -> Dat
         F.count("*").alias("n_rows"),
         F.sum(weight or F.lit(0)).alias("weight"),
     )
-    subtotals = sorted(subtotals.collect())
-    starts = accumulate((part.n_rows for part in subtotals), initial=0)
-    weights = accumulate((part.weight for part in subtotals), initial=0)
-    offsets = literal_table(
-        rows.sparkSession,
-        [(p.range, start - p.first, before) for p, start, before in zip(subtotals, starts, weights)],
-        "range int, shift bigint, before bigint",
-    )
+    starts, n_before, weight_before = [], 0, 0
+    for part in sorted(subtotals.collect()):
+        starts.append((part.range, n_before - part.first, weight_before))
+        n_before += part.n_rows
+        weight_before += part.weight
+    offsets = literal_table(rows.sparkSession, starts, "range int, shift bigint, before bigint")
     numbered = ranges.join(F.broadcast(offsets), "range")
     added = [(F.col("serial") + F.col("shift")).alias("position")]
     if weight:

@@ -29,7 +29,7 @@ FLOAT_SLACK = 1e-8
 
 
 def similar_pairs(matrix: TermMatrix, threshold: float = 0.5) -> DataFrame:
-    """`(doc_a, doc_b, cosine)` for every pair whose cosine reaches the threshold; none is missed."""
+    """`(doc_a, doc_b, cosine)` for every pair whose cosine reaches the threshold."""
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     space = _VectorSpace.of(matrix)

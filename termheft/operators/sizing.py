@@ -1,0 +1,42 @@
+"""How large a DataFrame is, and how many tasks and how much broadcast it may be given."""
+
+import math
+
+from pyspark.sql import DataFrame, SparkSession
+
+MIN_BROADCAST_BYTES = 1 << 20
+MIN_TASK_BYTES = 1 << 18
+SMALL_INPUT_BYTES_PER_CORE = 8 << 20
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size estimate, which for a stored table rests on the size of its files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def broadcast_budget(spark: SparkSession) -> int:
+    """How many bytes a join may broadcast: `spark.sql.autoBroadcastJoinThreshold`, or 1 MiB."""
+    threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return max(threshold, MIN_BROADCAST_BYTES)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    return estimated_bytes(rows) <= broadcast_budget(rows.sparkSession)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def task_count(rows: DataFrame) -> int:
+    """Partitions for work that is heavy for its size, which adaptive execution would merge."""
+    wanted = math.ceil(min(estimated_bytes(rows), 1 << 62) / MIN_TASK_BYTES)
+    return max(1, min(wanted, shuffle_partitions(rows.sparkSession)))
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a small input out to the cores. A large one already has enough splits and stays put."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if estimated_bytes(rows) >= cores * SMALL_INPUT_BYTES_PER_CORE:
+        return rows
+    return rows.repartition(min(cores, task_count(rows)))

@@ -22,7 +22,7 @@ MERGE_GROUPS = 256
 def vocabulary_sketches(
     docs: DataFrame, tokenizer: Tokenizer = WORDS, precision: int = 15
 ) -> DataFrame:
-    """Per `corpus`, its `n_tokens` and a HyperLogLog `sketch` of its terms (0.6% standard error)."""
+    """Per `corpus`, its `n_tokens` and a HyperLogLog `sketch` of its terms (0.6% typical error)."""
     terms = tokenizer.explode(docs.select("corpus", "text"))
     return terms.groupBy("corpus").agg(
         F.count("*").alias("n_tokens"), F.hll_sketch_agg("term", precision).alias("sketch")
@@ -45,8 +45,8 @@ def frequent_terms(
 ) -> DataFrame:
     """`(term, cf, n_tokens)` for all terms with `share` of the tokens, and none with half of it.
 
-    A Misra-Gries summary that tracks m terms overestimates by less than 3.5 / m of the tokens, which
-    is held to a quarter of `share`. The tasks' summaries are merged in two levels.
+    A Misra-Gries summary that tracks m terms overestimates by less than 3.5 / m of the tokens,
+    which is held to a quarter of `share`. The tasks' summaries are merged in two levels.
     """
     tracked = math.ceil(3.5 * 4 / share)
     partial = F.call_function("approx_top_k_accumulate", F.col("term"), F.lit(tracked))
@@ -57,8 +57,8 @@ def frequent_terms(
         .withColumn("group", F.spark_partition_id() % MERGE_GROUPS)
         .groupBy("group")
         .agg(partial.alias("summary"), F.count("*").alias("n_tokens"))
+        .groupBy(F.lit(WHOLE_COLLECTION))
         .agg(merged.alias("summary"), F.sum("n_tokens").alias("n_tokens"))
-        .where(F.col("n_tokens") > 0)
         .select(F.inline(leaders).alias("term", "cf"), "n_tokens")
         .where(F.col("cf") >= 0.75 * share * F.col("n_tokens"))
     )
@@ -67,7 +67,7 @@ def frequent_terms(
 def document_sketches(
     docs: DataFrame, tokenizer: Tokenizer = WORDS, precision: int = 11
 ) -> DataFrame:
-    """Per `corpus` and `term`, a HyperLogLog `sketch` of the documents (2.3% standard error)."""
+    """Per `corpus` and `term`, a HyperLogLog `sketch` of the documents (2.3% typical error)."""
     hashed = docs.select("corpus", F.xxhash64("doc_id").alias("document"), "text")
     sketch = F.hll_sketch_agg("document", precision).alias("sketch")
     return tokenizer.explode(hashed).groupBy("corpus", "term").agg(sketch)

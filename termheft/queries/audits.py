@@ -136,7 +136,8 @@ SAVED_IDF_COVERAGE_SQL = f"""
         count(DISTINCT doc_id) AS n_docs,
         sum(f)::BIGINT AS n_tokens,
         sum(if(saved_idf IS NULL, f, 0))::BIGINT AS n_unknown,
-        count(DISTINCT doc_id) - count(DISTINCT doc_id) FILTER (saved_idf IS NOT NULL) AS n_unscored,
+        count(DISTINCT doc_id)
+            - count(DISTINCT doc_id) FILTER (saved_idf IS NOT NULL) AS n_unscored,
         n_unknown / n_tokens AS unknown_share
     FROM ({sql.ARRIVAL_CELLS}) LEFT JOIN ({sql.SAVED_WEIGHTS}) USING (term) GROUP BY 1, 2"""
 
@@ -149,7 +150,7 @@ def idf_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 IDF_DRIFT_SQL = f"""
     SELECT term,
-        CASE WHEN saved_idf IS NULL THEN 'new' WHEN idf IS NULL THEN 'gone' ELSE 'both' END AS status,
+        if(saved_idf IS NULL, 'new', if(idf IS NULL, 'gone', 'both')) AS status,
         saved_idf, idf AS fresh_idf, idf - saved_idf AS drift
     FROM ({sql.SAVED_WEIGHTS})
     FULL JOIN (SELECT DISTINCT ON (term) term, idf FROM ({sql.CELLS})) USING (term)"""
@@ -162,7 +163,9 @@ def corpus_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CORPUS_PROFILE_SQL = f"""
     WITH lines AS ({sql.CORPUS_LINES} UNION ALL SELECT '(all)', * FROM ({sql.LINES})),
-    ids AS (SELECT corpus, count(DISTINCT doc_id) AS n_ids FROM lines GROUP BY 1)
+    ids AS (
+        SELECT coalesce(corpus, '(all)') AS corpus, count(DISTINCT doc_id) AS n_ids
+        FROM corpus_lines GROUP BY ROLLUP (corpus_lines.corpus))
     SELECT corpus, n_ids, count(DISTINCT doc_id) AS n_docs, coalesce(sum(f), 0)::BIGINT AS n_tokens,
         count(DISTINCT term) AS n_terms, count(term) AS n_pairs,
         coalesce(max(total), 0) AS max_total
@@ -182,7 +185,8 @@ TOKENIZER_SENSITIVITY_SQL = f"""
         ON setting = 'keep_stopwords'
             OR ({sql.IS_TERM} AND (setting = 'default' OR length(term) > 1))),
     lists AS (
-        SELECT setting, doc_id, list(term ORDER BY f DESC, term)[:5] AS top FROM kept GROUP BY 1, 2),
+        SELECT setting, doc_id, list(term ORDER BY f DESC, term)[:5] AS top
+        FROM kept GROUP BY 1, 2),
     usual AS (SELECT doc_id, top FROM lists WHERE setting = 'default')
     SELECT setting, count(DISTINCT doc_id) AS n_docs, coalesce(sum(f), 0)::BIGINT AS n_tokens,
         count(DISTINCT term) AS n_terms,

@@ -30,7 +30,8 @@ INVERTED_INDEX_SQL = f"""
     SELECT term, block, df, list(doc_id ORDER BY doc_id) AS doc_ids,
         list(f ORDER BY doc_id) AS counts
     FROM (
-        SELECT *, ((row_number() OVER (PARTITION BY term ORDER BY doc_id) - 1) // 1000)::INT AS block
+        SELECT *,
+            ((row_number() OVER (PARTITION BY term ORDER BY doc_id) - 1) // 1000)::INT AS block
         FROM ({sql.CELLS}))
     GROUP BY ALL"""
 

@@ -1,4 +1,4 @@
-"""Whole runs, single stages, imports and exports. Each result is read back from what was written."""
+"""Whole runs, single stages, imports and exports. Results are read back from what was written."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from termheft.functions.text import ALL_RUNS, WORDS, HashingTokenizer, PhraseTokenizer, Tokenizer
 from termheft.operators import counting, ranking, stopwords, vocabulary
 from termheft.operators.matrix import TermMatrix
+from termheft.operators.sizing import spread
 from termheft.operators.weighting import with_idf
 from termheft.plans import products
 from termheft.queries import sql
@@ -91,7 +92,7 @@ IDF_CLASSICAL_SQL = f"SELECT DISTINCT term, df, ln(n_docs / df) AS idf FROM ({sq
 
 def tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score of every term of every document, in a table of whole documents."""
-    docs = counting.spread(read_input(spark, data_dir, "documents"))
+    docs = spread(read_input(spark, data_dir, "documents"))
     return TermMatrix.from_documents(docs).scores.select(*SCORE_COLUMNS)
 
 
@@ -206,4 +207,5 @@ def common_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 COMMON_TERMS_SQL = f"""
     WITH terms AS (SELECT DISTINCT ON (term) term, mass, idf FROM ({sql.CELLS}))
-    SELECT rank, term, mass, idf FROM ({sql.top("FROM terms", 20, "NULL", "round(idf, 9), term")})"""
+    SELECT rank, term, mass, idf
+    FROM ({sql.top("FROM terms", 20, "NULL", "round(idf, 9), term")})"""

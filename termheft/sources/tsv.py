@@ -63,9 +63,9 @@ def read_lines(spark: SparkSession, location: Location, *relations: Relation) ->
     if not location:
         names = " and ".join(relation.name for relation in relations)
         raise ValueError(f"no location is given for the stored {names}")
-    pattern = location
-    if SharedPath(spark, location).is_folder():
-        pattern += "/{" + ",".join(relation.prefix for relation in relations) + "}*"
+    pattern, prefixes = location.rstrip("/"), [relation.prefix for relation in relations]
+    if SharedPath(spark, pattern).is_folder() and pattern.rpartition("/")[2] not in prefixes:
+        pattern += "/{" + ",".join(prefixes) + "}*"
     refuse_stale(spark, pattern)
     refuse_stale(spark, pattern.rpartition("/")[0] or ".")
     return spark.read.text(pattern).select(

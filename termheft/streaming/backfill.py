@@ -51,7 +51,7 @@ def replay_table(
 
 
 def replay_files(files: DataFrame, job: StreamJob, n_batches: int = BATCHES) -> None:
-    """Land a table of files in watched folders by `modified_at`, running the job after each wave."""
+    """Land a table of files in watched folders by `modified_at`; run the job after each wave."""
     spark = files.sparkSession
     inbox = scratch_path(spark, "inbox")
     wave = batch_number(files, "modified_at", n_batches)

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from math import log
 from pathlib import Path
 
 import duckdb
@@ -11,6 +12,36 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termheft.sources.tables import INPUT_SCHEMAS, literal_table
 
+# A corpus small enough to weigh by hand. Two of its five documents have no term, so N is 3.
+GOLDEN_LINES = [
+    ("one.txt", "The cat sat on the mat."),
+    ("one.txt", "CAT!"),
+    ("two.txt", "A dog and a cat"),
+    ("three.txt", "dog-dog, dog; 42"),
+    ("stop.txt", "the and of it"),
+    ("empty.txt", ""),
+]
+GOLDEN_IDF = {"cat": log(3), "dog": log(2.4), "mat": log(12), "sat": log(12), "42": log(12)}
+GOLDEN_RESULT = [
+    (doc_id, term, f, total, f / total, GOLDEN_IDF[term], f / total * GOLDEN_IDF[term], rank)
+    for doc_id, term, f, total, rank in [
+        ("one.txt", "cat", 2, 4, 1),
+        ("one.txt", "mat", 1, 4, 2),
+        ("one.txt", "sat", 1, 4, 3),
+        ("two.txt", "cat", 1, 2, 1),
+        ("two.txt", "dog", 1, 2, 2),
+        ("three.txt", "dog", 3, 4, 1),
+        ("three.txt", "42", 1, 4, 2),
+    ]
+]
+
+
+def write_files(root: Path, files: dict[str, str | bytes]) -> str:
+    for name, content in files.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(content.encode() if isinstance(content, str) else content)
+    return str(root)
+
 
 def documents(spark: SparkSession, *lines: tuple[str, str | None]) -> DataFrame:
     return literal_table(spark, lines, "doc_id string, text string")
@@ -18,7 +49,8 @@ def documents(spark: SparkSession, *lines: tuple[str, str | None]) -> DataFrame:
 
 def rows(table: DataFrame, *columns: str) -> list[tuple]:
     """A small table as sorted tuples."""
-    return sorted((tuple(row) for row in table.select(*columns or "*").collect()), key=_order)
+    found = [tuple(row) for row in table.select(*columns or "*").collect()]
+    return sorted(found, key=lambda row: [(value is None, value) for value in row])
 
 
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
@@ -29,22 +61,23 @@ def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
-def assert_same(actual: DataFrame, expected: pa.Table | DataFrame | list[tuple]) -> None:
-    """Equal as bags of rows, with floats equal to nine digits."""
-    found = actual.toArrow()
-    if isinstance(expected, DataFrame):
+def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | list[tuple]) -> None:
+    """Equal in columns and as bags of rows, with floats equal to nine digits."""
+    found = actual if isinstance(actual, pa.Table) else actual.toArrow()
+    if isinstance(expected, list):
+        records = [dict(zip(found.column_names, row, strict=True)) for row in expected]
+        expected = pa.Table.from_pylist(records, found.schema)
+    elif isinstance(expected, DataFrame):
         expected = expected.toArrow()
-    if isinstance(expected, pa.Table):
-        assert _columns(found) == _columns(expected)
-        expected = _tuples(expected)
-    found, expected = sorted(_tuples(found), key=_order), sorted(expected, key=_order)
-    assert len(found) == len(expected)
-    for name, left, right in zip(actual.columns, zip(*found), zip(*expected)):
-        if any(isinstance(value, float) for value in left):
-            left, right = np.array(left, float), np.array(right, float)
+    assert _columns(found) == _columns(expected)
+    assert found.num_rows == expected.num_rows
+    found, expected = _sorted(found), _sorted(expected)
+    for name in found.column_names:
+        left, right = found[name], expected[name]
+        if pa.types.is_floating(left.type):
             np.testing.assert_allclose(left, right, rtol=1e-9, atol=1e-12, err_msg=name)
-        else:
-            differing = [(a, b) for a, b in zip(left, right) if a != b]
+        elif not left.equals(right):
+            differing = [(a, b) for a, b in zip(left.to_pylist(), right.to_pylist()) if a != b]
             assert not differing, f"{name}: {differing[:5]}"
 
 
@@ -74,11 +107,8 @@ def _columns(table: pa.Table) -> list[tuple]:
     ]
 
 
-def _tuples(table: pa.Table) -> list[tuple]:
-    return list(zip(*(column.to_pylist() for column in table.columns)))
-
-
-def _order(row: tuple) -> tuple:
+def _sorted(table: pa.Table) -> pa.Table:
     """Floats sort last, so that their final digits cannot reorder rows that differ elsewhere."""
-    values = sorted(row, key=lambda value: isinstance(value, float))
-    return tuple((type(value).__name__, 0 if value is None else value) for value in values)
+    fields = [field for field in table.schema if not pa.types.is_nested(field.type)]
+    fields.sort(key=lambda field: pa.types.is_floating(field.type))
+    return table.sort_by([(field.name, "ascending") for field in fields])
