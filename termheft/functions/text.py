@@ -6,12 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The built-in English stop list, and the characters that separate tokens in lower-cased text.
+# The built-in English stop list, and the pattern of a token in lower-cased text.
 STOPWORDS = tuple(
     "a an the and or but if then else when of on in to from by for with "
     "is are was were be been being it its".split()
 )
-SEPARATORS = "[^a-z0-9]+"
+TOKEN = "[a-z0-9]+"
 
 
 def fold_case(text: Column | str) -> Column:
@@ -21,7 +21,7 @@ def fold_case(text: Column | str) -> Column:
 
 def runs(text: Column | str) -> Column:
     """The maximal stretches of `[a-z0-9]` in the lower-cased text, in order."""
-    return F.array_remove(F.split(fold_case(text), SEPARATORS), "")
+    return F.regexp_extract_all(fold_case(text), F.lit(TOKEN), 0)
 
 
 @dataclass(frozen=True)

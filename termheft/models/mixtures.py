@@ -11,12 +11,14 @@ from pyspark.sql.types import ArrayType
 
 from termheft.operators.joins import lookup
 from termheft.operators.matrix import TermMatrix
-from termheft.operators.ranking import number_rows
-from termheft.operators.sizing import task_count
+from termheft.operators.ranking import first_rows
 from termheft.session import side_by_side
+from termheft.sizing import task_count
 from termheft.sources.scratch import materialize
 from termheft.sources.tables import literal_table, publish_table
 
+MIN_DOCUMENTS = 5
+SMOOTHING = 0.5
 DOCUMENTS_PER_UPDATE = 2048
 MIN_UPDATE_SHARE = 0.05
 
@@ -50,22 +52,24 @@ def discover_topics(
     matrix: TermMatrix,
     n_topics: int = 12,
     terms_per_topic: int = 10,
-    min_df: int = 5,
+    min_share: float = 0.003,
     max_share: float = 0.2,
-    model_terms: int = 1 << 17,
-    updates: int = 20,
+    model_terms: int = 1 << 16,
+    updates: int = 12,
     seed: int = 1,
 ) -> TopicMixtures:
     """Fit topics by online variational Bayes, and give every document its mix of them.
 
-    The model covers the `model_terms` most widespread terms that are neither rare nor ubiquitous,
-    which bounds its size and that of any document's vector. A document without such a term gets an
-    even mix. A corpus too small to have any uses all its terms.
+    The model covers the terms in `min_share` to `max_share` of the documents: rarer ones mark
+    single threads, not topics, and commoner ones mark nothing. A corpus too small to have such
+    terms uses all it has. `model_terms` bounds the size of the model and of a document's vector.
+    A document with none of the model's terms gets an even mix.
     """
-    telling = matrix.weights.where(F.col("df").between(min_df, F.col("n_docs") * max_share))
+    fewest, most = max(MIN_DOCUMENTS, min_share * matrix.n_docs), max_share * matrix.n_docs
+    telling = matrix.weights.where(F.col("df").between(fewest, most))
     candidates = matrix.weights if telling.isEmpty() else telling
-    numbered = number_rows(candidates.select("term", "df"), [F.desc("df"), "term"])
-    vocabulary = materialize(numbered.where(F.col("position") < model_terms), "vocabulary")
+    widespread = first_rows(candidates.select("term", "df"), model_terms, [F.desc("df"), "term"])
+    vocabulary = materialize(widespread.withColumn("position", F.col("position") - 1), "vocabulary")
     size = vocabulary.count()
     if not size:
         terms = "topic int, rank int, term string, probability double"
@@ -80,6 +84,9 @@ def discover_topics(
         maxIter=updates,
         subsamplingRate=min(1.0, max(MIN_UPDATE_SHARE, DOCUMENTS_PER_UPDATE / matrix.n_docs)),
         learningOffset=1.0,
+        docConcentration=[SMOOTHING],
+        topicConcentration=SMOOTHING,
+        optimizeDocConcentration=False,
         seed=seed,
     ).fit(counts)
 

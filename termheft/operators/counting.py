@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from termheft.functions.scalars import computed_once
 from termheft.functions.text import ALL_RUNS, WORDS, Tokenizer
-from termheft.operators.sizing import shuffle_partitions, task_count
+from termheft.sizing import shuffle_partitions, task_count
 from termheft.sources.scratch import materialize
 
 LARGE_DOCUMENT_ROWS = 20_000

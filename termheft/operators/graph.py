@@ -26,29 +26,27 @@ def page_rank(
         F.count("*").alias("degree"),
         F.ceil(F.count("*") / links_per_salt).alias("n_salts"),
     )
-    nodes = materialize(nodes, "nodes")
+    nodes = materialize(nodes.withColumn("key", F.monotonically_increasing_id()), "nodes")
     outgoing = lookup(arcs, nodes, ["node"], uses="degree").select(
-        "node",
+        F.col("key").alias("source"),
         F.pmod(F.xxhash64("other"), "n_salts").alias("salt"),
-        "other",
+        F.col("other").alias("node"),
         (F.col("weight") / F.col("strength")).alias("share"),
     )
-    targets = nodes.select(F.col("node").alias("other"), "n_salts", "degree")
-    flows = materialize(lookup(outgoing, targets, ["other"], uses="degree").drop("degree"), "flows")
+    flows = lookup(outgoing, nodes, ["node"], uses="degree")
+    flows = materialize(flows.select("source", "salt", "key", "n_salts", "share"), "flows")
 
     uniform = 1 / max(nodes.count(), 1)
     salts = F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1)).alias("salt")
-    inflow = F.sum(F.col("score") * F.col("share"))
-    scores = nodes.select("node", "n_salts", F.lit(uniform).alias("score"))
+    sent = F.col("key").alias("source"), salts, "score"
+    received = (1 - damping) * uniform + damping * F.sum(F.col("score") * F.col("share"))
+    scores = nodes.withColumn("score", F.lit(uniform))
     for step in range(1, steps + 1):
-        scores = (
-            flows.join(scores.select("node", salts, "score"), ["node", "salt"])
-            .groupBy(F.col("other").alias("node"), "n_salts")
-            .agg(((1 - damping) * uniform + damping * inflow).alias("score"))
-        )
+        moving = flows.join(scores.select(*sent), ["source", "salt"])
+        scores = moving.groupBy("key", "n_salts").agg(received.alias("score"))
         if step % STEPS_PER_TABLE == 0 and step < steps:
             scores = materialize(scores, "scores")
-    return scores.select("node", "score")
+    return scores.select("key", "score").join(nodes, "key").select("node", "score")
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termheft.operators.sizing import broadcast_budget, fits_broadcast, shuffle_partitions
+from termheft.sizing import broadcast_budget, fits_broadcast, shuffle_partitions
 from termheft.sources.scratch import materialize
 
 ROW_OVERHEAD_BYTES = 32

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from termheft.functions.text import ALL_RUNS, WORDS, Tokenizer
 from termheft.operators.counting import count_lines
+from termheft.operators.joins import lookup
 from termheft.operators.ranking import top_k
 from termheft.sources.relations import DEFAULT_TOP_N
+from termheft.sources.scratch import materialize
 from termheft.sources.tables import literal_table
 
 WHOLE_COLLECTION = "(all)"
@@ -17,34 +19,35 @@ WHOLE_COLLECTION = "(all)"
 def profile_corpora(docs: DataFrame, tokenizer: Tokenizer = WORDS) -> DataFrame:
     """The size of each corpus of `(corpus, doc_id, text)` lines, and of all together.
 
-    In the row for the whole collection, an id that spans corpora is one document.
+    In the row for the whole collection, an id that spans corpora is one document. Only the cells of
+    such documents are shuffled to merge them.
     """
     cells = count_lines(docs.select("corpus", "doc_id", "text"), tokenizer)
-    merged = cells.groupBy("doc_id", "term").agg(F.sum("f").alias("f"))
-
-    def as_one(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("corpus", F.lit(WHOLE_COLLECTION))
-
-    pairs = cells.drop("total").unionByName(as_one(merged))
-    documents = pairs.groupBy("corpus", "doc_id").agg(
-        F.sum("f").alias("total"), F.count("*").alias("n_pairs")
+    sizes = F.sum("f").alias("total"), F.count("*").alias("n_pairs")
+    parts = materialize(cells.groupBy("corpus", "doc_id").agg(*sizes), "document-parts")
+    spanning = materialize(parts.groupBy("doc_id").count().where("count > 1"), "spanning")
+    merged = (
+        lookup(cells, spanning, ["doc_id"], "left_semi")
+        .groupBy("doc_id", "term")
+        .agg(F.sum("f").alias("f"))
+        .groupBy("doc_id")
+        .agg(*sizes)
+        .unionByName(parts.drop("corpus").join(spanning, "doc_id", "left_anti"))
     )
-    by_document = documents.groupBy("corpus").agg(
-        F.count("*").alias("n_docs"),
-        F.sum("total").alias("n_tokens"),
-        F.sum("n_pairs").alias("n_pairs"),
-        F.max("total").alias("max_total"),
+    by_document = (
+        parts.unionByName(merged.withColumn("corpus", F.lit(WHOLE_COLLECTION)))
+        .groupBy("corpus")
+        .agg(
+            F.count("*").alias("n_docs"),
+            F.sum("total").alias("n_tokens"),
+            F.sum("n_pairs").alias("n_pairs"),
+            F.max("total").alias("max_total"),
+        )
     )
-
-    def distinct(rows: DataFrame, column: str, name: str) -> DataFrame:
-        values = rows.select("corpus", column).distinct()
-        each = values.groupBy("corpus").agg(F.count("*").alias(name))
-        return each.unionByName(as_one(values.agg(F.count_distinct(column).alias(name))))
-
     return (
-        distinct(docs, "doc_id", "n_ids")
+        _count_distinct(docs, "doc_id", "n_ids")
         .join(by_document, "corpus", "left")
-        .join(distinct(cells, "term", "n_terms"), "corpus", "left")
+        .join(_count_distinct(cells, "term", "n_terms"), "corpus", "left")
         .select("corpus", "n_ids", "n_docs", "n_tokens", "n_terms", "n_pairs", "max_total")
         .fillna(0)
     )
@@ -95,3 +98,9 @@ def compare_tokenizers(
         .select("setting", "n_docs", "n_tokens", "n_terms", "n_changed")
         .fillna(0)
     )
+
+
+def _count_distinct(rows: DataFrame, column: str, name: str) -> DataFrame:
+    values = rows.select("corpus", column).distinct()
+    overall = values.select(F.lit(WHOLE_COLLECTION), F.count_distinct(column))
+    return values.groupBy("corpus").agg(F.count("*").alias(name)).union(overall)

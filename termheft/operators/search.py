@@ -1,6 +1,6 @@
 """Keyword search. `searches` are rows of `(search_id, text)`, tokenized like the documents."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termheft.functions.text import WORDS, Tokenizer
@@ -28,8 +28,7 @@ def by_tfidf(
     wanted, n_docs = side_by_side(
         matrix.spark, lambda: _with_statistics(matrix, searches, tokenizer), lambda: matrix.n_docs
     )
-    matches = lookup(matrix.cells, with_idf(wanted, n_docs), ["term"])
-    return _hits(matches.withColumn("gain", F.col("tf") * F.col("idf")), k)
+    return _tfidf_hits(matrix, with_idf(wanted, n_docs), k)
 
 
 def by_bm25(
@@ -49,8 +48,7 @@ def by_bm25(
     f, df = F.col("f"), F.col("df")
     rarity = F.log(1 + (n_docs - df + 0.5) / (df + 0.5))
     damping = k1 * (1 - b + b * F.col("total") / F.lit(mean_total))
-    matches = lookup(matrix.cells, wanted, ["term"])
-    return _hits(matches.withColumn("gain", rarity * (k1 + 1) * f / (f + damping)), k)
+    return _hits(matrix, wanted, rarity * (k1 + 1) * f / (f + damping), k)
 
 
 def with_feedback(
@@ -62,19 +60,22 @@ def with_feedback(
     tokenizer: Tokenizer = WORDS,
 ) -> DataFrame:
     """Search by tfidf, widening each search with the strongest other terms of its hits."""
-    scores = matrix.scores.select("doc_id", "term", F.col("tfidf").alias("gain"))
-    wanted = search_terms(searches, tokenizer).select("search_id", "term")
+    weights = matrix.weights.select("term", "idf")
+    asked = search_terms(searches, tokenizer).join(weights, "term")
+    wanted = materialize(asked.select("search_id", "term", "idf"), "search-terms")
     for _ in range(widenings):
-        hits = _hits(lookup(scores, wanted, ["term"]), k).select("search_id", "doc_id")
+        hits = materialize(_tfidf_hits(matrix, wanted, k).select("search_id", "doc_id"), "hits")
         offered = (
-            lookup(scores, materialize(hits, "hits"), ["doc_id"])
+            lookup(matrix.cells, hits, ["doc_id"])
             .groupBy("search_id", "term")
-            .agg(F.sum("gain").alias("strength"))
+            .agg(F.sum("tf").alias("tf"))
             .join(wanted, ["search_id", "term"], "left_anti")
+            .join(weights, "term")
+            .withColumn("strength", F.col("tf") * F.col("idf"))
         )
         gained = best(offered, new_terms, ["search_id"], "strength", "term")
         wanted = materialize(wanted.unionByName(gained.select(*wanted.columns)), "search-terms")
-    return _hits(lookup(scores, wanted, ["term"]), k)
+    return _tfidf_hits(matrix, wanted, k)
 
 
 def weighted_search_terms(
@@ -104,7 +105,12 @@ def _with_statistics(matrix: TermMatrix, searches: DataFrame, tokenizer: Tokeniz
     return materialize(known.select("search_id", "term", "df", "mass"), "search-terms")
 
 
-def _hits(matches: DataFrame, k: int) -> DataFrame:
-    scored = matches.groupBy("search_id", "doc_id").agg(F.sum("gain").alias("score"))
+def _tfidf_hits(matrix: TermMatrix, wanted: DataFrame, k: int) -> DataFrame:
+    return _hits(matrix, wanted, F.col("tf") * F.col("idf"), k)
+
+
+def _hits(matrix: TermMatrix, wanted: DataFrame, gain: Column, k: int) -> DataFrame:
+    matches = lookup(matrix.cells, wanted, ["term"])
+    scored = matches.groupBy("search_id", "doc_id").agg(F.sum(gain).alias("score"))
     ranked = best(scored, k, ["search_id"], "score", "doc_id")
     return ranked.select("search_id", "rank", "doc_id", "score")

@@ -14,7 +14,7 @@ Copies of a document take part as one vector and are told apart again at the end
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termheft.functions.scalars import comparable
@@ -23,7 +23,7 @@ from termheft.operators.matrix import TermMatrix
 from termheft.operators.ranking import best, top_k
 from termheft.sources.scratch import materialize
 
-BANDS_PER_DOUBLING = 4
+BANDS_PER_DOUBLING = 2
 HORIZON_SHARE = 0.85
 FLOAT_SLACK = 1e-8
 
@@ -35,21 +35,16 @@ def similar_pairs(matrix: TermMatrix, threshold: float = 0.5) -> DataFrame:
     space = _VectorSpace.of(matrix)
     horizon = HORIZON_SHARE * threshold
     pairs = space.cosines(horizon, threshold - horizon).where(comparable("cosine") >= threshold)
-    if not space.copies.isEmpty():
-        pairs = pairs.unionByName(space.self_pairs())
-        for end in ("a", "b"):
-            members = space.members.select(F.col("leader").alias(end), "doc_id")
-            expanded = tiled_join(materialize(pairs, "pairs"), members, end)
-            pairs = expanded.withColumn(f"doc_{end}", F.col("doc_id")).drop("doc_id")
-        is_counted = (F.col("a") != F.col("b")) | (F.col("doc_a") < F.col("doc_b"))
-        pairs = pairs.where(is_counted).select("doc_a", "doc_b", "cosine").toDF("a", "b", "cosine")
+    pairs = space.named(pairs)
+    if not space.groups.isEmpty():
+        pairs = _pair_up_copies(pairs.unionByName(space.self_pairs()), space)
     return pairs.select(
         F.least("a", "b").alias("doc_a"), F.greatest("a", "b").alias("doc_b"), "cosine"
     )
 
 
 def nearest_neighbors(
-    matrix: TermMatrix, k: int = 5, horizon: float = 0.45, evidence: float = 0.06
+    matrix: TermMatrix, k: int = 5, horizon: float = 0.45, evidence: float = 0.08
 ) -> DataFrame:
     """Up to `k` similar documents for each document, with their exact cosine.
 
@@ -58,9 +53,9 @@ def nearest_neighbors(
     """
     space = _VectorSpace.of(matrix)
     ends = [F.struct(F.col(x).alias("a"), F.col(y).alias("b")) for x, y in ("ab", "ba")]
-    pairs = space.cosines(horizon, evidence).select(F.inline(F.array(*ends)), "cosine")
-    near = best(pairs, k, ["a"], "cosine", "b")
-    if not space.copies.isEmpty():
+    pairs = space.named(space.cosines(horizon, evidence))
+    near = best(pairs.select(F.inline(F.array(*ends)), "cosine"), k, ["a"], "cosine", "b")
+    if not space.groups.isEmpty():
         near = _share_among_copies(near.drop("rank").unionByName(space.self_pairs()), space, k)
     return near.select(
         F.col("a").alias("doc_id"), "rank", F.col("b").alias("neighbor_id"), "cosine"
@@ -71,53 +66,66 @@ def nearest_neighbors(
 class _VectorSpace:
     """The distinct non-zero unit vectors of a corpus.
 
-    `members` gives each document its `leader`, the first document with the same vector. `entries`
-    holds the leaders' `(doc_id, n_terms, term, weight, reach)` for terms that others hold too.
+    `docs` gives each document a numeric `key` and the `signature` of its vector. `groups` lists the
+    signatures that several documents have, and the first of those, which is their `leader`.
+    `entries` holds each vector once, as `(key, n_terms, term, weight, reach)`, for the terms that
+    more than one document has.
     """
 
-    members: DataFrame
+    docs: DataFrame
+    groups: DataFrame
     entries: DataFrame
 
     @classmethod
     def of(cls, matrix: TermMatrix) -> "_VectorSpace":
         band = F.floor(F.log2("df") * BANDS_PER_DOUBLING).cast("int")
         scores = matrix.scores.where(F.col("tfidf") > 0).withColumn("band", band)
-        profiles = materialize(_profiles(scores), "profiles")
-        groups = profiles.groupBy("signature").agg(
+        keyed = _profiles(scores).withColumn("key", F.monotonically_increasing_id())
+        docs = materialize(keyed, "profiles")
+        groups = docs.groupBy("signature").agg(
             F.min("doc_id").alias("leader"), F.count("*").alias("n_copies")
         )
         groups = materialize(groups.where(F.col("n_copies") > 1), "copies")
-        members = lookup(profiles, groups, ["signature"], "left", uses="n_copies")
-        members = members.withColumn("leader", F.coalesce("leader", "doc_id"))
 
-        leaders = members.where(F.col("doc_id") == F.col("leader"))
-        leaders = materialize(leaders.select("doc_id", "n_terms", "energy", "onward"), "leaders")
-        entries = lookup(scores.where(F.col("df") > 1), leaders, ["doc_id"], uses="n_terms").select(
-            "doc_id",
+        measures = docs.select("doc_id", "key", "n_terms", "energy", "onward")
+        if not groups.isEmpty():
+            leaders = _with_leaders(docs, groups).where(F.col("doc_id") == F.col("leader"))
+            measures = materialize(leaders.select(*measures.columns), "leaders")
+        shared = lookup(scores.where(F.col("df") > 1), measures, ["doc_id"], uses="n_terms")
+        entries = shared.select(
+            "key",
             "n_terms",
             "term",
             (F.col("tfidf") / F.sqrt("energy")).alias("weight"),
             F.sqrt(F.col("onward")[F.col("band")] / F.col("energy")).alias("reach"),
         )
-        return cls(members.select("doc_id", "leader"), materialize(entries, "entries"))
+        return cls(docs, groups, materialize(entries, "entries"))
 
     @property
-    def copies(self) -> DataFrame:
-        return self.members.where(F.col("doc_id") != F.col("leader"))
+    def members(self) -> DataFrame:
+        """`(leader, doc_id)` for every document. One that has no copies is its own leader."""
+        return _with_leaders(self.docs, self.groups).select("leader", "doc_id")
 
     def self_pairs(self) -> DataFrame:
-        """The vectors that several documents have, each paired with itself."""
-        shared = self.copies.select(F.col("leader").alias("a")).distinct()
-        return shared.withColumns({"b": F.col("a"), "cosine": F.lit(1.0)})
+        """The leaders of the groups of copies, each paired with itself."""
+        return self.groups.select("leader", "leader", F.lit(1.0)).toDF("a", "b", "cosine")
+
+    def named(self, pairs: DataFrame) -> DataFrame:
+        """Replace the keys in `(a, b, cosine)` by document ids."""
+        pairs = materialize(pairs, "pairs")
+        for end in ("a", "b"):
+            names = self.docs.select(F.col("key").alias(end), "doc_id")
+            pairs = lookup(pairs, names, [end]).withColumn(end, F.col("doc_id")).drop("doc_id")
+        return pairs
 
     def cosines(self, horizon: float, evidence: float) -> DataFrame:
         """`(a, b, cosine)` for the candidates. Each costs as many rows as its shorter document."""
         candidates = materialize(self._candidates(horizon, evidence), "candidates")
-        short = self.entries.select(F.col("doc_id").alias("a"), "term", "weight")
-        long = self.entries.select(F.col("doc_id").alias("b"), "term", F.col("weight").alias("by"))
+        shorter = self.entries.select(F.col("key").alias("a"), "term", "weight")
+        longer = self.entries.select(F.col("key").alias("b"), "term", F.col("weight").alias("by"))
         return (
-            tiled_join(candidates, short, "a")
-            .join(long, ["b", "term"])
+            tiled_join(candidates, shorter, "a")
+            .join(longer, ["b", "term"])
             .groupBy("a", "b")
             .agg(F.sum(F.col("weight") * F.col("by")).alias("cosine"))
         )
@@ -125,18 +133,23 @@ class _VectorSpace:
     def _candidates(self, horizon: float, evidence: float) -> DataFrame:
         """Of two reaches whose product passes the horizon, the greater passes its square root."""
 
-        def postings(name: str, min_reach: float) -> DataFrame:
-            posting = F.struct("reach", "doc_id", "n_terms", "weight").alias(name)
-            return self.entries.where(F.col("reach") >= min_reach).select("term", posting)
+        def postings(side: str, min_reach: float) -> DataFrame:
+            kept = self.entries.where(F.col("reach") >= min_reach)
+            fields = ("key", "n_terms", "weight", "reach")
+            return kept.withColumnsRenamed({name: f"{side}_{name}" for name in fields})
+
+        def is_less(name: str) -> Column:
+            near, far = F.col(f"near_{name}"), F.col(f"far_{name}")
+            return (near < far) | ((near == far) & (F.col("near_key") < F.col("far_key")))
 
-        horizon -= FLOAT_SLACK
-        ends = [F.struct(f"{name}.n_terms", f"{name}.doc_id") for name in ("far", "near")]
+        horizon = max(horizon - FLOAT_SLACK, 0)
+        shorter = F.when(is_less("n_terms"), F.col("near_key")).otherwise(F.col("far_key"))
+        longer = F.when(is_less("n_terms"), F.col("far_key")).otherwise(F.col("near_key"))
         return (
-            tiled_join(postings("far", max(horizon, 0) ** 0.5), postings("near", horizon), "term")
-            .where(F.col("far.reach") * F.col("near.reach") >= horizon)
-            .where(F.col("far") > F.col("near"))
-            .groupBy(F.least(*ends)["doc_id"].alias("a"), F.greatest(*ends)["doc_id"].alias("b"))
-            .agg(F.sum(F.col("far.weight") * F.col("near.weight")).alias("gathered"))
+            tiled_join(postings("far", horizon**0.5), postings("near", horizon), "term")
+            .where(is_less("reach") & (F.col("near_reach") * F.col("far_reach") >= horizon))
+            .groupBy(shorter.alias("a"), longer.alias("b"))
+            .agg(F.sum(F.col("near_weight") * F.col("far_weight")).alias("gathered"))
             .where(F.col("gathered") >= evidence - FLOAT_SLACK)
             .drop("gathered")
         )
@@ -163,16 +176,30 @@ def _profiles(scores: DataFrame) -> DataFrame:
     )
 
 
+def _with_leaders(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    members = lookup(docs, groups, ["signature"], "left", uses="n_copies")
+    return members.withColumn("leader", F.coalesce("leader", "doc_id"))
+
+
+def _pair_up_copies(pairs: DataFrame, space: _VectorSpace) -> DataFrame:
+    """Turn similar vectors into the pairs of all the documents that have them."""
+    members = materialize(space.members, "members")
+    for end in ("a", "b"):
+        pairs = tiled_join(materialize(pairs, "pairs"), members.toDF(end, f"doc_{end}"), end)
+    is_counted = (F.col("a") != F.col("b")) | (F.col("doc_a") < F.col("doc_b"))
+    return pairs.where(is_counted).select("doc_a", "doc_b", "cosine").toDF("a", "b", "cosine")
+
+
 def _share_among_copies(near: DataFrame, space: _VectorSpace, k: int) -> DataFrame:
     """Turn neighbouring vectors into neighbouring documents.
 
     Copies tie and ties go to the smaller id, so only the first `k + 1` copies of a vector can be
     among anyone's `k` neighbours; the spare one stands in for the document itself.
     """
-    firsts = top_k(space.members, k + 1, ["leader"], ["doc_id"]).select("leader", "doc_id")
-    firsts = materialize(firsts.toDF("b", "neighbor"), "first-copies")
+    members = materialize(space.members, "members")
+    firsts = top_k(members, k + 1, ["leader"], ["doc_id"]).drop("rank").toDF("b", "neighbor")
     named = lookup(materialize(near, "near"), firsts, ["b"])
     offers = best(named, k + 1, ["a"], "cosine", "neighbor").select("a", "neighbor", "cosine")
     offers = materialize(offers.toDF("leader", "b", "cosine"), "offers")
-    offered = lookup(space.members.withColumnRenamed("doc_id", "a"), offers, ["leader"])
+    offered = lookup(members.toDF("leader", "a"), offers, ["leader"])
     return best(offered.where(F.col("a") != F.col("b")), k, ["a"], "cosine", "b")

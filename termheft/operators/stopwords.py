@@ -1,5 +1,7 @@
 """Stop lists that come from a table, or from the corpus itself."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from termheft.functions.text import ALL_RUNS, Tokenizer
 from termheft.operators.joins import lookup
 from termheft.operators.matrix import TermMatrix
 from termheft.operators.weighting import term_masses, with_idf, with_tf
-from termheft.sources.scratch import materialize, scratch_block
+from termheft.sources.scratch import materialize
 from termheft.sources.tables import literal_table
 
 INLINE_STOPWORDS = 2000
@@ -36,22 +38,24 @@ def discover(matrix: TermMatrix, idf_below: float = 5.0, max_passes: int = 10) -
     The values exp(-idf) add up to 1, so a pass collects fewer than exp(idf_below) terms.
     """
     found: list[tuple[str, int, float]] = []
+    weights = matrix.weights
     for number in range(1, max_passes + 1):
-        with scratch_block(matrix.spark):
-            weights = _weights_without(matrix, [term for term, _, _ in found])
-            light = weights.where(comparable("idf") < idf_below).select("term", "idf").collect()
+        if found:
+            weights = _weights_without(matrix, [term for term, _, _ in found], idf_below)
+        light = weights.where(comparable("idf") < idf_below).select("term", "idf").collect()
         if not light:
             break
         found += [(row.term, number, row.idf) for row in light]
     return literal_table(matrix.spark, found, "term string, round int, idf double")
 
 
-def _weights_without(matrix: TermMatrix, removed: list[str]) -> DataFrame:
-    """Only the documents' new totals are stored; the matrix is never written again."""
-    if not removed:
-        return with_idf(matrix.masses, matrix.n_docs)
+def _weights_without(matrix: TermMatrix, removed: list[str], idf_below: float) -> DataFrame:
+    """The new weights of the terms that are in enough documents to weigh less than `idf_below`."""
     cells = matrix.cells.select("doc_id", "term", "f").where(~F.col("term").isin(removed))
     totals = cells.groupBy("doc_id").agg(F.sum("f").alias("total"), F.count("*").alias("n_terms"))
     totals = materialize(totals, "totals")
-    frequencies = with_tf(lookup(cells, totals, ["doc_id"], uses="n_terms"))
-    return with_idf(term_masses(frequencies), totals.count())
+    n_docs = totals.count()
+    widespread = matrix.weights.where(F.col("df") >= n_docs * math.exp(-idf_below)).select("term")
+    candidates = lookup(cells, materialize(widespread, "terms"), ["term"], "left_semi")
+    frequencies = with_tf(lookup(candidates, totals, ["doc_id"], uses="n_terms"))
+    return with_idf(term_masses(frequencies), n_docs)

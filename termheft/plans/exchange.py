@@ -19,7 +19,7 @@ from termheft.sources.text_files import read_corpus
 def import_corpus(spark: SparkSession, input_path: str, output_base: str) -> DataFrame:
     """Load a folder of text files, or a pattern over folders, into the table `lines`."""
     lines = read_corpus(spark, input_path).withColumnRenamed("text", "line")
-    return publish_table(lines.hint("rebalance"), output_base, "lines")
+    return publish_table(lines, output_base, "lines")
 
 
 def import_relation(

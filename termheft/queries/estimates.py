@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termheft.operators import sketches
 from termheft.operators.counting import count_totals
-from termheft.operators.sizing import spread
 from termheft.queries.inputs import corpus_lines, corpus_matrix, output_base
 from termheft.session import side_by_side
+from termheft.sizing import spread
 from termheft.sources.tables import publish_table
 
 

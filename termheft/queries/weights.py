@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from termheft.functions.text import ALL_RUNS, WORDS, HashingTokenizer, PhraseTokenizer, Tokenizer
 from termheft.operators import counting, ranking, stopwords, vocabulary
 from termheft.operators.matrix import TermMatrix
-from termheft.operators.sizing import spread
 from termheft.operators.weighting import with_idf
 from termheft.plans import products
 from termheft.queries import sql
 from termheft.queries.inputs import arrived_documents, corpus_lines, corpus_matrix, output_base
+from termheft.sizing import spread
 from termheft.sources.tables import read_input
 
 SCORE_COLUMNS = ("doc_id", "term", "tfidf")

@@ -40,3 +40,12 @@ def spread(rows: DataFrame) -> DataFrame:
     if estimated_bytes(rows) >= cores * SMALL_INPUT_BYTES_PER_CORE:
         return rows
     return rows.repartition(min(cores, task_count(rows)))
+
+
+def bundle(scan: DataFrame) -> DataFrame:
+    """Read very many small files in a moderate number of tasks, without a shuffle."""
+    spark = scan.sparkSession
+    by_size = 0 if scan.isStreaming else estimated_bytes(scan) // SMALL_INPUT_BYTES_PER_CORE
+    return scan.coalesce(
+        max(by_size, shuffle_partitions(spark), 2 * spark.sparkContext.defaultParallelism)
+    )
