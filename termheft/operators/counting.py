@@ -12,6 +12,7 @@ from termheft.functions.text import ALL_RUNS, WORDS, Tokenizer
 from termheft.sizing import shuffle_partitions, task_count
 from termheft.sources.scratch import materialize
 
+LARGE_DOCUMENT_SETTING = "spark.termheft.largeDocumentRows"
 LARGE_DOCUMENT_ROWS = 20_000
 SHARDS_PER_PARTITION = 4
 
@@ -57,10 +58,7 @@ def count_whole_documents(docs: DataFrame, tokenizer: Tokenizer = WORDS) -> Data
 
 
 def count_lines(
-    docs: DataFrame,
-    tokenizer: Tokenizer = WORDS,
-    sizes: DataFrame | None = None,
-    large_rows: int = LARGE_DOCUMENT_ROWS,
+    docs: DataFrame, tokenizer: Tokenizer = WORDS, sizes: DataFrame | None = None
 ) -> DataFrame:
     """The cells of documents that span any number of rows, as a stored table.
 
@@ -73,7 +71,7 @@ def count_lines(
     n_shards = SHARDS_PER_PARTITION * shuffle_partitions(docs.sparkSession)
     if sizes is None:
         sizes = docs.select("doc_id", F.lit(1).alias("n_rows"))
-    large = _largest_documents(sizes, large_rows, n_shards)
+    large = _largest_documents(sizes, n_shards)
 
     salt = 1 + F.pmod(F.hash("text", F.spark_partition_id()), F.lit(n_shards))
     shard = F.when(F.xxhash64("doc_id").isin(large), salt).otherwise(0)
@@ -92,8 +90,9 @@ def count_lines(
     return whole.unionByName(_add_up_shards(cells.where(F.col("shard") > 0), document))
 
 
-def _largest_documents(sizes: DataFrame, large_rows: int, at_most: int) -> list[int]:
+def _largest_documents(sizes: DataFrame, at_most: int) -> list[int]:
     """Id hashes of the documents to shard. Any other is small, or under 1/at_most of the rows."""
+    large_rows = int(sizes.sparkSession.conf.get(LARGE_DOCUMENT_SETTING, str(LARGE_DOCUMENT_ROWS)))
     largest = (
         sizes.groupBy(F.xxhash64("doc_id").alias("id_hash"))
         .agg(F.sum("n_rows").alias("n_rows"))

@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-MIN_BROADCAST_BYTES = 1 << 20
+HOT_KEY_BROADCAST_BYTES = 1 << 20
 MIN_TASK_BYTES = 1 << 18
 SMALL_INPUT_BYTES_PER_CORE = 8 << 20
 
@@ -15,9 +15,12 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def broadcast_budget(spark: SparkSession) -> int:
-    """How many bytes a join may broadcast: `spark.sql.autoBroadcastJoinThreshold`, or 1 MiB."""
+    """How many bytes a join may broadcast, which is `spark.sql.autoBroadcastJoinThreshold`.
+
+    Where that switches broadcasts off, a small allowance remains so that hot keys stay spread out.
+    """
     threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return max(threshold, MIN_BROADCAST_BYTES)
+    return threshold if threshold > 0 else HOT_KEY_BROADCAST_BYTES
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

@@ -9,9 +9,8 @@ BUDGET = 1000
 
 
 @pytest.fixture
-def small_budget(spark, monkeypatch):
-    monkeypatch.setattr(sizing, "MIN_BROADCAST_BYTES", BUDGET)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+def small_budget(spark):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(BUDGET)}):
         yield
 
 

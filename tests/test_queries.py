@@ -10,6 +10,7 @@ from functools import cache
 import numpy as np
 import pytest
 
+from termheft.operators.counting import LARGE_DOCUMENT_SETTING
 from termheft.queries import audits, estimates, retrieval, runs, streams, subjects, updates, weights
 from tests.brute_force import Corpus, file_lines, read_table, words
 from tests.odd_tables import FLAT_TABLES, ODD_TABLES, write_tables
@@ -36,10 +37,18 @@ USING_VECTORS = {
     "topic_classifier",
     "topic_model",
 }
+# Sends even tiny tables down the routes meant for huge ones, in an unusual session.
+STRAIN = {
+    "spark.sql.autoBroadcastJoinThreshold": "1000",
+    LARGE_DOCUMENT_SETTING: "3",
+    "spark.sql.shuffle.partitions": "3",
+    "spark.sql.ansi.enabled": "false",
+    "spark.sql.session.timeZone": "Pacific/Auckland",
+}
 
 
 def on_each_data_set(*names: str):
-    cases = [(name, data) for name in names for data in ("sample", "odd", "empty")]
+    cases = [(name, data) for name in names for data in ("sample", "odd", "strained", "empty")]
     cases += [(name, "flat") for name in names if name in USING_VECTORS]
     return pytest.mark.parametrize(("name", "data"), cases)
 
@@ -48,15 +57,19 @@ def on_each_data_set(*names: str):
 def folders(spark, data_root, tmp_path_factory):
     made = {"odd": ODD_TABLES, "flat": FLAT_TABLES, "empty": {}}
     written = {key: write_tables(spark, tmp_path_factory.mktemp(key), made[key]) for key in made}
-    return {"sample": data_root / "sf0.01", **written}
+    return {"sample": data_root / "sf0.01", "strained": written["odd"], **written}
 
 
 @pytest.fixture(scope="module")
 def running(request, spark, folders):
     """The selected queries, run a few at a time because each mostly waits on small jobs."""
+    strained = spark.newSession()
+    for key, value in STRAIN.items():
+        strained.conf.set(key, value)
 
     def run(name: str, data: str):
-        return QUERIES[name](spark, str(folders[data])).toArrow()
+        session = strained if data == "strained" else spark
+        return QUERIES[name](session, str(folders[data])).toArrow()
 
     selected = [item.callspec.params for item in request.session.items if item.path == request.path]
     cases = dict.fromkeys((case["name"], case["data"]) for case in selected)
