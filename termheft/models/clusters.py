@@ -44,19 +44,10 @@ def cluster_documents(
     it, so no cluster runs empty.
     """
     vectors = UnitVectors.of(matrix)
-    seeds = _seeds(vectors, k)
-    cosines, _ = _measure(vectors, seeds, k)
-    anywhere = F.pmod(F.hash("doc_id"), F.lit(k))
-    assigned = (
-        vectors.docs.join(cosines, "doc_key", "left")
-        .join(F.broadcast(seeds), "doc_key", "left")
-        .select("doc_key", F.coalesce("cluster", _closest(), anywhere).alias("cluster"))
-    )
+    assigned = _first_assignment(vectors, k)
     for _ in range(max_passes):
-        assigned = materialize(assigned, "assignment")
-        cosines, centres = _measure(vectors, assigned, k)
-        similarity = F.col("cosines")[F.col("cluster")]
-        fitted = assigned.join(cosines, "doc_key").withColumn("similarity", similarity)
+        fitted, centres = _measure(vectors, assigned, k)
+        fitted = fitted.withColumn("similarity", F.col("cosines")[F.col("cluster")])
         would_move = F.array_max("cosines") > F.col("similarity") + MIN_GAIN
         clusters = fitted.groupBy("cluster").agg(
             F.count("*").alias("size"),
@@ -67,8 +58,8 @@ def cluster_documents(
         if sum(c.restless for c in clusters) <= restless_share * sum(c.size for c in clusters):
             break
         moves = would_move & ~F.col("doc_key").isin([c.anchor for c in clusters])
-        target = F.when(moves, _closest()).otherwise(F.col("cluster"))
-        assigned = fitted.select("doc_key", target.alias("cluster"))
+        target = F.when(moves, _arg_max("cosines")).otherwise(F.col("cluster"))
+        assigned = fitted.select("doc_key", "n_entries", target.alias("cluster"))
     else:
         warnings.warn(f"the clusters have not settled after {max_passes} passes", stacklevel=2)
 
@@ -81,27 +72,36 @@ def cluster_documents(
     )
 
 
-def _seeds(vectors: UnitVectors, k: int) -> DataFrame:
-    """`k` documents in hash order, each the only member of a cluster."""
-    chosen = first_rows(vectors.docs, k, [F.xxhash64("doc_id"), "doc_id"])
-    return chosen.select("doc_key", (F.col("position") - 1).alias("cluster"))
+def _first_assignment(vectors: UnitVectors, k: int) -> DataFrame:
+    """Start from `k` documents in hash order, and give each the documents that favour it most.
+
+    A very long document resembles all others a little and would swallow the corpus, so a document
+    goes where its cosine most exceeds that seed's average one.
+    """
+    seeds = first_rows(vectors.docs, k, [F.xxhash64("doc_id"), "doc_id"])
+    seeds = seeds.select("doc_key", (F.col("position") - 1).alias("cluster"))
+    reached, _ = _measure(vectors, materialize(seeds, "seeds"), k)
+    averages = F.lit(reached.agg(per_column("nvl(avg(cosines[{}]), 0)", range(k))).first()[0])
+    excess = F.zip_with("cosines", averages, lambda cosine, average: cosine - average)
+    cluster = F.coalesce("cluster", _arg_max("excess"), F.pmod(F.hash("doc_id"), F.lit(k)))
+    everyone = vectors.docs.join(reached, "doc_key", "left").withColumn("excess", excess)
+    return materialize(everyone.select("doc_key", cluster.alias("cluster")), "assignment")
 
 
 def _measure(vectors: UnitVectors, assigned: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
-    """Each document's `cosines` with the centres of an assignment, and those centres."""
+    """The documents with their `cluster` and their `cosines` with all centres, and the centres."""
     membership = per_column("double(cluster = {})", range(k))
-    centres = vectors.gather(assigned.select("doc_key", membership.alias("factor")), k)
-    centres = materialize(centres, "centres")
-    length = per_column("sqrt(sum(pow(factor[{}], 2)))", range(k))
-    products, lengths = side_by_side(
+    centres = materialize(vectors.gather(assigned.withColumn("factor", membership), k), "centres")
+    products = vectors.project(centres, k).join(assigned.drop("n_entries"), "doc_key", "left")
+    stored, lengths = side_by_side(
         assigned.sparkSession,
-        lambda: materialize(vectors.project(centres, k), "products"),
-        lambda: centres.agg(length).first()[0],
+        lambda: materialize(products, "products"),
+        lambda: centres.agg(per_column("sqrt(sum(pow(factor[{}], 2)))", range(k))).first()[0],
     )
     scales = F.lit([1 / length if length else 0.0 for length in lengths])
     cosines = F.zip_with("factor", scales, lambda product, scale: product * scale)
-    return products.select("doc_key", cosines.alias("cosines")), centres
+    return stored.withColumn("cosines", cosines).drop("factor"), centres
 
 
-def _closest() -> Column:
-    return (F.array_position("cosines", F.array_max("cosines")) - 1).cast("int")
+def _arg_max(values: str) -> Column:
+    return (F.array_position(values, F.array_max(values)) - 1).cast("int")

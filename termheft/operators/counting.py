@@ -70,11 +70,12 @@ def count_lines(
     document = [name for name in docs.columns if name != "text"]
     n_shards = SHARDS_PER_PARTITION * shuffle_partitions(docs.sparkSession)
     if sizes is None:
-        sizes = docs.select("doc_id", F.lit(1).alias("n_rows"))
-    large = _largest_documents(sizes, n_shards)
+        sizes = docs.select(*document, F.lit(1).alias("n_rows"))
+    id_hash = F.xxhash64(*document)
+    large = _largest_documents(sizes.withColumn("id_hash", id_hash), n_shards)
 
     salt = 1 + F.pmod(F.hash("text", F.spark_partition_id()), F.lit(n_shards))
-    shard = F.when(F.xxhash64("doc_id").isin(large), salt).otherwise(0)
+    shard = F.when(id_hash.isin(large), salt).otherwise(0)
     piece = [*document, "shard"] if large else document
     pieces = docs.withColumn("shard", shard).select(*piece, "text")
     cells = materialize(
@@ -94,7 +95,7 @@ def _largest_documents(sizes: DataFrame, at_most: int) -> list[int]:
     """Id hashes of the documents to shard. Any other is small, or under 1/at_most of the rows."""
     large_rows = int(sizes.sparkSession.conf.get(LARGE_DOCUMENT_SETTING, str(LARGE_DOCUMENT_ROWS)))
     largest = (
-        sizes.groupBy(F.xxhash64("doc_id").alias("id_hash"))
+        sizes.groupBy("id_hash")
         .agg(F.sum("n_rows").alias("n_rows"))
         .where(F.col("n_rows") > large_rows)
         .orderBy(F.desc("n_rows"))
@@ -104,7 +105,7 @@ def _largest_documents(sizes: DataFrame, at_most: int) -> list[int]:
 
 
 def _add_up_shards(shards: DataFrame, document: list[str]) -> DataFrame:
-    """The totals are safe to broadcast: only a bounded number of ids is ever sharded."""
+    """The totals are safe to broadcast: only a bounded number of documents is ever sharded."""
     counts = shards.groupBy(*document, "term").agg(F.sum("f").alias("f"))
     totals = shards.groupBy(*document).agg(F.sum("f").alias("total"))
     return materialize(counts.join(F.broadcast(totals), document), "large-documents")

@@ -1,6 +1,7 @@
 """Jobs that move corpora and results between text files and typed tables."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,9 +29,13 @@ def import_relation(
     relation: Relation,
     output_base: str,
     lenient: bool = False,
+    prefix: str | None = None,
 ) -> DataFrame:
-    """Load a stored relation into a typed table of the same name."""
-    lines = tsv.read_lines(spark, location, relation)
+    """Load a stored relation into a typed table of the same name.
+
+    `prefix` picks the files of a folder or table whose names do not begin in the usual way.
+    """
+    lines = tsv.read_lines(spark, location, replace(relation, prefix=prefix or relation.prefix))
     rows = tsv.parse_lines(lines, relation, lenient)
     writes = [partial(publish_table, rows, output_base, relation.name)]
     if lenient:

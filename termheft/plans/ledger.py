@@ -78,6 +78,7 @@ class Ledger:
         self.root = root
         self.tables = tables
         self.compact_after = compact_after
+        self._known: list[Commit] = []
 
     def commit(self, batch: str, prepare: Callable[[], Mapping[str, DataFrame]]) -> bool:
         """Add the rows that `prepare` gives for each table, unless the batch is already in."""
@@ -106,8 +107,14 @@ class Ledger:
         return [self._folder(name, version) for name in self.tables for version in range(first)]
 
     def _commits(self) -> list[Commit]:
-        markers = [name.split("-", 1) for name in self._marker("").names()]
-        return [Commit(int(version), unquote(batch)) for version, batch in markers]
+        """After the first listing, only the markers of newer versions are fetched."""
+        commits = list(self._known)
+        while markers := self._marker(f"{len(commits):010d}-*" if commits else "*").matches():
+            for marker in markers:
+                version, _, batch = marker.partition("-")
+                commits.append(Commit(int(version), unquote(batch)))
+        self._known = commits
+        return commits
 
     def _read(self, name: str, versions: Sequence[int]) -> DataFrame:
         table = self.tables[name]

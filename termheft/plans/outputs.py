@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +16,7 @@ from termheft.sources.relations import (
     COUNTING_FOLDER,
     COUNTS,
     DEFAULT_TOP_N,
-    IDF,
-    TF,
-    TFIDF,
-    TOP,
+    RUN_RELATIONS,
     TOTALS,
     Relation,
 )
@@ -77,10 +74,16 @@ class Outputs:
                 SharedPath(self.spark, f"{self.path(relation)}/{tsv.STALE_MARKER}").make_marker()
 
     def write(self, relation: Relation, rows: DataFrame) -> None:
-        if self.format == "parquet":
-            rows.select(*relation.columns).write.mode("overwrite").parquet(self.path(relation))
-        else:
-            tsv.format_lines(rows, relation).write.mode("overwrite").text(self.path(relation))
+        path = self.path(relation)
+        try:
+            if self.format == "parquet":
+                rows.select(*relation.columns).write.mode("overwrite").parquet(path)
+            else:
+                tsv.format_lines(rows, relation).write.mode("overwrite").text(path)
+        except Exception:
+            # A failed write leaves an empty folder, which must not pass for an empty result.
+            self.withdraw(relation)
+            raise
 
     def write_counts(self, counts: DataFrame, totals: DataFrame) -> None:
         """Write the two named outputs of the counting stage.
@@ -112,14 +115,16 @@ class Outputs:
 
     def read_combined(self) -> DataFrame:
         """All six relations side by side, in one row per document and term."""
-        counts = lookup(self.read(COUNTS), self.read(TOTALS), ["doc_id"])
-        frequencies = lookup(self.read(TF), self.read(IDF), ["term"])
+        readers = [partial(self.read, relation) for relation in RUN_RELATIONS]
+        counts, totals, tf, idf, tfidf, top = side_by_side(self.spark, *readers)
         stacked = reduce(
             lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True),
-            [counts, frequencies, self.read(TFIDF), self.read(TOP)],
+            [lookup(counts, totals, ["doc_id"]), lookup(tf, idf, ["term"]), tfidf, top],
         )
+        # No relation repeats a key, so there is nothing to combine before the shuffle.
+        pairs = stacked.repartition("doc_id", "term").groupBy("doc_id", "term")
         measures = ["f", "total", "tf", "idf", "tfidf", "rank"]
-        return stacked.groupBy("doc_id", "term").agg(*[F.max(m).alias(m) for m in measures])
+        return pairs.max(*measures).toDF("doc_id", "term", *measures)
 
     def row_counts(self, *relations: Relation) -> DataFrame:
         """`(output, n_rows)` for each of the relations, by the name of its folder."""

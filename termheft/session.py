@@ -6,18 +6,18 @@ from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
-    "spark.app.name": "termheft",
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.autoBroadcastJoinThreshold": "32m",
-    "spark.sql.codegen.cache.maxEntries": "1000",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -25,18 +25,18 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session that suits the jobs. They also run in any session of your own."""
-    conf = SparkConf().setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
+    builder = SparkSession.builder.appName("termheft")
     if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+        builder = builder.master(master)
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    _set_where_unset(spark, SQL_DEFAULTS)
+    return spark
 
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, except those the user has chosen."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    unset = _set_where_unset(spark, settings)
     try:
         yield
     finally:
@@ -50,3 +50,10 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         running = [pool.submit(copy_context().run, inherit(action)) for action in actions]
         return [action.result() for action in running]
+
+
+def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset

@@ -20,15 +20,10 @@ class SharedPath:
     def is_folder(self) -> bool:
         return self._files.isDirectory(self._path)
 
-    def has_match(self) -> bool:
-        """Whether anything matches the path, taken as a pattern."""
-        found = self._files.globStatus(self._path)
-        return found is not None and len(found) > 0
-
-    def names(self) -> list[str]:
-        """The sorted names in a folder; none if it is missing."""
-        entries = self._files.listStatus(self._path) if self.exists() else []
-        return sorted(entry.getPath().getName() for entry in entries)
+    def matches(self) -> list[str]:
+        """The sorted base names of everything that matches the path, taken as a pattern."""
+        found = self._files.globStatus(self._path) or []
+        return sorted(entry.getPath().getName() for entry in found)
 
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)

@@ -23,7 +23,7 @@ _DECIMAL = r"\A[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
 
 
 class StaleOutput(RuntimeError):
-    """An output belongs to an older run that a newer, unfinished run has begun to replace."""
+    """An output is half-written, or an unfinished run was about to replace it."""
 
 
 def is_storable(doc_id: Column) -> Column:
@@ -77,8 +77,9 @@ def read_lines(spark: SparkSession, location: Location, *relations: Relation) ->
 
 
 def refuse_stale(spark: SparkSession, folder: str) -> None:
-    if SharedPath(spark, f"{folder}/{STALE_MARKER}").has_match():
-        raise StaleOutput(f"{folder} is left from an older run; finish the newer run first")
+    """`_temporary` is where Spark and Hadoop keep a write until it is committed."""
+    if SharedPath(spark, f"{folder}/{{{STALE_MARKER},_temporary}}").matches():
+        raise StaleOutput(f"{folder} is stale or half-written; finish the run that writes it")
 
 
 def check_lines(lines: DataFrame, relation: Relation) -> DataFrame:

@@ -40,11 +40,9 @@ def replay_table(
             batch = SharedPath(spark, f"{waiting}/batch={number}")
             if batch.exists():
                 batch.move_to(SharedPath(spark, f"{inbox}/{number}"))
-            for query in queries:
+            # The first wait can end on a listing that began just before the batch landed.
+            for query in queries * 2:
                 query.processAllAvailable()
-        # A wait can end on a listing that began just before the last batch landed.
-        for query in queries:
-            query.processAllAvailable()
     finally:
         for query in queries:
             query.stop()

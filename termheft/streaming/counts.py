@@ -1,5 +1,7 @@
 """Jobs that keep term counts and top-term lists current."""
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +31,7 @@ DAILY_RANKINGS = Replaced(
 class LiveCounts(StreamJob):
     """Adds a stream of `(doc_id, text)` lines, such as a watched folder, to counts and totals."""
 
-    @property
+    @cached_property
     def ledger(self) -> Ledger:
         return Ledger(self.spark, self.base, GROWING_COUNTS)
 

@@ -6,6 +6,7 @@ second time after a stop, so every job writes in a way that makes the repeat har
 
 from abc import ABC, abstractmethod
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -86,5 +87,15 @@ class AppendJob(StreamJob):
 
 
 def first_deliveries(documents: DataFrame, *columns: str) -> DataFrame:
-    """Let each `doc_id` of an at-least-once stream through once, however late its copies come."""
-    return documents.select("doc_id", *columns).dropDuplicates(["doc_id"])
+    """Let each `doc_id` of an at-least-once stream through once, however late its copies come.
+
+    Streaming deduplication has no map-side step, so copies are first thinned where they are read.
+    Otherwise a document that is delivered over and over would flood one task.
+    """
+
+    def thin_out(batches):
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch["doc_id"]), batch["doc_id"]))
+
+    documents = documents.select("doc_id", *columns)
+    return documents.mapInArrow(thin_out, documents.schema).dropDuplicates(["doc_id"])

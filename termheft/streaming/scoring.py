@@ -1,5 +1,7 @@
 """Jobs on a stream of whole `(doc_id, arrived_at, text)` documents, delivered at least once."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,7 +96,7 @@ class UnknownTerms(StreamJob):
 class LiveWeights(StreamJob):
     """Keeps a weight table current. Each batch publishes its masses and its N in one commit."""
 
-    @property
+    @cached_property
     def statistics(self) -> RollingStatistics:
         return RollingStatistics(self.spark, self.base)
 

@@ -1,7 +1,6 @@
 import pytest
 from pyspark.sql import functions as F
 
-from termheft import sizing
 from termheft.operators.joins import ROW_OVERHEAD_BYTES, busiest_keys, lookup, tiled_join
 from tests.support import assert_same, physical_plan, rows, settings
 

@@ -42,6 +42,15 @@ def test_clusters_follow_the_subjects_and_are_saved(spark, matrix, tmp_path):
     assert saved == pytest.approx(sum(Corpus(LINES).vectors.values()).sum())
 
 
+def test_a_very_long_seed_does_not_swallow_the_corpus(spark):
+    lines = prose(600, n_subjects=8, length=8)
+    ids = documents(spark, *lines).orderBy(F.xxhash64("doc_id"))
+    lines += [(seed.doc_id, text) for seed in ids.take(1) for _, text in lines]
+    matrix = TermMatrix.from_lines(documents(spark, *lines))
+    members = clusters.cluster_documents(matrix, k=8, restless_share=1).members
+    assert max(size for _, size in rows(members.groupBy("cluster").count())) < 200
+
+
 def test_discovered_topics_follow_the_subjects(matrix):
     found = mixtures.discover_topics(matrix, n_topics=6, terms_per_topic=4, max_share=0.3)
     leading = found.mixes.groupBy("doc_id").agg(F.max_by("topic", "share"))

@@ -96,6 +96,8 @@ def test_an_unreadable_number_fails_a_stage_or_goes_to_quarantine(spark, tmp_pat
     counts = write_files(tmp_path / "in", {"tfraw-0": "a\td\t1\nb\td\tmany", "doctotal-0": "d\t4"})
     with pytest.raises(StageFailed, match="unreadable number"):
         stages.tf_stage(spark, counts, str(base))
+    with pytest.raises(StaleOutput):
+        Outputs(spark, str(base)).read(TF)
     outputs = stages.tf_stage(spark, counts, str(base), lenient=True)
     assert rows(outputs.read(TF)) == [("a", "d", 0.25)]
     quarantined = spark.read.parquet(str(base / "quarantine" / "tf" / "counts"))
@@ -124,5 +126,7 @@ def test_the_command_line_takes_tokenizer_options_and_top_n(spark, corpus, base)
 
 
 def test_the_command_line_names_the_failed_stage(spark, base, capsys):
-    assert cli.main(["resume", str(base)]) == 1
+    assert cli.main(["tf", f"{base}/step1", str(base)]) == 1
     assert "stage 'tf' failed" in capsys.readouterr().err
+    assert cli.main(["resume", str(base)]) == 1
+    assert "stage 'input' failed" in capsys.readouterr().err

@@ -76,13 +76,15 @@ def test_export_writes_plain_lines_and_lists_unfit_ids(spark, tmp_path):
     assert rows(spark.read.parquet(str(tmp_path / "set_aside"))) == [("a\tb",)]
 
 
-def test_files_are_chosen_by_folder_pattern_or_name(spark, tmp_path):
+def test_files_are_chosen_by_folder_pattern_name_or_prefix(spark, tmp_path):
     files = {"tfraw-0": "a\td\t1\n", "tfraw-1": "b\td\t2\n", "notes": "c\td\t3\n"}
     folder = write_files(tmp_path, files)
     both = [("a", "d", 1), ("b", "d", 2)]
     assert rows(tsv.read_relation(spark, folder, COUNTS)) == both
     assert rows(tsv.read_relation(spark, f"{folder}/tfr*", COUNTS)) == both
     assert rows(tsv.read_relation(spark, f"{folder}/notes", COUNTS)) == [("c", "d", 3)]
+    imported = exchange.import_relation(spark, folder, COUNTS, f"{folder}/out", prefix="no")
+    assert rows(imported) == [("c", "d", 3)]
 
 
 def test_the_last_weight_wins_across_files_and_blocks(spark, tmp_path):
