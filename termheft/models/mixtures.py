@@ -13,7 +13,7 @@ from termheft.operators.joins import lookup
 from termheft.operators.matrix import TermMatrix
 from termheft.operators.ranking import first_rows
 from termheft.session import side_by_side
-from termheft.sizing import shuffle_partitions
+from termheft.sizing import core_count, task_count
 from termheft.sources.scratch import materialize
 from termheft.sources.tables import literal_table, publish_table
 
@@ -77,7 +77,7 @@ def discover_topics(
         return TopicMixtures(literal_table(matrix.spark, [], terms), mixes)
 
     counts = _count_vectors(matrix.cells, vocabulary, size)
-    counts = counts.repartition(shuffle_partitions(matrix.spark), "doc_id")
+    counts = counts.repartition(max(task_count(matrix.cells), core_count(matrix.spark)), "doc_id")
     counts = materialize(counts.sortWithinPartitions("doc_id"), "count-vectors")
     model = LDA(
         k=n_topics,

@@ -4,17 +4,18 @@
 counting operators give `cells`: those columns, a `term`, its count `f` and the document's `total`.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from termheft.functions.scalars import computed_once
 from termheft.functions.text import ALL_RUNS, WORDS, Tokenizer
-from termheft.sizing import shuffle_partitions, task_count
+from termheft.sizing import task_count
 from termheft.sources.scratch import materialize
+from termheft.sources.tables import literal_table
 
 LARGE_DOCUMENT_SETTING = "spark.termheft.largeDocumentRows"
 LARGE_DOCUMENT_ROWS = 20_000
-SHARDS_PER_PARTITION = 4
+SHARDS_PER_TASK = 4
 
 
 def mark_tokens(docs: DataFrame, tokenizer: Tokenizer = WORDS) -> DataFrame:
@@ -68,40 +69,52 @@ def count_lines(
     scanning the ids of `docs` is costly; it affects only the balance of the work.
     """
     document = [name for name in docs.columns if name != "text"]
-    n_shards = SHARDS_PER_PARTITION * shuffle_partitions(docs.sparkSession)
+    n_tasks = task_count(docs)
     if sizes is None:
-        sizes = docs.select(*document, F.lit(1).alias("n_rows"))
-    id_hash = F.xxhash64(*document)
-    large = _largest_documents(sizes.withColumn("id_hash", id_hash), n_shards)
-
-    salt = 1 + F.pmod(F.hash("text", F.spark_partition_id()), F.lit(n_shards))
-    shard = F.when(id_hash.isin(large), salt).otherwise(0)
-    piece = [*document, "shard"] if large else document
-    pieces = docs.withColumn("shard", shard).select(*piece, "text")
-    cells = materialize(
-        tokenizer.explode(pieces.repartition(task_count(docs), *piece))
-        .groupBy(*piece, "term")
-        .agg(F.count("*").alias("f"))
-        .withColumn("total", F.sum("f").over(Window.partitionBy(*piece))),
-        "cells",
-    )
+        sizes = docs.withColumn("n_rows", F.lit(1))
+    large = _large_documents(sizes, document, n_tasks)
     if not large:
-        return cells
-    whole = cells.where(F.col("shard") == 0).drop("shard")
-    return whole.unionByName(_add_up_shards(cells.where(F.col("shard") > 0), document))
-
-
-def _largest_documents(sizes: DataFrame, at_most: int) -> list[int]:
-    """Id hashes of the documents to shard. Any other is small, or under 1/at_most of the rows."""
-    large_rows = int(sizes.sparkSession.conf.get(LARGE_DOCUMENT_SETTING, str(LARGE_DOCUMENT_ROWS)))
-    largest = (
-        sizes.groupBy("id_hash")
-        .agg(F.sum("n_rows").alias("n_rows"))
-        .where(F.col("n_rows") > large_rows)
-        .orderBy(F.desc("n_rows"))
-        .limit(at_most)
+        return _count_pieces(docs.repartition(n_tasks, *document), tokenizer)
+    sharded = _with_shard(docs, document, large, n_tasks).repartitionById(n_tasks, "shard")
+    cells = _count_pieces(sharded, tokenizer)
+    whole = cells.where(F.col("shard") < 0).drop("shard")
+    return whole.unionByName(_add_up_shards(cells.where(F.col("shard") >= 0), document))
+
+
+def _count_pieces(lines: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    piece = [name for name in lines.columns if name != "text"]
+    counts = tokenizer.explode(lines).groupBy(*piece, "term").agg(F.count("*").alias("f"))
+    total = F.sum("f").over(Window.partitionBy(*piece))
+    return materialize(counts.withColumn("total", total), "cells")
+
+
+def _large_documents(sizes: DataFrame, document: list[str], n_tasks: int) -> list[Row]:
+    """`(id_hash, n_shards)` for the documents that would take up a good part of one task.
+
+    Each exceeds 1 / (SHARDS_PER_TASK * n_tasks) of all rows, which bounds their number.
+    """
+    min_rows = int(sizes.sparkSession.conf.get(LARGE_DOCUMENT_SETTING, str(LARGE_DOCUMENT_ROWS)))
+    rows = sizes.groupBy(F.xxhash64(*document).alias("id_hash")).agg(F.sum("n_rows").alias("n"))
+    fair_share = rows.agg(F.sum("n")).scalar() / (SHARDS_PER_TASK * n_tasks)
+    n_shards = F.least(F.ceil(F.try_divide(F.col("n"), fair_share)), F.lit(n_tasks))
+    sharded = rows.where((F.col("n") > min_rows) & (n_shards > 1))
+    return sharded.select("id_hash", n_shards).collect()
+
+
+def _with_shard(docs: DataFrame, document: list[str], large: list[Row], n_tasks: int) -> DataFrame:
+    """Add the `shard` that picks each line's task, and is negative unless the document is split.
+
+    The shards of a document go to consecutive tasks. The salt takes in the input partition, so
+    that even identical lines are spread, and it comes out the same when a task is retried.
+    """
+    splits = literal_table(docs.sparkSession, large, "id_hash bigint, n_shards int")
+    home = F.pmod("id_hash", F.lit(n_tasks))
+    salt = F.pmod(F.hash("text", F.spark_partition_id()), "n_shards")
+    return (
+        docs.withColumn("id_hash", F.xxhash64(*document))
+        .join(F.broadcast(splits), "id_hash", "left")
+        .select(*document, F.coalesce(home + salt, -1 - home).cast("int").alias("shard"), "text")
     )
-    return [row.id_hash for row in largest.collect()]
 
 
 def _add_up_shards(shards: DataFrame, document: list[str]) -> DataFrame:

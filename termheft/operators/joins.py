@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termheft.sizing import broadcast_budget, fits_broadcast, shuffle_partitions
+from termheft.sizing import broadcast_budget, core_count, fits_broadcast, task_count
 from termheft.sources.scratch import materialize
 
 ROW_OVERHEAD_BYTES = 32
@@ -73,6 +73,7 @@ def tiled_join(
         F.count("*").alias("n_rows"),
     )
     strips = materialize(strips.where(F.least("down", "across") > 0), "strips")
+    n_tasks = max(task_count(left), task_count(right), core_count(left.sparkSession))
 
     def tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
         return (
@@ -80,7 +81,7 @@ def tiled_join(
             .withColumn(own, F.pmod(F.xxhash64(*rows.columns), own))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
             .drop("n_rows")
-            .repartition(shuffle_partitions(rows.sparkSession), key, "down", "across")
+            .repartition(n_tasks, key, "down", "across")
         )
 
     matched = tiles(left, "down", "across").join(

@@ -33,6 +33,15 @@ def build_session(
     return spark
 
 
+def derived_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like `spark` but for some SQL settings, which leaves `spark` as it is."""
+    derived = spark.newSession()
+    for key, value in {**spark.conf.getAll, **settings}.items() - derived.conf.getAll.items():
+        if derived.conf.isModifiable(key):
+            derived.conf.set(key, value)
+    return derived
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, except those the user has chosen."""

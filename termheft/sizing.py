@@ -1,10 +1,9 @@
 """How large a DataFrame is, and how many tasks and how much broadcast it may be given."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
 HOT_KEY_BROADCAST_BYTES = 1 << 20
+MIN_TASK_SETTING = "spark.termheft.minTaskBytes"
 MIN_TASK_BYTES = 1 << 18
 SMALL_INPUT_BYTES_PER_CORE = 8 << 20
 
@@ -27,19 +26,24 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= broadcast_budget(rows.sparkSession)
 
 
+def core_count(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def task_count(rows: DataFrame) -> int:
     """Partitions for work that is heavy for its size, which adaptive execution would merge."""
-    wanted = math.ceil(min(estimated_bytes(rows), 1 << 62) / MIN_TASK_BYTES)
-    return max(1, min(wanted, shuffle_partitions(rows.sparkSession)))
+    spark = rows.sparkSession
+    task_bytes = int(spark.conf.get(MIN_TASK_SETTING, str(MIN_TASK_BYTES)))
+    return min(estimated_bytes(rows) // task_bytes + 1, shuffle_partitions(spark))
 
 
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out to the cores. A large one already has enough splits and stays put."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    cores = core_count(rows.sparkSession)
     if estimated_bytes(rows) >= cores * SMALL_INPUT_BYTES_PER_CORE:
         return rows
     return rows.repartition(min(cores, task_count(rows)))
@@ -49,6 +53,4 @@ def bundle(scan: DataFrame) -> DataFrame:
     """Read very many small files in a moderate number of tasks, without a shuffle."""
     spark = scan.sparkSession
     by_size = 0 if scan.isStreaming else estimated_bytes(scan) // SMALL_INPUT_BYTES_PER_CORE
-    return scan.coalesce(
-        max(by_size, shuffle_partitions(spark), 2 * spark.sparkContext.defaultParallelism)
-    )
+    return scan.coalesce(max(by_size, shuffle_partitions(spark), 2 * core_count(spark)))

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termheft.session import default_settings
+from termheft.session import derived_session
+from termheft.sizing import core_count, task_count
 from termheft.sources.filesystem import SharedPath
 from termheft.sources.scratch import scratch_path
 from termheft.sources.text_files import unpack_files, watch_corpus
@@ -25,13 +26,17 @@ def batch_number(rows: DataFrame, time_column: str | None, n_batches: int = BATC
 def replay_table(
     rows: DataFrame, *jobs: StreamJob, time_column: str | None = None, n_batches: int = BATCHES
 ) -> None:
-    """Run new jobs over a table as a file stream of `n_batches` micro-batches, then stop them."""
+    """Run new jobs over a table as a file stream of `n_batches` micro-batches, then stop them.
+
+    The table's size is known, so the jobs' state gets no more partitions than it needs.
+    """
     spark = rows.sparkSession
     waiting, inbox = scratch_path(spark, "waiting"), scratch_path(spark, "inbox")
     numbered = rows.withColumn("batch", batch_number(rows, time_column, n_batches))
     numbered.write.partitionBy("batch").parquet(waiting)
     SharedPath(spark, inbox).make_folder()
-    stream = spark.readStream.schema(rows.schema).parquet(inbox, recursiveFileLookup=True)
+    sized = derived_session(spark, {"spark.sql.shuffle.partitions": str(task_count(rows))})
+    stream = sized.readStream.schema(rows.schema).parquet(inbox, recursiveFileLookup=True)
     queries = []
     try:
         for job in jobs:
@@ -53,9 +58,8 @@ def replay_files(files: DataFrame, job: StreamJob, n_batches: int = BATCHES) ->
     spark = files.sparkSession
     inbox = scratch_path(spark, "inbox")
     wave = batch_number(files, "modified_at", n_batches)
-    listing_tasks = str(spark.sparkContext.defaultParallelism)
-    settings = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
-    with default_settings(spark, settings):
-        for number in range(n_batches):
-            folders = unpack_files(files.where(wave == number), inbox)
-            job.start(watch_corpus(spark, folders), availableNow=True).awaitTermination()
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(core_count(spark))}
+    watcher = derived_session(spark, listing)
+    for number in range(n_batches):
+        folders = unpack_files(files.where(wave == number), inbox)
+        job.start(watch_corpus(watcher, folders), availableNow=True).awaitTermination()

@@ -64,7 +64,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.base}/checkpoint")
             .foreachBatch(handle)
         )
-        with default_settings(self.spark, STATE_ON_DISK):
+        with default_settings(stream.sparkSession, STATE_ON_DISK):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
 

@@ -12,6 +12,7 @@ import pytest
 
 from termheft.operators.counting import LARGE_DOCUMENT_SETTING
 from termheft.queries import audits, estimates, retrieval, runs, streams, subjects, updates, weights
+from termheft.sizing import MIN_TASK_SETTING
 from tests.brute_force import Corpus, file_lines, read_table, words
 from tests.odd_tables import FLAT_TABLES, ODD_TABLES, write_tables
 from tests.support import assert_same, run_sql
@@ -41,6 +42,7 @@ USING_VECTORS = {
 STRAIN = {
     "spark.sql.autoBroadcastJoinThreshold": "1000",
     LARGE_DOCUMENT_SETTING: "3",
+    MIN_TASK_SETTING: "100",
     "spark.sql.shuffle.partitions": "3",
     "spark.sql.ansi.enabled": "false",
     "spark.sql.session.timeZone": "Pacific/Auckland",

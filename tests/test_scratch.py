@@ -1,10 +1,11 @@
+import tempfile
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
 
-from termheft.session import default_settings, side_by_side
+from termheft.session import default_settings, derived_session, side_by_side
 from termheft.sources.filesystem import OwnFolder
 from termheft.sources.scratch import checkpoint_root, materialize, scratch_block
 
@@ -38,6 +39,22 @@ def test_a_cluster_must_name_a_shared_folder():
         checkpoint_root(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_only_a_local_session_falls_back_to_a_temporary_folder(monkeypatch, tmp_path):
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    chosen = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+    )
+    assert Path(checkpoint_root(SimpleNamespace(conf={}, sparkContext=context))).parent == tmp_path
+
+
+def test_a_derived_session_inherits_settings_and_changes_none(spark):
+    inherited, changed = "spark.sql.session.timeZone", "spark.sql.shuffle.partitions"
+    derived = derived_session(spark, {changed: "2"})
+    assert (derived.conf.get(inherited), derived.conf.get(changed)) == ("UTC", "2")
+    assert spark.conf.get(changed) == "8"
+
+
 def test_default_settings_yield_to_the_user_and_do_not_last(spark):
     chosen, free = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
     with default_settings(spark, {chosen: "99", free: "99"}):

@@ -10,6 +10,7 @@ from termheft.operators import stopwords
 from termheft.operators.counting import LARGE_DOCUMENT_SETTING, count_lines, count_whole_documents
 from termheft.operators.weighting import join_totals, with_idf
 from termheft.plans import products
+from termheft.sizing import MIN_TASK_SETTING
 from termheft.sources.tables import literal_table
 from tests.brute_force import Corpus
 from tests.odd_tables import prose
@@ -63,7 +64,7 @@ def test_counting_within_rows_matches_the_definitions(spark, contents):
 
 def test_a_sharded_document_adds_up_to_the_same_counts(spark):
     lines = prose(40) + [("hot", text) for _, text in prose(30, seed=1)] + [("hot", "same")] * 30
-    with settings(spark, {LARGE_DOCUMENT_SETTING: "10"}):
+    with settings(spark, {LARGE_DOCUMENT_SETTING: "10", MIN_TASK_SETTING: "100"}):
         cells = count_lines(documents(spark, *lines))
     assert any("large-documents" in name for name in cells.inputFiles())
     assert_same(cells, [row[:4] for row in Corpus(lines).result()])
