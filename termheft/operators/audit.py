@@ -66,7 +66,7 @@ def inspect_documents(
 ) -> DataFrame:
     """Count, total and tf side by side for chosen documents, to check them by hand."""
     chosen = docs.where(F.col("doc_id").isin(list(doc_ids)))
-    cells = TermMatrix.from_lines(chosen, tokenizer).cells
+    cells = TermMatrix.from_lines(chosen, tokenizer, read_once=True).cells
     return cells.select("doc_id", "term", "f", "total", "tf")
 
 

@@ -59,24 +59,31 @@ def count_whole_documents(docs: DataFrame, tokenizer: Tokenizer = WORDS) -> Data
 
 
 def count_lines(
-    docs: DataFrame, tokenizer: Tokenizer = WORDS, sizes: DataFrame | None = None
+    docs: DataFrame,
+    tokenizer: Tokenizer = WORDS,
+    sizes: DataFrame | None = None,
+    read_once: bool = False,
 ) -> DataFrame:
     """The cells of documents that span any number of rows, as a stored table.
 
     The text is shuffled once, by document, which moves far fewer bytes than its tokens would, and
     counts and totals are both taken in the receiving task. A large document is salted into shards
-    that are counted apart and then added up. `sizes` can estimate `(doc_id, n_rows)` where even
-    scanning the ids of `docs` is costly; it affects only the balance of the work.
+    that are counted apart and then added up.
+
+    `sizes` can estimate `(doc_id, n_rows)` where even scanning the ids of `docs` is costly; it
+    affects only the balance of the work. Cells that will be `read_once` are stored only if some
+    document had to be split.
     """
     document = [name for name in docs.columns if name != "text"]
     n_tasks = task_count(docs)
     if sizes is None:
         sizes = docs.withColumn("n_rows", F.lit(1))
-    large = _large_documents(sizes, document, n_tasks)
+    large = _large_documents(sizes, document, n_tasks) if n_tasks > 1 else []
     if not large:
-        return _count_pieces(docs.repartition(n_tasks, *document), tokenizer)
+        cells = _count_pieces(docs.repartition(n_tasks, *document), tokenizer)
+        return cells if read_once else materialize(cells, "cells")
     sharded = _with_shard(docs, document, large, n_tasks).repartitionById(n_tasks, "shard")
-    cells = _count_pieces(sharded, tokenizer)
+    cells = materialize(_count_pieces(sharded, tokenizer), "cells")
     whole = cells.where(F.col("shard") < 0).drop("shard")
     return whole.unionByName(_add_up_shards(cells.where(F.col("shard") >= 0), document))
 
@@ -84,8 +91,7 @@ def count_lines(
 def _count_pieces(lines: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     piece = [name for name in lines.columns if name != "text"]
     counts = tokenizer.explode(lines).groupBy(*piece, "term").agg(F.count("*").alias("f"))
-    total = F.sum("f").over(Window.partitionBy(*piece))
-    return materialize(counts.withColumn("total", total), "cells")
+    return counts.withColumn("total", F.sum("f").over(Window.partitionBy(*piece)))
 
 
 def _large_documents(sizes: DataFrame, document: list[str], n_tasks: int) -> list[Row]:

@@ -31,10 +31,18 @@ class TermMatrix:
 
     @classmethod
     def from_lines(
-        cls, docs: DataFrame, tokenizer: Tokenizer = WORDS, per: Sequence[str] = ()
+        cls,
+        docs: DataFrame,
+        tokenizer: Tokenizer = WORDS,
+        per: Sequence[str] = (),
+        read_once: bool = False,
     ) -> "TermMatrix":
-        """From `(doc_id, text)` rows, any number of which may belong to one document."""
-        return cls(count_lines(docs.select(*per, "doc_id", "text"), tokenizer), per)
+        """From `(doc_id, text)` rows, any number of which may belong to one document.
+
+        `read_once` saves storing the cells where a single pass over them is all that follows.
+        """
+        lines = docs.select(*per, "doc_id", "text")
+        return cls(count_lines(lines, tokenizer, read_once=read_once), per)
 
     @classmethod
     def from_documents(

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from termheft.operators.joins import lookup
 from termheft.session import side_by_side
 from termheft.sources.filesystem import SharedPath
-from termheft.sources.tables import literal_table
+from termheft.sources.tables import literal_table, table_writer
 
 
 @dataclass(frozen=True)
@@ -136,7 +136,7 @@ class Ledger:
         def write(name: str) -> None:
             fields = StructType.fromDDL(self.tables[name].schema)
             rows = frames[name].select(*[F.col(f.name).cast(f.dataType) for f in fields])
-            rows.write.mode("overwrite").parquet(self._folder(name, commit.version))
+            table_writer(rows).mode("overwrite").parquet(self._folder(name, commit.version))
 
         side_by_side(self.spark, *[partial(write, name) for name in self.tables])
         self._marker(f"{commit.version:010d}-{quote(commit.batch, safe='')}").make_marker()

@@ -20,6 +20,7 @@ from termheft.sources.relations import (
     TOTALS,
     Relation,
 )
+from termheft.sources.tables import table_writer
 
 FORMATS = ("tsv", "parquet")
 
@@ -77,7 +78,7 @@ class Outputs:
         path = self.path(relation)
         try:
             if self.format == "parquet":
-                rows.select(*relation.columns).write.mode("overwrite").parquet(path)
+                table_writer(rows.select(*relation.columns)).mode("overwrite").parquet(path)
             else:
                 tsv.format_lines(rows, relation).write.mode("overwrite").text(path)
         except Exception:

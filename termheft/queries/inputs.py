@@ -19,8 +19,10 @@ def corpus_lines(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
     return lines.select(*extra, "doc_id", F.col("line").alias("text"))
 
 
-def corpus_matrix(spark: SparkSession, data_dir: str, tokenizer: Tokenizer = WORDS) -> TermMatrix:
-    return TermMatrix.from_lines(corpus_lines(spark, data_dir), tokenizer)
+def corpus_matrix(
+    spark: SparkSession, data_dir: str, tokenizer: Tokenizer = WORDS, read_once: bool = False
+) -> TermMatrix:
+    return TermMatrix.from_lines(corpus_lines(spark, data_dir), tokenizer, read_once=read_once)
 
 
 def corpus_folders(spark: SparkSession, data_dir: str) -> str:

@@ -34,7 +34,7 @@ STOPWORD_FILTER_SQL = sql.occurrences()
 
 def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each term occurs in each document, over all the document's lines."""
-    return corpus_matrix(spark, data_dir).cells.select("term", "doc_id", "f")
+    return corpus_matrix(spark, data_dir, read_once=True).cells.select("term", "doc_id", "f")
 
 
 TERM_COUNTS_SQL = f"SELECT term, doc_id, f FROM ({sql.CELLS})"
@@ -58,7 +58,7 @@ CORPUS_SIZE_SQL = f"SELECT count(DISTINCT doc_id) AS n_docs FROM ({sql.occurrenc
 
 def tf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each term's share of its document."""
-    return corpus_matrix(spark, data_dir).cells.select("term", "doc_id", "tf")
+    return corpus_matrix(spark, data_dir, read_once=True).cells.select("term", "doc_id", "tf")
 
 
 TF_SQL = f"SELECT term, doc_id, tf FROM ({sql.CELLS})"
@@ -66,7 +66,7 @@ TF_SQL = f"SELECT term, doc_id, tf FROM ({sql.CELLS})"
 
 def term_mass(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each term's tf, summed over all documents."""
-    return corpus_matrix(spark, data_dir).masses.select("term", "mass")
+    return corpus_matrix(spark, data_dir, read_once=True).masses.select("term", "mass")
 
 
 TERM_MASS_SQL = f"SELECT term, sum(tf) AS mass FROM ({sql.CELLS}) GROUP BY term"
@@ -158,7 +158,7 @@ TFIDF_SAVED_IDF_SQL = f"""
 def top_terms_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most frequent terms of each conversation, whose turns are rows of a table."""
     turns = read_input(spark, data_dir, "conversations").withColumnRenamed("conv_id", "doc_id")
-    return TermMatrix.from_lines(turns).top_terms()
+    return TermMatrix.from_lines(turns, read_once=True).top_terms()
 
 
 TOP_TERMS_BY_COUNT_SQL = f"""

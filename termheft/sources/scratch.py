@@ -13,6 +13,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from termheft.sources.filesystem import OwnFolder
+from termheft.sources.tables import table_writer
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -54,7 +55,7 @@ def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None)
     """Compute `rows` once into a scratch table and return that table, opened in `spark`."""
     spark = spark or rows.sparkSession
     path = scratch_path(spark, label)
-    rows.write.parquet(path)
+    table_writer(rows).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

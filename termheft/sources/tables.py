@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -43,10 +43,15 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def table_writer(rows: DataFrame) -> DataFrameWriter:
+    """A vocabulary soon overflows a Parquet dictionary, so building one only wastes time."""
+    return rows.write.option("parquet.enable.dictionary#term", "false")
+
+
 def publish_table(rows: DataFrame, base: str, name: str) -> DataFrame:
     """Save `rows` as the table `name` under `base`, in place of an earlier one, and open it."""
     path = f"{base}/{name}"
-    rows.write.mode("overwrite").parquet(path)
+    table_writer(rows).mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -56,7 +61,7 @@ def publish_partitions(rows: DataFrame, base: str, name: str, by: str) -> DataFr
     `by` is never null, so a null that comes back is the empty string, which Spark files alike.
     """
     path = f"{base}/{name}"
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer = table_writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(by).parquet(path)
     table = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return table.fillna("", subset=by).select(*rows.columns)

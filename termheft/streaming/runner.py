@@ -14,6 +14,7 @@ from termheft.functions.text import WORDS, Tokenizer
 from termheft.session import default_settings
 from termheft.sources.filesystem import SharedPath
 from termheft.sources.scratch import materialize, scratch_block
+from termheft.sources.tables import table_writer
 
 # State grows with the corpus, so it belongs on the executors' disks and not in their heaps.
 STATE_ON_DISK = {
@@ -78,7 +79,8 @@ class AppendJob(StreamJob):
         return rows
 
     def store(self, rows: DataFrame, batch: str) -> None:
-        self.appended(rows).write.mode("overwrite").parquet(f"{self.base}/rows/batch={batch}")
+        partition = f"{self.base}/rows/batch={batch}"
+        table_writer(self.appended(rows)).mode("overwrite").parquet(partition)
 
     def result(self) -> DataFrame:
         table = f"{self.base}/rows"
