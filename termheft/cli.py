@@ -12,7 +12,7 @@ from termheft.plans.outputs import FORMATS, Outputs, StageFailed, stage
 from termheft.plans.weigh import weigh_folder, weigh_table
 from termheft.session import build_session
 from termheft.sources.relations import DEFAULT_TOP_N
-from termheft.sources.text_files import read_corpus
+from termheft.sources.text_files import read_corpus, read_file_sizes
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -69,8 +69,8 @@ def run(spark: SparkSession, job: str, **arguments) -> Outputs:
     arguments["tokenizer"] = Tokenizer(stopwords, arguments.pop("min_length"))
     if job == "count":
         with stage("input"):
-            docs = read_corpus(spark, source)
-        return stages.count_stage(docs, **arguments)
+            docs, sizes = read_corpus(spark, source), read_file_sizes(spark, source)
+        return stages.count_stage(docs, sizes=sizes, **arguments)
 
     arguments.update(output_format=arguments.pop("format"), on_stage=_announce)
     if job == "weigh-folder":

@@ -26,7 +26,7 @@ def runs(text: Column | str) -> Column:
 
 @dataclass(frozen=True)
 class Tokenizer:
-    """Takes as terms the runs that are long enough and are no stopwords."""
+    """Takes as terms the runs that are long enough and not among the lower-case `stopwords`."""
 
     stopwords: Collection[str] = STOPWORDS
     min_length: int = 1

@@ -35,11 +35,13 @@ from termheft.sources.tsv import Location, check_lines, parse_lines, parse_weigh
 QUARANTINE = "quarantine"
 
 
-def count_stage(docs: DataFrame, output_base: str, tokenizer: Tokenizer = WORDS) -> Outputs:
+def count_stage(
+    docs: DataFrame, output_base: str, tokenizer: Tokenizer = WORDS, sizes: DataFrame | None = None
+) -> Outputs:
     """Count each term of each `(doc_id, text)` document, and each document's total."""
     outputs = Outputs(docs.sparkSession, output_base)
     with stage("count"), scratch_block(outputs.spark):
-        publish_counts(docs.select("doc_id", "text"), outputs, tokenizer)
+        publish_counts(docs.select("doc_id", "text"), outputs, tokenizer, sizes)
     return outputs
 
 

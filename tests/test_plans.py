@@ -27,6 +27,11 @@ def test_whole_documents_are_counted_in_place_and_split_once(spark, data_root):
     assert plan.count("sort_array") == 1
 
 
+def test_counting_and_ranking_share_one_shuffle(spark, data_root):
+    plan = physical_plan(weights.top_terms_by_count(spark, str(data_root / "sf0.1")))
+    assert plan.count("Exchange") == 1
+
+
 def test_scans_read_only_the_columns_they_need(spark, data_root):
     plan = physical_plan(weights.tokenize(spark, str(data_root / "sf0.001")))
     assert "ReadSchema: struct<doc_id:string,line:string>" in plan

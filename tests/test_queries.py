@@ -75,7 +75,7 @@ def running(request, spark, folders):
 
     selected = [item.callspec.params for item in request.session.items if item.path == request.path]
     cases = dict.fromkeys((case["name"], case["data"]) for case in selected)
-    pool = ThreadPoolExecutor(5)
+    pool = ThreadPoolExecutor(8)
     yield {case: pool.submit(run, *case) for case in cases}
     pool.shutdown(cancel_futures=True)
 

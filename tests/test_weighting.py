@@ -70,6 +70,14 @@ def test_a_sharded_document_adds_up_to_the_same_counts(spark):
     assert_same(cells, [row[:4] for row in Corpus(lines).result()])
 
 
+def test_a_document_with_most_of_the_lines_is_spread_over_all_tasks(spark):
+    lines = spark.range(8000).selectExpr("least(id, 800) AS doc_id", "concat('w', id) AS text")
+    with settings(spark, {LARGE_DOCUMENT_SETTING: "10", MIN_TASK_SETTING: "100"}):
+        written = [name for name in count_lines(lines).inputFiles() if "/cells-" in name]
+    loads = spark.read.parquet(*written).groupBy("_metadata.file_name").count()
+    assert all(load < 1200 for _, load in rows(loads))
+
+
 def test_weights_form_a_distribution_and_bound_the_classical_ones(golden):
     default = dict(rows(golden.weights, "term", "idf"))
     classical = dict(rows(with_idf(golden.masses, golden.n_docs, "classical"), "term", "idf"))
