@@ -72,10 +72,10 @@ def _dominant_basis(
 ) -> DataFrame:
     """Iterate until the energy still to be gained is estimated to be under `energy_gap`.
 
-    On the flattest spectra that remainder shrinks like 1/p over p passes, so it is about p times
-    the last gain. On any steeper one it is less.
+    On the flattest spectra that remainder shrinks like 1/p over p passes, so it is p - 1 times
+    the last gain. On any steeper one it is less. The start is noise that leans to common terms.
     """
-    noise = per_column("xxhash64({}, term) / pow(2, 63)", range(width))
+    noise = per_column("sqrt(df) * xxhash64({}, term) / pow(2, 63)", range(width))
     basis = vectors.terms.select("term_key", noise.alias("factor"))
     captured = 0.0
     for number in range(1, max_passes + 1):
@@ -83,7 +83,8 @@ def _dominant_basis(
         image = materialize(vectors.project(basis, width), "image")
         energies, rotation = _best_rotation(basis, image, width)
         previous, captured = captured, energies[:n_axes].sum()
-        if number * (captured - previous) <= energy_gap * captured:
+        remainder = max(number - 1, 1) * (captured - previous)
+        if remainder <= energy_gap * captured:
             break
         if number == max_passes:
             warnings.warn(f"the axes have not settled after {max_passes} passes", stacklevel=3)

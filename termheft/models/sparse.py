@@ -51,7 +51,7 @@ class UnitVectors:
         return cls(
             materialize(entries, "entries"),
             docs.select("doc_key", "doc_id"),
-            terms.select("term_key", "term"),
+            terms.select("term_key", "term", "df"),
         )
 
     def project(self, term_factors: DataFrame, width: int) -> DataFrame:

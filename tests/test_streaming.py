@@ -112,7 +112,7 @@ def test_late_changes_undo_neither_edits_nor_deletions(spark, tmp_path, base):
 
 def test_an_old_file_in_a_new_folder_is_still_counted(spark, tmp_path, base):
     job, inbox = counts.LiveCounts(spark, base), tmp_path / "inbox"
-    write_files(inbox, {"a/sub/not-an-archive.gz": "never opened"})
+    write_files(inbox, {"a/sub/no-archive.gz": "never opened"})
 
     def land(name: str, text: str, modified: int) -> list[tuple]:
         os.utime(Path(write_files(inbox, {name: text})) / name, (modified, modified))
