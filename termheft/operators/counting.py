@@ -25,6 +25,7 @@ def mark_tokens(docs: DataFrame, tokenizer: Tokenizer = WORDS) -> DataFrame:
 
 
 def has_terms(text: Column | str, tokenizer: Tokenizer = WORDS) -> Column:
+    """Whether any token of a text passes the tokenizer's filters."""
     return F.exists(tokenizer.tokens(text), tokenizer.keeps)
 
 

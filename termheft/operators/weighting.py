@@ -26,6 +26,7 @@ def exact_sum(name: str) -> Column:
 
 
 def with_tf(cells: DataFrame) -> DataFrame:
+    """Add `tf`, each count's share of its document's total."""
     return cells.withColumn("tf", F.col("f") / F.col("total"))
 
 

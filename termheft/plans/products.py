@@ -23,6 +23,7 @@ def save_weights(matrix: TermMatrix, base: str) -> DataFrame:
 
 
 def load_weights(spark: SparkSession, base: str) -> DataFrame:
+    """The `(term, idf)` table that `save_weights` left under `base`."""
     return spark.read.parquet(f"{base}/{WEIGHTS}")
 
 
@@ -71,12 +72,14 @@ def publish_daily_weights(
 
 
 def publish_dictionary(matrix: TermMatrix, base: str) -> DataFrame:
+    """Publish every term's dense id, statistics and coverage as the table `dictionary`."""
     return publish_table(vocabulary.dictionary(matrix), base, "dictionary")
 
 
 def publish_index(
     matrix: TermMatrix, base: str, block_size: int = vocabulary.BLOCK_SIZE
 ) -> DataFrame:
+    """Publish every term's ordered posting blocks as the table `index`."""
     return publish_table(vocabulary.posting_blocks(matrix.cells, block_size), base, "index")
 
 

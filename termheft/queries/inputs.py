@@ -22,6 +22,7 @@ def corpus_lines(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
 def corpus_matrix(
     spark: SparkSession, data_dir: str, tokenizer: Tokenizer = WORDS, read_once: bool = False
 ) -> TermMatrix:
+    """The main corpus, counted."""
     return TermMatrix.from_lines(corpus_lines(spark, data_dir), tokenizer, read_once=read_once)
 
 
@@ -37,6 +38,7 @@ def arrived_documents(spark: SparkSession, data_dir: str, *extra: Column) -> Dat
 
 
 def daily_matrix(spark: SparkSession, data_dir: str) -> TermMatrix:
+    """The arrivals, counted, with each day as a corpus of its own."""
     return TermMatrix.from_documents(arrived_documents(spark, data_dir), per=["day"])
 
 
