@@ -32,6 +32,14 @@ class SharedPath:
         """Create an empty file. Returns false if it is already there."""
         return self._files.createNewFile(self._path)
 
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file at a path that is not taken."""
+        stream = self._files.create(self._path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def move_to(self, target: "SharedPath") -> None:
         """Rename to a path that is not taken."""
         if target.exists() or not self._files.rename(self._path, target._path):

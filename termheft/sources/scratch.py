@@ -39,6 +39,11 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{folder}/{label}-{uuid.uuid4().hex}"
 
 
+def application_path(spark: SparkSession, label: str) -> str:
+    """An unused path that lasts until the application ends, even from within a `scratch_block`."""
+    return f"{_application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
 @contextmanager
 def scratch_block(spark: SparkSession) -> Iterator[None]:
     """Free the scratch space that a block takes as soon as the block ends."""
