@@ -1,6 +1,6 @@
 """Running vectorised Python over a column, in slices whose size bounds the memory of a task."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +24,7 @@ def whole_text(text: Column | str = "text") -> Column:
 
 def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[pa.Array]:
     """Runs of rows with at most `size` bytes or list elements. A longer row comes alone."""
-    measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
-    offsets = offsets_of(measure(values).fill_null(0).to_numpy())
+    offsets = offsets_of(_sizes(values))
     start = 0
     while start < len(values):
         fitting = int(np.searchsorted(offsets, offsets[start] + size, "right")) - 1
@@ -34,6 +33,21 @@ def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[pa.Array]:
         start = end
 
 
+def bundles(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in the same order, in batches that have about `size` bytes in `column`."""
+    waiting, n_bytes = [], 0
+    for batch in batches:
+        start = 0
+        for part in slices(batch[column], size // 8):
+            waiting.append(batch.slice(start, len(part)))
+            start, n_bytes = start + len(part), n_bytes + part.nbytes
+            if n_bytes >= size:
+                yield pa.concat_batches(waiting)
+                waiting, n_bytes = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def with_computed(
     rows: DataFrame,
     source: Column,
@@ -64,3 +78,10 @@ def with_computed(
 def quoted(name: str) -> Column:
     """The column of this very name, even if it holds dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")
+
+
+def _sizes(values: pa.Array) -> np.ndarray:
+    if pa.types.is_primitive(values.type):
+        return np.full(len(values), values.type.byte_width)
+    measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
+    return measure(values).fill_null(0).to_numpy()

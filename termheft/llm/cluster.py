@@ -4,7 +4,6 @@ import io
 import re
 import uuid
 import zipfile
-from collections.abc import Iterable
 from functools import cache
 from pathlib import Path
 from urllib.parse import quote
@@ -38,13 +37,18 @@ def locate(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", path), safe="/:@"))
 
 
-def write_whole(path: str, parts: Iterable) -> None:
-    """Write buffers to a file that appears only once it is complete, so a task may be retried."""
+def read_whole(path: str) -> bytes:
+    files, name = locate(path)
+    with files.open_input_file(name) as stream:
+        return stream.read()
+
+
+def write_whole(path: str, content: bytes) -> None:
+    """Write a file that appears only once it is complete, so a task may be retried."""
     files, name = locate(path)
     draft = f"{name.rpartition('/')[0]}/_{uuid.uuid4().hex}"
     with files.open_output_stream(draft, compression=None) as stream:
-        for part in parts:
-            stream.write(part)
+        stream.write(content)
     files.move(draft, name)
 
 

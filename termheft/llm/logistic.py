@@ -133,7 +133,8 @@ def fit_calibrated(
 ) -> LinearModel:
     """Fit a model in one task on `(text, label)` rows whose number the caller has bounded.
 
-    Every fifth example of each class is kept out of the training, to calibrate on.
+    Every fifth example of each class is kept out of the training, to calibrate on. Without
+    examples, all classes come out equally likely.
     """
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,7 +155,8 @@ def fit_calibrated(
 
     ship_library(sample.sparkSession)
     in_order = sample.select("text", "label").repartition(1).sortWithinPartitions("text", "label")
-    return pickle.loads(in_order.mapInArrow(fit, "model binary").collect()[0].model)
+    fitted = in_order.mapInArrow(fit, "model binary").collect()
+    return pickle.loads(fitted[0].model) if fitted else optimizer.fit([], np.empty(0), n_classes)
 
 
 def _as_row(features: np.ndarray, values: np.ndarray) -> SparseRows:

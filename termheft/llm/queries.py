@@ -4,9 +4,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termheft.llm import language, mixing, quality, secret_scan, top_k_search
+from termheft.llm.bpe import build_codec
+from termheft.llm.lsh_forest import Forest
+from termheft.llm.near_duplicates import find_duplicates
+from termheft.llm.repeated_spans import remove_repeats
+from termheft.llm.token_files import read_token_files, write_token_files
+from termheft.llm.token_ids import IdPacker, tokenizer_file
 from termheft.sizing import spread
+from termheft.sources.scratch import scratch_path
 
 SOURCE_WEIGHTS = (5, 2, 1)
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+WORD_TOKENIZER = "word_bpe_49k.json"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
@@ -18,6 +27,22 @@ def is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
 
 
+def round_trip_digests() -> list[Column]:
+    """`n_tokens`, and the SHA-256 of the comma-joined `ids` and of the `decoded` text."""
+    return [
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    ]
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document encoded by byte-level BPE and decoded again, as digests of both."""
+    docs = read_table(spark, data_dir, "documents", "doc_id", "text")
+    codec = build_codec(docs, tokenizer_file(BYTE_TOKENIZER))
+    return codec.decode(codec.encode(docs)).select("doc_id", *round_trip_digests())
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix takes whose sources weigh 5, 2 and 1 in turn."""
     docs = read_table(spark, data_dir, "documents", "doc_id", "text", "source")
@@ -31,6 +56,15 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k_search.highest_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, 5)
 
 
+def coded_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's ids, closed by id 1, as they come back from Huffman-coded files."""
+    docs = read_table(spark, data_dir, "documents", "doc_id", "text")
+    packer, folder = IdPacker(tokenizer_file(WORD_TOKENIZER), end_id=1), scratch_path(spark, "tokens")
+    write_token_files(packer.pack(docs), folder, packer.vocabulary_size)
+    read_back = read_token_files(spark, folder, packed=True)
+    return read_back.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, by a model that has not seen a quarter of them."""
     docs = read_table(spark, data_dir, "documents", "doc_id", "text", "lang")
@@ -39,6 +73,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of every document, where a Jaccard similarity of 85% links two of them."""
+    docs = read_table(spark, data_dir, "documents", "doc_id", "text")
+    return find_duplicates(docs, Forest(percent=85)).report()
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measures, score and verdict of every document, by a model of the quality labels."""
     docs = read_table(spark, data_dir, "documents", "doc_id", "text")
@@ -47,6 +87,19 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select(*judged.drop("quality_score").columns, "quality_score")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses to strings of 50 bytes that an earlier one has, and what is left."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    n_kept = F.length("kept").cast("long")
+    return remove_repeats(docs).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - n_kept).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets of every document: counts and a digest of the fixed kinds, and all spans."""
 
