@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termheft.sizing import broadcast_budget, core_count, fits_broadcast, task_count
-from termheft.sources.scratch import materialize
+from termheft.sizing import core_count, fits_broadcast, shuffle_partitions, task_count
+from termheft.sources.scratch import materialize, stored
+from termheft.sources.tables import literal_table
 
-ROW_OVERHEAD_BYTES = 32
+SALTS_PER_TASK = 4
 TILE_ROWS = 2000
 
 
@@ -21,39 +22,41 @@ def lookup(
 ) -> DataFrame:
     """Join many `facts` to a smaller `table`; `how` is inner, left, left_semi or left_anti.
 
-    A table within the broadcast budget is broadcast. Of a larger one, only the rows of the busiest
-    keys are, so their facts are joined where they lie, and only the long tail is shuffled. `uses`
-    names a column of `table` that tells how many facts a key has, which saves counting them.
-    Both sides may be read more than once, so they should be stored tables or cheap views of such.
+    The table is broadcast if its measured size in memory allows. Otherwise both sides are shuffled,
+    with the facts of hot keys salted and the table's rows for those keys sent to every salt.
+
+    Either side is computed once. `uses` names a column of `table` that tells how many facts a key
+    has; without it the facts' keys are counted, for which costly facts are stored first.
     """
-    keys = list(keys)
+    keys, table = list(keys), stored(table, "lookup-table")
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), keys, how)
-    budget = broadcast_budget(facts.sparkSession)
-    busy = F.broadcast(materialize(busiest_keys(facts, table, keys, uses, budget), "busy-keys"))
-    head = F.broadcast(table.join(busy, keys, "left_semi"))
-    in_place = facts.join(busy, keys, "left_semi").join(head, keys, how)
-    shuffled = facts.join(busy, keys, "left_anti").join(table, keys, how)
-    return in_place.unionByName(shuffled)
+    if not uses:
+        facts = stored(facts, "facts")
+    key_hash = F.xxhash64(*(F.col(key).cast("string") for key in keys))
+    load = table.select(key_hash, uses) if uses else facts.select(key_hash, F.lit(1))
+    hot = F.broadcast(hot_keys(load.toDF("key_hash", "uses")))
 
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        marked = rows.join(hot, key_hash == F.col("key_hash"), "left").fillna(1, "key_salts")
+        return marked.withColumn("key_salt", salt).drop("key_hash", "key_salts")
+
+    # A row is in the same partition when its task is retried, and so gets the same salt.
+    facts = salted(facts, F.spark_partition_id() % F.col("key_salts"))
+    table = salted(table, F.explode(F.sequence(F.lit(0), F.col("key_salts") - 1)))
+    return facts.join(table.hint("merge"), [*keys, "key_salt"], how).drop("key_salt")
 
-def busiest_keys(
-    facts: DataFrame, table: DataFrame, keys: list[str], uses: str | None, budget: int
-) -> DataFrame:
-    """The keys whose share of the facts is greater than their share of the byte budget.
 
-    Shares add up to one, so these keys and their rows in `table` cannot exceed the budget. Every
-    other key has at most a tiny share of the facts and cannot overload a task.
+def hot_keys(load: DataFrame) -> DataFrame:
+    """`(key_hash, key_salts)` for the keys whose `uses` would take up a good part of one task.
+
+    Each exceeds 1 / (SALTS_PER_TASK * shuffle partitions) of all uses, which bounds their number.
     """
-    if uses:
-        load = table.select(*keys, F.col(uses).alias("uses"), _row_bytes(table.columns))
-    else:
-        sizes = table.groupBy(*keys).agg(F.sum(_row_bytes(table.columns)).alias("n_bytes"))
-        counted = materialize(facts.groupBy(*keys).agg(F.count("*").alias("uses")), "key-uses")
-        load = counted.join(sizes, keys, "left")
-        load = load.withColumn("n_bytes", F.coalesce("n_bytes", _row_bytes(keys)))
-    share = F.try_divide("uses", load.agg(F.sum("uses")).scalar())
-    return load.where(share > F.col("n_bytes") / budget).select(*keys)
+    n_slots = SALTS_PER_TASK * shuffle_partitions(load.sparkSession)
+    per_key = load.groupBy("key_hash").agg(F.sum("uses").alias("uses"))
+    n_salts = F.ceil(n_slots * F.try_divide("uses", load.agg(F.sum("uses")).scalar()))
+    found = per_key.where(n_salts > 1).select("key_hash", n_salts).collect()
+    return literal_table(load.sparkSession, found, "key_hash bigint, key_salts int")
 
 
 def tiled_join(
@@ -88,7 +91,3 @@ def tiled_join(
         tiles(right, "across", "down").hint("merge"), [key, "down", "across"]
     )
     return matched.drop("down", "across")
-
-
-def _row_bytes(columns: Sequence[str]) -> Column:
-    return (F.octet_length(F.to_json(F.struct(*columns))) + ROW_OVERHEAD_BYTES).alias("n_bytes")

@@ -55,7 +55,7 @@ def cooccurrence(matrix: TermMatrix, top_n: int = DEFAULT_TOP_N, min_docs: int =
     """Pairs of terms that are keywords of the same documents, with their lift over chance."""
     keywords = materialize(matrix.keywords(top_n).select("doc_id", "term"), "keywords")
     pairs = _keyword_pairs(keywords, top_n).where(F.col("weight") >= min_docs)
-    popularity = keywords.groupBy("term").count()
+    popularity = materialize(keywords.groupBy("term").count(), "popularity")
     for end in ("a", "b"):
         pairs = lookup(pairs, popularity.toDF(end, f"n_{end}"), [end], uses=f"n_{end}")
     chance = F.col("n_a").cast("double") * F.col("n_b")

@@ -1,29 +1,51 @@
 """How large a DataFrame is, and how many tasks and how much broadcast it may be given."""
 
-from pyspark.sql import DataFrame, SparkSession
-
-HOT_KEY_BROADCAST_BYTES = 1 << 20
+from weakref import WeakKeyDictionary
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    MapType,
+    NumericType,
+    StringType,
+    StructType,
+)
+
+FIELD_BYTES = 8
+ROW_OVERHEAD_BYTES = 48
 MIN_TASK_SETTING = "spark.termheft.minTaskBytes"
 MIN_TASK_BYTES = 1 << 18
+MAX_TASK_SETTING = "spark.termheft.maxTaskBytes"
+MAX_TASK_BYTES = 1 << 27
 SMALL_INPUT_BYTES_PER_CORE = 8 << 20
 
+_measured: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate, which for a stored table rests on the size of its files."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def broadcast_budget(spark: SparkSession) -> int:
-    """How many bytes a join may broadcast, which is `spark.sql.autoBroadcastJoinThreshold`.
+def measured_bytes(table: DataFrame) -> int:
+    """The size of a stored table's rows in memory, added up in one scan and then remembered.
 
-    Where that switches broadcasts off, a small allowance remains so that hot keys stay spread out.
+    Its files are no guide to that: numbered names shrink forty-fold in Parquet.
     """
-    threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return threshold if threshold > 0 else HOT_KEY_BROADCAST_BYTES
+    if table not in _measured:
+        rows = table.coalesce(1) if estimated_bytes(table) < SMALL_INPUT_BYTES_PER_CORE else table
+        width = F.lit(ROW_OVERHEAD_BYTES) + _value_bytes(F.struct("*"), table.schema)
+        _measured[table] = rows.agg(F.sum(width)).collect()[0][0] or 0
+    return _measured[table]
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    return estimated_bytes(rows) <= broadcast_budget(rows.sparkSession)
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a stored table is within `spark.sql.autoBroadcastJoinThreshold` when in memory."""
+    budget = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return budget >= 0 and measured_bytes(table) <= budget
 
 
 def core_count(spark: SparkSession) -> int:
@@ -41,6 +63,11 @@ def task_count(rows: DataFrame) -> int:
     return min(estimated_bytes(rows) // task_bytes + 1, shuffle_partitions(spark))
 
 
+def max_task_bytes(spark: SparkSession) -> int:
+    """The most text that a task should get, even if that takes more than the usual partitions."""
+    return int(spark.conf.get(MAX_TASK_SETTING, str(MAX_TASK_BYTES)))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out to the cores. A large one already has enough splits and stays put."""
     cores = core_count(rows.sparkSession)
@@ -54,3 +81,20 @@ def bundle(scan: DataFrame) -> DataFrame:
     spark = scan.sparkSession
     by_size = 0 if scan.isStreaming else estimated_bytes(scan) // SMALL_INPUT_BYTES_PER_CORE
     return scan.coalesce(max(by_size, shuffle_partitions(spark), 2 * core_count(spark)))
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column | int:
+    if isinstance(kind, StringType | BinaryType):
+        return FIELD_BYTES + F.coalesce(F.octet_length(value).cast("long"), F.lit(0))
+    if isinstance(kind, StructType):
+        return sum((_value_bytes(value[x.name], x.dataType) for x in kind), FIELD_BYTES)
+    if isinstance(kind, MapType):
+        keys = _value_bytes(F.map_keys(value), ArrayType(kind.keyType))
+        return keys + _value_bytes(F.map_values(value), ArrayType(kind.valueType))
+    if isinstance(kind, ArrayType):
+        header = F.lit(2 * FIELD_BYTES).cast("long")
+        if isinstance(kind.elementType, NumericType):
+            return header + FIELD_BYTES * F.coalesce(F.array_size(value).cast("long"), F.lit(0))
+        filled = F.aggregate(value, header, lambda n, x: n + _value_bytes(x, kind.elementType))
+        return F.coalesce(filled, header)
+    return FIELD_BYTES

@@ -1,11 +1,13 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
 A written table outlives the executors that computed it, cuts the lineage of iterative jobs, and
-has a true size, from which joins decide whether it can be broadcast.
+can be measured or read again without repeating the work that made it.
 """
 
+import re
 import tempfile
 import uuid
+import warnings
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -17,6 +19,8 @@ from termheft.sources.tables import table_writer
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_PLAN_NODE = re.compile(r"^[ :+-]*(\w+)", re.MULTILINE)
+_VIEW_NODES = {"Relation", "LocalRelation", "Range", "Project", "Filter", "Union"}
 _block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 _application_folders: dict[str, str] = {}
 
@@ -25,9 +29,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder that the session names. Only a local session may do without one."""
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    is_local = context.master.startswith("local")
     if root:
+        if root.startswith("file:") and not is_local:
+            warnings.warn(f"{root} works only if every executor mounts it", stacklevel=1)
         return root
-    if not context.master.startswith("local"):
+    if not is_local:
         raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="termheft-"))
     return context.getCheckpointDir()
@@ -64,6 +71,12 @@ def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """`rows` if they are just a selection from tables, and otherwise a scratch table of them."""
+    plan = rows._jdf.queryExecution().optimizedPlan().treeString()
+    return rows if set(_PLAN_NODE.findall(plan)) <= _VIEW_NODES else materialize(rows, label)
+
+
 def _application_folder(spark: SparkSession) -> str:
     root = checkpoint_root(spark)
     if root not in _application_folders:

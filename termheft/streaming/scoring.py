@@ -12,7 +12,7 @@ from termheft.operators.joins import lookup
 from termheft.operators.weighting import apply_weights, with_tf
 from termheft.plans.incremental import RollingStatistics
 from termheft.plans.ledger import Folded, Ledger
-from termheft.sources.scratch import materialize
+from termheft.sources.scratch import materialize, stored
 from termheft.streaming.runner import AppendJob, StreamJob, first_deliveries
 
 UNKNOWN_TERMS = Folded(
@@ -31,13 +31,14 @@ class LiveScores(AppendJob):
         self, spark: SparkSession, base: str, weights: DataFrame, tokenizer: Tokenizer = WORDS
     ):
         super().__init__(spark, base, tokenizer)
-        self.weights = weights
+        self.weights = stored(weights, "weights")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return count_whole_documents(first_deliveries(stream, "text"), self.tokenizer)
+        return first_deliveries(stream, "text")
 
     def appended(self, rows: DataFrame) -> DataFrame:
-        return apply_weights(with_tf(rows), self.weights).select("doc_id", "term", "tfidf")
+        frequencies = with_tf(count_whole_documents(rows, self.tokenizer))
+        return apply_weights(frequencies, self.weights).select("doc_id", "term", "tfidf")
 
 
 class SearchAlerts(AppendJob):
@@ -58,10 +59,10 @@ class SearchAlerts(AppendJob):
         self.wanted = materialize(wanted, "search-terms")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return count_whole_documents(first_deliveries(stream, "text"), self.tokenizer)
+        return first_deliveries(stream, "text")
 
     def appended(self, rows: DataFrame) -> DataFrame:
-        return search.full_matches(rows, self.wanted)
+        return search.full_matches(count_whole_documents(rows, self.tokenizer), self.wanted)
 
 
 class UnknownTerms(StreamJob):
@@ -71,7 +72,7 @@ class UnknownTerms(StreamJob):
         self, spark: SparkSession, base: str, weights: DataFrame, tokenizer: Tokenizer = WORDS
     ):
         super().__init__(spark, base, tokenizer)
-        self.known = weights.select("term")
+        self.known = stored(weights.select("term"), "known-terms")
         self.ledger = Ledger(spark, base, {"register": UNKNOWN_TERMS})
 
     def transform(self, stream: DataFrame) -> DataFrame:

@@ -1,8 +1,14 @@
 import pytest
 from pyspark.sql import functions as F
 
-from termheft.operators.joins import ROW_OVERHEAD_BYTES, busiest_keys, lookup, tiled_join
-from tests.support import assert_same, physical_plan, rows, settings
+from termheft import TermMatrix
+from termheft.operators.joins import SALTS_PER_TASK, hot_keys, lookup, tiled_join
+from termheft.operators.keywords import cooccurrence
+from termheft.plans import products, stages
+from termheft.sizing import estimated_bytes, measured_bytes, shuffle_partitions
+from termheft.sources.scratch import materialize
+from tests.odd_tables import prose
+from tests.support import assert_same, documents, physical_plan, rows, settings
 
 BUDGET = 1000
 
@@ -13,11 +19,27 @@ def small_budget(spark):
         yield
 
 
-@pytest.fixture
-def facts(spark):
+def facts_key():
     """A third of the rows have key 0, and a third have a key that the table lacks."""
     key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 3 == 1, -1).otherwise(F.col("id"))
-    return spark.range(3000).select(F.nullif(key, F.lit(2)).alias("key"), "id")
+    return F.nullif(key, F.lit(2)).alias("key")
+
+
+def with_reading_counter(table):
+    """The same rows, and a counter of how many of them have been computed."""
+    readings = table.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            readings.add(batch.num_rows)
+            yield batch
+
+    return table.mapInArrow(count, table.schema), readings
+
+
+@pytest.fixture
+def facts(spark):
+    return spark.range(3000).select(facts_key(), "id")
 
 
 @pytest.fixture
@@ -28,7 +50,7 @@ def table(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_beyond_the_budget_equals_a_plain_join(small_budget, facts, table, how):
     joined = lookup(facts, table, ["key"], how)
-    assert "Union" in physical_plan(joined)
+    assert "SortMergeJoin" in physical_plan(joined)
     assert_same(joined, facts.join(table, "key", how))
 
 
@@ -36,13 +58,67 @@ def test_a_lookup_within_the_budget_shuffles_nothing(facts, table):
     assert "hashpartitioning" not in physical_plan(lookup(facts, table, ["key"]))
 
 
-def test_hot_keys_are_busy_even_if_the_table_lacks_them(facts, table):
-    assert rows(busiest_keys(facts, table, ["key"], None, BUDGET)) == [(-1,), (0,)]
+def test_a_table_that_is_small_only_on_disk_is_not_broadcast(spark, facts):
+    names = spark.range(5000).select(F.col("id").alias("key"), F.lpad("id", 1000, "x").alias("name"))
+    names = materialize(names, "names")
+    assert estimated_bytes(names) < 1 << 20 < measured_bytes(names)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        joined = lookup(facts, names, ["key"])
+        joined.collect()
+    assert "SortMergeJoin" in physical_plan(joined).split("== Initial Plan ==")[0]
+
+
+def test_nested_values_count_towards_the_size(spark):
+    text = F.lit("x" * 1000)
+    nested = spark.range(1).select(F.array(F.struct(text), F.struct(text)), F.create_map(text, text))
+    assert 4000 < measured_bytes(nested.toDF("list", "map")) < 4200
+
+
+def test_hot_keys_are_spread_even_if_the_table_lacks_them(spark, small_budget, facts, table):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}):
+        joined = lookup(spark.range(0, 3000, 1, 32).select(facts_key(), "id"), table, ["key"], "left")
+        loads = rows(joined.groupBy("key", F.spark_partition_id()).count(), "count")
+    assert max(loads) < (250,)
+
+
+def test_the_number_of_hot_keys_is_bounded_by_that_of_the_tasks(spark):
+    zipf = spark.range(1, 50_000).select("id", 1e6 / F.col("id")).toDF("key_hash", "uses")
+    assert 0 < hot_keys(zipf).count() < SALTS_PER_TASK * shuffle_partitions(spark)
+
+
+@pytest.mark.parametrize("uses", [None, "value"])
+def test_nested_lookups_compute_their_facts_once(small_budget, facts, table, uses):
+    counted, readings = with_reading_counter(facts)
+    once = lookup(counted, table, ["key"], uses=uses).drop("value")
+    lookup(once, table, ["key"], uses=uses).collect()
+    assert readings.value == facts.count()
+
+
+def test_saved_weights_beyond_the_budget_tokenize_once(spark, small_budget, tmp_path):
+    docs = documents(spark, *prose(20))
+    products.save_weights(TermMatrix.from_lines(docs), str(tmp_path))
+    counted, readings = with_reading_counter(docs)
+    scores = products.score_with_saved_weights(counted, str(tmp_path))
+    assert scores.collect() and "SortMergeJoin" in physical_plan(scores)
+    assert readings.value == docs.count()
+
+
+def test_stages_beyond_the_budget_parse_each_relation_once(spark, small_budget, tmp_path):
+    def archive(file_name: str, line: str):
+        return spark.range(100).selectExpr(f"'{file_name}' file_name", f"printf('{line}', id) line")
+
+    tf, readings = with_reading_counter(archive("part-0", "t%d\td\t0.5"))
+    stages.tfidf_stage(spark, tf, archive("part-0", "t%d\t2"), str(tmp_path))
+    assert readings.value == 100
+    counts, readings = with_reading_counter(archive("tfraw-0", "t\td%d\t1"))
+    stages.tf_stage(spark, counts.union(archive("doctotal-0", "d%d\t2")), str(tmp_path))
+    # The pooled lines are searched once for counts and once for totals.
+    assert readings.value == 200
 
 
-def test_busy_keys_never_exceed_the_budget(spark, facts):
-    zipf = spark.range(1, 50_000).select(F.col("id").alias("key"), (1e6 / F.col("id")).alias("n"))
-    assert 0 < busiest_keys(facts, zipf, ["key"], "n", 20_000).count() < 20_000 / ROW_OVERHEAD_BYTES
+def test_keyword_pairs_are_counted_once(spark, small_budget):
+    plan = physical_plan(cooccurrence(TermMatrix.from_lines(documents(spark, *prose(20)))))
+    assert plan.count("SortMergeJoin") == 2 and plan.count("FileScan") == 3
 
 
 def test_a_tiled_join_spreads_one_key_over_the_partitions(spark, small_budget):
