@@ -96,8 +96,8 @@ class StoredCounts:
         """Merge a batch of changes. Only the changed documents are counted and written."""
 
         def prepare() -> dict[str, DataFrame]:
-            accepted = newer_changes(latest_changes(changes), self.ledger.read("revisions"))
-            accepted = materialize(accepted, "changes")
+            known = self.ledger.read("revisions", around=changes)
+            accepted = materialize(newer_changes(latest_changes(changes), known), "changes")
             cells = materialize(rewritten_cells(accepted, self.tokenizer), "cells")
             return {**self._changed(accepted.select("doc_id"), cells), "revisions": accepted}
 
@@ -133,7 +133,7 @@ class StoredWeights(StoredCounts):
         return {**super()._loaded(cells), **_contribution(cells, 1)}
 
     def _changed(self, doc_ids: DataFrame, cells: DataFrame) -> dict[str, DataFrame]:
-        old = lookup(self.ledger.read("counts"), doc_ids, ["doc_id"], "left_semi")
+        old = lookup(self.ledger.read("counts", around=doc_ids), doc_ids, ["doc_id"], "left_semi")
         gained, lost = _contribution(cells, 1), _contribution(materialize(old, "old-cells"), -1)
         statistics = {name: gained[name].unionByName(lost[name]) for name in STATISTICS_TABLES}
         return {**super()._changed(doc_ids, cells), **statistics}

@@ -3,11 +3,17 @@
 A batch writes only its own rows, as a new `version=N` partition of every table, and then a marker
 file. Readers see the versions that have a marker, so the tables always agree with each other and a
 batch that stops half-way is invisible. A ledger has one writer at a time.
+
+Rows are stored in the order of their key's hash `bucket`, so a reader that wants a few keys skips
+the rest by Parquet's statistics. A *shelf* is a range of buckets. Once versions pile up, each batch
+is followed by the compaction of one shelf, so no batch ever rewrites the whole state.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from itertools import chain, pairwise
+from operator import or_
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -17,9 +23,15 @@ from pyspark.sql.types import StructType
 
 from termheft.operators.joins import lookup
 from termheft.session import side_by_side
+from termheft.sizing import SMALL_INPUT_BYTES_PER_CORE, estimated_bytes
 from termheft.sources.filesystem import SharedPath
 from termheft.sources.tables import literal_table, table_writer
 
+N_BUCKETS = 4096
+N_SHELVES = 16
+SHELF_BUCKETS = N_BUCKETS // N_SHELVES
+PUSHED_RANGES = 64
+
 
 @dataclass(frozen=True)
 class Folded:
@@ -29,9 +41,9 @@ class Folded:
     keys: Sequence[str]
     folds: Mapping[str, Callable[[str], Column]]
 
-    def merge(self, rows: DataFrame, first_version: int) -> DataFrame:
+    def merge(self, rows: DataFrame, base_version: Column) -> DataFrame:
         folds = [fold(name).alias(name) for name, fold in self.folds.items()]
-        return rows.groupBy(*self.keys).agg(*folds)
+        return rows.groupBy("bucket", *self.keys).agg(*folds)
 
 
 @dataclass(frozen=True)
@@ -45,10 +57,14 @@ class Replaced:
     payload: str
     key: str = "doc_id"
 
-    def merge(self, rows: DataFrame, first_version: int) -> DataFrame:
-        updates = rows.where(F.col("version") > first_version)
+    @property
+    def keys(self) -> Sequence[str]:
+        return [self.key]
+
+    def merge(self, rows: DataFrame, base_version: Column) -> DataFrame:
+        updates = rows.where(F.col("version") > base_version)
         latest = updates.groupBy(self.key).agg(F.max("version").alias("latest"))
-        is_current = F.col("version") == F.coalesce("latest", F.lit(first_version))
+        is_current = F.col("version") == F.coalesce("latest", base_version)
         return lookup(rows, latest, [self.key], "left").where(is_current)
 
 
@@ -58,10 +74,11 @@ def with_vacancies(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 class Commit(NamedTuple):
-    """A finished version. One without a batch name holds the merge of all earlier ones."""
+    """A finished version: a `batch` by its name, or the merged rows of a `shelf` by its number."""
 
     version: int
-    batch: str
+    kind: str
+    name: str
 
 
 class Ledger:
@@ -85,49 +102,66 @@ class Ledger:
         if not batch:
             raise ValueError("a batch needs a name")
         commits = self._commits()
-        if any(commit.batch == batch for commit in commits):
+        if any(commit[1:] == ("batch", batch) for commit in commits):
             return False
-        self._write(Commit(len(commits), batch), prepare())
-        if len(_live_versions(commits)) >= self.compact_after:
-            self._write(Commit(len(commits) + 1, ""), self.snapshot())
+        self._write(Commit(len(commits), "batch", batch), prepare())
+        self._compact_if_due()
         return True
 
-    def read(self, name: str) -> DataFrame:
-        """The current rows of one table."""
-        return self._read(name, _live_versions(self._commits()))
+    def read(self, name: str, around: DataFrame | None = None) -> DataFrame:
+        """The current rows of one table, or only of the buckets that the keys in `around` have."""
+        wanted = range(N_BUCKETS)
+        if around is not None:
+            buckets = around.select(_bucket(self.tables[name])).distinct()
+            wanted = sorted(row.bucket for row in buckets.collect())
+        return self._read(name, self._commits(), wanted)
 
     def snapshot(self, *names: str) -> dict[str, DataFrame]:
         """The current rows of the named tables, or of all, as of one and the same batch."""
-        versions = _live_versions(self._commits())
-        return {name: self._read(name, versions) for name in names or self.tables}
+        commits = self._commits()
+        return {name: self._read(name, commits, range(N_BUCKETS)) for name in names or self.tables}
 
     def superseded(self) -> list[str]:
         """The folders that compaction has made redundant, for a retention job to expire."""
-        first = min(_live_versions(self._commits()), default=0)
-        return [self._folder(name, version) for name in self.tables for version in range(first)]
+        commits = self._commits()
+        unused = set(range(len(commits))).difference(*_live_versions(commits))
+        return [self._folder(name, version) for name in self.tables for version in sorted(unused)]
+
+    def _compact_if_due(self) -> None:
+        commits = self._commits()
+        piles = [len(versions) for versions in _live_versions(commits)]
+        if max(piles) >= self.compact_after:
+            shelf = piles.index(max(piles))
+            buckets = range(shelf * SHELF_BUCKETS, (shelf + 1) * SHELF_BUCKETS)
+            merged = {name: self._read(name, commits, buckets) for name in self.tables}
+            self._write(Commit(len(commits), "shelf", str(shelf)), merged)
 
     def _commits(self) -> list[Commit]:
         """After the first listing, only the markers of newer versions are fetched."""
         commits = list(self._known)
         while markers := self._marker(f"{len(commits):010d}-*" if commits else "*").matches():
             for marker in markers:
-                version, _, batch = marker.partition("-")
-                commits.append(Commit(int(version), unquote(batch)))
+                version, kind, name = marker.split("-", 2)
+                commits.append(Commit(int(version), kind, unquote(name)))
         self._known = commits
         return commits
 
-    def _read(self, name: str, versions: Sequence[int]) -> DataFrame:
-        table = self.tables[name]
+    def _read(self, name: str, commits: Sequence[Commit], buckets: Sequence[int]) -> DataFrame:
+        table, live = self.tables[name], _live_versions(commits)
+        shelves = {bucket // SHELF_BUCKETS for bucket in buckets}
+        versions = sorted({version for shelf in shelves for version in live[shelf]})
         if not versions:
             return literal_table(self.spark, [], table.schema)
         rows = (
-            self.spark.read.schema(f"{table.schema}, version int")
+            self.spark.read.schema(f"{table.schema}, bucket int, version int")
             .option("basePath", f"{self.root}/{name}")
             .parquet(*[self._folder(name, version) for version in versions])
         )
-        columns = rows.columns[:-1]
+        base_version = F.lit([own[0] for own in live])[F.expr(f"int(bucket div {SHELF_BUCKETS})")]
+        columns = rows.columns[:-2]
+        rows = rows.where(_is_among(buckets) & (F.col("version") >= base_version))
         if len(versions) > 1:
-            rows = table.merge(rows, versions[0])
+            rows = table.merge(rows, base_version)
         if isinstance(table, Replaced):
             rows = rows.where(F.col(table.payload).isNotNull())
         return rows.select(*columns)
@@ -135,11 +169,16 @@ class Ledger:
     def _write(self, commit: Commit, frames: Mapping[str, DataFrame]) -> None:
         def write(name: str) -> None:
             fields = StructType.fromDDL(self.tables[name].schema)
-            rows = frames[name].select(*[F.col(f.name).cast(f.dataType) for f in fields])
-            table_writer(rows).mode("overwrite").parquet(self._folder(name, commit.version))
+            columns = [F.col(field.name).cast(field.dataType) for field in fields]
+            rows = frames[name].select(*columns, _bucket(self.tables[name]))
+            if estimated_bytes(rows) > SMALL_INPUT_BYTES_PER_CORE:
+                rows = rows.repartitionByRange("bucket", *fields.names[:2])
+            in_order = table_writer(rows.sortWithinPartitions("bucket"))
+            in_order.mode("overwrite").parquet(self._folder(name, commit.version))
 
         side_by_side(self.spark, *[partial(write, name) for name in self.tables])
-        self._marker(f"{commit.version:010d}-{quote(commit.batch, safe='')}").make_marker()
+        marker = f"{commit.version:010d}-{commit.kind}-{quote(commit.name, safe='')}"
+        self._marker(marker).make_marker()
 
     def _folder(self, name: str, version: int) -> str:
         return f"{self.root}/{name}/version={version}"
@@ -148,6 +187,28 @@ class Ledger:
         return SharedPath(self.spark, f"{self.root}/commits/{name}")
 
 
-def _live_versions(commits: Sequence[Commit]) -> range:
-    start = max((commit.version for commit in commits if not commit.batch), default=0)
-    return range(start, len(commits))
+def _bucket(table: Folded | Replaced) -> Column:
+    """Keys are hashed as text, so that they need not have the stored type to be found."""
+    keys = [F.col(key).cast("string") for key in table.keys]
+    return F.pmod(F.hash(F.lit(0), *keys), F.lit(N_BUCKETS)).alias("bucket")
+
+
+def _is_among(buckets: Sequence[int]) -> Column:
+    """Parquet judges a long list by its two ends alone, so a few ranges that cover it go along."""
+    steps = sorted(pairwise(buckets), key=lambda step: step[0] - step[1])[:PUSHED_RANGES]
+    gaps = [(low, high) for low, high in steps if high > low + 1]
+    edges = [buckets[0], *chain(*sorted(gaps)), buckets[-1]]
+    covered = reduce(or_, map(F.col("bucket").between, edges[::2], edges[1::2]))
+    return covered & F.expr(f"bucket in ({', '.join(map(str, buckets))})") if gaps else covered
+
+
+def _live_versions(commits: Sequence[Commit]) -> list[list[int]]:
+    """For each shelf, its last compaction and the batches since."""
+    live: list[list[int]] = [[] for _ in range(N_SHELVES)]
+    for version, kind, name in commits:
+        if kind == "shelf":
+            live[int(name)] = [version]
+        else:
+            for versions in live:
+                versions.append(version)
+    return live

@@ -75,7 +75,8 @@ class _RisingRanking(StreamJob):
     def _new_rankings(self, risen: DataFrame) -> DataFrame:
         group, order = self.table.key, [F.desc(self.measure), "term"]
         challengers = top_k(risen, self.top_n, [group], order)
-        holders = self.result().join(risen.select(group).distinct(), group, "left_semi")
+        nearby = self.ledger.read("rankings", around=risen)
+        holders = nearby.join(risen.select(group).distinct(), group, "left_semi")
         counts = [F.max(name).alias(name) for name in risen.columns if name not in (group, "term")]
         contenders = challengers.unionByName(holders).groupBy(group, "term").agg(*counts)
         return top_k(contenders, self.top_n, [group], order)
@@ -142,8 +143,8 @@ class EditedTopTerms(StreamJob):
 
     def store(self, rows: DataFrame, batch: str) -> None:
         def prepare() -> dict[str, DataFrame]:
-            accepted = newer_changes(latest_changes(rows), self.ledger.read("revisions"))
-            accepted = materialize(accepted, "changes")
+            known = self.ledger.read("revisions", around=rows)
+            accepted = materialize(newer_changes(latest_changes(rows), known), "changes")
             rankings = most_frequent_terms(rewritten_cells(accepted, self.tokenizer), self.top_n)
             rankings = with_vacancies(rankings, accepted.select("doc_id"))
             return {"rankings": rankings, "revisions": accepted}

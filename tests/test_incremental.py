@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from termheft.plans.incremental import RollingStatistics, StoredCounts, StoredWeights
-from termheft.plans.ledger import Folded, Ledger, Replaced
+from termheft.plans.ledger import N_SHELVES, Folded, Ledger, Replaced
 from termheft.sources.tables import literal_table
 from tests.brute_force import Corpus
 from tests.odd_tables import at, prose
@@ -45,9 +45,44 @@ def test_batches_fold_and_replace_exactly_once(spark, tmp_path, compact_after):
     assert not commit(ledger, "first/1: a-b", ("a", 1000))
     assert rows(ledger.read("sums")) == [("a", 11), ("b", 2), ("c", 3), ("d", 4)]
     assert rows(ledger.read("latest")) == [("a", 10), ("d", 4)]
+    assert not ledger.superseded()
+
+
+def test_compaction_goes_round_one_shelf_at_a_time(spark, tmp_path):
+    ledger = Ledger(spark, str(tmp_path), TABLES, compact_after=2)
+    commit(ledger, "load", *((f"d{i}", 1) for i in range(800)))
+    for batch in range(N_SHELVES):
+        assert not ledger.superseded()
+        commit(ledger, f"edit {batch}", *((f"d{20 * batch + i}", i or None) for i in range(20)))
+
+    edits = {f"d{i}": i % 20 for i in range(20 * N_SHELVES)}
+    ids = sorted(f"d{i}" for i in range(800))
+    assert rows(ledger.read("sums")) == [(d, 1 + edits.get(d, 0)) for d in ids]
+    assert rows(ledger.read("latest")) == [(d, edits.get(d, 1)) for d in ids if edits.get(d, 1)]
+    written = spark.read.parquet(str(tmp_path / "sums")).where("version > 0").groupBy("version")
+    assert max(rows(written.count(), "count")) < (100,)
     in_use = ledger.read("sums").inputFiles()
-    assert len(ledger.superseded()) == (6 if compact_after == 2 else 0)
-    assert not any(folder in name for folder in ledger.superseded() for name in in_use)
+    assert len(ledger.superseded()) == 2 * len(TABLES)
+    assert not any(f"{folder}/" in name for folder in ledger.superseded() for name in in_use)
+
+
+def rows_scanned(table) -> int:
+    table.collect()
+    scan = table._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
+def test_a_change_to_one_document_reads_a_small_part_of_the_counts(spark, tmp_path, monkeypatch):
+    store = StoredWeights(spark, str(tmp_path))
+    text = "array_join(sequence(id % 50, id % 50 + 99), ' ') AS text"
+    store.load(spark.range(5000).selectExpr("string(id) AS doc_id", text))
+    opened, read = {}, store.ledger.read
+    monkeypatch.setattr(store.ledger, "read", lambda x, **y: opened.setdefault(x, read(x, **y)))
+
+    store.apply("monday", changes(spark, (1, "17", 1, "new")))
+
+    assert 100 <= rows_scanned(opened["counts"]) < 500_000 / 10
+    assert rows(store.weights().where("term in ('17', 'new')"), "df") == [(1,), (1799,)]
 
 
 def test_a_batch_that_stops_half_way_is_invisible(spark, tmp_path):
