@@ -9,7 +9,10 @@ them. The search uses the L2 prefix filter instead (Anastasiu and Karypis, "L2AP
   at terms where that product is at least some `horizon`, and what they miss is less than it.
 * Pairs that gather enough at those terms are candidates, and get their exact cosine.
 
-Copies of a document take part as one vector and are told apart again at the end.
+Copies of a document take part as one vector and are told apart again at the end. Near copies differ
+in their rare terms and have the same counts from some band on. Where only k neighbours are wanted,
+a document is *outdone* from a band on if k + 1 others have the same counts there and reach further.
+It can then be a neighbour only by an earlier term, so two outdone documents need not meet.
 """
 
 from dataclasses import dataclass
@@ -44,14 +47,14 @@ def similar_pairs(matrix: TermMatrix, threshold: float = 0.5) -> DataFrame:
 
 
 def nearest_neighbors(
-    matrix: TermMatrix, k: int = 5, horizon: float = 0.45, evidence: float = 0.08
+    matrix: TermMatrix, k: int = 5, horizon: float = 0.33, evidence: float = 0.07
 ) -> DataFrame:
     """Up to `k` similar documents for each document, with their exact cosine.
 
     No neighbour with a cosine of `horizon + evidence` or more is overlooked. A weaker one is found
     if at least `evidence` of its cosine comes from the rarer terms, as it nearly always does.
     """
-    space = _VectorSpace.of(matrix)
+    space = _VectorSpace.of(matrix, n_rivals=k + 1)
     ends = [F.struct(F.col(x).alias("a"), F.col(y).alias("b")) for x, y in ("ab", "ba")]
     pairs = space.named(space.cosines(horizon, evidence))
     near = best(pairs.select(F.inline(F.array(*ends)), "cosine"), k, ["a"], "cosine", "b")
@@ -69,7 +72,8 @@ class _VectorSpace:
     `docs` gives each document a numeric `key` and the `signature` of its vector. `groups` lists the
     signatures that several documents have, and the first of those, which is their `leader`.
     `entries` holds each vector once, as `(key, n_terms, term, weight, reach)`, for the terms that
-    more than one document has.
+    more than one document has. They also tell if the document `is_outdone` at the term, and its
+    `outdone_reach` at the first band where it is.
     """
 
     docs: DataFrame
@@ -77,10 +81,11 @@ class _VectorSpace:
     entries: DataFrame
 
     @classmethod
-    def of(cls, matrix: TermMatrix) -> "_VectorSpace":
+    def of(cls, matrix: TermMatrix, n_rivals: int | None = None) -> "_VectorSpace":
         band = F.floor(F.log2("df") * BANDS_PER_DOUBLING).cast("int")
         scores = matrix.scores.where(F.col("tfidf") > 0).withColumn("band", band)
-        keyed = _profiles(scores).withColumn("key", F.monotonically_increasing_id())
+        tails = materialize(_tails(scores), "tails")
+        keyed = _profiles(tails).withColumn("key", F.monotonically_increasing_id())
         docs = materialize(keyed, "profiles")
         groups = docs.groupBy("signature").agg(
             F.min("doc_id").alias("leader"), F.count("*").alias("n_copies")
@@ -91,13 +96,23 @@ class _VectorSpace:
         if not groups.isEmpty():
             leaders = _with_leaders(docs, groups).where(F.col("doc_id") == F.col("leader"))
             measures = materialize(leaders.select(*measures.columns), "leaders")
+        if n_rivals:
+            measures = measures.join(_outdone_from(tails, n_rivals), "doc_id", "left")
+        else:
+            measures = measures.withColumn("outdone_from", F.lit(None).cast("int"))
+
+        def reach(band: str) -> Column:
+            return F.sqrt(F.col("onward")[F.col(band)] / F.col("energy"))
+
         shared = lookup(scores.where(F.col("df") > 1), measures, ["doc_id"], uses="n_terms")
         entries = shared.select(
             "key",
             "n_terms",
             "term",
             (F.col("tfidf") / F.sqrt("energy")).alias("weight"),
-            F.sqrt(F.col("onward")[F.col("band")] / F.col("energy")).alias("reach"),
+            reach("band").alias("reach"),
+            F.coalesce(F.col("band") >= F.col("outdone_from"), F.lit(False)).alias("is_outdone"),
+            F.coalesce(reach("outdone_from"), F.lit(0.0)).alias("outdone_reach"),
         )
         return cls(docs, groups, materialize(entries, "entries"))
 
@@ -131,51 +146,85 @@ class _VectorSpace:
         )
 
     def _candidates(self, horizon: float, evidence: float) -> DataFrame:
-        """Of two reaches whose product passes the horizon, the greater passes its square root."""
+        """Of two reaches whose product passes the horizon, the greater passes its square root.
+
+        A term has two places to meet: outdone far sides wait at one that outdone near sides avoid.
+        A pair that may have missed a meeting so is a candidate whatever it has gathered.
+        """
 
-        def postings(side: str, min_reach: float) -> DataFrame:
-            kept = self.entries.where(F.col("reach") >= min_reach)
-            fields = ("key", "n_terms", "weight", "reach")
-            return kept.withColumnsRenamed({name: f"{side}_{name}" for name in fields})
+        def postings(side: str, min_reach: float, apart: Column) -> DataFrame:
+            kept = self.entries.where(F.col("reach") >= min_reach).withColumn("apart", apart)
+            fields = ("key", "n_terms", "weight", "reach", "outdone_reach")
+            named = [F.col(name).alias(f"{side}_{name}") for name in fields]
+            return kept.select(F.xxhash64("term", "apart").alias("place"), *named)
 
         def is_less(name: str) -> Column:
             near, far = F.col(f"near_{name}"), F.col(f"far_{name}")
             return (near < far) | ((near == far) & (F.col("near_key") < F.col("far_key")))
 
+        def product(name: str) -> Column:
+            return F.col(f"near_{name}") * F.col(f"far_{name}")
+
         horizon = max(horizon - FLOAT_SLACK, 0)
+        visits = F.when(F.col("is_outdone"), F.lit([False])).otherwise(F.lit([False, True]))
+        far = postings("far", horizon**0.5, F.col("is_outdone"))
         shorter = F.when(is_less("n_terms"), F.col("near_key")).otherwise(F.col("far_key"))
         longer = F.when(is_less("n_terms"), F.col("far_key")).otherwise(F.col("near_key"))
+        is_enough = F.sum(product("weight")) >= evidence - FLOAT_SLACK
         return (
-            tiled_join(postings("far", horizon**0.5), postings("near", horizon), "term")
-            .where(is_less("reach") & (F.col("near_reach") * F.col("far_reach") >= horizon))
+            tiled_join(far, postings("near", horizon, F.explode(visits)), "place")
+            .where(is_less("reach") & (product("reach") >= horizon))
             .groupBy(shorter.alias("a"), longer.alias("b"))
-            .agg(F.sum(F.col("near_weight") * F.col("far_weight")).alias("gathered"))
-            .where(F.col("gathered") >= evidence - FLOAT_SLACK)
-            .drop("gathered")
+            .agg((is_enough | (F.max(product("outdone_reach")) >= horizon)).alias("is_candidate"))
+            .where("is_candidate")
+            .drop("is_candidate")
         )
 
 
-def _profiles(scores: DataFrame) -> DataFrame:
-    """Per document: its squared length, that from each band `onward`, and a 128-bit signature."""
+def _tails(scores: DataFrame) -> DataFrame:
+    """Per document and band, over the terms from that band on: their number, their squared length
+    `onward`, and 128-bit signatures of their frequencies and of their `counts`.
+    """
+
+    def signature(measure: str) -> Column:
+        return F.array(*(F.bit_xor(f"{measure}_{half}").over(onward) for half in ("high", "low")))
+
     bands = scores.groupBy("doc_id", "band").agg(
         F.count("*").alias("n_terms"),
         F.sum(F.col("tfidf") * F.col("tfidf")).alias("energy"),
-        F.bit_xor(F.xxhash64("term", "tf")).alias("high"),
-        F.bit_xor(F.xxhash64("tf", "term")).alias("low"),
+        *(F.bit_xor(F.xxhash64("term", x)).alias(f"{x}_high") for x in ("tf", "f")),
+        *(F.bit_xor(F.xxhash64(x, "term")).alias(f"{x}_low") for x in ("tf", "f")),
     )
-    onward = F.sum("energy").over(Window.partitionBy("doc_id").orderBy(F.desc("band")))
-    return (
-        bands.withColumn("onward", onward)
-        .groupBy("doc_id")
-        .agg(
-            F.sum("n_terms").alias("n_terms"),
-            F.max("onward").alias("energy"),
-            F.map_from_entries(F.collect_list(F.struct("band", "onward"))).alias("onward"),
-            F.array(F.bit_xor("high"), F.bit_xor("low")).alias("signature"),
-        )
+    onward = Window.partitionBy("doc_id").orderBy(F.desc("band"))
+    return bands.select(
+        "doc_id",
+        "band",
+        F.sum("n_terms").over(onward).alias("n_terms"),
+        F.sum("energy").over(onward).alias("onward"),
+        F.sum("energy").over(Window.partitionBy("doc_id")).alias("energy"),
+        signature("tf").alias("signature"),
+        signature("f").alias("counts"),
     )
 
 
+def _profiles(tails: DataFrame) -> DataFrame:
+    """Per document: its squared length, that from each band `onward`, and its signature."""
+    return tails.groupBy("doc_id").agg(
+        F.max("n_terms").alias("n_terms"),
+        F.max("onward").alias("energy"),
+        F.map_from_entries(F.collect_list(F.struct("band", "onward"))).alias("onward"),
+        F.min_by("signature", "band").alias("signature"),
+    )
+
+
+def _outdone_from(tails: DataFrame, n_rivals: int) -> DataFrame:
+    """The first band, if any, from which `n_rivals` documents with the same counts reach further."""
+    reaches = tails.withColumn("reach", F.sqrt(F.col("onward") / F.col("energy")))
+    leading = best(reaches, n_rivals, ["counts"], "reach", "doc_id")
+    outdone = tails.join(leading, ["doc_id", "band"], "left_anti")
+    return outdone.groupBy("doc_id").agg(F.min("band").alias("outdone_from"))
+
+
 def _with_leaders(docs: DataFrame, groups: DataFrame) -> DataFrame:
     members = lookup(docs, groups, ["signature"], "left", uses="n_copies")
     return members.withColumn("leader", F.coalesce("leader", "doc_id"))

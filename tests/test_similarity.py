@@ -1,7 +1,7 @@
 import pytest
 
 from termheft import TermMatrix
-from termheft.operators.similarity import nearest_neighbors, similar_pairs
+from termheft.operators.similarity import _VectorSpace, nearest_neighbors, similar_pairs
 from tests.brute_force import Corpus
 from tests.odd_tables import prose
 from tests.support import assert_same, documents
@@ -31,6 +31,40 @@ def test_neighbors_beyond_the_promised_cosine_are_exact(matrix):
     assert_same(found, [row for row in Corpus(LINES).neighbors(3) if row[3] >= 0.25])
 
 
+def test_neighbors_that_share_only_their_commoner_terms_are_found(spark):
+    def text(pair: int, side: int) -> str:
+        shared, private = f"p{pair}w{{}} ", f"p{pair}s{side}w{{}} "
+        return "".join([*map(shared.format, range(10)), *map(private.format, range(11))])
+
+    lines = [(f"d{pair}-{side}", text(pair, side)) for pair in range(50) for side in range(2)]
+    expected = Corpus(lines).neighbors(5)
+    assert expected[0][3] == pytest.approx(0.429, abs=0.001)
+    assert_same(nearest_neighbors(TermMatrix.from_lines(documents(spark, *lines))), expected)
+
+
+def near_copies(count: int) -> list[tuple]:
+    """One text with up to three private words, and one word that just a few documents share."""
+    return [
+        (f"d{n:04d}", prose(1, length=40)[0][1] + f" own{n}" * (1 + n % 3) + f" few{n // 3}")
+        for n in range(count)
+    ]
+
+
+def test_near_copies_get_their_exact_neighbors(spark):
+    lines = near_copies(90) + prose(30, seed=1)
+    found = nearest_neighbors(TermMatrix.from_lines(documents(spark, *lines)))
+    expected = [row for row in Corpus(lines).neighbors(5) if row[3] >= 0.4]
+    assert_same(found.where("cosine >= 0.4"), expected)
+
+
+def test_candidates_grow_in_step_with_a_group_of_near_copies(spark):
+    def n_candidates(count: int) -> int:
+        matrix = TermMatrix.from_lines(documents(spark, *near_copies(count)))
+        return _VectorSpace.of(matrix, n_rivals=6)._candidates(0.33, 0.07).count()
+
+    assert n_candidates(2000) < 4.2 * n_candidates(500) < 10 * 2000
+
+
 def test_a_threshold_that_every_pair_meets_is_refused(matrix):
     with pytest.raises(ValueError, match="threshold"):
         similar_pairs(matrix, 0)
