@@ -1,26 +1,35 @@
-"""Topics without labels: latent Dirichlet allocation over the term counts, by Spark ML."""
+"""Topics without labels: latent Dirichlet allocation over all documents and all terms.
+
+The fit is collapsed variational inference (Asuncion and others, "On smoothing and inference for
+topic models", 2009), spread out as in Newman and others, "Distributed algorithms for topic models",
+2009. The matrix is stored in blocks of documents, and the model is a table with each term's expected
+count per topic. In a pass, every block receives the rows of its own terms, refines its share of them
+in a few sweeps, and the shares are added up. Only one total per topic ever leaves the executors.
+
+Nothing is cut from the vocabulary. Instead, a fixed background topic explains the terms that are
+common everywhere, and a count f weighs 1 + ln f, so that bursts do not make topics of their own.
+"""
 
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
+from termheft.models.sparse import per_column
 from termheft.operators.joins import lookup
 from termheft.operators.matrix import TermMatrix
-from termheft.operators.ranking import first_rows
+from termheft.operators.ranking import top_k
 from termheft.session import side_by_side
-from termheft.sizing import core_count, task_count
+from termheft.sizing import task_count
 from termheft.sources.scratch import materialize
-from termheft.sources.tables import literal_table, publish_table
+from termheft.sources.tables import publish_table
 
-MIN_DOCUMENTS = 5
-SMOOTHING = 0.5
-DOCUMENTS_PER_UPDATE = 2048
-MIN_UPDATE_SHARE = 0.05
+SMOOTHING = 0.1
+BACKGROUND_ODDS = 1.0
+BLOCK_CELLS = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -52,72 +61,96 @@ def discover_topics(
     matrix: TermMatrix,
     n_topics: int = 12,
     terms_per_topic: int = 10,
-    min_share: float = 0.003,
-    max_share: float = 0.2,
-    model_terms: int = 1 << 16,
-    updates: int = 12,
+    passes: int = 12,
+    sweeps: int = 8,
     seed: int = 1,
+    block_cells: int = BLOCK_CELLS,
 ) -> TopicMixtures:
-    """Fit topics by online variational Bayes, and give every document its mix of them.
+    """Fit topics, and give every document that has a term its mix of them.
 
-    The model covers the terms in `min_share` to `max_share` of the documents: rarer ones mark
-    single threads, not topics, and commoner ones mark nothing. A corpus too small to have such
-    terms uses all it has. `model_terms` bounds the size of the model and of a document's vector.
-    A document with none of the model's terms gets an even mix.
+    A block holds about `block_cells` cells. A document too large for that is fitted in pieces,
+    whose expected counts are added up.
     """
-    fewest, most = max(MIN_DOCUMENTS, min_share * matrix.n_docs), max_share * matrix.n_docs
-    telling = matrix.weights.where(F.col("df").between(fewest, most))
-    candidates = matrix.weights if telling.isEmpty() else telling
-    widespread = first_rows(candidates.select("term", "df"), model_terms, [F.desc("df"), "term"])
-    vocabulary = materialize(widespread.withColumn("position", F.col("position") - 1), "vocabulary")
-    size = vocabulary.count()
-    if not size:
-        terms = "topic int, rank int, term string, probability double"
-        mixes = matrix.totals.select("doc_id", F.lit(0).alias("topic"), F.lit(0.0).alias("share"))
-        return TopicMixtures(literal_table(matrix.spark, [], terms), mixes)
-
-    counts = _count_vectors(matrix.cells, vocabulary, size)
-    counts = counts.repartition(max(task_count(matrix.cells), core_count(matrix.spark)), "doc_id")
-    counts = materialize(counts.sortWithinPartitions("doc_id"), "count-vectors")
-    model = LDA(
-        k=n_topics,
-        maxIter=updates,
-        subsamplingRate=min(1.0, max(MIN_UPDATE_SHARE, DOCUMENTS_PER_UPDATE / matrix.n_docs)),
-        learningOffset=1.0,
-        docConcentration=[SMOOTHING],
-        topicConcentration=SMOOTHING,
-        optimizeDocConcentration=False,
-        seed=seed,
-    ).fit(counts)
-
-    entries = F.posexplode(F.map_from_arrays("termIndices", "termWeights"))
-    terms = (
-        model.describeTopics(terms_per_topic)
-        .select("topic", entries.alias("index", "position", "probability"))
-        .join(vocabulary, "position")
-        .select("topic", (F.col("index") + 1).alias("rank"), "term", "probability")
-    )
-    shares = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic", "share")
-    mixes = model.transform(counts).select("doc_id", shares)
-    return TopicMixtures(terms, mixes.replace(0.0, 1 / n_topics, "share"))
-
-
-def _count_vectors(cells: DataFrame, vocabulary: DataFrame, size: int) -> DataFrame:
-    entry = F.when(F.col("position").isNotNull(), F.struct("position", "f"))
-    return (
-        lookup(cells, vocabulary, ["term"], "left")
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-        .select("doc_id", _sparse_vector(size, "entries.position", "entries.f").alias("features"))
-    )
-
-
-def _sparse_vector(size: int, indices: str, values: str) -> Column:
-    """Spark has no built-in constructor for sparse vectors, but it can parse them from JSON."""
-    fields = F.struct(
-        F.lit(0).alias("type"),
-        F.lit(size).alias("size"),
-        F.col(indices).alias("indices"),
-        F.col(values).alias("values"),
+    cells, n_blocks = _blocked_cells(matrix, block_cells)
+    routes = materialize(cells.select("block", "term").distinct(), "routes")
+    added_up = per_column("sum(counts[{}])", range(n_topics)).alias("counts")
+
+    def refined(model: DataFrame, by: str) -> DataFrame:
+        """The new expected counts of each term or each document."""
+        received = routes.join(model, "term").repartitionById(n_blocks, "block").groupBy("block")
+        blocks = cells.repartitionById(n_blocks, "block").groupBy("block").cogroup(received)
+        schema = cells.select(by, "weight", F.array("weight").alias("counts")).schema.toNullable()
+        shares = blocks.applyInArrow(_block_fit(*_totals(model, n_topics), sweeps, by), schema)
+        summed = shares.groupBy(by).agg(F.sum("weight").alias("weight"), added_up)
+        return materialize(summed, "topic-counts")
+
+    noise = f"-ln((pmod(xxhash64(term, {seed:d}, {{}}), 1000) + 0.5) / 1000)"
+    model = cells.groupBy("term").agg(F.sum("weight").alias("weight"))
+    model = model.withColumn("counts", per_column(noise, range(n_topics)))
+    model = materialize(model.withColumn("counts", _scaled_to(F.col("weight"))), "topic-counts")
+    for _ in range(passes):
+        model = refined(model, "term")
+
+    totals, n_terms, _ = _totals(model, n_topics)
+    counts = model.select("term", F.posexplode("counts").alias("topic", "count"))
+    size = F.lit(totals)[F.col("topic")] + n_terms * SMOOTHING
+    terms = top_k(counts, terms_per_topic, ["topic"], [F.desc("count"), "term"]).select(
+        "topic", "rank", "term", ((F.col("count") + SMOOTHING) / size).alias("probability")
     )
-    return F.from_json(F.to_json(F.array(fields)), ArrayType(VectorUDT()))[0]
+    shares = F.posexplode(_scaled_to(F.lit(1.0), SMOOTHING)).alias("topic", "share")
+    return TopicMixtures(terms, refined(model, "doc_id").select("doc_id", shares))
+
+
+def _blocked_cells(matrix: TermMatrix, block_cells: int) -> tuple[DataFrame, int]:
+    """Stored `(block, doc_id, term, weight)` rows, and the number of blocks."""
+    n_blocks = max(matrix.cells.count() // block_cells + 1, task_count(matrix.cells))
+    n_pieces = F.ceil(4 * F.col("total") / block_cells)
+    block = F.pmod(F.hash("doc_id") + F.pmod(F.xxhash64("term"), n_pieces), F.lit(n_blocks))
+    weight = (1 + F.log("f")).alias("weight")
+    cells = matrix.cells.select(block.cast("int").alias("block"), "doc_id", "term", weight)
+    return materialize(cells, "blocks"), n_blocks
+
+
+def _totals(model: DataFrame, n_topics: int) -> tuple[list[float], int, float]:
+    """The expected count of each topic, the number of terms, and the weight of the corpus."""
+    per_topic = per_column("nvl(sum(counts[{}]), 0)", range(n_topics))
+    return tuple(model.agg(per_topic, F.count("*"), F.sum("weight")).collect()[0])
+
+
+def _scaled_to(total: Column, prior: float = 0.0) -> Column:
+    present = F.aggregate("counts", F.lit(0.0), lambda so_far, count: so_far + count + prior)
+    return F.transform("counts", lambda count: (count + prior) * total / present)
+
+
+def _block_fit(totals: list[float], n_terms: int, corpus_weight: float, sweeps: int, by: str):
+    """The work on one block. Arrays have one row per topic and a column per cell, term or document."""
+
+    def fit(cells: pa.Table, model: pa.Table) -> pa.Table:
+        doc_ids = cells["doc_id"].combine_chunks().dictionary_encode()
+        doc, weight = doc_ids.indices.to_numpy(), cells["weight"].to_numpy()
+        term = pc.index_in(cells["term"], model["term"]).to_numpy()
+        term_weight = model["weight"].to_numpy()
+        counts = model["counts"].combine_chunks().flatten().to_numpy().reshape(-1, len(totals)).T
+
+        def sums(groups: np.ndarray) -> np.ndarray:
+            return np.stack([np.bincount(groups, topic) for topic in assigned])
+
+        background = BACKGROUND_ODDS * term_weight[term] / corpus_weight
+        other_blocks = counts * (1 - np.bincount(term, weight) / term_weight)
+        other_terms = np.array(totals) - counts.sum(axis=1) + n_terms * SMOOTHING
+        assigned = (counts / term_weight).take(term, axis=1) * weight
+        for _ in range(sweeps):
+            # A cell is judged by all other cells, or a rare term would only confirm its own topic.
+            odds = sums(doc).take(doc, axis=1) - assigned + SMOOTHING
+            odds /= odds.sum(axis=0)
+            odds *= counts.take(term, axis=1) - assigned + SMOOTHING
+            odds /= (other_terms + counts.sum(axis=1))[:, None]
+            assigned = odds * (weight / (odds.sum(axis=0) + background))
+            counts = other_blocks + sums(term)
+
+        names, groups = (model["term"], term) if by == "term" else (doc_ids.dictionary, doc)
+        shares = pa.FixedSizeListArray.from_arrays(sums(groups).T.ravel(), len(totals))
+        columns = names, np.bincount(groups, weight), shares.cast(pa.list_(pa.float64()))
+        return pa.table(columns, [by, "weight", "counts"])
+
+    return fit

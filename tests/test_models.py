@@ -1,3 +1,4 @@
+import random
 import zlib
 from collections import Counter
 
@@ -52,12 +53,27 @@ def test_a_very_long_seed_does_not_swallow_the_corpus(spark):
 
 
 def test_discovered_topics_follow_the_subjects(matrix):
-    found = mixtures.discover_topics(matrix, n_topics=6, terms_per_topic=4, max_share=0.3)
+    found = mixtures.discover_topics(matrix, n_topics=6, terms_per_topic=4)
     leading = found.mixes.groupBy("doc_id").agg(F.max_by("topic", "share"))
     assert purity(rows(leading)) > 0.9
     assert rows(found.terms, "topic", "rank") == [(t, r + 1) for t in range(6) for r in range(4)]
 
 
+def test_a_topic_of_rare_terms_is_found_across_blocks(spark):
+    chance = random.Random(0)
+    rare = [f"niche{number}" for number in range(900)] * 11
+    chance.shuffle(rare)
+    planted = [(f"planted{n}", " ".join(rare[n::400])) for n in range(400)]
+    matrix = TermMatrix.from_lines(documents(spark, *prose(3600), *planted))
+    assert matrix.weights.where("term like 'niche%' and df >= 0.003 * n_docs").isEmpty()
+
+    found = mixtures.discover_topics(matrix, n_topics=4, block_cells=30_000)
+    leading = rows(found.mixes.groupBy("doc_id").agg(F.max_by("topic", "share")))
+    (topic, size), *_ = Counter(t for d, t in leading if d.startswith("planted")).most_common()
+    assert size > 380 and sum(t == topic for _, t in leading) < 420
+    assert all(term.startswith("niche") for t, _, term, _ in rows(found.terms) if t == topic)
+
+
 def test_axes_stay_orthonormal_on_a_matrix_of_low_rank(spark):
     lines = [(f"d{n}", LINES[n % 2][1]) for n in range(12)] + [("apart", "unshared")]
     found = axes.find_axes(TermMatrix.from_lines(documents(spark, *lines)), n_axes=5)
