@@ -12,7 +12,8 @@ from termheft.operators.counting import count_whole_documents
 from termheft.operators.matrix import TermMatrix
 from termheft.operators.weighting import apply_weights, unit_vectors, with_tf
 from termheft.session import side_by_side
-from termheft.sources.tables import publish_partitions, publish_table
+from termheft.sources.scratch import materialize
+from termheft.sources.tables import literal_table, publish_partitions, publish_table
 
 WEIGHTS = "weights"
 
@@ -28,7 +29,10 @@ def load_weights(spark: SparkSession, base: str) -> DataFrame:
 
 
 def score_with_saved_weights(docs: DataFrame, base: str, tokenizer: Tokenizer = WORDS) -> DataFrame:
-    """Score whole documents. An unknown term gives no row but counts in its document's total."""
+    """Score documents that are one row each, in place; `plans.rescoring` takes lines and files.
+
+    An unknown term gives no row but counts in its document's total.
+    """
     frequencies = with_tf(count_whole_documents(docs.select("doc_id", "text"), tokenizer))
     scores = apply_weights(frequencies, load_weights(docs.sparkSession, base))
     return scores.select("doc_id", "term", "tfidf")
@@ -38,15 +42,17 @@ def publish_corpora(docs: DataFrame, base: str, tokenizer: Tokenizer = WORDS) ->
     """Weigh each `corpus` of `(corpus, doc_id, text)` lines by itself, and return the scores.
 
     `corpus_weights` and `corpus_scores` are partitioned by corpus, and a run replaces only the
-    partitions of the corpora that have terms in its input.
+    partitions of the corpora in its input, even those that no longer have a term.
     """
     matrix = TermMatrix.from_lines(docs, tokenizer, per=["corpus"])
     scores = matrix.scores.select("corpus", "doc_id", "term", "idf", "tfidf")
     weights = matrix.weights.select("corpus", "term", "n_docs", "idf")
+    named = docs.select("corpus").distinct()
+    emptied = materialize(named.subtract(weights.select("corpus").distinct()), "emptied")
     return side_by_side(
         matrix.spark,
-        lambda: publish_partitions(scores, base, "corpus_scores", "corpus"),
-        lambda: publish_partitions(weights, base, "corpus_weights", "corpus"),
+        lambda: publish_partitions(scores, base, "corpus_scores", emptied),
+        lambda: publish_partitions(weights, base, "corpus_weights", emptied),
     )[0]
 
 
@@ -61,14 +67,17 @@ def publish_daily_weights(
 
     The table is partitioned by day. With `days`, only those are computed and replaced.
     """
-    published = docs
+    published, named = docs, docs.select("day").distinct()
     if days is not None:
+        named = literal_table(docs.sparkSession, zip(days), "day date")
         published = docs.where(F.col("day").isin(list(days)))
         covered = {day - timedelta(back) for day in days for back in range(window_days)}
         docs = docs.where(F.col("day").isin(sorted(covered)))
     matrix = TermMatrix.from_documents(docs, tokenizer, per=["day"])
     weights = timeline.sliding_weights(matrix, published.select("day").distinct(), window_days)
-    return publish_partitions(weights.hint("rebalance", "day"), base, "daily_weights", "day")
+    weights = materialize(weights.hint("rebalance", "day"), "weights")
+    emptied = named.subtract(weights.select("day").distinct())
+    return publish_partitions(weights, base, "daily_weights", emptied)
 
 
 def publish_dictionary(matrix: TermMatrix, base: str) -> DataFrame:

@@ -55,13 +55,16 @@ def publish_table(rows: DataFrame, base: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def publish_partitions(rows: DataFrame, base: str, name: str, by: str) -> DataFrame:
+def publish_partitions(rows: DataFrame, base: str, name: str, emptied: DataFrame) -> DataFrame:
     """Save the partitions that `rows` holds, keep the table's other ones, and open the table.
 
-    `by` is never null, so a null that comes back is the empty string, which Spark files alike.
+    `emptied` has just the partition column, and names partitions that are now without rows. Spark
+    replaces only partitions that it writes to, so each gets one row of nulls, which is not opened.
+    That column is never null, so a null that comes back is the empty string, which Spark files alike.
     """
-    path = f"{base}/{name}"
-    writer = table_writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(by).parquet(path)
+    path, (by,) = f"{base}/{name}", emptied.columns
+    writer = table_writer(rows.unionByName(emptied, allowMissingColumns=True)).mode("overwrite")
+    writer.option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(path)
     table = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    return table.fillna("", subset=by).select(*rows.columns)
+    filled = table.dropna(how="all", subset=rows.drop(by).columns)
+    return filled.fillna("", subset=by).select(*rows.columns)

@@ -18,6 +18,7 @@ def test_one_corpus_is_replaced_without_touching_the_others(spark, tmp_path):
 
     publish(("a", "d", "old"), ("b", "d", "kept"))
     assert rows(publish(("a", "d", "new")), "corpus", "term") == [("a", "new"), ("b", "kept")]
+    assert rows(publish(("a", "d", "the")), "corpus", "term") == [("b", "kept")]
 
 
 def test_one_day_of_weights_is_replaced_alone(spark, tmp_path):
@@ -33,6 +34,7 @@ def test_one_day_of_weights_is_replaced_alone(spark, tmp_path):
         publish("new", "newer", days=[second]),
         [(first, "old", 1, 0.0), (second, "new", 2, log(2)), (second, "newer", 2, log(2))],
     )
+    assert rows(publish("the", None, days=[second]), "day", "term") == [(first, "old")]
 
 
 def test_a_discovered_stop_list_can_be_used_for_scoring(spark, tmp_path):
