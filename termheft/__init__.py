@@ -3,6 +3,7 @@
 from termheft.functions.text import STOPWORDS, HashingTokenizer, PhraseTokenizer, Tokenizer
 from termheft.operators.matrix import TermMatrix
 from termheft.plans.outputs import Outputs, StageFailed
+from termheft.plans.rescoring import score_corpus
 from termheft.plans.weigh import weigh_folder, weigh_table
 from termheft.session import build_session
 
@@ -15,6 +16,7 @@ __all__ = [
     "TermMatrix",
     "Tokenizer",
     "build_session",
+    "score_corpus",
     "weigh_folder",
     "weigh_table",
 ]

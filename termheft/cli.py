@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from termheft.functions.text import STOPWORDS, Tokenizer
-from termheft.plans import stages
+from termheft.plans import exchange, stages
 from termheft.plans.outputs import FORMATS, Outputs, StageFailed, stage
+from termheft.plans.rescoring import score_corpus
 from termheft.plans.weigh import weigh_folder, weigh_table
 from termheft.session import build_session
 from termheft.sources.relations import DEFAULT_TOP_N
@@ -27,27 +28,29 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="termheft", description="Weigh the terms of a corpus.")
     jobs = parser.add_subparsers(dest="job", required=True, metavar="job")
 
-    def job(name: str, purpose: str, options, *inputs: str, ranks: bool = False):
-        command = jobs.add_parser(name, help=purpose, description=purpose, parents=[options])
+    def job(name: str, purpose: str, options: list, *inputs: str, ranks: bool = False):
+        command = jobs.add_parser(name, help=purpose, description=purpose, parents=options)
         for location in (*inputs, "output_base"):
             command.add_argument(location)
         if ranks:
             command.add_argument("top_n", type=int, nargs="?", default=DEFAULT_TOP_N)
         return command
 
-    folder = job("weigh-folder", "run all stages on text files", text, "input", ranks=True)
+    folder = job("weigh-folder", "run all stages on text files", [text], "input", ranks=True)
     folder.add_argument("--format", choices=FORMATS, default="tsv")
-    table = job("weigh-table", "run all stages on a Parquet table", text, "input", ranks=True)
+    table = job("weigh-table", "run all stages on a Parquet table", [text], "input", ranks=True)
     table.add_argument("--format", choices=FORMATS, default="parquet")
     table.add_argument("--id-column", default="doc_id")
     table.add_argument("--text-column", default="text")
-    job("count", "count the terms of text files", text, "input")
-    job("tf", "divide stored counts by stored totals", stored, "counts")
-    job("idf", "weigh the terms of stored frequencies", stored, "tf", "totals")
-    job("tfidf", "multiply stored frequencies by stored weights", stored, "tf", "weights")
-    job("top", "rank each document's terms by stored count", stored, "counts", ranks=True)
-    job("keywords", "rank each document's terms by stored score", stored, "scores", ranks=True)
-    job("resume", "finish a run that stopped after counting", stored, ranks=True)
+    job("count", "count the terms of text files", [text], "input")
+    job("tf", "divide stored counts by stored totals", [stored], "counts")
+    job("idf", "weigh the terms of stored frequencies", [stored], "tf", "totals")
+    job("tfidf", "multiply stored frequencies by stored weights", [stored], "tf", "weights")
+    job("top", "rank each document's terms by stored count", [stored], "counts", ranks=True)
+    job("keywords", "rank each document's terms by stored score", [stored], "scores", ranks=True)
+    job("resume", "finish a run that stopped after counting", [stored], ranks=True)
+    job("score", "score text files with an earlier run's weights", [text, stored], "input", "weights")
+    job("export", "write a finished run's typed tables as text", [], "run", ranks=True)
     return parser
 
 
@@ -60,6 +63,7 @@ def run(spark: SparkSession, job: str, **arguments) -> Outputs:
         "top": stages.top_terms_stage,
         "keywords": stages.keywords_stage,
         "resume": stages.resume,
+        "export": exchange.export_run,
     }
     if job in from_stored:
         return from_stored[job](spark, **arguments)
@@ -67,6 +71,8 @@ def run(spark: SparkSession, job: str, **arguments) -> Outputs:
     source = arguments.pop("input")
     stopwords = () if arguments.pop("keep_stopwords") else STOPWORDS
     arguments["tokenizer"] = Tokenizer(stopwords, arguments.pop("min_length"))
+    if job == "score":
+        return score_corpus(spark, source, **arguments)
     if job == "count":
         with stage("input"):
             docs, sizes = read_corpus(spark, source), read_file_sizes(spark, source)

@@ -4,17 +4,20 @@
 counting operators give `cells`: those columns, a `term`, its count `f` and the document's `total`.
 """
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from math import ceil
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termheft.functions.scalars import computed_once
 from termheft.functions.text import ALL_RUNS, WORDS, Tokenizer
-from termheft.sizing import task_count
+from termheft.sizing import max_task_bytes, task_count
 from termheft.sources.scratch import materialize
 from termheft.sources.tables import literal_table
 
-LARGE_DOCUMENT_SETTING = "spark.termheft.largeDocumentRows"
-LARGE_DOCUMENT_ROWS = 20_000
+LARGE_DOCUMENT_SETTING = "spark.termheft.largeDocumentBytes"
+LARGE_DOCUMENT_BYTES = 2 << 20
+LINE_OVERHEAD_BYTES = 16
 SHARDS_PER_TASK = 4
 
 
@@ -68,18 +71,20 @@ def count_lines(
     """The cells of documents that span any number of rows, as a stored table.
 
     The text is shuffled once, by document, which moves far fewer bytes than its tokens would, and
-    counts and totals are both taken in the receiving task. A large document is salted into shards
-    that are counted apart and then added up.
+    counts and totals are both taken in the receiving task. The tasks grow in number with the bytes
+    of text, and a document of many bytes is salted into shards that are counted apart.
 
-    `sizes` can estimate `(doc_id, n_rows)` where even scanning the ids of `docs` is costly; it
-    affects only the balance of the work. Cells that will be `read_once` are stored only if some
-    document had to be split.
+    `sizes` can give `(doc_id, n_bytes)` where that is known without a scan of `docs`; it affects
+    only the balance of the work. Cells that will be `read_once` are stored only if some document
+    had to be split.
     """
     document = [name for name in docs.columns if name != "text"]
-    n_tasks = task_count(docs)
+    n_tasks, large = task_count(docs), []
     if sizes is None:
-        sizes = docs.withColumn("n_rows", F.lit(1))
-    large = _large_documents(sizes, document, n_tasks) if n_tasks > 1 else []
+        n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)) + LINE_OVERHEAD_BYTES
+        sizes = docs.withColumn("n_bytes", n_bytes)
+    if n_tasks > 1:
+        n_tasks, large = _plan_tasks(sizes, document, n_tasks)
     if not large:
         cells = _count_pieces(docs.repartition(n_tasks, *document), tokenizer)
         return cells if read_once else materialize(cells, "cells")
@@ -95,20 +100,31 @@ def _count_pieces(lines: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return counts.withColumn("total", F.sum("f").over(Window.partitionBy(*piece)))
 
 
-def _large_documents(sizes: DataFrame, document: list[str], n_tasks: int) -> list[Row]:
-    """`(id_hash, n_shards)` for the documents that would take up a good part of one task.
+def _plan_tasks(sizes: DataFrame, document: list[str], n_tasks: int) -> tuple[int, list[tuple]]:
+    """At least `n_tasks`, and `(id_hash, n_shards)` for the documents that would crowd one of them.
 
-    Each exceeds 1 / (SHARDS_PER_TASK * n_tasks) of all rows, which bounds their number.
+    Each of those exceeds 1 / SHARDS_PER_TASK of a task's bytes, which bounds their number.
     """
-    min_rows = int(sizes.sparkSession.conf.get(LARGE_DOCUMENT_SETTING, str(LARGE_DOCUMENT_ROWS)))
-    rows = sizes.groupBy(F.xxhash64(*document).alias("id_hash")).agg(F.sum("n_rows").alias("n"))
-    fair_share = rows.agg(F.sum("n")).scalar() / (SHARDS_PER_TASK * n_tasks)
-    n_shards = F.least(F.ceil(F.try_divide(F.col("n"), fair_share)), F.lit(n_tasks))
-    sharded = rows.where((F.col("n") > min_rows) & (n_shards > 1))
-    return sharded.select("id_hash", n_shards).collect()
+    spark = sizes.sparkSession
+    min_bytes = int(spark.conf.get(LARGE_DOCUMENT_SETTING, str(LARGE_DOCUMENT_BYTES)))
+    per_document = sizes.groupBy(F.xxhash64(*document).alias("id_hash")).agg(
+        F.sum("n_bytes").alias("n_bytes")
+    )
+    overall = per_document.agg(F.sum("n_bytes").alias("n_bytes"))
+    task_bytes = F.least(overall.scalar() / n_tasks, F.lit(max_task_bytes(spark)))
+    heavy = per_document.where(F.col("n_bytes") > task_bytes / SHARDS_PER_TASK)
+    found = dict(heavy.unionByName(overall, allowMissingColumns=True).collect())
+
+    total = found.pop(None) or 0
+    n_tasks = max(n_tasks, ceil(total / max_task_bytes(spark)))
+    large = {id_hash: n_bytes for id_hash, n_bytes in found.items() if n_bytes > min_bytes}
+    return n_tasks, [
+        (id_hash, min(ceil(SHARDS_PER_TASK * n_tasks * n_bytes / total), n_tasks))
+        for id_hash, n_bytes in large.items()
+    ]
 
 
-def _with_shard(docs: DataFrame, document: list[str], large: list[Row], n_tasks: int) -> DataFrame:
+def _with_shard(docs: DataFrame, document: list[str], large: list, n_tasks: int) -> DataFrame:
     """Add the `shard` that picks each line's task, and is negative unless the document is split.
 
     The shards of a document go to consecutive tasks. The salt takes in the input partition, so

@@ -51,7 +51,7 @@ class TermMatrix:
         """From rows that are one whole document each. Further columns stay on the cells."""
         return cls(materialize(count_whole_documents(docs, tokenizer), "cells"), per)
 
-    @property
+    @cached_property
     def totals(self) -> DataFrame:
         """`(doc_id, total)` for every document that has a term."""
         return self.cells.groupBy(*self.per, "doc_id").agg(F.sum("f").alias("total"))

@@ -7,19 +7,31 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termheft.plans.outputs import Outputs
+from termheft.plans.outputs import Outputs, stage
 from termheft.plans.stages import QUARANTINE, quarantine_unreadable
-from termheft.plans.weigh import list_set_aside
+from termheft.plans.weigh import UNREAD_FILES, list_set_aside
 from termheft.session import side_by_side
 from termheft.sources import tsv
-from termheft.sources.relations import DEFAULT_TOP_N, Relation
+from termheft.sources.filesystem import SharedPath
+from termheft.sources.relations import (
+    COUNTING_FOLDER,
+    COUNTS,
+    DEFAULT_TOP_N,
+    RUN_RELATIONS,
+    TOTALS,
+    Relation,
+)
 from termheft.sources.tables import publish_table
-from termheft.sources.text_files import read_corpus
+from termheft.sources.text_files import read_corpus, unread_files
 
 
 def import_corpus(spark: SparkSession, input_path: str, output_base: str) -> DataFrame:
-    """Load a folder of text files, or a pattern over folders, into the table `lines`."""
+    """Load a folder of text files, or a pattern over folders, into the table `lines`.
+
+    Files that were passed over are listed in the table `unread_files`.
+    """
     lines = read_corpus(spark, input_path).withColumnRenamed("text", "line")
+    publish_table(unread_files(spark, input_path), output_base, UNREAD_FILES)
     return publish_table(lines, output_base, "lines")
 
 
@@ -53,12 +65,38 @@ def export_relation(
         return outputs
     side_by_side(
         outputs.spark,
-        lambda: outputs.write(relation, rows.where(tsv.is_storable(F.col("doc_id")))),
+        lambda: outputs.write(relation, _storable(rows)),
         lambda: list_set_aside(rows, output_base),
     )
     return outputs
 
 
+def export_run(
+    spark: SparkSession, run: str, output_base: str, top_n: int = DEFAULT_TOP_N
+) -> Outputs:
+    """Write the six typed tables under `run` as text under another base, without weighing again.
+
+    Ids that text cannot hold are left out and listed in `step1/set_aside`. The weights stay those
+    of the whole corpus.
+    """
+    outputs = Outputs(spark, output_base, top_n)
+    with stage("input"):
+        if SharedPath(spark, run).qualified() == SharedPath(spark, output_base).qualified():
+            raise ValueError("an export cannot take the place of the run that it reads")
+        typed = Outputs(spark, run, top_n, "parquet")
+        tables = {relation: typed.read(relation) for relation in RUN_RELATIONS}
+    counts, totals = tables.pop(COUNTS), tables.pop(TOTALS)
+    with stage("export"):
+        outputs.withdraw(*RUN_RELATIONS)
+        side_by_side(
+            spark,
+            partial(outputs.write_counts, _storable(counts), _storable(totals)),
+            *(partial(outputs.write, relation, _storable(x)) for relation, x in tables.items()),
+        )
+        list_set_aside(totals, f"{output_base}/{COUNTING_FOLDER}")
+    return outputs
+
+
 def validate_archives(
     spark: SparkSession,
     archives: Mapping[str, tuple[DataFrame, Sequence[Relation]]],
@@ -84,3 +122,7 @@ def validate_archives(
         publish_table, reduce(DataFrame.unionByName, faults), f"{output_base}/{QUARANTINE}", "lines"
     )
     return side_by_side(spark, quarantine, *writes)[0]
+
+
+def _storable(rows: DataFrame) -> DataFrame:
+    return rows.where(tsv.is_storable(F.col("doc_id"))) if "doc_id" in rows.columns else rows

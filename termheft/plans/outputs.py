@@ -46,7 +46,7 @@ def stage(name: str) -> Iterator[None]:
 class Outputs:
     """The relations under one base folder, as tab-separated text or as typed Parquet tables.
 
-    Each relation has a subfolder of a fixed name. Writing a relation saves over that subfolder and
+    Each stage has a subfolder of a fixed name. Writing its result saves over that subfolder and
     touches nothing else under the base.
     """
 
@@ -70,9 +70,11 @@ class Outputs:
         The mark goes when the relation is written again. A run that stops half-way thus never
         offers new counts together with old weights.
         """
-        for relation in relations:
-            if SharedPath(self.spark, self.path(relation)).exists():
-                SharedPath(self.spark, f"{self.path(relation)}/{tsv.STALE_MARKER}").make_marker()
+        for path in map(self.path, relations):
+            has_flat_files = SharedPath(self.spark, f"{path}-*").has_matches()
+            for folder in (path, path.rpartition("/")[0]) if has_flat_files else (path,):
+                if folder != self.base and SharedPath(self.spark, folder).exists():
+                    SharedPath(self.spark, f"{folder}/{tsv.STALE_MARKER}").make_marker()
 
     def write(self, relation: Relation, rows: DataFrame) -> None:
         path = self.path(relation)
@@ -89,8 +91,8 @@ class Outputs:
     def write_counts(self, counts: DataFrame, totals: DataFrame) -> None:
         """Write the two named outputs of the counting stage.
 
-        As text they are one write to their common folder. Readers pick files there by prefix and
-        would otherwise count the files of a run that used other names a second time.
+        As text they are one write, whose files are then named `tfraw-*` and `doctotal-*` and lie
+        side by side in their common folder.
         """
         if self.format == "parquet":
             side_by_side(
@@ -102,9 +104,13 @@ class Outputs:
         total_lines = tsv.format_lines(totals, TOTALS).withColumn("name", F.lit(TOTALS.name))
         count_lines.union(total_lines).write.mode("overwrite").partitionBy("name").text(folder)
         for relation in (COUNTS, TOTALS):
-            written = SharedPath(self.spark, f"{folder}/name={relation.name}")
-            written.make_folder()
-            written.move_to(SharedPath(self.spark, self.path(relation)))
+            written = f"{folder}/name={relation.name}"
+            for number, part in enumerate(SharedPath(self.spark, f"{written}/part-*").matches()):
+                flat = SharedPath(self.spark, f"{self.path(relation)}-r-{number:05d}")
+                SharedPath(self.spark, f"{written}/{part}").move_to(flat)
+            SharedPath(self.spark, written).remove_if_empty()
+            # An output without rows is still there, as one empty file.
+            SharedPath(self.spark, f"{self.path(relation)}-r-00000").make_marker()
 
     def read(self, relation: Relation) -> DataFrame:
         """A relation exactly as it was written."""
@@ -112,7 +118,20 @@ class Outputs:
         tsv.refuse_stale(self.spark, path)
         if self.format == "parquet":
             return self.spark.read.parquet(path)
-        return tsv.split_lines(self.spark.read.text(path, lineSep="\n").toDF("line"), relation)
+        return tsv.split_lines(self.lines(relation), relation)
+
+    def pattern(self, relation: Relation) -> str:
+        """The pattern, from the base, by which other tools find a relation's text files."""
+        folder = relation.folder.format(top_n=self.top_n)
+        return f"{folder}-*" if relation in (COUNTS, TOTALS) else f"{folder}/{relation.prefix}*"
+
+    def lines(self, relation: Relation) -> DataFrame:
+        """Each `line` of a relation's text files, be they in a folder of their own or not."""
+        location = self.path(relation)
+        if not SharedPath(self.spark, location).exists():
+            location = f"{self.base}/{self.pattern(relation)}"
+            tsv.refuse_stale(self.spark, location.rpartition("/")[0])
+        return self.spark.read.text(location, lineSep="\n").toDF("line")
 
     def read_combined(self) -> DataFrame:
         """All six relations side by side, in one row per document and term."""

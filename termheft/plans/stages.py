@@ -1,7 +1,8 @@
 """The stages of a run one by one, each reading stored text and writing stored text.
 
-A location is a folder, a pattern or a table of stored lines. An unreadable number fails a stage.
-With `lenient`, the stage goes on and puts such lines in `quarantine/<stage>/<relation>` instead.
+A location is a folder, a pattern or a table of stored lines. An unreadable number fails a stage, and
+so does a line feed within a field that the stage would write. With `lenient`, the stage goes on and
+puts such lines in `quarantine/<stage>/<relation>` instead.
 """
 
 from collections.abc import Mapping
@@ -30,7 +31,14 @@ from termheft.sources.relations import (
 )
 from termheft.sources.scratch import materialize, scratch_block
 from termheft.sources.tables import publish_table
-from termheft.sources.tsv import Location, check_lines, parse_lines, parse_weights, read_lines
+from termheft.sources.tsv import (
+    FAULTS,
+    Location,
+    check_lines,
+    parse_lines,
+    parse_weights,
+    read_lines,
+)
 
 QUARANTINE = "quarantine"
 
@@ -55,7 +63,7 @@ def tf_stage(
     outputs = Outputs(spark, output_base)
     with stage(TF.name), scratch_block(spark):
         lines = read_lines(spark, counts, COUNTS, TOTALS)
-        rows = join_totals(parse_lines(lines, COUNTS, lenient), parse_lines(lines, TOTALS, lenient))
+        rows = join_totals(*(parse_lines(lines, kind, lenient, TF) for kind in (COUNTS, TOTALS)))
         _finish(outputs, TF, rows, {COUNTS: lines, TOTALS: lines}, lenient)
     return outputs
 
@@ -68,7 +76,7 @@ def idf_stage(
     with stage(IDF.name):
         n_docs = read_lines(spark, totals, TOTALS).count()
         lines = read_lines(spark, tf, TF)
-        rows = with_idf(term_masses(parse_lines(lines, TF, lenient)), n_docs)
+        rows = with_idf(term_masses(parse_lines(lines, TF, lenient, IDF)), n_docs)
         _finish(outputs, IDF, rows, {TF: lines}, lenient)
     return outputs
 
@@ -81,7 +89,7 @@ def tfidf_stage(
     with stage(TFIDF.name), scratch_block(spark):
         tf_lines, idf_lines = read_lines(spark, tf, TF), read_lines(spark, weights, IDF)
         idf = materialize(parse_weights(idf_lines, lenient), "weights")
-        rows = apply_weights(parse_lines(tf_lines, TF, lenient), idf)
+        rows = apply_weights(parse_lines(tf_lines, TF, lenient, TFIDF), idf)
         _finish(outputs, TFIDF, rows, {TF: tf_lines, IDF: idf_lines}, lenient)
     return outputs
 
@@ -97,7 +105,7 @@ def top_terms_stage(
     outputs = Outputs(spark, output_base, top_n)
     with stage(TOP.name):
         lines = read_lines(spark, counts, COUNTS)
-        rows = most_frequent_terms(parse_lines(lines, COUNTS, lenient), top_n)
+        rows = most_frequent_terms(parse_lines(lines, COUNTS, lenient, TOP), top_n)
         _finish(outputs, TOP, rows, {COUNTS: lines}, lenient)
     return outputs
 
@@ -113,7 +121,7 @@ def keywords_stage(
     outputs = Outputs(spark, output_base, top_n)
     with stage(KEYWORDS.name):
         lines = read_lines(spark, scores, TFIDF)
-        rows = keywords(parse_lines(lines, TFIDF, lenient), top_n)
+        rows = keywords(parse_lines(lines, TFIDF, lenient, KEYWORDS), top_n)
         _finish(outputs, KEYWORDS, rows, {TFIDF: lines}, lenient)
     return outputs
 
@@ -140,9 +148,11 @@ def resume(
     return top_terms_stage(spark, counts, output_base, top_n, lenient)
 
 
-def quarantine_unreadable(lines: DataFrame, relation: Relation, base: str, job: str) -> DataFrame:
-    """Write the lines whose number cannot be read, with their places, and return them."""
-    unreadable = check_lines(lines, relation).where(F.col("reason") == "number")
+def quarantine_unreadable(
+    lines: DataFrame, relation: Relation, base: str, job: str, target: Relation | None = None
+) -> DataFrame:
+    """Write the lines that would fail a strict run, with their places, and return them."""
+    unreadable = check_lines(lines, relation, target).where(F.col("reason").isin(*FAULTS))
     folder = f"{base}/{QUARANTINE}/{job}"
     return publish_table(unreadable.select(*lines.columns), folder, relation.name)
 
@@ -157,7 +167,7 @@ def _finish(
     writes = [partial(outputs.write, result, rows)]
     if lenient:
         writes += [
-            partial(quarantine_unreadable, lines, relation, outputs.base, result.name)
+            partial(quarantine_unreadable, lines, relation, outputs.base, result.name, result)
             for relation, lines in inputs.items()
         ]
     side_by_side(outputs.spark, *writes)

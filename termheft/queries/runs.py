@@ -1,11 +1,15 @@
 """Whole runs, single stages, imports and exports. Results are read back from what was written."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from termheft.operators.joins import lookup
 from termheft.operators.weighting import apply_weights
 from termheft.plans import exchange, stages, weigh
 from termheft.plans.outputs import StageFailed
+from termheft.plans.rescoring import score_corpus
 from termheft.queries import sql
 from termheft.queries.inputs import (
     arrived_documents,
@@ -15,12 +19,21 @@ from termheft.queries.inputs import (
     output_base,
 )
 from termheft.sources import tsv
-from termheft.sources.relations import COUNTS, IDF, KEYWORDS, RUN_RELATIONS, TF, TFIDF, TOP, TOTALS
+from termheft.sources.relations import (
+    COUNTS,
+    IDF,
+    KEYWORDS,
+    RESCORED,
+    RUN_RELATIONS,
+    TF,
+    TFIDF,
+    TOP,
+    TOTALS,
+)
 from termheft.sources.tables import read_input
 
-_STORABLE_CELLS = sql.cells(
-    sql.LINES + r" WHERE regexp_full_match(doc_id, '[^\x00-\x20]([^\t\r\n]*[^\x00-\x20])?')"
-)
+_IS_STORABLE = r"regexp_full_match(doc_id, '[^\x00-\x20]([^\t\r\n]*[^\x00-\x20])?')"
+_STORABLE_CELLS = sql.cells(f"{sql.LINES} WHERE {_IS_STORABLE}")
 _POOLED_COUNTS = sql.stored("count_lines", "tfraw|doctotal", "term", "doc_id", "f")
 _POOLED_TOTALS = sql.stored("count_lines", "tfraw|doctotal", "doc_id", "total")
 
@@ -163,6 +176,46 @@ RESUME_FROM_COUNTS_SQL = f"""
     FROM massed WHERE mass > 0 AND (FROM size) > 0"""
 
 
+def score_with_earlier_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A folder of files and a table of lines, each scored with an earlier run's weight files."""
+    archive = read_input(spark, data_dir, "idf_lines")
+    weights = tsv.restore_lines(archive, IDF, f"{output_base(spark)}/{IDF.folder}")
+    corpora = {"folder": corpus_folders(spark, data_dir), "table": corpus_lines(spark, data_dir)}
+    scores = [
+        score_corpus(spark, corpus, weights, output_base(spark), lenient=True)
+        .read(RESCORED)
+        .select(F.lit(source).alias("source"), "*")
+        for source, corpus in corpora.items()
+    ]
+    return reduce(DataFrame.union, scores)
+
+
+def export_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A finished run's typed tables as flat text, read back through the patterns that tools use."""
+    run = weigh.weigh_table(corpus_lines(spark, data_dir), output_base(spark))
+    exported = exchange.export_run(spark, run.base, output_base(spark))
+    number = F.substring_index("line", "\t", -1)
+    fields = F.left("line", F.length("line") - F.length(number) - 1)
+    lines = [
+        exported.lines(relation).select(F.lit(exported.pattern(relation)).alias("pattern"), "line")
+        for relation in RUN_RELATIONS
+    ]
+    pooled = reduce(DataFrame.union, lines)
+    return pooled.select("pattern", fields.alias("fields"), number.cast("double").alias("value"))
+
+
+EXPORT_RUN_SQL = f"""
+    WITH everything AS MATERIALIZED ({sql.CELLS}), cells AS (FROM everything WHERE {_IS_STORABLE})
+    SELECT pattern, array_to_string(fields, chr(9)) AS fields, value FROM (
+        SELECT 'step1/tfraw-*' AS pattern, [term, doc_id] AS fields, f::DOUBLE AS value FROM cells
+        UNION ALL SELECT DISTINCT 'step1/doctotal-*', [doc_id], total FROM cells
+        UNION ALL SELECT 'step2_tf/part-*', [term, doc_id], tf FROM cells
+        UNION ALL SELECT 'step3_idf/part-*', [term], min(idf) FROM everything GROUP BY term
+        UNION ALL SELECT 'step4_tfidf/part-*', [doc_id, term], tfidf FROM cells
+        UNION ALL SELECT 'top5_freq/part-*', [doc_id, rank::VARCHAR, term], f
+        FROM ({sql.most_frequent("FROM cells")}))"""
+
+
 def corpus_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Folders of plain and compressed text files as a table of lines."""
     return exchange.import_corpus(spark, corpus_folders(spark, data_dir), output_base(spark))

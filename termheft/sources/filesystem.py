@@ -25,6 +25,9 @@ class SharedPath:
         found = self._files.globStatus(self._path) or []
         return sorted(entry.getPath().getName() for entry in found)
 
+    def has_matches(self) -> bool:
+        return bool(self._files.globStatus(self._path))
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
@@ -40,6 +43,10 @@ class SharedPath:
         finally:
             stream.close()
 
+    def remove_if_empty(self) -> None:
+        """Tidy away a folder that the caller has just made and emptied. Anything else fails."""
+        self._files.delete(self._path, False)
+
     def move_to(self, target: "SharedPath") -> None:
         """Rename to a path that is not taken."""
         if target.exists() or not self._files.rename(self._path, target._path):

@@ -34,6 +34,9 @@ TOP = Relation(
 )
 RUN_RELATIONS = (COUNTS, TOTALS, TF, IDF, TFIDF, TOP)
 
+RESCORED = Relation(
+    "score", {"doc_id": "string", "term": "string", "tf": "double", "tfidf": "double"}, TFIDF.folder
+)
 KEYWORDS = Relation(
     "keywords",
     {"doc_id": "string", "rank": "int", "term": "string", "tfidf": "double"},

@@ -16,6 +16,7 @@ from termheft.sources.relations import IDF, Relation
 Location = str | DataFrame
 
 STALE_MARKER = "_STALE"
+FAULTS = {"number": "unreadable number", "line_break": "line break within a field"}
 
 _PADDING = "".join(map(chr, range(0x21)))
 _INTEGER = r"\A[+-]?[0-9]{1,18}\z"
@@ -76,17 +77,28 @@ def read_lines(spark: SparkSession, location: Location, *relations: Relation) ->
     )
 
 
+def restore_lines(lines: DataFrame, relation: Relation, folder: str) -> str:
+    """Write a relation's archived lines to a new `folder`, as numbered files in their old order.
+
+    A line end within a line would tear it in two, and becomes a space.
+    """
+    in_order = lines.where(is_file_of(relation)).orderBy("file_name", "byte_offset")
+    in_order.select(F.translate(F.coalesce("line", F.lit("")), "\r\n", "  ")).write.text(folder)
+    return folder
+
+
 def refuse_stale(spark: SparkSession, folder: str) -> None:
     """`_temporary` is where Spark and Hadoop keep a write until it is committed."""
     if SharedPath(spark, f"{folder}/{{{STALE_MARKER},_temporary}}").matches():
         raise StaleOutput(f"{folder} is stale or half-written; finish the run that writes it")
 
 
-def check_lines(lines: DataFrame, relation: Relation) -> DataFrame:
+def check_lines(lines: DataFrame, relation: Relation, target: Relation | None = None) -> DataFrame:
     """Add the relation's typed columns, and the `reason` why a line cannot be used, if any.
 
     Control characters and spaces around a line are padding. The reason is `blank`, `field_count`
-    or `number`.
+    or `number`. A line from a table can hold a line feed; if that is in a field that is to be
+    written to the text of a `target` relation, the reason is `line_break`.
     """
     fields = F.col("fields")
     split = F.split(F.btrim(F.coalesce("line", F.lit("")), F.lit(_PADDING)), "\t")
@@ -98,6 +110,8 @@ def check_lines(lines: DataFrame, relation: Relation) -> DataFrame:
     for name, kind in relation.fields.items():
         if kind != "string":
             reason = reason.when(values[name].isNull(), "number")
+        elif target and name in target.fields:
+            reason = reason.when(values[name].contains("\n"), "line_break")
     return (
         lines.withColumn("fields", computed_once(split))
         .withColumns({**values, "reason": reason})
@@ -106,18 +120,23 @@ def check_lines(lines: DataFrame, relation: Relation) -> DataFrame:
 
 
 def parse_lines(
-    lines: DataFrame, relation: Relation, lenient: bool = False, keep: Sequence[str] = ()
+    lines: DataFrame,
+    relation: Relation,
+    lenient: bool = False,
+    target: Relation | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Typed rows from stored lines. Blank lines and those with a wrong field count are skipped.
 
-    An unreadable number fails the job, unless `lenient` is set, which skips that line too.
+    Any of the `FAULTS` fails the job, unless `lenient` is set, which skips that line too.
     """
     reason = F.col("reason")
     usable = reason.isNull()
     if not lenient:
-        complaint = F.concat(F.lit("unreadable number in "), "file_name", F.lit(": "), "line")
-        usable = F.when(reason == "number", F.raise_error(complaint)).otherwise(usable)
-    return check_lines(lines, relation).where(usable).select(*relation.columns, *keep)
+        fault = F.create_map(*(F.lit(x) for entry in FAULTS.items() for x in entry))[reason]
+        complaint = F.concat(fault, F.lit(" in "), "file_name", F.lit(": "), "line")
+        usable = F.when(reason.isin(*FAULTS), F.raise_error(complaint)).otherwise(usable)
+    return check_lines(lines, relation, target).where(usable).select(*relation.columns, *keep)
 
 
 def read_relation(

@@ -3,7 +3,7 @@
 import inspect
 import math
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 
@@ -12,6 +12,7 @@ import pytest
 
 from termheft.operators.counting import LARGE_DOCUMENT_SETTING
 from termheft.queries import audits, estimates, retrieval, runs, streams, subjects, updates, weights
+from termheft.queries.sql import SAVED_WEIGHTS
 from termheft.sizing import MIN_TASK_SETTING
 from tests.brute_force import Corpus, file_lines, read_table, words
 from tests.odd_tables import FLAT_TABLES, ODD_TABLES, write_tables
@@ -41,7 +42,7 @@ USING_VECTORS = {
 # Sends even tiny tables down the routes meant for huge ones, in an unusual session.
 STRAIN = {
     "spark.sql.autoBroadcastJoinThreshold": "1000",
-    LARGE_DOCUMENT_SETTING: "3",
+    LARGE_DOCUMENT_SETTING: "300",
     MIN_TASK_SETTING: "100",
     "spark.sql.shuffle.partitions": "3",
     "spark.sql.ansi.enabled": "false",
@@ -144,7 +145,7 @@ def test_axes_are_orthonormal_and_nearly_optimal(result, corpus):
 
 
 @on_each_data_set("topic_model")
-def test_every_document_gets_a_whole_mix_of_topics(result, corpus):
+def test_every_document_gets_a_whole_mix_of_topics(result, corpus, folder, data):
     mixes = defaultdict(dict)
     for doc_id, topic, share, top_terms in tuples(result):
         mixes[doc_id][topic] = share
@@ -153,6 +154,13 @@ def test_every_document_gets_a_whole_mix_of_topics(result, corpus):
     for mix in mixes.values():
         assert sorted(mix) == list(range(12))
         assert sum(mix.values()) == pytest.approx(1)
+    if data == "sample":
+        labels, votes = Counter(), defaultdict(Counter)
+        for doc_id, label in read_table(folder, "doc_topics", "doc_id", "topic"):
+            if label and doc_id in mixes:
+                labels[label] += 1
+                votes[max(mixes[doc_id], key=mixes[doc_id].get)][label] += 1
+        assert sum(max(own.values()) for own in votes.values()) > 2 * max(labels.values())
 
 
 @on_each_data_set("topic_classifier")
@@ -200,6 +208,18 @@ def test_folder_run_matches_brute_force(result, lines_of_files):
     assert_same(result, Corpus(storable).result())
 
 
+@on_each_data_set("score_with_earlier_run")
+def test_earlier_weights_score_files_and_lines(result, corpus, folder, lines_of_files):
+    saved = dict(tuples(run_sql(SAVED_WEIGHTS, folder)))
+    expected = [
+        (source, doc_id, term, tf, tf * saved[term])
+        for source, counted in {"folder": Corpus(lines_of_files), "table": corpus}.items()
+        for doc_id, term, _, _, tf, *_ in counted.result()
+        if term in saved
+    ]
+    assert_same(result, expected)
+
+
 @on_each_data_set("stream_folder_counts")
 def test_watched_folders_match_one_count(result, lines_of_files):
     assert_same(result, [row[:4] for row in Corpus(lines_of_files).result()])

@@ -2,7 +2,7 @@ from pathlib import Path
 
 import pytest
 
-from termheft import Outputs, StageFailed, cli, weigh_folder, weigh_table
+from termheft import Outputs, StageFailed, cli, score_corpus, weigh_folder, weigh_table
 from termheft.plans import stages
 from termheft.sources.relations import COUNTS, IDF, TF, TFIDF, TOP, TOTALS
 from termheft.sources.tables import literal_table
@@ -23,8 +23,8 @@ def base(tmp_path) -> Path:
     return tmp_path / "out"
 
 
-def text_of(folder: Path) -> list[str]:
-    return sorted(line for part in folder.glob("part-*") for line in part.read_text().splitlines())
+def text_of(folder: Path, pattern: str = "part-*") -> list[str]:
+    return sorted(line for part in folder.glob(pattern) for line in part.read_text().splitlines())
 
 
 def stop_at(name: str):
@@ -46,7 +46,7 @@ def test_a_folder_run_replaces_its_five_folders_and_nothing_else(spark, corpus,
     assert {path.name for path in base.iterdir()} == RUN_FOLDERS | {"notes.txt", "top3_freq"}
     assert all((base / name).read_text() == "mine" for name in others)
     assert read_relation(spark, str(base / "step1"), COUNTS).count() == len(GOLDEN_RESULT)
-    assert text_of(base / "step1" / "doctotal") == ["one.txt\t4", "three.txt\t4", "two.txt\t2"]
+    assert text_of(base / "step1", "doctotal-*") == ["one.txt\t4", "three.txt\t4", "two.txt\t2"]
     assert text_of(base / "top5_freq")[0] == "one.txt\t1\tcat\t2"
     assert rows(spark.read.parquet(str(base / "step1" / "set_aside"))) == [("tab\tname",)]
 
@@ -118,6 +118,53 @@ def test_the_stages_one_by_one_equal_a_whole_run(spark, corpus, base):
     assert text_of(base / "top5_tfidf")[0].startswith("one.txt\t1\tmat\t0.62122")
 
 
+@pytest.mark.parametrize("form", ["tsv", "parquet"])
+def test_scoring_in_one_call_equals_the_stages(spark, corpus, tmp_path, base, form):
+    earlier = documents(spark, ("a", "cat cat dog"), ("b", "dog emu"))
+    as_text = weigh_table(earlier, str(tmp_path / "text"), output_format="tsv").path(IDF)
+    weights = weigh_table(earlier, str(tmp_path / "earlier"), output_format=form).path(IDF)
+    for command in (["count", corpus], ["tf", f"{base}/step1"], ["tfidf", f"{base}/step2_tf", as_text]):
+        assert cli.main([*command, str(base)]) == 0
+
+    assert cli.main(["score", corpus, weights, str(tmp_path / "scored")]) == 0
+    scores = spark.read.parquet(str(tmp_path / "scored" / "step4_tfidf"))
+    assert_same(scores.drop("tf"), Outputs(spark, str(base)).read(TFIDF))
+    assert ("one.txt", "cat", 0.5) in rows(scores, "doc_id", "term", "tf")
+
+
+@pytest.mark.parametrize("weights", ["", "nowhere", "faulty"])
+def test_scoring_needs_sound_weights(spark, corpus, tmp_path, base, weights):
+    # The weight "heavy" is a made-up fault.
+    write_files(tmp_path, {"faulty/part-0": "cat\theavy"})
+    with pytest.raises(StageFailed, match="stage 'input' failed"):
+        score_corpus(spark, corpus, weights and str(tmp_path / weights), str(base))
+
+
+def test_an_export_is_flat_text_and_leaves_its_run_alone(spark, tmp_path, base):
+    run = tmp_path / "run"
+    weigh_table(documents(spark, ("d", "cat"), ("tab\tname", "dog")), str(run))
+    before = {path: path.stat().st_mtime_ns for path in run.rglob("*")}
+    assert cli.main(["export", str(run), str(run)]) == 1
+    assert cli.main(["export", str(run), str(base)]) == 0
+
+    assert before == {path: path.stat().st_mtime_ns for path in run.rglob("*")}
+    assert text_of(base / "step1", "tfraw*") == ["cat\td\t1"]
+    assert [path.name for path in (base / "step1").iterdir() if path.is_dir()] == ["set_aside"]
+    assert [line[:9] for line in text_of(base / "step3_idf")] == ["cat\t0.693", "dog\t0.693"]
+    assert rows(spark.read.parquet(str(base / "step1" / "set_aside"))) == [("tab\tname",)]
+
+
+def test_a_line_feed_within_a_field_fails_a_stage_or_goes_to_quarantine(spark, base):
+    # The torn term is a made-up fault.
+    lines = [("tfraw-0", "a\td\t1\n"), ("tfraw-0", "to\nrn\td\t1"), ("doctotal-0", "d\t4")]
+    archive = literal_table(spark, lines, "file_name string, line string")
+    with pytest.raises(StageFailed, match="line break within a field in tfraw-0"):
+        stages.tf_stage(spark, archive, str(base))
+    outputs = stages.tf_stage(spark, archive, str(base), lenient=True)
+    assert rows(outputs.read(TF)) == [("a", "d", 0.25)]
+    assert rows(spark.read.parquet(str(base / "quarantine" / "tf" / "counts"))) == [lines[1]]
+
+
 def test_the_command_line_takes_tokenizer_options_and_top_n(spark, corpus, base):
     options = ["--keep-stopwords", "--min-length", "3"]
     assert cli.main(["weigh-folder", corpus, str(base), "1", *options]) == 0

@@ -10,7 +10,7 @@ from termheft.operators import stopwords
 from termheft.operators.counting import LARGE_DOCUMENT_SETTING, count_lines, count_whole_documents
 from termheft.operators.weighting import join_totals, with_idf
 from termheft.plans import products
-from termheft.sizing import MIN_TASK_SETTING
+from termheft.sizing import MAX_TASK_SETTING, MIN_TASK_SETTING
 from termheft.sources.tables import literal_table
 from tests.brute_force import Corpus
 from tests.odd_tables import prose
@@ -78,6 +78,17 @@ def test_a_document_with_most_of_the_lines_is_spread_over_all_tasks(spark):
     assert all(load < 1200 for _, load in rows(loads))
 
 
+def test_a_few_very_long_lines_are_spread_over_as_many_tasks_as_the_bytes_need(spark):
+    lines = prose(400, length=2) + [("long", text) for _, text in prose(60, length=500, seed=1)]
+    sizes = {LARGE_DOCUMENT_SETTING: "10000", MIN_TASK_SETTING: "100", MAX_TASK_SETTING: "16000"}
+    with settings(spark, sizes):
+        cells = count_lines(documents(spark, *lines))
+    assert_same(cells, [row[:4] for row in Corpus(lines).result()])
+    written = spark.read.parquet(*(name for name in cells.inputFiles() if "/cells-" in name))
+    loads = [n for _, n in rows(written.groupBy("_metadata.file_name").sum("f"))]
+    assert len(loads) > 8 and max(loads) < sum(loads) / 5
+
+
 def test_weights_form_a_distribution_and_bound_the_classical_ones(golden):
     default = dict(rows(golden.weights, "term", "idf"))
     classical = dict(rows(with_idf(golden.masses, golden.n_docs, "classical"), "term", "idf"))
