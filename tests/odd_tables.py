@@ -29,7 +29,7 @@ def prose(n_docs: int, n_subjects: int = 3, length: int = 30, seed: int = 7) ->
     ]
 
 
-def _stored(files: dict[str, list[str | None]]) -> list[tuple]:
+def stored_lines(files: dict[str, list[str | None]]) -> list[tuple]:
     return [(name, 100 * i, line) for name, lines in files.items() for i, line in enumerate(lines)]
 
 
@@ -108,7 +108,7 @@ ODD_TABLES = {
         ("stop", "about nothing"),
         ("nobody", "about nobody"),
     ],
-    "count_lines": _stored(
+    "count_lines": stored_lines(
         {
             "tfraw-r-00000": [
                 *["cat\td1\t2", " dog\td1\t+6\t", "cat\td1\t2", "low\td1\t-1", "zero\td1\t0"],
@@ -124,7 +124,7 @@ ODD_TABLES = {
             "_tfraw.tmp": ["ghost\td1\t50"],
         }
     ),
-    "tf_lines": _stored(
+    "tf_lines": stored_lines(
         {
             "part-r-00000": [
                 *["s0w1\td1\t0.5", "dog\td1\t.5", "s0w1\td2\t1.0E-4", "s0w1\td2\t1.0E-4"],
@@ -135,7 +135,7 @@ ODD_TABLES = {
             "_part.tmp": ["ghost\td1\t0.5"],
         }
     ),
-    "score_lines": _stored(
+    "score_lines": stored_lines(
         {
             "part-m-00000": [
                 *[f"d{i % 5}\tt{i}\t{i / 40}" for i in range(40)],
@@ -144,7 +144,7 @@ ODD_TABLES = {
             ]
         }
     ),
-    "idf_lines": _stored(
+    "idf_lines": stored_lines(
         {
             "part-r-00001": ["s0w1\t3", "s0w1\t2.5", "s0w1\tbad", "dog\t0", "neg\t-1", "Twin\t1"],
             "part-r-00000": [*[f"common{i}\t{i / 7}" for i in range(10)], "s0w1\t9", "a\tb\t1"],
