@@ -3,6 +3,7 @@ from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -88,7 +89,7 @@ def test_a_phrase_that_every_document_has_is_spread_over_the_collections():
     group = pa.table({"doc_id": range(len(corpus)), "text": corpus})
     sightings = steps.announce(key, group)
     replies = [steps.reply((x,), sightings.slice(i, 1)) for i, x in enumerate(sightings["target"])]
-    sent = steps.send(key, group, pa.concat_tables(replies))
+    sent = steps.send(key, group, pa.concat_tables(replies)).filter(pc.field("target") >= 0)
     sizes = [len(unpack(sent.slice(i, 1), steps.string_type)) for i in range(len(sent))]
-    loads = np.bincount(sent["target"], sizes)[1:]
+    loads = np.bincount(sent["target"], sizes)
     assert loads.max() < 1.5 * loads.mean()
