@@ -12,16 +12,12 @@ from pyspark.sql.types import StructType
 
 from termheft.llm.arrays import offsets_of
 from termheft.llm.cluster import ship_library
+from termheft.llm.columns import quoted
 
 SLICE_SIZE = 1 << 18
 SLICE_ROWS = 2048
 
 
-def whole_text(text: Column | str = "text") -> Column:
-    """A text as the operators see it: null is empty, and bytes that are no UTF-8 are U+FFFD."""
-    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
-
-
 def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[pa.Array]:
     """Runs of rows with at most `size` bytes or list elements. A longer row comes alone."""
     offsets = offsets_of(_sizes(values))
@@ -75,11 +71,6 @@ def with_computed(
     return rows.select(*others, F.inline(F.array(computed(source))))
 
 
-def quoted(name: str) -> Column:
-    """The column of this very name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 def _sizes(values: pa.Array) -> np.ndarray:
     if pa.types.is_primitive(values.type):
         return np.full(len(values), values.type.byte_width)

@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termheft.llm.arrays import binaries, flat_bytes, join_lists, offsets_of
-from termheft.llm.batches import slices, whole_text, with_computed
+from termheft.llm.batches import slices, with_computed
 from termheft.llm.byte_pieces import cut_words
 from termheft.llm.cluster import ship_file, ship_library
+from termheft.llm.columns import whole_text
 from termheft.llm.lexicon import LONGEST_WORD, Lexicon, compile_lexicon
 from termheft.llm.merges import ByteBpe
 

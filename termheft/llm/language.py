@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termheft.llm.arrays import code_points
-from termheft.llm.batches import slices, whole_text, with_computed
+from termheft.llm.batches import slices, with_computed
 from termheft.llm.cluster import ship_library
+from termheft.llm.columns import whole_text
 from termheft.llm.logistic import Ftrl, LinearModel, by_temperature, fit_calibrated
 from termheft.llm.ngrams import N_FEATURES, SparseRows, count_grams, gram_keys
 from termheft.sources.tables import literal_table

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termheft.llm.batches import quoted
+from termheft.llm.columns import quoted
 from termheft.llm.prefix_scan import sums_before
 from termheft.operators.joins import lookup
 from termheft.sources.scratch import materialize
@@ -96,13 +96,13 @@ def mix_sources(
     )
     queued = sums_before(
         entries.drop("queue", "n_docs", "source_size", "n_epochs"),
-        ["queue_start", "epoch", "lot", "identity"],
+        ["queue_start", "epoch", "lot", "identity", "serial"],
         {"queued_before": F.col("size")},
     )
     sent = F.col("queued_before") - F.col("queue_start")
     finish = ((sent + F.col("size")) / F.col("weight")).alias("finish")
     due = queued.where(sent < F.col("target")).select("serial", "identity", "size", finish)
-    merged = sums_before(due, ["finish", "identity"], {"words_before": F.col("size")})
+    merged = sums_before(due, ["finish", "identity", "serial"], {"words_before": F.col("size")})
     schedule = merged.where(F.col("words_before") + F.col("size") / 2 <= budget)
     return Mix(docs, sizes, sources, schedule)
 

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from termheft.llm import prefix_filter
 from termheft.llm.arrays import lists, offsets_of
-from termheft.llm.batches import quoted, whole_text, with_computed
+from termheft.llm.batches import with_computed
+from termheft.llm.columns import quoted, whole_text
 from termheft.llm.components import smallest_reachable
 from termheft.llm.lsh_forest import Forest
 from termheft.llm.shingles import shingle_sets

@@ -1,12 +1,14 @@
 """Running sums along a global order, with no task seeing more than one range of the rows."""
 
+import json
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from termheft.sources.scratch import materialize
-from termheft.sources.tables import literal_table
 
 
 def sums_before(
@@ -23,21 +25,16 @@ def sums_before(
     subtotals = stored.groupBy("scan_range").agg(
         *(F.sum(amount).alias(name) for name, amount in amounts.items())
     )
-    starts, reached = [], [0] * len(amounts)
-    for scan_range, *sums in sorted(subtotals.collect()):
-        starts.append((scan_range, *reached))
-        reached = [before + amount for before, amount in zip(reached, sums)]
-    bases = literal_table(rows.sparkSession, starts, subtotals.schema.toDDL())
-
+    by_range = {row.scan_range: row for row in subtotals.collect()}
+    n_ranges = max(by_range, default=0) + 1
     within = Window.partitionBy("scan_range").orderBy("scan_place")
-    earlier = within.rowsBetween(Window.unboundedPreceding, -1)
-    running = {
-        name: F.col(name) + F.coalesce(F.sum(amount).over(earlier), F.lit(0))
-        for name, amount in amounts.items()
-    }
-    return (
-        stored.join(F.broadcast(bases), "scan_range")
-        .repartitionById(starts[-1][0] + 1 if starts else 1, "scan_range")
-        .withColumns(running)
-        .drop(*places)
-    )
+
+    def running(name: str) -> Column:
+        sums = (by_range[number][name] if number in by_range else 0 for number in range(n_ranges))
+        starts = F.lit(json.dumps(list(accumulate(sums, initial=0))))
+        start = F.from_json(starts, ArrayType(subtotals.schema[name].dataType))[F.col("scan_range")]
+        earlier = F.sum(amounts[name]).over(within.rowsBetween(Window.unboundedPreceding, -1))
+        return start + F.coalesce(earlier, F.lit(0))
+
+    regrouped = stored.repartitionById(n_ranges, "scan_range")
+    return regrouped.withColumns({name: running(name) for name in amounts}).drop(*places)

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termheft.llm.arrays import Words, code_points, flat_bytes, row_sums, rows_of, split_words
-from termheft.llm.batches import whole_text, with_computed
+from termheft.llm.batches import with_computed
+from termheft.llm.columns import whole_text
 from termheft.llm.logistic import Ftrl, LinearModel, by_sigmoid, fit_calibrated
 from termheft.llm.ngrams import SparseRows, count_grams, gram_keys
 from termheft.sources.tables import literal_table

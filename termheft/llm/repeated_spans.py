@@ -36,9 +36,9 @@ from termheft.llm.arrays import (
     run_starts,
     scramble,
 )
-from termheft.llm.batches import whole_text
 from termheft.llm.cluster import ship_library
 from termheft.llm.collection_bwt import window_names
+from termheft.llm.columns import whole_text
 from termheft.llm.minimizers import FRAGMENT, Cutter
 from termheft.llm.parcels import PARCELS, post, unpack
 from termheft.sizing import core_count

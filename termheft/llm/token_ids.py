@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from termheft.llm.arrays import binaries, flat_bytes, offsets_of, split_words
-from termheft.llm.batches import whole_text, with_computed
+from termheft.llm.batches import with_computed
+from termheft.llm.columns import whole_text
 
 # The pre-tokenizer pattern of the lower-casing tokenizers that can be asked word by word.
 WORDWISE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
