@@ -23,6 +23,7 @@ from termheft.llm.columns import quoted, whole_text
 from termheft.llm.components import smallest_reachable
 from termheft.llm.lsh_forest import Forest
 from termheft.llm.shingles import shingle_sets
+from termheft.operators.joins import lookup
 from termheft.sources.scratch import materialize
 
 SHINGLE_WORDS = 5
@@ -79,7 +80,8 @@ def find_duplicates(
 
     strongest = F.min(F.struct(-F.col("strength"), "other"))["other"].alias("other")
     likely = candidates.groupBy("doc_id").agg(strongest).union(prefix_filter.hub_pairs(postings))
-    links = materialize(_confirm(likely, sets, forest.percent).union(copies), "links")
+    links = _confirm(likely.join(sets, "doc_id"), sets, forest.percent)
+    links = materialize(links.union(copies), "links")
     groups = smallest_reachable(links)
 
     sides = _with_component(candidates, groups, "other").withColumnRenamed("component", "far")
@@ -89,8 +91,8 @@ def find_duplicates(
     rest = materialize(rest.distinct(), "open-pairs")
     if not rest.isEmpty():
         ends = rest.select(F.explode(F.array("doc_id", "other")).alias("doc_id"))
-        needed = sets.join(_id_table(ends), "doc_id", "left_semi")
-        links = materialize(_confirm(rest, needed, forest.percent), "links")
+        needed = materialize(sets.join(_id_table(ends), "doc_id", "left_semi"), "sets")
+        links = materialize(_confirm(lookup(rest, needed, ["doc_id"]), needed, forest.percent), "links")
         groups = smallest_reachable(groups.union(links))
     return Duplicates(docs, sketches, groups)
 
@@ -123,9 +125,12 @@ def _full_sets(texts: DataFrame, ids: DataFrame, shingle_words: int) -> DataFram
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs that reach the similarity. A popular `other` is joined last, where it can be split."""
-    own = sets.select("doc_id", "size", "shingles")
-    both = pairs.join(own, "doc_id").join(own.toDF("other", "other_size", "other_shingles"), "other")
+    """Those of the pairs, which carry the set of their `doc_id`, that reach the similarity.
+
+    The rows are heavy by now, so adaptive execution sees and splits the load of a popular `other`.
+    """
+    others = sets.select("doc_id", "size", "shingles").toDF("other", "other_size", "other_shingles")
+    both = pairs.join(others, "other")
     shared = F.size(F.array_intersect("shingles", "other_shingles")).cast("long")
     is_similar = (100 + percent) * shared >= percent * (F.col("size") + F.col("other_size"))
     return both.where(is_similar).select("doc_id", "other")
