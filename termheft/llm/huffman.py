@@ -11,6 +11,7 @@ import numpy as np
 from termheft.llm.arrays import offsets_of, run_starts
 
 LONGEST_CODE = 24
+IDS_PER_STEP = 1 << 14
 
 
 def limited_lengths(counts: np.ndarray, max_length: int) -> np.ndarray:
@@ -48,16 +49,24 @@ class CanonicalCode:
 
     def encode(self, ids: np.ndarray, block_ids: int) -> tuple[np.ndarray, np.ndarray]:
         """The words of the stream, and the bit offset at which each block starts."""
-        lengths = self.lengths.take(ids)
-        if not lengths.all():
-            raise ValueError("an id has no code")
-        bits = offsets_of(lengths)[:-1].view(np.uint64)
-        # A code lies within the word that it starts in and the next, and every word starts one.
-        placed = self._top_aligned.take(ids) >> (bits & 31)
-        pairs = np.bitwise_or.reduceat(placed, np.flatnonzero(run_starts(bits >> 5)))
-        words = np.append(pairs >> 32, np.uint64(0)).astype("<u4")
-        words[1:] |= pairs.astype("<u4")
-        return words, bits[::block_ids].astype("<u8")
+        words = np.zeros(len(ids) * self.longest // 32 + 2, "<u4")
+        checkpoints = np.empty(-(-len(ids) // block_ids), "<u8")
+        step, n_bits = block_ids * max(IDS_PER_STEP // block_ids, 1), 0
+        for start in range(0, len(ids), step):
+            part = np.asarray(ids[start : start + step], np.int64)
+            lengths = self.lengths.take(part)
+            if not lengths.all():
+                raise ValueError("an id has no code")
+            offsets = offsets_of(lengths) + n_bits
+            bits, n_bits = offsets[:-1].view(np.uint64), offsets[-1]
+            # A code lies within the word that it starts in and the next, and every word starts one.
+            placed = self._top_aligned.take(part) >> (bits & 31)
+            pairs = np.bitwise_or.reduceat(placed, np.flatnonzero(run_starts(bits >> 5)))
+            touched = words[offsets[0] >> 5 :][: len(pairs) + 1]
+            touched[:-1] |= (pairs >> 32).astype("<u4")
+            touched[1:] |= pairs.astype("<u4")
+            checkpoints[start // block_ids : (start + step) // block_ids] = bits[::block_ids]
+        return words[: n_bits // 32 + 1], checkpoints
 
     def decode(self, words: np.ndarray, checkpoints: np.ndarray, block_ids: int) -> np.ndarray:
         """One row of ids for each checkpoint. The last block of a stream is filled up with noise.

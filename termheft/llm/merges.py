@@ -24,7 +24,7 @@ class ByteBpe:
     def __init__(self, path: str):
         config = json.loads(Path(path).read_text(encoding="utf-8"))
         _require_plain_byte_level(config)
-        ids, alphabet = config["model"]["vocab"], _byte_alphabet()
+        ids, alphabet = config["model"]["vocab"], byte_alphabet()
         self.byte_ids = np.array([ids[character] for character in alphabet], np.int64)
         self.specials = {x["content"].encode(): x["id"] for x in config["added_tokens"]}
 
@@ -102,7 +102,7 @@ class ByteBpe:
         return {pair: rank for rank, pair in enumerate(self.pairs.tolist())}
 
 
-def _byte_alphabet() -> list[str]:
+def byte_alphabet() -> list[str]:
     """Visible Latin-1 characters spell their own byte. The other bytes count up from U+0100."""
     stand_ins = map(chr, range(256, 512))
     return [x if x.isprintable() and x != " " else next(stand_ins) for x in map(chr, range(256))]

@@ -2,27 +2,37 @@
 
 import json
 import os
-from collections.abc import Iterable
+import unicodedata
+from array import array
+from collections.abc import Iterable, Iterator
 from functools import cached_property
-from itertools import chain
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import CharDelimiterSplit
 
-from termheft.llm.arrays import binaries, flat_bytes, offsets_of, split_words
-from termheft.llm.batches import with_computed
+from termheft.llm.arrays import binaries, flat_bytes, lists, offsets_of, split_words
+from termheft.llm.batches import slices, with_computed
 from termheft.llm.columns import whole_text
+from termheft.llm.merges import byte_alphabet
 
 # The pre-tokenizer pattern of the lower-casing tokenizers that can be asked word by word.
 WORDWISE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-SEPARATOR = b"\x01"
+WORD_END = "</w>"
+SEPARATOR = "\x01"
 WORDS_PER_CALL = 128
-MEMO_BYTES = 1 << 23
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 25
+
+# Latin, Greek and Cyrillic letters that normalising leaves as they are.
+_SETTLED = [x for x in map(chr, range(0x530)) if unicodedata.normalize("NFC", x).lower() == x]
+_PLAIN_WORD = f"^[{''.join(filter(str.isalpha, _SETTLED))}]+$"
+_SPELLING = np.array([ord(" " if x == "Ġ" else x) for x in byte_alphabet()], "<u2")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -55,23 +65,22 @@ class IdPacker:
 
 
 class _TaskEncoder:
-    """Where no token spans white space, a task asks the library once for each distinct word."""
+    """Where no token spans white space, the library is asked once per distinct word of a slice."""
 
-    def __init__(self, config, dtype: np.dtype, end_id: int, plain_specials: bool):
+    def __init__(self, config: Broadcast, dtype: np.dtype, end_id: int, plain_specials: bool):
         self.config, self.dtype = config, dtype
         self.end_id, self.plain_specials = end_id, plain_specials
-        self.memo: dict[bytes, bytes] = {}
-        self.memo_bytes = 0
 
     def __call__(self, texts: pa.Array) -> list[pa.Array]:
         if self.is_wordwise:
-            words = split_words(self._simplified(texts))
-            content, bounds = flat_bytes(self._word_ids(words.vocabulary).take(words.codes))
-            ids, offsets = content.view(self.dtype), bounds[words.offsets] // self.dtype.itemsize
+            parts = self._encode_wordwise(texts)
         else:
-            ids, offsets = self._encode(texts.to_pylist())
-        closed = np.insert(ids, offsets[1:], self.end_id)
-        return [binaries(closed, offsets + np.arange(len(offsets)))]
+            parts = (self._encode(part.to_pylist(), self.tokenizer) for part in slices(texts))
+        closed = [
+            binaries(np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets)))
+            for ids, offsets in parts
+        ]
+        return [pa.concat_arrays(closed)]
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
@@ -86,13 +95,16 @@ class _TaskEncoder:
     def is_wordwise(self) -> bool:
         config = json.loads(self.config.value)
         normalizers = (config["normalizer"] or {}).get("normalizers", [])
-        cutter = (config["pre_tokenizer"] or {}).get("pretokenizers", [{}])[0]
+        cutter, *others = (config["pre_tokenizer"] or {}).get("pretokenizers", [{}])
         squeezer = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
         keeper = {"pattern": {"Regex": WORDWISE_PATTERN}, "behavior": "Removed", "invert": True}
         specials = [token["content"] for token in config["added_tokens"]]
         return (
             normalizers == [{"type": "NFC"}, squeezer, {"type": "Lowercase"}]
             and cutter == {"type": "Split", **keeper}
+            and [(x["type"], x.get("add_prefix_space"), x.get("use_regex")) for x in others]
+            == [("ByteLevel", False, False)]
+            and config["model"].get("end_of_word_suffix") == WORD_END
             and all(x.startswith("<|") and x.strip("<|>").isalpha() for x in specials)
         )
 
@@ -112,30 +124,52 @@ class _TaskEncoder:
         spaced = binaries(np.insert(content, gaps, ord(" ")), offsets + np.searchsorted(gaps, offsets))
         return spaced.view(pa.string())
 
-    def _word_ids(self, words: pa.Array) -> pa.Array:
-        if self.memo_bytes > MEMO_BYTES:
-            self.memo, self.memo_bytes = {}, 0
-        words = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        packed = np.fromiter(map(self.memo.get, words), object, len(words))
-        is_new = np.equal(packed, None)
-        new = words[is_new].tolist()
-        packed[is_new] = encoded = self._encode_words(new).to_numpy(zero_copy_only=False)
-        self.memo.update(zip(new, encoded))
-        self.memo_bytes += sum(map(len, new))
-        return pa.array(packed, pa.binary())
-
-    def _encode_words(self, words: list[bytes]) -> pa.Array:
+    def _encode_wordwise(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        parts = [split_words(self._simplified(part)) for part in slices(texts)]
+        distinct = pa.concat_arrays([part.vocabulary for part in parts]).dictionary_encode()
+        is_plain = pc.match_substring_regex(distinct.dictionary, _PLAIN_WORD)
+        is_plain = is_plain.to_numpy(zero_copy_only=False)
+        plain = self._encode_plain(distinct.dictionary.filter(is_plain))
+        other = self._encode_other(distinct.dictionary.filter(~is_plain).to_pylist())
+        encoded = pa.concat_arrays([plain, other])
+        places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+        for part, start in zip(parts, offsets_of([len(part.vocabulary) for part in parts])):
+            own = encoded.take(places[distinct.indices.slice(start, len(part.vocabulary))])
+            content, bounds = flat_bytes(own.take(part.codes))
+            yield content.view(self.dtype), bounds[part.offsets] // self.dtype.itemsize
+
+    def _encode_plain(self, words: pa.Array) -> pa.Array:
+        """Words that need neither normalising nor cutting go straight to the library's model."""
+        tokenizer, ends_word = self._bare_model
+        portions = lists(words, np.append(np.arange(0, len(words), WORDS_PER_CALL), len(words)))
+        content, offsets = flat_bytes(pc.binary_join(portions, " "))
+        spelled = _SPELLING.take(content).tobytes().decode("utf-16-le")
+        ids, _ = self._encode((spelled[start:end] for start, end in pairwise(offsets)), tokenizer)
+        return binaries(ids, np.append(0, np.flatnonzero(ends_word[ids]) + 1))
+
+    def _encode_other(self, words: list[str]) -> pa.Array:
         """Many words go into one call, with separators between, unless one is such a separator."""
-        glue = b" " + SEPARATOR + b" "
-        starts = range(0, len(words), WORDS_PER_CALL)
-        ids, _ = self._encode((glue.join(words[i : i + WORDS_PER_CALL]) + glue).decode() for i in starts)
-        separator = self._encode([SEPARATOR.decode()])[0]
+        glue = f" {SEPARATOR} "
+        portions = (words[i : i + WORDS_PER_CALL] for i in range(0, len(words), WORDS_PER_CALL))
+        ids, _ = self._encode((glue.join(portion) + glue for portion in portions), self.tokenizer)
+        separator, _ = self._encode([SEPARATOR], self.tokenizer)
         ends = np.flatnonzero(ids == separator) if len(separator) == 1 else []
         if len(ends) != len(words):
-            return binaries(*self._encode(word.decode() for word in words))
+            return binaries(*self._encode(words, self.tokenizer))
         return binaries(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
 
-    def _encode(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
-        encode = self.tokenizer.encode_batch_fast
-        rows = [encode([text], add_special_tokens=False)[0].ids for text in texts]
-        return np.fromiter(chain(*rows), self.dtype), offsets_of(list(map(len, rows)))
+    def _encode(self, texts: Iterable[str], tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
+        ids, offsets = array(self.dtype.char), [0]
+        for text in texts:
+            ids.fromlist(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
+            offsets.append(len(ids))
+        return np.array(ids, self.dtype), np.array(offsets)
+
+    @cached_property
+    def _bare_model(self) -> tuple[Tokenizer, np.ndarray]:
+        """A tokenizer for words that are spelled in bytes already, and which ids end a word."""
+        bare, ids = Tokenizer(self.tokenizer.model), self.tokenizer.get_vocab()
+        bare.pre_tokenizer = CharDelimiterSplit(" ")
+        ends_word = np.zeros(max(ids.values()) + 1, bool)
+        ends_word[[id_ for token, id_ in ids.items() if token.endswith(WORD_END)]] = True
+        return bare, ends_word
