@@ -15,16 +15,19 @@ from termheft.llm.cluster import ship_library
 from termheft.llm.columns import quoted
 
 SLICE_SIZE = 1 << 18
-SLICE_ROWS = 2048
+ROW_SIZE = 128
 
 
 def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[pa.Array]:
-    """Runs of rows with at most `size` bytes or list elements. A longer row comes alone."""
+    """Runs of rows with at most `size` bytes or list elements. A longer row comes alone.
+
+    However short the rows are, a slice has only about one of them for every `ROW_SIZE`.
+    """
     offsets = offsets_of(_sizes(values))
     start = 0
     while start < len(values):
         fitting = int(np.searchsorted(offsets, offsets[start] + size, "right")) - 1
-        end = min(max(fitting, start + 1), start + SLICE_ROWS)
+        end = min(max(fitting, start + 1), start + size // ROW_SIZE + 1)
         yield values.slice(start, end - start)
         start = end
 

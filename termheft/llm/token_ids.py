@@ -111,18 +111,19 @@ class _TaskEncoder:
     def _simplified(self, texts: pa.Array) -> pa.Array:
         """Make words alike by doing the plainest part of the tokenizer's work beforehand.
 
-        An ASCII capital is lowered unless it could combine with what follows or help to spell a
-        special token. A full stop or comma is set apart from an ASCII letter before it.
+        An ASCII capital is lowered unless it could combine with what follows, and ASCII punctuation
+        is set apart from an ASCII letter before it. Either could make or break a special token.
         """
+        if pc.any(pc.match_substring(texts, "<|")).as_py():
+            return texts.cast(pa.string())
         content, offsets = flat_bytes(texts)
         content = content.copy()
         this, following = content[:-1], content[1:]
-        is_letter = (this | 0x20) - ord("a") < 26
-        if not pc.any(pc.match_substring(texts, "<|")).as_py():
-            this |= (is_letter & (following < 0x80)).view(np.uint8) * np.uint8(0x20)
-        gaps = np.flatnonzero(is_letter & ((following == ord(".")) | (following == ord(",")))) + 1
-        spaced = binaries(np.insert(content, gaps, ord(" ")), offsets + np.searchsorted(gaps, offsets))
-        return spaced.view(pa.string())
+        is_letter = (content | 0x20) - ord("a") < 26
+        this |= (is_letter[:-1] & (following < 0x80)).view(np.uint8) * np.uint8(0x20)
+        gaps = np.flatnonzero(is_letter[:-1] & ~is_letter[1:] & (following - ord("!") < 94)) + 1
+        spaced = np.insert(content, gaps, ord(" "))
+        return binaries(spaced, offsets + np.searchsorted(gaps, offsets)).view(pa.string())
 
     def _encode_wordwise(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         parts = [split_words(self._simplified(part)) for part in slices(texts)]
