@@ -8,7 +8,7 @@ import zstandard
 
 from termheft.llm.arrays import run_starts
 
-PARCELS = "target long, parcel binary"
+PARCELS = "target int, parcel binary"
 
 
 def post(records: np.ndarray, targets: np.ndarray) -> pa.Table:
@@ -21,7 +21,7 @@ def post(records: np.ndarray, targets: np.ndarray) -> pa.Table:
         compress(b"".join(field[start:end].tobytes() for field in fields))
         for start, end in pairwise([*starts, len(order)])
     ]
-    receivers = targets[order[starts]].astype(np.int64)
+    receivers = targets[order[starts]].astype(np.int32)
     return pa.table({"target": receivers, "parcel": pa.array(parcels, pa.binary())})
 
 

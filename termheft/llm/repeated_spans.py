@@ -85,10 +85,10 @@ def remove_repeats(
 
     def by_target(rows: DataFrame) -> GroupedData:
         n_tasks = max(n_groups // GROUPS_PER_TASK, core_count(spark))
-        return rows.repartition(n_tasks, "target").groupBy("target")
+        return rows.repartitionById(n_tasks, "target").groupBy("target")
 
     def groups() -> GroupedData:
-        target = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_groups)).alias("target")
+        target = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_groups)).cast("int").alias("target")
         return by_target(docs.select(target, F.col("doc_id").cast("long"), whole_text().alias("text")))
 
     sightings = groups().applyInArrow(lambda key, rows: steps.announce(key, rows), PARCELS)
