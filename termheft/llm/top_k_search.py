@@ -19,6 +19,7 @@ from termheft.operators.ranking import top_k
 from termheft.sizing import core_count
 
 TILE_CELLS = 1 << 21
+TASKS_PER_CORE = 64
 DIMENSION_BLOCKS = 8
 QUERY_GROUP = 128
 FIRST_STRIPE, WIDEST_STRIPE = 64, 2048
@@ -62,9 +63,10 @@ def highest_inner_products(
         copies = rows.withColumn("own", own).withColumn(
             "other", F.explode(F.sequence(F.lit(0), F.lit(n_other - 1).cast("long")))
         )
-        tile = (F.col("own") * own_step + F.col("other") * other_step).alias("tile")
-        n_tasks = min(4 * n_down * n_across, 64 * core_count(spark))
-        return copies.select(tile, "vec_id", "vector").repartition(n_tasks, "tile").groupBy("tile")
+        tile = (F.col("own") * own_step + F.col("other") * other_step).cast("int").alias("tile")
+        n_tasks = min(n_down * n_across, TASKS_PER_CORE * core_count(spark))
+        dealt = copies.select(tile, "vec_id", "vector").repartitionById(n_tasks, "tile")
+        return dealt.groupBy("tile")
 
     found = (
         tiles(queries, n_down, n_across, n_across, 1)
