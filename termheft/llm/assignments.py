@@ -64,7 +64,7 @@ class _Operand(NamedTuple):
 def find_assignments(text: str) -> list[Assignment]:
     """The assignments of a text in order, with the names in their values resolved.
 
-    A name stands for its latest earlier assignment or, as configuration allows, its first later one.
+    A name stands for its latest earlier assignment or, as in configuration, its first later one.
     """
     statements = list(_statements(text))
     current: dict[str, int] = {}

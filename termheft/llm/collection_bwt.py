@@ -41,7 +41,11 @@ class Rows(NamedTuple):
 
 
 def sorted_suffixes(
-    strings: np.ndarray, lengths: np.ndarray, min_length: int, folder: str, block_rows: int = BLOCK_ROWS
+    strings: np.ndarray,
+    lengths: np.ndarray,
+    min_length: int,
+    folder: str,
+    block_rows: int = BLOCK_ROWS,
 ) -> Iterator[Rows]:
     """The rows for all suffixes of a matrix of strings, in order.
 
@@ -85,7 +89,7 @@ def window_names(strings: np.ndarray, lengths: np.ndarray, width: int, folder: s
 
 
 class _Insertions(NamedTuple):
-    """The suffixes that a pass adds, by ascending `row`, and their prefixes in common with neighbours."""
+    """The suffixes that a pass adds, by ascending `row`, and what they share with neighbours."""
 
     row: np.ndarray
     string: np.ndarray
@@ -130,11 +134,11 @@ class _ColumnFiles:
 def _merged(
     earlier: _ColumnFiles, new: _Insertions, values: dict[str, np.ndarray], block_rows: int
 ) -> Iterator[tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]]:
-    """Blocks of the earlier rows with the new ones in place, where those are, and which they are."""
+    """Blocks of earlier rows with the new ones in place, where those are, and which they are."""
     total = earlier.n_rows + len(new.row)
     for start in range(0, total, block_rows):
         end = min(start + block_rows, total)
-        above_first, first, above_end, stop = np.searchsorted(new.row, [start - 1, start, end - 1, end])
+        first, stop = np.searchsorted(new.row, [start, end])
         rows = new.row[first:stop] - start
         is_old = np.ones(end - start, bool)
         is_old[rows] = False
@@ -142,7 +146,7 @@ def _merged(
         for name, column in block.items():
             column[is_old] = earlier.read(name, end - start - len(rows))
             column[rows] = values[name][first:stop]
-        above = slice(above_first, above_end)
+        above = slice(*np.searchsorted(new.row, [start - 1, end - 1]))
         block["lcp"][new.row[above] + 1 - start] = new.lcp_below[above]
         yield block, rows, np.arange(first, stop)
 
@@ -183,7 +187,8 @@ class _Ranking:
 
         lasts = np.sort(keys[ends[ends > begins] - 1] & _ROW_MASK).astype(np.int64)
         self.n_passed += np.maximum(ends - begins - 1, 0)
-        self.carried_bwt, self.carried_lcp = bwt[lasts], _least(lcp, np.append(-1, lasts[:-1]), lasts)
+        self.carried_bwt = bwt[lasts]
+        self.carried_lcp = _least(lcp, np.append(-1, lasts[:-1]), lasts)
         self.carried_rows, self.carried_which = np.searchsorted(lasts, rows[~has]), which[~has]
 
     def extend(self, strings: np.ndarray, symbols: np.ndarray, n_markers: int) -> _Insertions:
@@ -192,7 +197,7 @@ class _Ranking:
         rows = offsets_of(totals)[symbols] + self.rank
         growing = np.flatnonzero(symbols)
         order = growing[np.argsort(rows[growing])]
-        return _Insertions(rows[order], strings[order], self.lcp_above[order], self.lcp_below[order])
+        return _Insertions(*(x[order] for x in (rows, strings, self.lcp_above, self.lcp_below)))
 
 
 def _least(lcp: np.ndarray, upper: np.ndarray, lower: np.ndarray) -> np.ndarray:

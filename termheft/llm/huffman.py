@@ -93,6 +93,6 @@ class CanonicalCode:
 
     @cached_property
     def _tables(self) -> tuple[np.ndarray, np.ndarray]:
-        """For every value of the next `longest` bits, the id that they start with and its length."""
+        """For every value of the next `longest` bits, the first id in them and its length."""
         ids = np.repeat(self._ids.astype(np.uint32), self._spans)
         return ids, self.lengths[ids]

@@ -82,7 +82,8 @@ class Ftrl:
                 pulls[features], squares[features] = pull + gradient - step * weights, grown
         alive = np.flatnonzero((np.abs(pulls[:-1]) > self.l1).any(axis=1))
         bias = self._leader(pulls[-1], squares[-1]) * bias_value
-        return LinearModel(alive, np.asfortranarray(self._leader(pulls[alive], squares[alive])), bias)
+        weights = np.asfortranarray(self._leader(pulls[alive], squares[alive]))
+        return LinearModel(alive, weights, bias)
 
     def _leader(self, pull: np.ndarray, square: np.ndarray) -> np.ndarray:
         shrunk = np.clip(pull, -self.l1, self.l1) - pull

@@ -66,7 +66,8 @@ class Forest:
         `other` is a smaller id, or null to say that the document is crowded. `strength` adds up
         the depths that a pair shares. The sort is by range, so a huge region spans many tasks.
         """
-        entries = labelled.select(F.inline(F.arrays_zip("regions", "paths")), "doc_id", "n_shingles")
+        per_tree = F.inline(F.arrays_zip("regions", "paths"))
+        entries = labelled.select(per_tree, "doc_id", "n_shingles")
         order = ["regions", "paths", "doc_id"]
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,5 +116,5 @@ class Forest:
         return scramble(seeds).astype(np.uint32) | 1
 
 
-def _found(doc_ids: np.ndarray, others: np.ndarray | pa.Array, depths: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"doc_id": doc_ids, "other": others, "depth": depths})
+def _found(ids: np.ndarray, others: np.ndarray | pa.Array, depths: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"doc_id": ids, "other": others, "depth": depths})

@@ -46,8 +46,8 @@ class Cutter:
 
     def _step(self, content: np.ndarray, offsets: np.ndarray, start: int) -> np.ndarray:
         anchors = self._anchors(content[start : start + STEP_BYTES + self.width - 1])
-        end = start + len(anchors)
-        bounds = offsets[np.searchsorted(offsets, start) : np.searchsorted(offsets, end) + 1] - start
+        first, last = np.searchsorted(offsets, [start, start + len(anchors)])
+        bounds = offsets[first : last + 1] - start
         is_cut = run_starts(anchors)
         is_cut[bounds[:-1]] = True
         cuts = np.flatnonzero(is_cut)

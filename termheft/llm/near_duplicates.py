@@ -64,37 +64,47 @@ def find_duplicates(
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     sketches = materialize(_sketch(texts, forest, shingle_words), "sketches")
-    linkable = sketches.where("doc_id is not null and n_shingles > 0")
-    labels = [F.first(name).alias(name) for name in ("n_shingles", "regions", "paths")]
-    distinct = linkable.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"), *labels)
-    distinct = materialize(distinct, "distinct-sets")
-    originals = distinct.where("n > 1").select("digest", F.col("doc_id").alias("other"))
-    copies = linkable.join(originals, "digest").select("doc_id", "other").where("doc_id != other")
-
+    distinct, copies = _set_copies_aside(sketches)
     found = materialize(forest.neighbors(distinct), "neighbors")
-    candidates = found.where(F.col("other").isNotNull())
-    involved = found.select(F.explode(F.array("doc_id", "other")).alias("doc_id")).dropna().distinct()
-    sets = _full_sets(texts, materialize(involved, "involved"), shingle_words)
-    crowded = sets.join(_id_table(found.where(F.col("other").isNull())), "doc_id", "left_semi")
-    postings = prefix_filter.prefixes(crowded, forest.percent)
+    candidates, crowded = found.where("other is not null"), found.where("other is null")
+    involved = materialize(_ends(found).distinct(), "involved")
+    sets = _full_sets(texts, involved, shingle_words)
+    postings = prefix_filter.prefixes(_only(sets, crowded), forest.percent)
 
     strongest = F.min(F.struct(-F.col("strength"), "other"))["other"].alias("other")
     likely = candidates.groupBy("doc_id").agg(strongest).union(prefix_filter.hub_pairs(postings))
     links = _confirm(likely.join(sets, "doc_id"), sets, forest.percent)
-    links = materialize(links.union(copies), "links")
-    groups = smallest_reachable(links)
+    groups = smallest_reachable(materialize(links.union(copies), "links"))
 
+    rest = _open_pairs(candidates, postings, groups)
+    if not rest.isEmpty():
+        sets = materialize(_only(sets, _ends(rest)), "sets")
+        links = _confirm(lookup(rest, sets, ["doc_id"]), sets, forest.percent)
+        groups = smallest_reachable(groups.union(materialize(links, "links")))
+    return Duplicates(docs, sketches, groups)
+
+
+def _set_copies_aside(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The first document with each set, and links to it from the others."""
+    linkable = sketches.where("doc_id is not null and n_shingles > 0")
+    distinct = linkable.groupBy("digest").agg(
+        F.min("doc_id").alias("doc_id"),
+        F.count("*").alias("n_copies"),
+        *(F.first(name).alias(name) for name in ("n_shingles", "regions", "paths")),
+    )
+    distinct = materialize(distinct, "distinct-sets")
+    originals = distinct.where("n_copies > 1").select("digest", F.col("doc_id").alias("other"))
+    copies = linkable.join(originals, "digest").where("doc_id != other")
+    return distinct, copies.select("doc_id", "other")
+
+
+def _open_pairs(candidates: DataFrame, postings: DataFrame, groups: DataFrame) -> DataFrame:
+    """The candidates of the forest and of the prefix filter that would join two groups."""
     sides = _with_component(candidates, groups, "other").withColumnRenamed("component", "far")
     apart = _with_component(sides, groups, "doc_id").where("component != far")
     postings = materialize(_with_component(postings, groups, "doc_id"), "postings")
-    rest = apart.select("doc_id", "other").union(prefix_filter.pairs_across(postings))
-    rest = materialize(rest.distinct(), "open-pairs")
-    if not rest.isEmpty():
-        ends = rest.select(F.explode(F.array("doc_id", "other")).alias("doc_id"))
-        needed = materialize(sets.join(_id_table(ends), "doc_id", "left_semi"), "sets")
-        links = materialize(_confirm(lookup(rest, needed, ["doc_id"]), needed, forest.percent), "links")
-        groups = smallest_reachable(groups.union(links))
-    return Duplicates(docs, sketches, groups)
+    pairs = apart.select("doc_id", "other").union(prefix_filter.pairs_across(postings))
+    return materialize(pairs.distinct(), "open-pairs")
 
 
 def _sketch(texts: DataFrame, forest: Forest, shingle_words: int) -> DataFrame:
@@ -116,9 +126,9 @@ def _full_sets(texts: DataFrame, ids: DataFrame, shingle_words: int) -> DataFram
         sizes = list(map(len, sets))
         return sizes, lists(np.concatenate(sets).view(np.int64), offsets_of(sizes))
 
-    chosen = texts.join(_id_table(ids), "doc_id", "left_semi")
-    sets = with_computed(chosen, whole_text(), "size long, shingles array<long>", shingle)
-    sets = materialize(sets.drop("text").withColumn("serial", F.monotonically_increasing_id()), "sets")
+    schema = "size long, shingles array<long>"
+    sets = with_computed(_only(texts, ids), whole_text(), schema, shingle).drop("text")
+    sets = materialize(sets.withColumn("serial", F.monotonically_increasing_id()), "sets")
     if sets.count() > ids.count():
         sets = materialize(sets.dropDuplicates(["doc_id", "shingles"]), "sets")
     return sets
@@ -141,6 +151,14 @@ def _with_component(rows: DataFrame, groups: DataFrame, end: str) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", end))
 
 
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("doc_id", "other")).alias("doc_id")).dropna()
+
+
+def _only(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    return rows.join(_id_table(ids), "doc_id", "left_semi")
+
+
 def _id_table(rows: DataFrame) -> DataFrame:
     """Stored ids to filter by. They are broadcast only after counting them."""
     ids = rows.select("doc_id")

@@ -35,7 +35,8 @@ def hub_pairs(postings: DataFrame) -> DataFrame:
     has no rare shingles, so this finds it with one pair per variant.
     """
     room = (F.col("reach") / F.col("size")).alias("room")
-    hubs = postings.groupBy("shingle").agg(F.max(F.struct(room, "doc_id", "size", "reach")).alias("hub"))
+    roomiest = F.max(F.struct(room, "doc_id", "size", "reach"))
+    hubs = postings.groupBy("shingle").agg(roomiest.alias("hub"))
     met = postings.join(materialize(hubs.where("hub.room >= 1"), "hubs"), "shingle")
     met = met.where(_within_reach("", "hub.") & (F.col("doc_id") != F.col("hub.doc_id")))
     return met.groupBy("doc_id").agg(F.max("hub")["doc_id"].alias("other"))

@@ -17,6 +17,7 @@ is shuffled once, and that shuffle is read in steps 1, 3 and 5.
 
 from dataclasses import dataclass
 from itertools import pairwise
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -89,7 +90,8 @@ def remove_repeats(
 
     def groups() -> GroupedData:
         target = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_groups)).cast("int").alias("target")
-        return by_target(docs.select(target, F.col("doc_id").cast("long"), whole_text().alias("text")))
+        text = whole_text().alias("text")
+        return by_target(docs.select(target, F.col("doc_id").cast("long"), text))
 
     sightings = groups().applyInArrow(lambda key, rows: steps.announce(key, rows), PARCELS)
     replies = by_target(sightings).applyInArrow(lambda key, rows: steps.reply(key, rows), PARCELS)
@@ -132,7 +134,8 @@ class _Steps:
     def string_type(self) -> np.dtype:
         """A fragment on its way: where it is from, and its bytes plus one, padded with zeros."""
         origin = [("doc_id", "<i8"), ("group", "<u4"), ("start", "<u4"), ("n_windows", "u1")]
-        return np.dtype([("symbols", "u1", -(-self.cutter.longest // 8) * 8), ("tag", "<u4"), *origin])
+        padded_width = 8 * ceil(self.cutter.longest / 8)
+        return np.dtype([("symbols", "u1", padded_width), ("tag", "<u4"), *origin])
 
     def announce(self, key: tuple, rows: pa.Table) -> pa.Table:
         anchors = _Group(rows).fragments(self.cutter)["anchor"]
@@ -254,7 +257,7 @@ class _Steps:
 
     @property
     def _n_collections(self) -> int:
-        return -(-self.n_groups // 2)
+        return ceil(self.n_groups / 2)
 
 
 def _is_among(keys: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -273,7 +276,7 @@ def _hashes(strings: np.ndarray) -> np.ndarray:
 
 
 def _find_copies(strings: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For sorted strings: which open a run of equal ones, where theirs opens, and if in an earlier id."""
+    """Per sorted string: is it the first of its kind, where is that, and has that a smaller id."""
     is_first = run_starts(strings["tag"], *_words(strings))
     first = np.flatnonzero(is_first)[np.cumsum(is_first) - 1]
     return is_first, first, strings["doc_id"] > strings["doc_id"][first]
@@ -281,7 +284,8 @@ def _find_copies(strings: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarra
 
 def _marks(strings: np.ndarray, models: np.ndarray) -> np.ndarray:
     marks = np.empty(len(strings), MARK)
-    marks["start"], marks["n_windows"], marks["model"] = strings["start"], strings["n_windows"], models
+    marks["start"], marks["n_windows"] = strings["start"], strings["n_windows"]
+    marks["model"] = models
     return marks
 
 

@@ -46,7 +46,8 @@ def count_tokens(
             for uri, length, offset in zip(*batch.to_pydict().values()):
                 system, name = locate(unquote(uri))
                 with system.open_input_file(name) as stream:
-                    ids = np.frombuffer(stream.read_at(min(block_bytes, length - offset), offset), dtype)
+                    content = stream.read_at(min(block_bytes, length - offset), offset)
+                ids = np.frombuffer(content, dtype)
                 yield _search_block(ids, separator, unquote(uri), offset, length)
 
     schema = "file string, first long, cuts array<int>, n_separators long, n_closed long"
@@ -54,11 +55,9 @@ def count_tokens(
     numbered = sums_before(searched, ["file", "first"], {"n_before": F.col("n_closed")})
 
     index, cuts = F.col("index"), F.col("cuts")
-    spans = F.transform(
-        F.sequence(F.lit(0), F.size(cuts) - 2),
-        lambda i: F.struct(i.alias("index"), (cuts[i] + 1).alias("begin"), cuts[i + 1].alias("end")),
-    )
-    pieces = numbered.select("*", F.inline(spans)).select(
+    places = F.sequence(F.lit(0), F.size(cuts) - 2)
+    spans = F.transform(places, lambda i: F.struct(i, cuts[i] + 1, cuts[i + 1]))
+    pieces = numbered.select("*", F.inline(spans).alias("index", "begin", "end")).select(
         (F.col("n_before") + index).alias("document"),
         "file",
         (F.col("first") + F.col("begin")).alias("start"),

@@ -105,13 +105,13 @@ def write_token_files(
         SharedPath(spark, f"{folder}/{CODEBOOK}").write_bytes(lengths.tobytes())
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            code = CanonicalCode(lengths)
-            for number, docs in enumerate(bundles(batches, "packed_ids", shard_ids * dtype.itemsize)):
+            code, shard_bytes = CanonicalCode(lengths), shard_ids * dtype.itemsize
+            for number, docs in enumerate(bundles(batches, "packed_ids", shard_bytes)):
                 shard = _encode_shard(docs, dtype, code, block_ids)
                 name = f"shard-{TaskContext.get().partitionId():07d}-{number:06d}.huff"
                 write_whole(f"{folder}/{name}", content := shard.to_bytes())
                 entry = name, docs.num_rows, int(shard.lengths.sum()), zlib.crc32(content)
-                yield pa.record_batch([[x] for x in entry], ["shard", "n_docs", "n_tokens", "crc32"])
+                yield pa.record_batch(list(zip(entry)), ["shard", "n_docs", "n_tokens", "crc32"])
 
         order = [F.asc_nulls_last("doc_id"), "packed_ids"]
         in_order = stored.repartitionByRange(order[0], F.substring("packed_ids", 1, 32))
@@ -169,7 +169,9 @@ def _count_ids(tokens: DataFrame, vocabulary_size: int) -> np.ndarray:
     return counts
 
 
-def _encode_shard(docs: pa.RecordBatch, dtype: np.dtype, code: CanonicalCode, block_ids: int) -> Shard:
+def _encode_shard(
+    docs: pa.RecordBatch, dtype: np.dtype, code: CanonicalCode, block_ids: int
+) -> Shard:
     content, offsets = flat_bytes(docs["packed_ids"])
     words, checkpoints = code.encode(content.view(dtype), block_ids)
     doc_ids = docs["doc_id"].fill_null(0).to_numpy()

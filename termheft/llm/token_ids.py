@@ -54,7 +54,8 @@ class IdPacker:
     def __init__(self, tokenizer_path: str, end_id: int, plain_specials: bool = False):
         self.config = Path(tokenizer_path).read_text(encoding="utf-8")
         self.end_id, self.plain_specials = end_id, plain_specials
-        self.vocabulary_size = max(*Tokenizer.from_str(self.config).get_vocab().values(), end_id) + 1
+        ids = Tokenizer.from_str(self.config).get_vocab().values()
+        self.vocabulary_size = max(*ids, end_id) + 1
         self.id_type = id_type(self.vocabulary_size)
 
     def pack(self, docs: DataFrame) -> DataFrame:

@@ -48,7 +48,8 @@ def highest_inner_products(
 
     A row with a null id, vector or component takes no part. Shorter vectors are padded with zeros,
     and a score beyond 64 bits stops at the limit. A repeated query counts once, queries that share
-    an id share a list, and a repeated candidate can fill several places. An empty side gives no rows.
+    an id share a list, and a repeated candidate can fill several places. An empty side gives no
+    rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -68,12 +69,10 @@ def highest_inner_products(
         dealt = copies.select(tile, "vec_id", "vector").repartitionById(n_tasks, "tile")
         return dealt.groupBy("tile")
 
-    found = (
-        tiles(queries, n_down, n_across, n_across, 1)
-        .cogroup(tiles(candidates, n_across, n_down, 1, n_across))
-        .applyInArrow(
-            lambda left, right: _search_tile(left, right, k), "query_id long, vec_id long, score long"
-        )
+    down = tiles(queries, n_down, n_across, n_across, 1)
+    across = tiles(candidates, n_across, n_down, 1, n_across)
+    found = down.cogroup(across).applyInArrow(
+        lambda left, right: _search_tile(left, right, k), "query_id long, vec_id long, score long"
     )
     ranked = top_k(found, k, ["query_id"], [F.desc("score"), "vec_id"])
     return ranked.select("query_id", "rank", "vec_id", "score")
@@ -138,7 +137,8 @@ def _search_group(queries: _Vertical, group: slice, candidates: _Vertical, k: in
     best = [np.empty(0, np.int64)] * 3
     start, width = 0, FIRST_STRIPE
     while start < len(candidates.ids):
-        query, place, score = _survivors(queries, group, candidates, slice(start, start + width), bars)
+        stripe = slice(start, start + width)
+        query, place, score = _survivors(queries, group, candidates, stripe, bars)
         if score.dtype == object:
             score = np.clip(score, LONG.min, LONG.max)
         fresh = np.stack([query, candidates.ids[start + place], score.astype(np.int64)])

@@ -36,7 +36,9 @@ def duplicate_groups(docs: list[tuple], percent: int) -> list[tuple]:
             holders[shingle].append(doc_id)
     touching = {pair for ids in set(map(tuple, holders.values())) for pair in combinations(ids, 2)}
     links = [
-        (a, b) for a, b in touching if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])
+        (a, b)
+        for a, b in touching
+        if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])
     ]
     first = components(sets, links)
     return sorted((id_, len(own), first[id_], first[id_] == id_) for id_, own in sets.items())
@@ -79,7 +81,8 @@ def quality_measures(text: str | None) -> tuple:
 
 
 def fixed_secrets(text: str | None) -> list[tuple]:
-    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    names = "(password|passwd|secret|token|api_?key)"
+    assign = names + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [
         ("assign", re.compile(assign, re.IGNORECASE | re.ASCII), 2, 6),
         ("access", re.compile("AKIA[A-Z0-9]+"), 0, 20),

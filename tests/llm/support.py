@@ -22,10 +22,10 @@ ODD_TEXTS = [
     "one",
     "1234 ... !!",
     "It's  they'll 'd we've I'M x''s\n\n  done. \n",
-    "a b c\u0085d\x1ce　 f ",
-    "Ünïcödé 漢字 🙂🙂 é J̌ İstanbul ΟΔΟΣ K",
+    "a\u00a0b\u2003c\u0085d\x1ce\u3000 f\u2028",
+    "Ünïcödé 漢字 🙂🙂 e\u0301 J\u030c İstanbul ΟΔΟΣ \u212a",
     "before<|endoftext|> after <|startoftext|><|ENDOFTEXT|> <|endoftext|>",
-    "nul\x00byte \x01 sep\x01 �",
+    "nul\x00byte \x01 sep\x01 \ufffd",
     "x" * 5000,
     "tick tock " * 400,
 ]

@@ -15,7 +15,9 @@ from termheft.sources.tables import literal_table
 from tests.llm.support import ODD_TEXTS, none_last, prose, texts, with_clashes
 from tests.support import rows
 
-TRICKY_TEXT = st.text(st.sampled_from("'''sstrevmld   \n\t 　é1².") | st.characters(codec="utf-8"))
+WORDS = st.text("abé", max_size=6).map(str.encode)
+TRICKY = st.sampled_from("'''sstrevmld   \n\t\u00a0\u3000é1².")
+TRICKY_TEXT = st.text(TRICKY | st.characters(codec="utf-8"))
 
 
 @pytest.fixture(scope="module")
@@ -38,8 +40,8 @@ def mapped(folder, entries) -> Lexicon:
 def test_words_are_cut_where_the_library_cuts_them(library, batch):
     words, offsets = cut_words(pa.array(batch), [])
     for text, start, end in zip(batch, offsets, offsets[1:]):
-        expected = [text[a:b].encode() for _, (a, b) in library.pre_tokenizer.pre_tokenize_str(text)]
-        assert words[start:end].to_pylist() == expected
+        cuts = library.pre_tokenizer.pre_tokenize_str(text)
+        assert words[start:end].to_pylist() == [text[a:b].encode() for _, (a, b) in cuts]
 
 
 @settings(deadline=None)
@@ -50,10 +52,7 @@ def test_short_and_long_words_merge_as_in_the_library(library, vocabulary, words
 
 
 @settings(deadline=None)
-@given(
-    entries=st.dictionaries(st.text("abé", max_size=5).map(str.encode), st.lists(st.integers(0, 3))),
-    others=st.lists(st.text("abé", max_size=6).map(str.encode)),
-)
+@given(entries=st.dictionaries(WORDS, st.lists(st.integers(0, 3))), others=st.lists(WORDS))
 def test_the_lexicon_knows_exactly_its_entries(tmp_path_factory, entries, others):
     asked = [*others, *entries]
     lexicon = mapped(tmp_path_factory.mktemp("lexicon"), entries)

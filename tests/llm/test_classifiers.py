@@ -44,7 +44,7 @@ def test_grams_are_counted_within_rows_whatever_the_window(monkeypatch, window):
 
 def test_the_penalty_removes_features_that_tell_nothing():
     labels = np.arange(400) % 2
-    examples = [(np.array([label, 2 + i]), np.ones(2, np.float32)) for i, label in enumerate(labels)]
+    examples = [(np.array([i % 2, 2 + i]), np.ones(2, np.float32)) for i in range(400)]
     assert Ftrl(l1=1.0).fit(examples, labels, 2).features.tolist() == [0, 1]
     assert len(Ftrl(l1=0.0).fit(examples, labels, 2).features) == 402
 
@@ -70,8 +70,10 @@ def test_odd_rows_get_a_language_or_none(spark, language_model):
     found = language.identify_languages(table, language_model).collect()
     assert len(found) == len(docs) and found[len(ODD_TEXTS)].lang_pred == "bb"
     for row in found:
-        has_letter = any(character.isalpha() for character in row.text or "")
-        assert (row.lang_pred in SYLLABLES) if has_letter else (row.lang_pred, row.score) == ("und", 0)
+        if any(character.isalpha() for character in row.text or ""):
+            assert row.lang_pred in SYLLABLES
+        else:
+            assert (row.lang_pred, row.score) == ("und", 0)
     kept = language.keep_identified(table, language_model)
     assert kept.dtypes == table.dtypes
     assert kept.count() == sum(row.score >= 0.5 for row in found)
@@ -100,7 +102,8 @@ def test_measures_follow_their_definitions(spark):
 
 def test_unlabelled_junk_goes_and_clean_text_stays(spark):
     docs = texts(spark, [(i, junk(i) if i % 4 == 0 else prose(i, 40)) for i in range(400)])
-    labels = [(i, int(i % 4 > 0)) for i in range(200)] + [(1, 1), (2, 0), (3, None), (None, 0), (-1, 0)]
+    labels = [(i, int(i % 4 > 0)) for i in range(200)]
+    labels += [(1, 1), (2, 0), (3, None), (None, 0), (-1, 0)]
     model = quality.fit_quality(docs, literal_table(spark, labels, "doc_id long, quality int"), 150)
     verdicts = rows(quality.judge_quality(docs, model).where("doc_id >= 200"), "doc_id", "kept")
     assert verdicts == [(i, i % 4 > 0) for i in range(200, 400)]

@@ -4,14 +4,15 @@ import zlib
 from hashlib import sha256
 from itertools import accumulate
 from math import floor
+from pathlib import Path
 
 import numpy as np
-import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
 from termheft.llm import queries
 from termheft.llm.token_ids import tokenizer_file
+from tests.brute_force import read_table
 from tests.llm import brute_force
 from tests.support import rows
 
@@ -27,7 +28,7 @@ def docs(folder) -> list[tuple]:
 
 
 def read(folder: str, name: str, *columns: str) -> list[tuple]:
-    return sorted(zip(*pq.read_table(f"{folder}/{name}.parquet", columns=list(columns)).to_pydict().values()))
+    return sorted(read_table(Path(folder), name, *columns))
 
 
 def digest(content: str | bytes) -> str:
@@ -50,7 +51,8 @@ def test_bpe_round_trip(spark, folder, docs):
 def test_source_mix(spark, folder, docs):
     mix = queries.source_mix(spark, folder).toPandas().sort_values("doc_id")
     assert mix["size"].tolist() == [len(brute_force.WORD.findall(text or "")) for _, text in docs]
-    sources = mix.groupby("source", dropna=False).agg({"taken": "sum", "target": "max", "size": "max"})
+    totals = {"taken": "sum", "target": "max", "size": "max"}
+    sources = mix.groupby("source", dropna=False).agg(totals)
     assert sources.target.sum() == pytest.approx(mix["size"].sum())
     assert ((sources.taken - sources.target).abs() <= sources["size"]).all()
 

@@ -101,6 +101,7 @@ def test_components_do_not_depend_on_the_size_of_a_task(spark, links_per_task):
     ids = dice.sample(range(1000), 400)
     chain, star = list(zip(ids[:80], ids[1:81])), [(max(ids), x) for x in ids[100:200]]
     links = chain + star + [tuple(dice.choices(ids[200:], k=2)) for _ in range(120)]
-    found = smallest_reachable(literal_table(spark, links, "doc_id long, other long"), links_per_task)
+    table = literal_table(spark, links, "doc_id long, other long")
+    found = smallest_reachable(table, links_per_task)
     expected = brute_force.components(ids, links)
     assert rows(found) == sorted((id_, first) for id_, first in expected.items() if id_ != first)

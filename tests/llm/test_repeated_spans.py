@@ -42,7 +42,7 @@ def test_the_index_is_that_of_the_sorted_suffixes(tmp_path_factory, strings, blo
 def patchwork(n_docs: int) -> list[str]:
     """Texts that are pieced together from stretches of one source, of lengths around the limit."""
     dice, source = random.Random(0), prose(0, 900, "bb")
-    starts = [[dice.randrange(len(source)) for _ in range(dice.randrange(8))] for _ in range(n_docs)]
+    starts = [dice.sample(range(len(source)), dice.randrange(8)) for _ in range(n_docs)]
     return ["".join(source[x : x + dice.randint(20, 90)] for x in own) for own in starts]
 
 

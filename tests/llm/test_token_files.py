@@ -56,7 +56,7 @@ def test_too_many_ids_for_the_limit_are_refused():
 @pytest.mark.parametrize("name", [WORD_TOKENIZER, BYTE_TOKENIZER])
 def test_packed_ids_are_those_of_the_library(spark, name):
     dice = np.random.default_rng(0)
-    noise = ["".join(dice.choice(list("aJS'ts.,, \ň É9<|>"), 60)) for _ in range(300)]
+    noise = ["".join(dice.choice(list("aJS'ts.,, \n\u030c\u00a0É9<|>"), 60)) for _ in range(300)]
     plain = [text.replace("<|", "") for text in noise]
     docs = list(enumerate([*ODD_TEXTS, *noise, *plain, prose(1, 3000, "bb").title(), "END", ".x"]))
     library = Tokenizer.from_file(tokenizer_file(name))
