@@ -49,7 +49,7 @@ def build_parser() -> argparse.ArgumentParser:
     job("top", "rank each document's terms by stored count", [stored], "counts", ranks=True)
     job("keywords", "rank each document's terms by stored score", [stored], "scores", ranks=True)
     job("resume", "finish a run that stopped after counting", [stored], ranks=True)
-    job("score", "score text files with an earlier run's weights", [text, stored], "input", "weights")
+    job("score", "score text files with earlier weights", [text, stored], "input", "weights")
     job("export", "write a finished run's typed tables as text", [], "run", ranks=True)
     return parser
 

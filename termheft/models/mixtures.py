@@ -2,9 +2,9 @@
 
 The fit is collapsed variational inference (Asuncion and others, "On smoothing and inference for
 topic models", 2009), spread out as in Newman and others, "Distributed algorithms for topic models",
-2009. The matrix is stored in blocks of documents, and the model is a table with each term's expected
-count per topic. In a pass, every block receives the rows of its own terms, refines its share of them
-in a few sweeps, and the shares are added up. Only one total per topic ever leaves the executors.
+2009. The matrix is stored in blocks of documents, and the model is a table with each term's
+expected count per topic. In a pass, every block receives the rows of its own terms and refines its
+share of them in a few sweeps, and the shares are added up. Only one total per topic is collected.
 
 Nothing is cut from the vocabulary. Instead, a fixed background topic explains the terms that are
 common everywhere, and a count f weighs 1 + ln f, so that bursts do not make topics of their own.
@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termheft.models.sparse import per_column
-from termheft.operators.joins import lookup
 from termheft.operators.matrix import TermMatrix
 from termheft.operators.ranking import top_k
 from termheft.session import side_by_side
@@ -123,7 +122,7 @@ def _scaled_to(total: Column, prior: float = 0.0) -> Column:
 
 
 def _block_fit(totals: list[float], n_terms: int, corpus_weight: float, sweeps: int, by: str):
-    """The work on one block. Arrays have one row per topic and a column per cell, term or document."""
+    """The work on one block. Its matrices have one row per topic."""
 
     def fit(cells: pa.Table, model: pa.Table) -> pa.Table:
         doc_ids = cells["doc_id"].combine_chunks().dictionary_encode()

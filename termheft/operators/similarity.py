@@ -218,7 +218,7 @@ def _profiles(tails: DataFrame) -> DataFrame:
 
 
 def _outdone_from(tails: DataFrame, n_rivals: int) -> DataFrame:
-    """The first band, if any, from which `n_rivals` documents with the same counts reach further."""
+    """The first band from which `n_rivals` documents with the same counts reach further."""
     reaches = tails.withColumn("reach", F.sqrt(F.col("onward") / F.col("energy")))
     leading = best(reaches, n_rivals, ["counts"], "reach", "doc_id")
     outdone = tails.join(leading, ["doc_id", "band"], "left_anti")

@@ -1,8 +1,8 @@
 """The stages of a run one by one, each reading stored text and writing stored text.
 
-A location is a folder, a pattern or a table of stored lines. An unreadable number fails a stage, and
-so does a line feed within a field that the stage would write. With `lenient`, the stage goes on and
-puts such lines in `quarantine/<stage>/<relation>` instead.
+A location is a folder, a pattern or a table of stored lines. An unreadable number fails a stage,
+and so does a line feed within a field that the stage would write. With `lenient`, the stage goes on
+and puts such lines in `quarantine/<stage>/<relation>` instead.
 """
 
 from collections.abc import Mapping

@@ -60,7 +60,7 @@ def publish_partitions(rows: DataFrame, base: str, name: str, emptied: DataFrame
 
     `emptied` has just the partition column, and names partitions that are now without rows. Spark
     replaces only partitions that it writes to, so each gets one row of nulls, which is not opened.
-    That column is never null, so a null that comes back is the empty string, which Spark files alike.
+    That column is never null, so a null that comes back is the empty string, which is filed alike.
     """
     path, (by,) = f"{base}/{name}", emptied.columns
     writer = table_writer(rows.unionByName(emptied, allowMissingColumns=True)).mode("overwrite")

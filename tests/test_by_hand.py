@@ -39,11 +39,12 @@ def test_spot_check(run):
 
 def test_empty_documents(run):
     lines = corpus(*GOLDEN_LINES, ("stop.txt", None), ("stop.txt", "The"), ("one.txt", "of"))
-    assert_same(run(audits.empty_docs, corpus_lines=lines), [("stop.txt", 3, 5), ("empty.txt", 1, 0)])
+    expected = [("stop.txt", 3, 5), ("empty.txt", 1, 0)]
+    assert_same(run(audits.empty_docs, corpus_lines=lines), expected)
 
 
 def test_frequency_sums(run):
-    lines = ["a\tgood\t.5", "a\tgood\t.5", "a\tnear\t1.0000000005", "a\toff\t1.000000002", "a\tbad\tx"]
+    lines = [*["a\tgood\t.5"] * 2, "a\tnear\t1.0000000005", "a\toff\t1.000000002", "a\tbad\tx"]
     assert_same(
         run(audits.tf_sum_check, tf_lines=stored_lines({"part-0": lines, "_tmp": lines})),
         [("good", 2, 1.0, True), ("near", 1, 1.0000000005, True), ("off", 1, 1.000000002, False)],
@@ -88,9 +89,10 @@ def test_common_terms(run):
 
 def test_search_by_tfidf(run):
     searches = [(1, "Cat dog CAT"), (2, "the")]
+    scores = {"two.txt": (CAT + DOG) / 2, "three.txt": 0.75 * DOG, "one.txt": CAT / 2}
     assert_same(
         run(retrieval.search_tfidf, corpus_lines=corpus(*GOLDEN_LINES), searches=searches),
-        [(1, 1, "two.txt", (CAT + DOG) / 2), (1, 2, "three.txt", 0.75 * DOG), (1, 3, "one.txt", CAT / 2)],
+        [(1, rank, *hit) for rank, hit in enumerate(scores.items(), 1)],
     )
 
 
@@ -146,10 +148,9 @@ def test_keyword_cooccurrence(run):
 def test_an_edit_changes_the_keywords_of_another_document(run):
     lines = corpus(("idle", "u v w x y z"), ("edited", "u"))
     edits = [(2, "edited", at(1), at(9), False, "stale"), (1, "edited", at(2), at(3), False, "v")]
-    assert_same(
-        run(updates.keyword_changes, corpus_lines=lines, doc_changes=edits),
-        [("idle", "u", "added"), ("idle", "v", "dropped"), ("edited", "u", "dropped"), ("edited", "v", "added")],
-    )
+    expected = [("idle", "u", "added"), ("idle", "v", "dropped")]
+    expected += [("edited", "u", "dropped"), ("edited", "v", "added")]
+    assert_same(run(updates.keyword_changes, corpus_lines=lines, doc_changes=edits), expected)
 
 
 def test_corpus_keywords(run):
@@ -172,7 +173,9 @@ def test_topic_terms(run):
 
 
 def test_corpus_profile(run):
-    lines = corpus(("d", "x x y", "left"), ("d", "x", "right"), ("e", "z", "right"), ("f", "", "mute"))
+    lines = corpus(
+        ("d", "x x y", "left"), ("d", "x", "right"), ("e", "z", "right"), ("f", "", "mute")
+    )
     expected = [("left", 1, 1, 3, 2, 2, 3), ("right", 2, 2, 2, 2, 2, 1), ("mute", 1, 0, 0, 0, 0, 0)]
     expected += [("(all)", 3, 2, 5, 3, 3, 4)]
     assert_same(run(audits.corpus_profile, corpus_lines=lines), expected)
@@ -211,5 +214,6 @@ def test_counts_against_totals(run):
 def test_summaries_choose_what_is_not_yet_covered(run):
     # Of six occurrences, x and y have two each, and v and w one.
     lines = corpus(("d", "y x"), ("d", "x y"), ("d", "w"), ("d", "v"), ("d", "the"), ("e", None))
-    expected = [("d", 1, "x y", 2 * log(3) / 3), ("d", 2, "v", log(6) / 6), ("d", 3, "w", log(6) / 6)]
+    expected = [("d", 1, "x y", 2 * log(3) / 3)]
+    expected += [("d", 2, "v", log(6) / 6), ("d", 3, "w", log(6) / 6)]
     assert_same(run(subjects.document_summaries, corpus_lines=lines), expected)

@@ -59,7 +59,7 @@ def test_a_lookup_within_the_budget_shuffles_nothing(facts, table):
 
 
 def test_a_table_that_is_small_only_on_disk_is_not_broadcast(spark, facts):
-    names = spark.range(5000).select(F.col("id").alias("key"), F.lpad("id", 1000, "x").alias("name"))
+    names = spark.range(5000).selectExpr("id AS key", "lpad(id, 1000, 'x') AS name")
     names = materialize(names, "names")
     assert estimated_bytes(names) < 1 << 20 < measured_bytes(names)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
@@ -70,13 +70,15 @@ def test_a_table_that_is_small_only_on_disk_is_not_broadcast(spark, facts):
 
 def test_nested_values_count_towards_the_size(spark):
     text = F.lit("x" * 1000)
-    nested = spark.range(1).select(F.array(F.struct(text), F.struct(text)), F.create_map(text, text))
+    nested = spark.range(1).select(F.array(*[F.struct(text)] * 2), F.create_map(text, text))
     assert 4000 < measured_bytes(nested.toDF("list", "map")) < 4200
 
 
-def test_hot_keys_are_spread_even_if_the_table_lacks_them(spark, small_budget, facts, table):
-    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}):
-        joined = lookup(spark.range(0, 3000, 1, 32).select(facts_key(), "id"), table, ["key"], "left")
+def test_hot_keys_are_spread_even_if_the_table_lacks_them(spark, small_budget, table):
+    facts = spark.range(3000, numPartitions=32).select(facts_key(), "id")
+    fixed = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
+    with settings(spark, fixed):
+        joined = lookup(facts, table, ["key"], "left")
         loads = rows(joined.groupBy("key", F.spark_partition_id()).count(), "count")
     assert max(loads) < (250,)
 

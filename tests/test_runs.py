@@ -123,7 +123,8 @@ def test_scoring_in_one_call_equals_the_stages(spark, corpus, tmp_path, base, fo
     earlier = documents(spark, ("a", "cat cat dog"), ("b", "dog emu"))
     as_text = weigh_table(earlier, str(tmp_path / "text"), output_format="tsv").path(IDF)
     weights = weigh_table(earlier, str(tmp_path / "earlier"), output_format=form).path(IDF)
-    for command in (["count", corpus], ["tf", f"{base}/step1"], ["tfidf", f"{base}/step2_tf", as_text]):
+    chain = ["count", corpus], ["tf", f"{base}/step1"], ["tfidf", f"{base}/step2_tf", as_text]
+    for command in chain:
         assert cli.main([*command, str(base)]) == 0
 
     assert cli.main(["score", corpus, weights, str(tmp_path / "scored")]) == 0
