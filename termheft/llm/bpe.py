@@ -8,6 +8,7 @@ the ids are those of the tokenizers library whatever the lexicon holds.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from termheft.llm.cluster import ship_file, ship_library
 from termheft.llm.columns import whole_text
 from termheft.llm.lexicon import LONGEST_WORD, Lexicon, compile_lexicon
 from termheft.llm.merges import ByteBpe
+from termheft.sources.scratch import materialize, scratch_block
 
 LEXICON_WORDS = 1 << 16
 SLICE_BYTES = 1 << 20
@@ -49,6 +51,16 @@ class Codec:
         """
         return with_computed(encoded, F.col("ids"), "decoded string", self._decode)
 
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """`encode` and then `decode`, in one Python worker instead of two."""
+
+        def both(texts: pa.Array) -> list:
+            (ids,) = self._encode(texts)
+            return [ids, *self._decode(ids)]
+
+        schema = "ids array<int>, decoded string"
+        return with_computed(docs, whole_text(), schema, both, SLICE_BYTES)
+
     def _encode(self, texts: pa.Array) -> list[pa.Array]:
         vocabulary = self.vocabulary.value
         words, offsets = cut_words(texts, vocabulary.specials)
@@ -63,8 +75,10 @@ class Codec:
         tokens = self.vocabulary.value.tokens
         ids = rows.flatten().fill_null(-1).to_numpy()
         nothing = len(tokens) - 1
-        content, offsets = flat_bytes(tokens.take(np.where((ids < 0) | (ids > nothing), nothing, ids)))
-        joined = binaries(content, offsets[offsets_of(rows.value_lengths().fill_null(0).to_numpy())])
+        spelled = tokens.take(np.where((ids < 0) | (ids > nothing), nothing, ids))
+        content, offsets = flat_bytes(spelled)
+        n_ids = rows.value_lengths().fill_null(0).to_numpy()
+        joined = binaries(content, offsets[offsets_of(n_ids)])
         return [[text.decode(errors="replace") for text in joined.to_pylist()]]
 
 
@@ -86,14 +100,23 @@ def build_codec(docs: DataFrame, tokenizer_path: str, lexicon_words: int = LEXIC
             yield pa.record_batch(counted.flatten(), ["word", "n"])
 
     counts = docs.select(whole_text().alias("text")).mapInArrow(count, "word binary, n long")
-    counts = counts.where(F.length("word") <= LONGEST_WORD).groupBy("word").agg(F.sum("n").alias("n"))
-    frequent = counts.orderBy(F.desc("n"), "word").limit(lexicon_words).select("word").toArrow()
-    words = frequent["word"].combine_chunks()
+    words = _most_frequent(counts.where(F.length("word") <= LONGEST_WORD), lexicon_words)
     entries = dict(zip(words.to_pylist(), vocabulary.merge(words).to_pylist()))
     entries.update({token: [id_] for token, id_ in specials.items()})
     return Codec(shared, ship_file(spark, compile_lexicon(entries), "lexicon"))
 
 
+def _most_frequent(counts: DataFrame, n_words: int) -> pa.Array:
+    """A histogram gives the least count that can qualify, so that tasks offer few words beyond."""
+    with scratch_block(counts.sparkSession):
+        totals = materialize(counts.groupBy("word").agg(F.sum("n").alias("n")), "words")
+        histogram = totals.groupBy("n").count().orderBy(F.desc("n")).take(n_words)
+        reached = accumulate(row["count"] for row in histogram)
+        least = next((row.n for row, total in zip(histogram, reached) if total >= n_words), 0)
+        frequent = totals.where(F.col("n") >= least).orderBy(F.desc("n"), "word").limit(n_words)
+        return frequent.toArrow()["word"].combine_chunks()
+
+
 @lru_cache(maxsize=2)
 def _mapped_lexicon(name: str) -> Lexicon:
     return Lexicon(SparkFiles.get(name))

@@ -40,7 +40,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded by byte-level BPE and decoded again, as digests of both."""
     docs = read_table(spark, data_dir, "documents", "doc_id", "text")
     codec = build_codec(docs, tokenizer_file(BYTE_TOKENIZER))
-    return codec.decode(codec.encode(docs)).select("doc_id", *round_trip_digests())
+    return codec.round_trip(docs).select("doc_id", *round_trip_digests())
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +59,8 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def coded_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's ids, closed by id 1, as they come back from Huffman-coded files."""
     docs = read_table(spark, data_dir, "documents", "doc_id", "text")
-    packer, folder = IdPacker(tokenizer_file(WORD_TOKENIZER), end_id=1), scratch_path(spark, "tokens")
+    packer = IdPacker(tokenizer_file(WORD_TOKENIZER), end_id=1)
+    folder = scratch_path(spark, "tokens")
     write_token_files(packer.pack(docs), folder, packer.vocabulary_size)
     read_back = read_token_files(spark, folder, packed=True)
     return read_back.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
@@ -88,7 +89,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What every document loses to strings of 50 bytes that an earlier one has, and what is left."""
+    """What every document loses to 50-byte strings that an earlier one has, and what is left."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     n_kept = F.length("kept").cast("long")
     return remove_repeats(docs).select(
