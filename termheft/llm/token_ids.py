@@ -4,7 +4,7 @@ import json
 import os
 import unicodedata
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
@@ -13,12 +13,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import CharDelimiterSplit
 
 from termheft.llm.arrays import binaries, flat_bytes, lists, offsets_of, split_words
 from termheft.llm.batches import slices, with_computed
+from termheft.llm.cluster import ship_library
 from termheft.llm.columns import whole_text
 from termheft.llm.merges import byte_alphabet
 
@@ -27,7 +28,7 @@ WORDWISE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 WORD_END = "</w>"
 SEPARATOR = "\x01"
 WORDS_PER_CALL = 128
-SLICE_BYTES = 1 << 25
+SLICE_BYTES = 1 << 24
 
 # Latin, Greek and Cyrillic letters that normalising leaves as they are.
 _SETTLED = [x for x in map(chr, range(0x530)) if unicodedata.normalize("NFC", x).lower() == x]
@@ -60,9 +61,14 @@ class IdPacker:
 
     def pack(self, docs: DataFrame) -> DataFrame:
         """Add the `packed_ids` of each whole `text`. A null text has only the end id."""
-        config = docs.sparkSession.sparkContext.broadcast(self.config)
-        encoder = _TaskEncoder(config, self.id_type, self.end_id, self.plain_specials)
-        return with_computed(docs, whole_text(), "packed_ids binary", encoder, SLICE_BYTES)
+        encode, schema = self.encoder(docs.sparkSession), "packed_ids binary"
+        return with_computed(docs, whole_text(), schema, lambda texts: [encode(texts)], SLICE_BYTES)
+
+    def encoder(self, spark: SparkSession) -> Callable[[pa.Array], pa.Array]:
+        """The same as a function for use within a task, on up to about `SLICE_BYTES` of text."""
+        ship_library(spark)
+        config = spark.sparkContext.broadcast(self.config)
+        return _TaskEncoder(config, self.id_type, self.end_id, self.plain_specials)
 
 
 class _TaskEncoder:
@@ -72,7 +78,7 @@ class _TaskEncoder:
         self.config, self.dtype = config, dtype
         self.end_id, self.plain_specials = end_id, plain_specials
 
-    def __call__(self, texts: pa.Array) -> list[pa.Array]:
+    def __call__(self, texts: pa.Array) -> pa.Array:
         if self.is_wordwise:
             parts = self._encode_wordwise(texts)
         else:
@@ -81,7 +87,7 @@ class _TaskEncoder:
             binaries(np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets)))
             for ids, offsets in parts
         ]
-        return [pa.concat_arrays(closed)]
+        return pa.concat_arrays(closed)
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
