@@ -143,6 +143,10 @@ def _plan_sources(
 
 
 def _identity(docs: DataFrame) -> Column:
-    """A short key that is equal just for equal rows. Being a struct, it also joins null ids."""
+    """A short key that is equal just for equal rows. Being a struct, it also joins null ids.
+
+    It is given the type that it has after storing, or a join would convert it and shuffle again.
+    """
     others = F.to_json(F.struct(*(quoted(name) for name in docs.drop("text").columns)))
-    return F.struct("doc_id", F.xxhash64("text", others).alias("content")).alias("identity")
+    key = F.struct("doc_id", F.xxhash64("text", others))
+    return key.cast("struct<doc_id long, content long>").alias("identity")

@@ -26,7 +26,7 @@ def test_sums_run_on_across_ranges(spark):
 
 def test_every_source_ends_within_a_document_of_its_capped_target(spark):
     dice = random.Random(0)
-    counts = {"B": 2, "a": 300, "b": 40, "z": 25, "￿": 60, "\U00010000": 3, None: 70}
+    counts = {"B": 2, "a": 300, "b": 40, "z": 25, "\uffff": 60, "\U00010000": 3, None: 70}
     docs = [(x, "w " * dice.randint(1, 40)) for x, n in counts.items() for _ in range(n)]
     docs += [("b", text) for text in ODD_TEXTS] + [("blank", None)]
     docs = [(doc_id, text, source) for doc_id, (source, text) in enumerate(docs)]
@@ -47,7 +47,8 @@ def test_every_source_ends_within_a_document_of_its_capped_target(spark):
     assert len(found) == len(docs)
     for row in found:
         assert row.taken == row.copies * row.size and row.copies <= 3
-        assert (row.source_size, row.target) == pytest.approx((totals[row.source], targets[row.source]))
+        assert row.source_size == totals[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         taken[row.source] += row.taken
     assert taken["B"] == targets["B"] == 3 * totals["B"]
     assert all(abs(taken[x] - targets[x]) <= max(own) for x, own in sizes.items())
@@ -58,6 +59,8 @@ def test_every_stretch_of_the_mix_has_the_proportions(spark):
     table = with_clashes(sourced(spark, docs), "size", "identity", "serial", "weight")
     mixed = mix_sources(table, named_weights({"a": 3, "b": 1}), share=0.8).documents()
     assert mixed.dtypes == table.dtypes
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert physical_plan(mixed).count("hashpartitioning(") == 2
     drawn = mixed.collect()
     assert Counter(row.source for row in drawn) == {"a": 180, "b": 60}
     for start in range(0, 240, 20):
