@@ -56,8 +56,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """
     docs = spread(docs).select("doc_id", "lang", "source", "text")
     codec = build_codec(docs, tokenizer_file(BYTE_TOKENIZER))
-    decoded = codec.decode(codec.encode(docs))
-    return decoded.select("doc_id", *round_trip_digests(), "lang", "source", "ids")
+    return codec.round_trip(docs).select("doc_id", *round_trip_digests(), "lang", "source", "ids")
 
 
 STAGES = [
