@@ -23,7 +23,8 @@ from termheft.llm.cluster import ship_file, ship_library
 from termheft.llm.columns import whole_text
 from termheft.llm.lexicon import LONGEST_WORD, Lexicon, compile_lexicon
 from termheft.llm.merges import ByteBpe
-from termheft.sources.scratch import materialize, scratch_block
+from termheft.llm.narrow_tables import store_narrow
+from termheft.sources.scratch import scratch_block
 
 LEXICON_WORDS = 1 << 16
 SLICE_BYTES = 1 << 20
@@ -109,7 +110,7 @@ def build_codec(docs: DataFrame, tokenizer_path: str, lexicon_words: int = LEXIC
 def _most_frequent(counts: DataFrame, n_words: int) -> pa.Array:
     """A histogram gives the least count that can qualify, so that tasks offer few words beyond."""
     with scratch_block(counts.sparkSession):
-        totals = materialize(counts.groupBy("word").agg(F.sum("n").alias("n")), "words")
+        totals = store_narrow(counts.groupBy("word").agg(F.sum("n").alias("n")), "words")
         histogram = totals.groupBy("n").count().orderBy(F.desc("n")).take(n_words)
         reached = accumulate(row["count"] for row in histogram)
         least = next((row.n for row, total in zip(histogram, reached) if total >= n_words), 0)

@@ -22,6 +22,7 @@ from termheft.llm.batches import with_computed
 from termheft.llm.columns import quoted, whole_text
 from termheft.llm.components import smallest_reachable
 from termheft.llm.lsh_forest import Forest
+from termheft.llm.narrow_tables import store_narrow
 from termheft.llm.shingles import shingle_sets
 from termheft.operators.joins import lookup
 from termheft.sources.scratch import materialize
@@ -65,22 +66,22 @@ def find_duplicates(
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     sketches = materialize(_sketch(texts, forest, shingle_words), "sketches")
     distinct, copies = _set_copies_aside(sketches)
-    found = materialize(forest.neighbors(distinct), "neighbors")
+    found = store_narrow(forest.neighbors(distinct), "neighbors")
     candidates, crowded = found.where("other is not null"), found.where("other is null")
-    involved = materialize(_ends(found).distinct(), "involved")
+    involved = store_narrow(_ends(found).distinct(), "involved")
     sets = _full_sets(texts, involved, shingle_words)
     postings = prefix_filter.prefixes(_only(sets, crowded), forest.percent)
 
     strongest = F.min(F.struct(-F.col("strength"), "other"))["other"].alias("other")
     likely = candidates.groupBy("doc_id").agg(strongest).union(prefix_filter.hub_pairs(postings))
     links = _confirm(likely.join(sets, "doc_id"), sets, forest.percent)
-    groups = smallest_reachable(materialize(links.union(copies), "links"))
+    groups = smallest_reachable(store_narrow(links.union(copies), "links"))
 
     rest = _open_pairs(candidates, postings, groups)
     if not rest.isEmpty():
         sets = materialize(_only(sets, _ends(rest)), "sets")
         links = _confirm(lookup(rest, sets, ["doc_id"]), sets, forest.percent)
-        groups = smallest_reachable(groups.union(materialize(links, "links")))
+        groups = smallest_reachable(groups.union(store_narrow(links, "links")))
     return Duplicates(docs, sketches, groups)
 
 
@@ -92,7 +93,7 @@ def _set_copies_aside(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.count("*").alias("n_copies"),
         *(F.first(name).alias(name) for name in ("n_shingles", "regions", "paths")),
     )
-    distinct = materialize(distinct, "distinct-sets")
+    distinct = store_narrow(distinct, "distinct-sets")
     originals = distinct.where("n_copies > 1").select("digest", F.col("doc_id").alias("other"))
     copies = linkable.join(originals, "digest").where("doc_id != other")
     return distinct, copies.select("doc_id", "other")
@@ -104,7 +105,7 @@ def _open_pairs(candidates: DataFrame, postings: DataFrame, groups: DataFrame) -
     apart = _with_component(sides, groups, "doc_id").where("component != far")
     postings = materialize(_with_component(postings, groups, "doc_id"), "postings")
     pairs = apart.select("doc_id", "other").union(prefix_filter.pairs_across(postings))
-    return materialize(pairs.distinct(), "open-pairs")
+    return store_narrow(pairs.distinct(), "open-pairs")
 
 
 def _sketch(texts: DataFrame, forest: Forest, shingle_words: int) -> DataFrame:

@@ -9,8 +9,8 @@ far enough, and so brings no pairs together.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from termheft.llm.narrow_tables import store_narrow
 from termheft.operators.joins import tiled_join
-from termheft.sources.scratch import materialize
 
 
 def prefixes(sets: DataFrame, percent: int) -> DataFrame:
@@ -19,13 +19,13 @@ def prefixes(sets: DataFrame, percent: int) -> DataFrame:
     `sets` is `(doc_id, size, shingles)` with a `serial` that tells the rows apart.
     """
     postings = sets.select("doc_id", "size", "serial", F.explode("shingles").alias("shingle"))
-    common = materialize(postings.groupBy("shingle").count().where("count > 1"), "common-shingles")
+    common = store_narrow(postings.groupBy("shingle").count().where("count > 1"), "common-shingles")
     from_last = Window.partitionBy("serial").orderBy(F.desc("count"), F.desc("shingle"))
     ranked = postings.join(common, "shingle").withColumn("rest", F.row_number().over(from_last))
     rest = F.col("rest").cast("long")
     reach = F.floor(rest * (100 + percent) / percent) - F.col("size")
     early = ranked.where(100 * rest >= percent * F.col("size"))
-    return materialize(early.select("shingle", "doc_id", "size", reach.alias("reach")), "prefixes")
+    return store_narrow(early.select("shingle", "doc_id", "size", reach.alias("reach")), "prefixes")
 
 
 def hub_pairs(postings: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def hub_pairs(postings: DataFrame) -> DataFrame:
     room = (F.col("reach") / F.col("size")).alias("room")
     roomiest = F.max(F.struct(room, "doc_id", "size", "reach"))
     hubs = postings.groupBy("shingle").agg(roomiest.alias("hub"))
-    met = postings.join(materialize(hubs.where("hub.room >= 1"), "hubs"), "shingle")
+    met = postings.join(store_narrow(hubs.where("hub.room >= 1"), "hubs"), "shingle")
     met = met.where(_within_reach("", "hub.") & (F.col("doc_id") != F.col("hub.doc_id")))
     return met.groupBy("doc_id").agg(F.max("hub")["doc_id"].alias("other"))
 
@@ -55,8 +55,8 @@ def pairs_across(postings: DataFrame) -> DataFrame:
     contested = parties.groupBy("shingle").agg(largest, F.count("*").alias("n_parties"))
     contested = contested.where("n_parties > 1 and largest.n_leading > 0")
     is_settled = (F.col("component") == F.col("largest.component")).alias("is_settled")
-    rows = postings.join(materialize(contested, "contested"), "shingle")
-    rows = materialize(rows.select(*postings.columns, is_settled), "contenders")
+    rows = postings.join(store_narrow(contested, "contested"), "shingle")
+    rows = store_narrow(rows.select(*postings.columns, is_settled), "contenders")
 
     def side(rows: DataFrame, name: str, meets_settled: Column) -> DataFrame:
         fields = [F.col(x).alias(name + x) for x in ("doc_id", "component", "size", "reach")]
