@@ -1,5 +1,6 @@
 """Joins that stay balanced when a few keys hold most of the rows, as terms always do."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -7,7 +8,6 @@ from pyspark.sql import functions as F
 
 from termheft.sizing import core_count, fits_broadcast, shuffle_partitions, task_count
 from termheft.sources.scratch import materialize, stored
-from termheft.sources.tables import literal_table
 
 SALTS_PER_TASK = 4
 TILE_ROWS = 2000
@@ -31,11 +31,27 @@ def lookup(
     keys, table = list(keys), stored(table, "lookup-table")
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), keys, how)
-    if not uses:
-        facts = stored(facts, "facts")
+    if uses:
+        return salted_join(facts, table, keys, table, how, uses)
+    facts = stored(facts, "facts")
+    return salted_join(facts, table, keys, facts, how)
+
+
+def salted_join(
+    facts: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    load: DataFrame,
+    how: str = "inner",
+    uses: str | None = None,
+) -> DataFrame:
+    """Shuffle and join both sides, with the facts of each hot key spread over several tasks.
+
+    Which keys are hot is read from `load`, so that neither side needs a second pass. It has the
+    `keys` once per fact, or else their number of facts in the column `uses`.
+    """
     key_hash = F.xxhash64(*(F.col(key).cast("string") for key in keys))
-    load = table.select(key_hash, uses) if uses else facts.select(key_hash, F.lit(1))
-    hot = F.broadcast(hot_keys(load.toDF("key_hash", "uses")))
+    hot = F.broadcast(hot_keys(load.select(key_hash, uses or F.lit(1)).toDF("key_hash", "uses")))
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
         marked = rows.join(hot, key_hash == F.col("key_hash"), "left").fillna(1, "key_salts")
@@ -51,12 +67,16 @@ def hot_keys(load: DataFrame) -> DataFrame:
     """`(key_hash, key_salts)` for the keys whose `uses` would take up a good part of one task.
 
     Each exceeds 1 / (SALTS_PER_TASK * shuffle partitions) of all uses, which bounds their number.
+    No key has more salts than uses, so a heavy row is not copied beyond what the join puts out.
     """
     n_slots = SALTS_PER_TASK * shuffle_partitions(load.sparkSession)
     per_key = load.groupBy("key_hash").agg(F.sum("uses").alias("uses"))
-    n_salts = F.ceil(n_slots * F.try_divide("uses", load.agg(F.sum("uses")).scalar()))
-    found = per_key.where(n_salts > 1).select("key_hash", n_salts).collect()
-    return literal_table(load.sparkSession, found, "key_hash bigint, key_salts int")
+    n_filled = F.ceil(n_slots * F.try_divide("uses", load.agg(F.sum("uses")).scalar()))
+    n_salts = F.least(n_filled, F.ceil("uses"))
+    found = per_key.where(n_salts > 1).select("key_hash", n_salts.alias("key_salts")).collect()
+    listed = F.lit(json.dumps([row.asDict() for row in found]))
+    entries = F.from_json(listed, "array<struct<key_hash bigint, key_salts int>>")
+    return load.sparkSession.range(1, numPartitions=1).select(F.inline(entries))
 
 
 def tiled_join(

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from termheft import TermMatrix
-from termheft.operators.joins import SALTS_PER_TASK, hot_keys, lookup, tiled_join
+from termheft.operators.joins import SALTS_PER_TASK, hot_keys, lookup, salted_join, tiled_join
 from termheft.operators.keywords import cooccurrence
 from termheft.plans import products, stages
 from termheft.sizing import estimated_bytes, measured_bytes, shuffle_partitions
@@ -88,6 +88,18 @@ def test_the_number_of_hot_keys_is_bounded_by_that_of_the_tasks(spark):
     assert 0 < hot_keys(zipf).count() < SALTS_PER_TASK * shuffle_partitions(spark)
 
 
+def test_a_key_has_no_more_salts_than_uses(spark):
+    load = spark.sql("VALUES (10L, 1), (20L, 3) AS load(key_hash, uses)")
+    assert rows(hot_keys(load)) == [(20, 3)]
+    assert hot_keys(load.where("uses = 1")).isEmpty()
+
+
+def test_a_salted_join_reads_either_side_once(facts, table):
+    (left, n_left), (right, n_right) = map(with_reading_counter, (facts, table))
+    assert_same(salted_join(left, right, ["key"], facts), facts.join(table, "key"))
+    assert (n_left.value, n_right.value) == (facts.count(), table.count())
+
+
 @pytest.mark.parametrize("uses", [None, "value"])
 def test_nested_lookups_compute_their_facts_once(small_budget, facts, table, uses):
     counted, readings = with_reading_counter(facts)
