@@ -24,7 +24,7 @@ from termheft.llm.components import smallest_reachable
 from termheft.llm.lsh_forest import Forest
 from termheft.llm.narrow_tables import store_narrow
 from termheft.llm.shingles import shingle_sets
-from termheft.operators.joins import lookup
+from termheft.operators.joins import lookup, salted_join
 from termheft.sources.scratch import materialize
 
 SHINGLE_WORDS = 5
@@ -74,13 +74,13 @@ def find_duplicates(
 
     strongest = F.min(F.struct(-F.col("strength"), "other"))["other"].alias("other")
     likely = candidates.groupBy("doc_id").agg(strongest).union(prefix_filter.hub_pairs(postings))
-    links = _confirm(likely.join(sets, "doc_id"), sets, forest.percent)
+    links = _confirm(store_narrow(likely.distinct(), "likely-pairs"), sets, forest.percent)
     groups = smallest_reachable(store_narrow(links.union(copies), "links"))
 
     rest = _open_pairs(candidates, postings, groups)
     if not rest.isEmpty():
         sets = materialize(_only(sets, _ends(rest)), "sets")
-        links = _confirm(lookup(rest, sets, ["doc_id"]), sets, forest.percent)
+        links = _confirm(rest, sets, forest.percent)
         groups = smallest_reachable(groups.union(store_narrow(links, "links")))
     return Duplicates(docs, sketches, groups)
 
@@ -94,9 +94,9 @@ def _set_copies_aside(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
         *(F.first(name).alias(name) for name in ("n_shingles", "regions", "paths")),
     )
     distinct = store_narrow(distinct, "distinct-sets")
-    originals = distinct.where("n_copies > 1").select("digest", F.col("doc_id").alias("other"))
-    copies = linkable.join(originals, "digest").where("doc_id != other")
-    return distinct, copies.select("doc_id", "other")
+    originals = distinct.where("n_copies > 1").selectExpr("digest", "n_copies", "doc_id as other")
+    copies = lookup(linkable.select("doc_id", "digest"), originals, ["digest"], uses="n_copies")
+    return distinct, copies.where("doc_id != other").select("doc_id", "other")
 
 
 def _open_pairs(candidates: DataFrame, postings: DataFrame, groups: DataFrame) -> DataFrame:
@@ -136,12 +136,13 @@ def _full_sets(texts: DataFrame, ids: DataFrame, shingle_words: int) -> DataFram
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs, which carry the set of their `doc_id`, that reach the similarity.
+    """Those of the stored pairs whose full sets reach the similarity.
 
-    The rows are heavy by now, so adaptive execution sees and splits the load of a popular `other`.
+    The narrow pairs tell which documents are in very many of them, and those are salted.
     """
-    others = sets.select("doc_id", "size", "shingles").toDF("other", "other_size", "other_shingles")
-    both = pairs.join(others, "other")
+    own = sets.select("doc_id", "size", "shingles")
+    others = own.toDF("other", "other_size", "other_shingles")
+    both = salted_join(salted_join(pairs, own, ["doc_id"], pairs), others, ["other"], pairs)
     shared = F.size(F.array_intersect("shingles", "other_shingles")).cast("long")
     is_similar = (100 + percent) * shared >= percent * (F.col("size") + F.col("other_size"))
     return both.where(is_similar).select("doc_id", "other")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termheft.llm.narrow_tables import store_narrow
-from termheft.operators.joins import tiled_join
+from termheft.operators.joins import lookup, tiled_join
 
 
 def prefixes(sets: DataFrame, percent: int) -> DataFrame:
@@ -21,7 +21,8 @@ def prefixes(sets: DataFrame, percent: int) -> DataFrame:
     postings = sets.select("doc_id", "size", "serial", F.explode("shingles").alias("shingle"))
     common = store_narrow(postings.groupBy("shingle").count().where("count > 1"), "common-shingles")
     from_last = Window.partitionBy("serial").orderBy(F.desc("count"), F.desc("shingle"))
-    ranked = postings.join(common, "shingle").withColumn("rest", F.row_number().over(from_last))
+    counted = lookup(postings, common, ["shingle"], uses="count")
+    ranked = counted.withColumn("rest", F.row_number().over(from_last))
     rest = F.col("rest").cast("long")
     reach = F.floor(rest * (100 + percent) / percent) - F.col("size")
     early = ranked.where(100 * rest >= percent * F.col("size"))
@@ -36,8 +37,9 @@ def hub_pairs(postings: DataFrame) -> DataFrame:
     """
     room = (F.col("reach") / F.col("size")).alias("room")
     roomiest = F.max(F.struct(room, "doc_id", "size", "reach"))
-    hubs = postings.groupBy("shingle").agg(roomiest.alias("hub"))
-    met = postings.join(store_narrow(hubs.where("hub.room >= 1"), "hubs"), "shingle")
+    hubs = postings.groupBy("shingle").agg(roomiest.alias("hub"), F.count("*").alias("n_postings"))
+    hubs = store_narrow(hubs.where("hub.room >= 1 and n_postings > 1"), "hubs")
+    met = lookup(postings, hubs, ["shingle"], uses="n_postings")
     met = met.where(_within_reach("", "hub.") & (F.col("doc_id") != F.col("hub.doc_id")))
     return met.groupBy("doc_id").agg(F.max("hub")["doc_id"].alias("other"))
 
@@ -50,12 +52,16 @@ def pairs_across(postings: DataFrame) -> DataFrame:
     costs nothing but a comparison with those outside it.
     """
     can_lead = F.col("reach") >= F.col("size")
-    parties = postings.groupBy("shingle", "component").agg(F.count_if(can_lead).alias("n_leading"))
+    parties = postings.groupBy("shingle", "component").agg(
+        F.count_if(can_lead).alias("n_leading"), F.count("*").alias("n_postings")
+    )
     largest = F.max(F.struct("n_leading", "component")).alias("largest")
-    contested = parties.groupBy("shingle").agg(largest, F.count("*").alias("n_parties"))
+    contested = parties.groupBy("shingle").agg(
+        largest, F.count("*").alias("n_parties"), F.sum("n_postings").alias("n_postings")
+    )
     contested = contested.where("n_parties > 1 and largest.n_leading > 0")
     is_settled = (F.col("component") == F.col("largest.component")).alias("is_settled")
-    rows = postings.join(store_narrow(contested, "contested"), "shingle")
+    rows = lookup(postings, store_narrow(contested, "contested"), ["shingle"], uses="n_postings")
     rows = store_narrow(rows.select(*postings.columns, is_settled), "contenders")
 
     def side(rows: DataFrame, name: str, meets_settled: Column) -> DataFrame:

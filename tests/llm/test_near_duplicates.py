@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from termheft.llm import near_duplicates
 from termheft.llm.components import smallest_reachable
@@ -9,7 +10,7 @@ from termheft.llm.near_duplicates import find_duplicates
 from termheft.sources.tables import literal_table
 from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, prose, texts, with_clashes, words
-from tests.support import rows
+from tests.support import rows, settings
 
 
 def variants(seed: int, n_words: int, n_edits: int, count: int) -> list[str]:
@@ -70,6 +71,16 @@ def test_large_groups_and_shared_passages_cost_few_confirmations(spark, confirma
     assert sum(confirmations) < 4 * len(corpus)
 
 
+def test_the_comparisons_with_one_original_are_spread_without_adaptive_execution(spark):
+    ids = spark.range(3000, numPartitions=16)
+    sets = ids.selectExpr("id AS doc_id", "10L AS size", "sequence(-9L, -1L) || array(id) shingles")
+    pairs = ids.selectExpr("id AS doc_id", "0L AS other")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        links = near_duplicates._confirm(pairs, sets, 80)
+        loads = [n for _, n in rows(links.groupBy(F.spark_partition_id()).count())]
+    assert sum(loads) == 3000 and max(loads) < 1500
+
+
 def test_null_and_repeated_ids_and_clashing_columns(spark):
     first, second = prose(1, 30), prose(2, 30)
     docs = [(None, first), (3, first), (3, first), (5, first), (5, second), (4, second), (6, None)]
