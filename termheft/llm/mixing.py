@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from termheft.llm.columns import quoted
 from termheft.llm.prefix_scan import sums_before
-from termheft.operators.joins import lookup
+from termheft.operators.joins import lookup, salted_join
 from termheft.sources.scratch import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -56,10 +56,16 @@ class Mix:
         )
 
     def documents(self) -> DataFrame:
-        """The input rows, unchanged, in the order of the mix and as often as it takes them."""
+        """The input rows, unchanged, in the order of the mix and as often as it takes them.
+
+        A row has one turn per epoch at most, so only a repeated row can be a hot key of the join.
+        """
         rows = self.docs.select(_identity(self.docs), F.struct("*").alias("row"))
         turns = self.schedule.select("identity", "words_before")
-        mixed = rows.dropDuplicates(["identity"]).join(turns, "identity")
+        if self.sizes.groupBy("identity").count().where("count > 1").isEmpty():
+            mixed = turns.join(rows.hint("merge"), "identity")
+        else:
+            mixed = salted_join(turns, rows.dropDuplicates(["identity"]), ["identity"], self.sizes)
         return mixed.orderBy("words_before").select("row.*")
 
 

@@ -69,6 +69,20 @@ def test_every_stretch_of_the_mix_has_the_proportions(spark):
     assert sorted(first_epoch) == list(range(0, 300, 3)) != first_epoch
 
 
+def test_a_row_that_fills_a_third_of_the_table_is_salted_and_drawn_in_full(spark, monkeypatch):
+    docs = [(0, "the same row", "a")] * 100 + [(i, "another row", "b") for i in range(1, 201)]
+    table = sourced(spark, docs)
+    # Local tables would bring Arrow or an RDD onto a path that is meant to need neither.
+    monkeypatch.setattr(spark, "createDataFrame", None)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        mix = mix_sources(table, cycling_weights([5, 2]))
+        mixed = mix.documents()
+        assert "key_salt" in physical_plan(mixed)
+        planned = mix.report().where("copies > 0").groupBy("doc_id").sum("copies")
+        assert rows(mixed.groupBy("doc_id").count()) == rows(planned)
+    assert mixed.dtypes == table.dtypes
+
+
 @pytest.mark.parametrize("docs", [[], [(1, None, None), (2, " ", "a")]])
 def test_nothing_is_drawn_without_words(spark, docs):
     mix = mix_sources(sourced(spark, docs), cycling_weights([1]))
