@@ -10,7 +10,7 @@ from termheft.functions.text import STOPWORDS, Tokenizer
 from termheft.plans import exchange, stages
 from termheft.plans.outputs import FORMATS, Outputs, StageFailed, stage
 from termheft.plans.rescoring import score_corpus
-from termheft.plans.weigh import weigh_folder, weigh_table
+from termheft.plans.weigh import report_unread, weigh_folder, weigh_table
 from termheft.session import build_session
 from termheft.sources.relations import DEFAULT_TOP_N
 from termheft.sources.text_files import read_corpus, read_file_sizes
@@ -76,7 +76,9 @@ def run(spark: SparkSession, job: str, **arguments) -> Outputs:
     if job == "count":
         with stage("input"):
             docs, sizes = read_corpus(spark, source), read_file_sizes(spark, source)
-        return stages.count_stage(docs, sizes=sizes, **arguments)
+        outputs = stages.count_stage(docs, sizes=sizes, **arguments)
+        report_unread(source, outputs)
+        return outputs
 
     arguments.update(output_format=arguments.pop("format"), on_stage=_announce)
     if job == "weigh-folder":

@@ -8,6 +8,7 @@ from termheft.operators.counting import count_lines
 from termheft.operators.weighting import apply_weights, with_tf
 from termheft.plans.outputs import Outputs, stage
 from termheft.plans.stages import quarantine_unreadable
+from termheft.plans.weigh import report_unread
 from termheft.sources import tsv
 from termheft.sources.filesystem import SharedPath
 from termheft.sources.relations import IDF, RESCORED
@@ -28,7 +29,8 @@ def score_corpus(
     `corpus` is a folder or pattern of text files, or a table of `(doc_id, text)` lines. `weights`
     is the earlier run's `step3_idf`, as text or as a typed table, and is only read. A term without
     a weight gives no row but counts in its document's total. An unreadable weight fails the job,
-    or with `lenient` goes to `quarantine/score/idf`.
+    or with `lenient` goes to `quarantine/score/idf`. Files that were passed over are listed in
+    `step1/unread_files`.
     """
     outputs = Outputs(spark, output_base, format="parquet")
     with scratch_block(spark):
@@ -41,6 +43,8 @@ def score_corpus(
         with stage(RESCORED.name):
             cells = count_lines(lines, tokenizer, sizes, read_once=True)
             outputs.write(RESCORED, apply_weights(with_tf(cells), idf))
+    if isinstance(corpus, str):
+        report_unread(corpus, outputs)
     return outputs
 
 

@@ -141,6 +141,17 @@ def test_scoring_needs_sound_weights(spark, corpus, tmp_path, base, weights):
         score_corpus(spark, corpus, weights and str(tmp_path / weights), str(base))
 
 
+@pytest.mark.parametrize("job", ["count", "score"])
+def test_single_jobs_report_the_files_that_they_passed_over(spark, tmp_path, base, job):
+    # The archive is made up to be no archive.
+    write_files(tmp_path, {"in/d": "cat", "in/z.bz2": "plain text", "idf/part-0": "cat\t2"})
+    if job == "count":
+        assert cli.main([job, str(tmp_path / "in"), str(base)]) == 0
+    else:
+        score_corpus(spark, str(tmp_path / "in"), str(tmp_path / "idf"), str(base))
+    assert rows(spark.read.parquet(str(base / "step1" / "unread_files"))) == [("z.bz2", "no_lines")]
+
+
 def test_an_export_is_flat_text_and_leaves_its_run_alone(spark, tmp_path, base):
     run = tmp_path / "run"
     weigh_table(documents(spark, ("d", "cat"), ("tab\tname", "dog")), str(run))
