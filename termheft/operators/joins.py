@@ -19,6 +19,7 @@ def lookup(
     keys: Sequence[str],
     how: str = "inner",
     uses: str | None = None,
+    spread_by: str | None = None,
 ) -> DataFrame:
     """Join many `facts` to a smaller `table`; `how` is inner, left, left_semi or left_anti.
 
@@ -32,9 +33,9 @@ def lookup(
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), keys, how)
     if uses:
-        return salted_join(facts, table, keys, table, how, uses)
+        return salted_join(facts, table, keys, table, how, uses, spread_by)
     facts = stored(facts, "facts")
-    return salted_join(facts, table, keys, facts, how)
+    return salted_join(facts, table, keys, facts, how, spread_by=spread_by)
 
 
 def salted_join(
@@ -44,11 +45,13 @@ def salted_join(
     load: DataFrame,
     how: str = "inner",
     uses: str | None = None,
+    spread_by: str | None = None,
 ) -> DataFrame:
     """Shuffle and join both sides, with the facts of each hot key spread over several tasks.
 
     Which keys are hot is read from `load`, so that neither side needs a second pass. It has the
-    `keys` once per fact, or else their number of facts in the column `uses`.
+    `keys` once per fact, or else their number of facts in the column `uses`. The facts of a hot key
+    are dealt out by their partition, and within it by the column `spread_by` if that is given.
     """
     key_hash = F.xxhash64(*(F.col(key).cast("string") for key in keys))
     hot = F.broadcast(hot_keys(load.select(key_hash, uses or F.lit(1)).toDF("key_hash", "uses")))
@@ -58,7 +61,8 @@ def salted_join(
         return marked.withColumn("key_salt", salt).drop("key_hash", "key_salts")
 
     # A row is in the same partition when its task is retried, and so gets the same salt.
-    facts = salted(facts, F.spark_partition_id() % F.col("key_salts"))
+    lot = F.spark_partition_id() + (F.hash(spread_by).cast("long") if spread_by else 0)
+    facts = salted(facts, F.pmod(lot, "key_salts"))
     table = salted(table, F.explode(F.sequence(F.lit(0), F.col("key_salts") - 1)))
     return facts.join(table.hint("merge"), [*keys, "key_salt"], how).drop("key_salt")
 

@@ -88,6 +88,16 @@ def test_the_number_of_hot_keys_is_bounded_by_that_of_the_tasks(spark):
     assert 0 < hot_keys(zipf).count() < SALTS_PER_TASK * shuffle_partitions(spark)
 
 
+def test_a_hot_key_within_one_partition_is_spread_by_another_column(spark, small_budget, table):
+    facts = spark.range(3000, numPartitions=1).select(facts_key(), "id")
+    fixed = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
+    with settings(spark, fixed):
+        joined = lookup(facts, table, ["key"], "left", spread_by="id")
+        loads = rows(joined.groupBy("key", F.spark_partition_id()).count(), "count")
+        assert_same(joined, facts.join(table, "key", "left"))
+    assert max(loads) < (400,)
+
+
 def test_a_key_has_no_more_salts_than_uses(spark):
     load = spark.sql("VALUES (10L, 1), (20L, 3) AS load(key_hash, uses)")
     assert rows(hot_keys(load)) == [(20, 3)]
