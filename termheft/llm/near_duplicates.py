@@ -74,13 +74,16 @@ def find_duplicates(
 
     strongest = F.min(F.struct(-F.col("strength"), "other"))["other"].alias("other")
     likely = candidates.groupBy("doc_id").agg(strongest).union(prefix_filter.hub_pairs(postings))
-    links = _confirm(store_narrow(likely.distinct(), "likely-pairs"), sets, forest.percent)
+    likely = store_narrow(likely.distinct(), "likely-pairs")
+    # A document has two likely pairs at most, so only their other ends can be hot.
+    links = _confirm(likely, likely.join(sets, "doc_id"), sets, forest.percent)
     groups = smallest_reachable(store_narrow(links.union(copies), "links"))
 
     rest = _open_pairs(candidates, postings, groups)
     if not rest.isEmpty():
         sets = materialize(_only(sets, _ends(rest)), "sets")
-        links = _confirm(rest, sets, forest.percent)
+        loaded = lookup(rest, sets, ["doc_id"], spread_by="other")
+        links = _confirm(rest, loaded, sets, forest.percent)
         groups = smallest_reachable(groups.union(store_narrow(links, "links")))
     return Duplicates(docs, sketches, groups)
 
@@ -95,7 +98,7 @@ def _set_copies_aside(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     distinct = store_narrow(distinct, "distinct-sets")
     originals = distinct.where("n_copies > 1").selectExpr("digest", "n_copies", "doc_id as other")
-    copies = lookup(linkable.select("doc_id", "digest"), originals, ["digest"], uses="n_copies")
+    copies = lookup(linkable, originals, ["digest"], uses="n_copies", spread_by="doc_id")
     return distinct, copies.where("doc_id != other").select("doc_id", "other")
 
 
@@ -135,14 +138,14 @@ def _full_sets(texts: DataFrame, ids: DataFrame, shingle_words: int) -> DataFram
     return sets
 
 
-def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _confirm(pairs: DataFrame, loaded: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of the stored pairs whose full sets reach the similarity.
 
-    The narrow pairs tell which documents are in very many of them, and those are salted.
+    `loaded` has the same pairs with the set of their `doc_id`. The narrow ones tell which `other`
+    is popular, so that it is salted before the heavy rows travel.
     """
-    own = sets.select("doc_id", "size", "shingles")
-    others = own.toDF("other", "other_size", "other_shingles")
-    both = salted_join(salted_join(pairs, own, ["doc_id"], pairs), others, ["other"], pairs)
+    others = sets.select("doc_id", "size", "shingles").toDF("other", "other_size", "other_shingles")
+    both = salted_join(loaded, others, ["other"], pairs, spread_by="doc_id")
     shared = F.size(F.array_intersect("shingles", "other_shingles")).cast("long")
     is_similar = (100 + percent) * shared >= percent * (F.col("size") + F.col("other_size"))
     return both.where(is_similar).select("doc_id", "other")

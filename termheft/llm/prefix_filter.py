@@ -21,7 +21,7 @@ def prefixes(sets: DataFrame, percent: int) -> DataFrame:
     postings = sets.select("doc_id", "size", "serial", F.explode("shingles").alias("shingle"))
     common = store_narrow(postings.groupBy("shingle").count().where("count > 1"), "common-shingles")
     from_last = Window.partitionBy("serial").orderBy(F.desc("count"), F.desc("shingle"))
-    counted = lookup(postings, common, ["shingle"], uses="count")
+    counted = lookup(postings, common, ["shingle"], uses="count", spread_by="doc_id")
     ranked = counted.withColumn("rest", F.row_number().over(from_last))
     rest = F.col("rest").cast("long")
     reach = F.floor(rest * (100 + percent) / percent) - F.col("size")
@@ -39,7 +39,7 @@ def hub_pairs(postings: DataFrame) -> DataFrame:
     roomiest = F.max(F.struct(room, "doc_id", "size", "reach"))
     hubs = postings.groupBy("shingle").agg(roomiest.alias("hub"), F.count("*").alias("n_postings"))
     hubs = store_narrow(hubs.where("hub.room >= 1 and n_postings > 1"), "hubs")
-    met = lookup(postings, hubs, ["shingle"], uses="n_postings")
+    met = lookup(postings, hubs, ["shingle"], uses="n_postings", spread_by="doc_id")
     met = met.where(_within_reach("", "hub.") & (F.col("doc_id") != F.col("hub.doc_id")))
     return met.groupBy("doc_id").agg(F.max("hub")["doc_id"].alias("other"))
 
@@ -61,7 +61,8 @@ def pairs_across(postings: DataFrame) -> DataFrame:
     )
     contested = contested.where("n_parties > 1 and largest.n_leading > 0")
     is_settled = (F.col("component") == F.col("largest.component")).alias("is_settled")
-    rows = lookup(postings, store_narrow(contested, "contested"), ["shingle"], uses="n_postings")
+    contested = store_narrow(contested, "contested")
+    rows = lookup(postings, contested, ["shingle"], uses="n_postings", spread_by="doc_id")
     rows = store_narrow(rows.select(*postings.columns, is_settled), "contenders")
 
     def side(rows: DataFrame, name: str, meets_settled: Column) -> DataFrame:

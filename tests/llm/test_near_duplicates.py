@@ -76,7 +76,7 @@ def test_the_comparisons_with_one_original_are_spread_without_adaptive_execution
     sets = ids.selectExpr("id AS doc_id", "10L AS size", "sequence(-9L, -1L) || array(id) shingles")
     pairs = ids.selectExpr("id AS doc_id", "0L AS other")
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        links = near_duplicates._confirm(pairs, sets, 80)
+        links = near_duplicates._confirm(pairs, pairs.join(sets, "doc_id"), sets, 80)
         loads = [n for _, n in rows(links.groupBy(F.spark_partition_id()).count())]
     assert sum(loads) == 3000 and max(loads) < 1500
 
