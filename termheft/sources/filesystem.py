@@ -7,7 +7,8 @@ class SharedPath:
     """A path or pattern on HDFS, an object store or the local disk."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._path = self._hadoop.Path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def qualified(self) -> str:
@@ -28,6 +29,12 @@ class SharedPath:
     def has_matches(self) -> bool:
         return bool(self._files.globStatus(self._path))
 
+    def covers(self, names: str) -> bool:
+        """Whether something of such a name matches the path, or lies directly in a match."""
+        inside = self._hadoop.Path(self._path, names)
+        named = self._hadoop.GlobFilter(names)
+        return bool(self._files.globStatus(inside) or self._files.globStatus(self._path, named))
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
