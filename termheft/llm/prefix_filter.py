@@ -10,7 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termheft.llm.narrow_tables import store_narrow
-from termheft.operators.joins import lookup, tiled_join
+from termheft.operators.joins import SALTS_PER_TASK, TILE_ROWS, lookup, tiled_join
+from termheft.sizing import shuffle_partitions
+
+MIN_TILE_ROWS = 32
 
 
 def prefixes(sets: DataFrame, percent: int) -> DataFrame:
@@ -73,11 +76,20 @@ def pairs_across(postings: DataFrame) -> DataFrame:
     partners = side(rows, "other_", F.lit(False)).union(
         side(rows.where(~F.col("is_settled")), "other_", F.lit(True))
     )
-    met = tiled_join(leading, partners, "place")
+    met = tiled_join(leading, partners, "place", _tile_rows(rows))
     met = met.where(_within_reach("", "other_") & (F.col("component") != F.col("other_component")))
     ends = "doc_id", "other_doc_id"
     return met.select(F.greatest(*ends).alias("doc_id"), F.least(*ends).alias("other"))
 
 
+def _tile_rows(postings: DataFrame) -> int:
+    """A strip is a fraction of one task's postings, so that no shingle outweighs a task.
+
+    The floor keeps the copies of a posting few beside the comparisons that it takes part in.
+    """
+    n_slots = SALTS_PER_TASK * shuffle_partitions(postings.sparkSession)
+    return min(max(postings.count() // n_slots, MIN_TILE_ROWS), TILE_ROWS)
+
+
 def _within_reach(one: str, other: str) -> Column:
     return F.expr(f"{one}size <= {other}reach and {other}size <= {one}reach")

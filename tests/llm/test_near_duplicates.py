@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from termheft.llm import near_duplicates
+from termheft.llm import near_duplicates, prefix_filter
 from termheft.llm.components import smallest_reachable
 from termheft.llm.lsh_forest import Forest
 from termheft.llm.near_duplicates import find_duplicates
@@ -81,6 +81,16 @@ def test_the_comparisons_with_one_original_are_spread_without_adaptive_execution
     assert sum(loads) == 3000 and max(loads) < 1500
 
 
+def test_the_pairs_of_an_outsider_with_a_large_group_are_spread(spark):
+    postings = spark.range(1200).selectExpr(
+        "7L AS shingle", "id AS doc_id", "10L AS size", "12L AS reach", "least(id, 1) AS component"
+    )
+    pairs = prefix_filter.pairs_across(postings)
+    assert set(rows(pairs)) == {(member, 0) for member in range(1, 1200)}
+    loads = [n for _, n in rows(pairs.groupBy(F.spark_partition_id()).count())]
+    assert max(loads) < sum(loads) / 3
+
+
 def test_null_and_repeated_ids_and_clashing_columns(spark):
     first, second = prose(1, 30), prose(2, 30)
     docs = [(None, first), (3, first), (3, first), (5, first), (5, second), (4, second), (6, None)]
