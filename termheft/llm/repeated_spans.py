@@ -4,7 +4,8 @@ One suffix array over a whole corpus cannot be spread over a cluster. But all oc
 window lie in fragments with the same anchor (see `minimizers`), so the fragments can be dealt by
 anchor into collections of bounded size, and each collection indexed on its own:
 
-1. The documents are dealt into groups, and each group announces the anchors that it has.
+1. The rows are dealt into groups by their place in the table, so that even a much repeated row is
+   spread. Each group announces the anchors that it has.
 2. An anchor that occurs once cannot be part of a repeat. The others are reported back.
 3. The groups send the fragments with those anchors to their collections.
 4. Each collection sorts its suffixes column by column (see `collection_bwt`). Suffixes with a long
@@ -44,7 +45,7 @@ from termheft.llm.minimizers import FRAGMENT, Cutter
 from termheft.llm.parcels import PARCELS, post, unpack
 from termheft.sizing import core_count
 from termheft.sources.filesystem import SharedPath
-from termheft.sources.scratch import scratch_path
+from termheft.sources.scratch import scratch_path, stored
 
 MIN_BYTES = 50
 GROUP_BYTES = 1 << 22
@@ -80,6 +81,8 @@ def remove_repeats(
     ship_library(spark)
     folder = SharedPath(spark, scratch_path(spark, "suffixes"))
     folder.make_folder()
+    # In a stored table a row has the same place at every reading, and so also in a retried task.
+    docs = stored(docs.select(F.col("doc_id").cast("long"), "text"), "texts")
     n_bytes, n_rows = docs.agg(F.sum(F.octet_length("text")), F.count("*")).first()
     n_groups = max(((n_bytes or 0) + n_rows * ROW_BYTES) // group_bytes + 1, 2 * core_count(spark))
     steps = _Steps(Cutter(min_bytes), n_groups, hot_anchor, folder.qualified())
@@ -89,9 +92,9 @@ def remove_repeats(
         return rows.repartitionById(n_tasks, "target").groupBy("target")
 
     def groups() -> GroupedData:
-        target = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_groups)).cast("int").alias("target")
-        text = whole_text().alias("text")
-        return by_target(docs.select(target, F.col("doc_id").cast("long"), text))
+        lot = F.xxhash64(F.monotonically_increasing_id())
+        target = F.pmod(lot, F.lit(n_groups)).cast("int").alias("target")
+        return by_target(docs.select(target, "doc_id", whole_text().alias("text")))
 
     sightings = groups().applyInArrow(lambda key, rows: steps.announce(key, rows), PARCELS)
     replies = by_target(sightings).applyInArrow(lambda key, rows: steps.reply(key, rows), PARCELS)

@@ -7,6 +7,7 @@ import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from termheft.llm.collection_bwt import NO_SUFFIX, sorted_suffixes
 from termheft.llm.minimizers import Cutter
@@ -15,6 +16,7 @@ from termheft.llm.repeated_spans import _Steps, remove_repeats
 from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, prose, texts, with_clashes
 from tests.support import physical_plan, rows
+from tests.support import settings as spark_settings
 
 
 @settings(deadline=None)
@@ -76,6 +78,21 @@ def test_null_and_repeated_ids_and_clashing_columns(spark):
     assert remove_repeats(texts(spark, [])).isEmpty()
 
 
+def test_a_much_repeated_row_is_spread_over_the_tasks(spark):
+    text = prose(1, 30)[:80]
+    found = remove_repeats(texts(spark, [(1, text), *[(2, text + "!")] * 2000]))
+    assert rows(found, "doc_id", "kept") == [(1, text.encode()), *[(2, b"!")] * 2000]
+    loads = [n for _, n in rows(found.groupBy(F.spark_partition_id()).count())]
+    assert max(loads) < sum(loads) / 3
+
+
+def test_shuffled_rows_stay_in_their_groups_without_exchange_reuse(spark):
+    docs = list(enumerate(patchwork(200)))
+    shuffled = texts(spark, docs).repartition(5, "doc_id").repartition(3, "text")
+    with spark_settings(spark, {"spark.sql.exchange.reuse": "false"}):
+        assert rows(remove_repeats(shuffled)) == brute_force.without_repeats(docs, 50)
+
+
 def test_the_text_is_shuffled_once(spark, data_root):
     found = remove_repeats(spark.read.parquet(f"{data_root}/sf0.001/documents.parquet"))
     found.collect()
