@@ -86,8 +86,9 @@ def write_token_files(
     """Write `(doc_id, packed_ids)` rows to a new shared `folder`, in ascending order of `doc_id`.
 
     The input is computed once. Every row is a document: null ids come last, and rows with equal ids
-    are ordered by their packed bytes. Null `packed_ids` are empty, other columns are ignored, and
-    an empty table gives a folder without shards. A shard has whole documents and about `shard_ids`.
+    are ordered by their first 32 packed bytes and then by a hash of all of them. Null `packed_ids`
+    are empty, other columns are ignored, and an empty table gives a folder without shards. A shard
+    has whole documents and about `shard_ids`.
     """
     spark = tokens.sparkSession
     target = SharedPath(spark, folder)
@@ -113,8 +114,10 @@ def write_token_files(
                 entry = name, docs.num_rows, int(shard.lengths.sum()), zlib.crc32(content)
                 yield pa.record_batch(list(zip(entry)), ["shard", "n_docs", "n_tokens", "crc32"])
 
-        order = [F.asc_nulls_last("doc_id"), "packed_ids"]
-        in_order = stored.repartitionByRange(order[0], F.substring("packed_ids", 1, 32))
+        ties = F.substring("packed_ids", 1, 32), F.xxhash64("packed_ids")
+        order = [F.asc_nulls_last("doc_id"), *ties]
+        # The place in the stored table lets a range end within a run of repeated rows.
+        in_order = stored.repartitionByRange(*order, F.monotonically_increasing_id())
         shards = in_order.sortWithinPartitions(*order).mapInArrow(
             write, "shard string, n_docs long, n_tokens long, crc32 long"
         )

@@ -13,6 +13,7 @@ from termheft.llm.token_ids import IdPacker, tokenizer_file
 from termheft.sources.tables import literal_table
 from tests.llm.support import ODD_TEXTS, none_last, prose, texts, with_clashes
 from tests.support import rows
+from tests.support import settings as spark_settings
 
 
 def packed_table(spark, docs, dtype="<u2"):
@@ -85,6 +86,17 @@ def test_files_give_back_odd_rows_in_order_of_id(spark, tmp_path, size, dtype):
     assert shards[1].ids(code, 37, 90).tolist() == [x for _, ids in docs[1:] for x in ids][37:90]
 
 
+def test_a_much_repeated_row_is_written_by_several_tasks(spark, tmp_path):
+    docs = [(1, [4]), *[(2, [5, 6])] * 2000, (3, [7])]
+    with spark_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        write_token_files(packed_table(spark, docs), str(tmp_path / "ids"), 10)
+    starts = accumulate((len(ids) for _, ids in docs), initial=0)
+    expected = [(id_, start, len(ids), ids) for (id_, ids), start in zip(docs, starts)]
+    assert rows(read_token_files(spark, str(tmp_path / "ids"))) == expected
+    shards = [Shard.from_bytes(path.read_bytes()) for path in (tmp_path / "ids").glob("*.huff")]
+    assert max(len(shard.doc_ids) for shard in shards) < len(docs) / 3
+
+
 def test_an_empty_table_gives_an_empty_folder_that_is_not_written_over(spark, tmp_path):
     write_token_files(packed_table(spark, []), str(tmp_path / "ids"), 10)
     assert read_token_files(spark, str(tmp_path / "ids")).isEmpty()
