@@ -89,7 +89,7 @@ def fixed_secrets(text: str | None) -> list[tuple]:
         ("hex", re.compile("[0-9a-f]+"), 0, 24),
     ]
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in rules
         for match in pattern.finditer(text or "")
         if len(match[group]) >= least
