@@ -2,9 +2,10 @@
 
 The fit is collapsed variational inference (Asuncion and others, "On smoothing and inference for
 topic models", 2009), spread out as in Newman and others, "Distributed algorithms for topic models",
-2009. The matrix is stored in blocks of documents, and the model is a table with each term's
-expected count per topic. In a pass, every block receives the rows of its own terms and refines its
-share of them in a few sweeps, and the shares are added up. Only one total per topic is collected.
+2009. The matrix is cut into parts of a few thousand documents, and the model has each term's
+expected count per topic. In a pass, every part refines its share of its own terms' counts in a few
+sweeps, and the shares are added up. The parts lie in blocks that stay on the executors. A block
+receives and returns each of its terms once per pass, for all its parts.
 
 Nothing is cut from the vocabulary. Instead, a fixed background topic explains the terms that are
 common everywhere, and a count f weighs 1 + ln f, so that bursts do not make topics of their own.
@@ -14,11 +15,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from termheft.models.block_matrix import BLOCK_SCALE, BlockMatrix, as_columns, as_lists, to_shards
 from termheft.models.sparse import per_column
+from termheft.operators.blocks import PARCELS, block_count, positions
 from termheft.operators.matrix import TermMatrix
 from termheft.operators.ranking import top_k
 from termheft.session import side_by_side
@@ -29,6 +32,7 @@ from termheft.sources.tables import publish_table
 SMOOTHING = 0.1
 BACKGROUND_ODDS = 1.0
 BLOCK_CELLS = 1 << 18
+PASSES_PER_CHECKPOINT = 6
 
 
 @dataclass(frozen=True)
@@ -67,53 +71,70 @@ def discover_topics(
 ) -> TopicMixtures:
     """Fit topics, and give every document that has a term its mix of them.
 
-    A block holds about `block_cells` cells. A document too large for that is fitted in pieces,
+    A part holds about `block_cells` cells. A document too large for that is fitted in pieces,
     whose expected counts are added up.
     """
     cells, n_blocks = _blocked_cells(matrix, block_cells)
-    routes = materialize(cells.select("block", "term").distinct(), "routes")
-    added_up = per_column("sum(counts[{}])", range(n_topics)).alias("counts")
-
-    def refined(model: DataFrame, by: str) -> DataFrame:
-        """The new expected counts of each term or each document."""
-        received = routes.join(model, "term").repartitionById(n_blocks, "block").groupBy("block")
-        blocks = cells.repartitionById(n_blocks, "block").groupBy("block").cogroup(received)
-        schema = cells.select(by, "weight", F.array("weight").alias("counts")).schema.toNullable()
-        shares = blocks.applyInArrow(_block_fit(*_totals(model, n_topics), sweeps, by), schema)
-        summed = shares.groupBy(by).agg(F.sum("weight").alias("weight"), added_up)
-        return materialize(summed, "topic-counts")
+    names = cells.groupBy("term").agg(F.sum("weight").alias("weight"))
+    names = materialize(names.withColumn("term_key", F.monotonically_increasing_id()), "terms")
+    n_terms, corpus_weight = names.agg(F.count("*"), F.sum("weight")).first()
+    blocked = BlockMatrix.of(cells, names, n_blocks)
+
+    def refined(sharded: DataFrame, by: str, schema: StructType | str) -> DataFrame:
+        """Each block's share of the new expected counts of its terms or its documents."""
+        fit = _block_fit(n_topics, n_terms, corpus_weight, sweeps, n_blocks, by)
+        return blocked.blocks.apply(fit, schema, blocked.distribute(sharded))
 
     noise = f"-ln((pmod(xxhash64(term, {seed:d}, {{}}), 1000) + 0.5) / 1000)"
-    model = cells.groupBy("term").agg(F.sum("weight").alias("weight"))
-    model = model.withColumn("counts", per_column(noise, range(n_topics)))
-    model = materialize(model.withColumn("counts", _scaled_to(F.col("weight"))), "topic-counts")
-    for _ in range(passes):
-        model = refined(model, "term")
-
-    totals, n_terms, _ = _totals(model, n_topics)
-    counts = model.select("term", F.posexplode("counts").alias("topic", "count"))
+    model = names.withColumn("counts", per_column(noise, range(n_topics)))
+    model = model.select("term_key", _scaled_to(F.col("weight")).alias("factor"))
+    with blocked.resident():
+        for done in range(0, passes, PASSES_PER_CHECKPOINT):
+            sharded = blocked.sharded(model, blocked.precision)
+            for _ in range(min(PASSES_PER_CHECKPOINT, passes - done)):
+                sharded = refined(sharded, "term", PARCELS)
+            factor = F.col("factor").cast(f"array<{blocked.precision}>")
+            model = materialize(blocked.add_up(sharded).select("term_key", factor), "topic-counts")
+        schema = cells.select("doc_id", F.array("weight").alias("counts")).schema
+        pieces = refined(blocked.sharded(model, blocked.precision), "doc", schema)
+        added_up = per_column("sum(counts[{}])", range(n_topics)).alias("counts")
+        mixes = materialize(pieces.groupBy("doc_id").agg(added_up), "topic-counts")
+
+    totals = model.agg(per_column("nvl(sum(factor[{}]), 0)", range(n_topics))).first()[0]
+    named = model.join(names, "term_key")
+    counts = named.select("term", F.posexplode("factor").alias("topic", "count"))
+    counts = counts.mapInArrow(_leading(terms_per_topic), counts.schema)
     size = F.lit(totals)[F.col("topic")] + n_terms * SMOOTHING
     terms = top_k(counts, terms_per_topic, ["topic"], [F.desc("count"), "term"]).select(
         "topic", "rank", "term", ((F.col("count") + SMOOTHING) / size).alias("probability")
     )
     shares = F.posexplode(_scaled_to(F.lit(1.0), SMOOTHING)).alias("topic", "share")
-    return TopicMixtures(terms, refined(model, "doc_id").select("doc_id", shares))
+    return TopicMixtures(terms, mixes.select("doc_id", shares))
 
 
 def _blocked_cells(matrix: TermMatrix, block_cells: int) -> tuple[DataFrame, int]:
-    """Stored `(block, doc_id, term, weight)` rows, and the number of blocks."""
-    n_blocks = max(matrix.cells.count() // block_cells + 1, task_count(matrix.cells))
+    """`(part, doc_id, term, weight, block)` rows, and the number of blocks."""
+    n_parts = max(matrix.cells.count() // block_cells + 1, task_count(matrix.cells))
+    n_blocks = min(n_parts, block_count(matrix.cells, BLOCK_SCALE))
     n_pieces = F.ceil(4 * F.col("total") / block_cells)
-    block = F.pmod(F.hash("doc_id") + F.pmod(F.xxhash64("term"), n_pieces), F.lit(n_blocks))
+    part = F.pmod(F.hash("doc_id") + F.pmod(F.xxhash64("term"), n_pieces), F.lit(n_parts))
     weight = (1 + F.log("f")).alias("weight")
-    cells = matrix.cells.select(block.cast("int").alias("block"), "doc_id", "term", weight)
-    return materialize(cells, "blocks"), n_blocks
+    cells = matrix.cells.select(part.cast("int").alias("part"), "doc_id", "term", weight)
+    return cells.withColumn("block", F.col("part") % n_blocks), n_blocks
+
+
+def _leading(k: int):
+    """Spares the ranking a sort of the whole model, by dropping what `k` rows of a batch beat."""
 
+    def thin_out(batches):
+        for batch in batches:
+            topics, counts = batch["topic"].to_numpy(), batch["count"].to_numpy()
+            least = np.zeros(topics.max(initial=0) + 1)
+            for topic in np.unique(topics):
+                least[topic] = np.sort(counts[topics == topic])[-max(k, 1) :][0]
+            yield batch.filter(counts >= least[topics])
 
-def _totals(model: DataFrame, n_topics: int) -> tuple[list[float], int, float]:
-    """The expected count of each topic, the number of terms, and the weight of the corpus."""
-    per_topic = per_column("nvl(sum(counts[{}]), 0)", range(n_topics))
-    return tuple(model.agg(per_topic, F.count("*"), F.sum("weight")).collect()[0])
+    return thin_out
 
 
 def _scaled_to(total: Column, prior: float = 0.0) -> Column:
@@ -121,22 +142,18 @@ def _scaled_to(total: Column, prior: float = 0.0) -> Column:
     return F.transform("counts", lambda count: (count + prior) * total / present)
 
 
-def _block_fit(totals: list[float], n_terms: int, corpus_weight: float, sweeps: int, by: str):
+def _block_fit(
+    n_topics: int, n_terms: int, corpus_weight: float, sweeps: int, n_blocks: int, by: str
+):
     """The work on one block. Its matrices have one row per topic."""
 
-    def fit(cells: pa.Table, model: pa.Table) -> pa.Table:
-        doc_ids = cells["doc_id"].combine_chunks().dictionary_encode()
-        doc, weight = doc_ids.indices.to_numpy(), cells["weight"].to_numpy()
-        term = pc.index_in(cells["term"], model["term"]).to_numpy()
-        term_weight = model["weight"].to_numpy()
-        counts = model["counts"].combine_chunks().flatten().to_numpy().reshape(-1, len(totals)).T
-
+    def fit_part(doc, term, weight, term_weight, counts, totals) -> np.ndarray:
         def sums(groups: np.ndarray) -> np.ndarray:
             return np.stack([np.bincount(groups, topic) for topic in assigned])
 
         background = BACKGROUND_ODDS * term_weight[term] / corpus_weight
-        other_blocks = counts * (1 - np.bincount(term, weight) / term_weight)
-        other_terms = np.array(totals) - counts.sum(axis=1) + n_terms * SMOOTHING
+        other_parts = counts * (1 - np.bincount(term, weight) / term_weight)
+        other_terms = totals - counts.sum(axis=1) + n_terms * SMOOTHING
         assigned = (counts / term_weight).take(term, axis=1) * weight
         for _ in range(sweeps):
             # A cell is judged by all other cells, or a rare term would only confirm its own topic.
@@ -145,11 +162,24 @@ def _block_fit(totals: list[float], n_terms: int, corpus_weight: float, sweeps:
             odds *= counts.take(term, axis=1) - assigned + SMOOTHING
             odds /= (other_terms + counts.sum(axis=1))[:, None]
             assigned = odds * (weight / (odds.sum(axis=0) + background))
-            counts = other_blocks + sums(term)
-
-        names, groups = (model["term"], term) if by == "term" else (doc_ids.dictionary, doc)
-        shares = pa.FixedSizeListArray.from_arrays(sums(groups).T.ravel(), len(totals))
-        columns = names, np.bincount(groups, weight), shares.cast(pa.list_(pa.float64()))
-        return pa.table(columns, [by, "weight", "counts"])
+            counts = other_parts + sums(term)
+        return sums(term if by == "term" else doc)
+
+    def fit(block: int, cells, docs, terms, factors, totals) -> list[pa.Array]:
+        model = as_columns(factors, n_topics)[:, positions(terms["term_key"], factors["term_key"])]
+        totals = as_columns(totals, n_topics).sum(axis=1)
+        parts, term_weight = cells["part"].to_numpy(), terms["weight"].to_numpy()
+        shares = np.zeros((n_topics, len(terms if by == "term" else docs)))
+        for number in np.unique(parts):
+            part = cells.filter(parts == number)
+            own_docs, doc = np.unique(part["doc"].to_numpy(), return_inverse=True)
+            own_terms, term = np.unique(part["term"].to_numpy(), return_inverse=True)
+            counts = model[:, own_terms].astype(np.float64, order="C")
+            shares[:, own_terms if by == "term" else own_docs] += fit_part(
+                doc, term, part["weight"].to_numpy(), term_weight[own_terms], counts, totals
+            )
+        if by == "term":
+            return to_shards(terms["term_key"].to_numpy(), shares.astype(model.dtype), n_blocks)
+        return [docs["doc_id"], as_lists(shares)]
 
     return fit
