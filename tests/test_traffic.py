@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from termheft import TermMatrix
 from termheft.models import mixtures
+from termheft.plans import filing
+from termheft.sources.tables import literal_table
 from tests.support import assert_same, documents, rows, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.termheft.blockRows": "8000"}
@@ -80,3 +82,11 @@ def test_topics_do_not_depend_on_how_parts_share_blocks(spark, matrix):
     with settings(spark, NO_BROADCAST):
         spread = shares()
     assert spread == pytest.approx(shares(), abs=1e-3)
+
+
+def test_the_classifier_shuffles_no_row_per_term_and_topic(spark, matrix, traffic, tmp_path):
+    labels = literal_table(spark, SUBJECTS.items(), "doc_id string, topic string")
+    with traffic() as moved:
+        predicted = rows(filing.classify(matrix, labels, str(tmp_path)), "doc_id", "predicted")
+    assert moved["rows"] < 4.5 * N_CELLS
+    assert dict(predicted) == SUBJECTS
