@@ -13,14 +13,29 @@ Copies of a document take part as one vector and are told apart again at the end
 in their rare terms and have the same counts from some band on. Where only k neighbours are wanted,
 a document is *outdone* from a band on if k + 1 others have the same counts there and reach further.
 It can then be a neighbour only by an earlier term, so two outdone documents need not meet.
+
+The vectors lie in blocks of documents that stay on the executors. A posting visits only the blocks
+in which it has a match, and a candidate's shorter document is lent to the block of the longer.
 """
 
 from dataclasses import dataclass
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from termheft.functions.scalars import comparable
+from termheft.operators import meetings
+from termheft.operators.blocks import (
+    PARCELS,
+    SLOT_BITS,
+    Blocks,
+    block_count,
+    pack,
+    routed,
+    with_block,
+)
 from termheft.operators.joins import lookup, tiled_join
 from termheft.operators.matrix import TermMatrix
 from termheft.operators.ranking import best, top_k
@@ -29,6 +44,8 @@ from termheft.sources.scratch import materialize
 BANDS_PER_DOUBLING = 2
 HORIZON_SHARE = 0.85
 FLOAT_SLACK = 1e-8
+BLOCK_PAIRS = 1 << 21
+BLOCK_LENT_CELLS = 1 << 23
 
 
 def similar_pairs(matrix: TermMatrix, threshold: float = 0.5) -> DataFrame:
@@ -71,50 +88,32 @@ class _VectorSpace:
 
     `docs` gives each document a numeric `key` and the `signature` of its vector. `groups` lists the
     signatures that several documents have, and the first of those, which is their `leader`.
-    `entries` holds each vector once, as `(key, n_terms, term, weight, reach)`, for the terms that
-    more than one document has. They also tell if the document `is_outdone` at the term, and its
-    `outdone_reach` at the first band where it is.
+    `blocks` holds the vectors. A document is outdone by `n_rivals` others, or never if it is None.
     """
 
     docs: DataFrame
     groups: DataFrame
-    entries: DataFrame
+    blocks: Blocks
+    n_rivals: int | None
 
     @classmethod
     def of(cls, matrix: TermMatrix, n_rivals: int | None = None) -> "_VectorSpace":
-        band = F.floor(F.log2("df") * BANDS_PER_DOUBLING).cast("int")
-        scores = matrix.scores.where(F.col("tfidf") > 0).withColumn("band", band)
-        tails = materialize(_tails(scores), "tails")
-        keyed = _profiles(tails).withColumn("key", F.monotonically_increasing_id())
-        docs = materialize(keyed, "profiles")
+        band = F.floor(F.log2("df") * BANDS_PER_DOUBLING).cast("int").alias("band")
+        terms = matrix.weights.where(F.col("idf") > 0).select("term", "df", "idf", band)
+        terms = materialize(terms.withColumn("term_key", F.monotonically_increasing_id()), "terms")
+        count = block_count(matrix.cells)
+        cells = with_block(matrix.cells.select("doc_id", "term", "f", "total").dropna(), count)
+        named = Blocks(pack(cells=cells, terms=routed(terms, cells, "term")), count)
+        blocks = Blocks(materialize(named.apply(meetings.encode, PARCELS), "vectors"), count)
+
+        docs = blocks.apply(meetings.profiles, _signed(cells, "key long, n_terms long"))
+        docs = docs.withColumn("signature", F.array("high", "low")).drop("high", "low")
+        docs = materialize(docs, "profiles")
         groups = docs.groupBy("signature").agg(
             F.min("doc_id").alias("leader"), F.count("*").alias("n_copies")
         )
         groups = materialize(groups.where(F.col("n_copies") > 1), "copies")
-
-        measures = docs.select("doc_id", "key", "n_terms", "energy", "onward")
-        if not groups.isEmpty():
-            leaders = _with_leaders(docs, groups).where(F.col("doc_id") == F.col("leader"))
-            measures = materialize(leaders.select(*measures.columns), "leaders")
-        if n_rivals:
-            measures = measures.join(_outdone_from(tails, n_rivals), "doc_id", "left")
-        else:
-            measures = measures.withColumn("outdone_from", F.lit(None).cast("int"))
-
-        def reach(band: str) -> Column:
-            return F.sqrt(F.col("onward")[F.col(band)] / F.col("energy"))
-
-        shared = lookup(scores.where(F.col("df") > 1), measures, ["doc_id"], uses="n_terms")
-        entries = shared.select(
-            "key",
-            "n_terms",
-            "term",
-            (F.col("tfidf") / F.sqrt("energy")).alias("weight"),
-            reach("band").alias("reach"),
-            F.coalesce(F.col("band") >= F.col("outdone_from"), F.lit(False)).alias("is_outdone"),
-            F.coalesce(reach("outdone_from"), F.lit(0.0)).alias("outdone_reach"),
-        )
-        return cls(docs, groups, materialize(entries, "entries"))
+        return cls(docs, groups, blocks, n_rivals)
 
     @property
     def members(self) -> DataFrame:
@@ -127,7 +126,6 @@ class _VectorSpace:
 
     def named(self, pairs: DataFrame) -> DataFrame:
         """Replace the keys in `(a, b, cosine)` by document ids."""
-        pairs = materialize(pairs, "pairs")
         for end in ("a", "b"):
             names = self.docs.select(F.col("key").alias(end), "doc_id")
             pairs = lookup(pairs, names, [end]).withColumn(end, F.col("doc_id")).drop("doc_id")
@@ -135,94 +133,65 @@ class _VectorSpace:
 
     def cosines(self, horizon: float, evidence: float) -> DataFrame:
         """`(a, b, cosine)` for the candidates. Each costs as many rows as its shorter document."""
-        candidates = materialize(self._candidates(horizon, evidence), "candidates")
-        shorter = self.entries.select(F.col("key").alias("a"), "term", "weight")
-        longer = self.entries.select(F.col("key").alias("b"), "term", F.col("weight").alias("by"))
-        return (
-            tiled_join(candidates, shorter, "a")
-            .join(longer, ["b", "term"])
-            .groupBy("a", "b")
-            .agg(F.sum(F.col("weight") * F.col("by")).alias("cosine"))
-        )
+        with self.blocks.resident():
+            candidates = materialize(self._candidates(horizon, evidence), "candidates")
+            n_waves = self._wave_count(candidates)
+            wave = F.pmod(F.hash("a"), F.lit(n_waves))
+            found = [self._verified(candidates.where(wave == number)) for number in range(n_waves)]
+        return reduce(DataFrame.union, found)
 
     def _candidates(self, horizon: float, evidence: float) -> DataFrame:
-        """Of two reaches whose product passes the horizon, the greater passes its square root.
+        """The keys of the pairs that gather enough where they meet, `a` being the shorter.
 
-        A term has two places to meet: outdone far sides wait at one that outdone near sides avoid.
-        A pair that may have missed a meeting so is a candidate whatever it has gathered.
+        A pair of outdone documents that may have missed a meeting is a candidate in any case.
         """
-
-        def postings(side: str, min_reach: float, apart: Column) -> DataFrame:
-            kept = self.entries.where(F.col("reach") >= min_reach).withColumn("apart", apart)
-            fields = ("key", "n_terms", "weight", "reach", "outdone_reach")
-            named = [F.col(name).alias(f"{side}_{name}") for name in fields]
-            return kept.select(F.xxhash64("term", "apart").alias("place"), *named)
-
-        def is_less(name: str) -> Column:
-            near, far = F.col(f"near_{name}"), F.col(f"far_{name}")
-            return (near < far) | ((near == far) & (F.col("near_key") < F.col("far_key")))
-
-        def product(name: str) -> Column:
-            return F.col(f"near_{name}") * F.col(f"far_{name}")
-
-        horizon = max(horizon - FLOAT_SLACK, 0)
-        visits = F.when(F.col("is_outdone"), F.lit([False])).otherwise(F.lit([False, True]))
-        far = postings("far", horizon**0.5, F.col("is_outdone"))
-        shorter = F.when(is_less("n_terms"), F.col("near_key")).otherwise(F.col("far_key"))
-        longer = F.when(is_less("n_terms"), F.col("far_key")).otherwise(F.col("near_key"))
-        is_enough = F.sum(product("weight")) >= evidence - FLOAT_SLACK
-        return (
-            tiled_join(far, postings("near", horizon, F.explode(visits)), "place")
-            .where(is_less("reach") & (product("reach") >= horizon))
-            .groupBy(shorter.alias("a"), longer.alias("b"))
-            .agg((is_enough | (F.max(product("outdone_reach")) >= horizon)).alias("is_candidate"))
-            .where("is_candidate")
-            .drop("is_candidate")
+        horizon, count = max(horizon - FLOAT_SLACK, 0), self.blocks.count
+        copies = _with_leaders(self.docs, self.groups).where(F.col("doc_id") != F.col("leader"))
+        marks = {"copies": copies.select(_home("key"), "key")}
+        if self.n_rivals:
+            schema = _signed(self.docs, "key long, band int, reach double")
+            tails = self.blocks.apply(partial(meetings.tails, horizon), schema)
+            marks["outdone"] = _outdone_from(materialize(tails, "tails"), self.n_rivals)
+        marks = materialize(pack(**marks), "marks")
+
+        postings = self.blocks.apply(partial(meetings.announce, horizon, count), PARCELS, marks)
+        visits = Blocks(postings, count).stream(partial(meetings.forward, horizon), PARCELS)
+        meet = partial(meetings.meet, horizon, evidence - FLOAT_SLACK)
+        return self.blocks.stream(meet, "a long, b long", visits.union(marks))
+
+    def _wave_count(self, candidates: DataFrame) -> int:
+        """In how many waves the candidates must be verified for each block's to fit in memory."""
+        loans = candidates.groupBy(_home("b"), F.col("a").alias("key")).count()
+        loads = (
+            loans.join(self.docs.select("key", "n_terms"), "key")
+            .groupBy("block")
+            .agg(F.greatest(F.sum("count") / BLOCK_PAIRS, F.sum("n_terms") / BLOCK_LENT_CELLS))
         )
+        return loads.toDF("block", "load").agg(F.ceil(F.max("load"))).first()[0] or 1
 
+    def _verified(self, candidates: DataFrame) -> DataFrame:
+        requests = candidates.select(_home("a"), "a", _home("b")).toDF("block", "key", "home")
+        lent = self.blocks.stream(meetings.lend, PARCELS, pack(requests=requests.distinct()))
+        sent = lent.union(pack(pairs=candidates.select(_home("b"), "a", "b")))
+        cosines = self.blocks.apply(meetings.verify, "a long, b long, cosine double", sent)
+        return materialize(cosines, "pairs")
 
-def _tails(scores: DataFrame) -> DataFrame:
-    """Per document and band, over the terms from that band on: their number, their squared length
-    `onward`, and 128-bit signatures of their frequencies and of their `counts`.
-    """
 
-    def signature(measure: str) -> Column:
-        return F.array(*(F.bit_xor(f"{measure}_{half}").over(onward) for half in ("high", "low")))
+def _home(key: str) -> Column:
+    return F.shiftright(key, SLOT_BITS).cast("int").alias("block")
 
-    bands = scores.groupBy("doc_id", "band").agg(
-        F.count("*").alias("n_terms"),
-        F.sum(F.col("tfidf") * F.col("tfidf")).alias("energy"),
-        *(F.bit_xor(F.xxhash64("term", x)).alias(f"{x}_high") for x in ("tf", "f")),
-        *(F.bit_xor(F.xxhash64(x, "term")).alias(f"{x}_low") for x in ("tf", "f")),
-    )
-    onward = Window.partitionBy("doc_id").orderBy(F.desc("band"))
-    return bands.select(
-        "doc_id",
-        "band",
-        F.sum("n_terms").over(onward).alias("n_terms"),
-        F.sum("energy").over(onward).alias("onward"),
-        F.sum("energy").over(Window.partitionBy("doc_id")).alias("energy"),
-        signature("tf").alias("signature"),
-        signature("f").alias("counts"),
-    )
 
-
-def _profiles(tails: DataFrame) -> DataFrame:
-    """Per document: its squared length, that from each band `onward`, and its signature."""
-    return tails.groupBy("doc_id").agg(
-        F.max("n_terms").alias("n_terms"),
-        F.max("onward").alias("energy"),
-        F.map_from_entries(F.collect_list(F.struct("band", "onward"))).alias("onward"),
-        F.min_by("signature", "band").alias("signature"),
-    )
+def _signed(docs: DataFrame, columns: str) -> StructType:
+    """The schema of a `doc_id`, some columns, and the halves of a 128-bit signature."""
+    others = StructType.fromDDL(f"{columns}, high long, low long")
+    return StructType([docs.schema["doc_id"], *others])
 
 
 def _outdone_from(tails: DataFrame, n_rivals: int) -> DataFrame:
-    """The first band from which `n_rivals` documents with the same counts reach further."""
-    reaches = tails.withColumn("reach", F.sqrt(F.col("onward") / F.col("energy")))
-    leading = best(reaches, n_rivals, ["counts"], "reach", "doc_id")
-    outdone = tails.join(leading, ["doc_id", "band"], "left_anti")
-    return outdone.groupBy("doc_id").agg(F.min("band").alias("outdone_from"))
+    """The first `band` from which `n_rivals` documents with the same counts reach further."""
+    leading = best(tails, n_rivals, ["high", "low"], "reach", "doc_id")
+    outdone = tails.join(leading, ["key", "band"], "left_anti")
+    return outdone.groupBy(_home("key"), "key").agg(F.min("band").alias("band"))
 
 
 def _with_leaders(docs: DataFrame, groups: DataFrame) -> DataFrame:

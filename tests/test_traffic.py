@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from termheft import TermMatrix
 from termheft.models import mixtures
+from termheft.operators import similarity
 from termheft.plans import filing
 from termheft.sources.tables import literal_table
+from tests.brute_force import Corpus
 from tests.support import assert_same, documents, rows, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.termheft.blockRows": "8000"}
@@ -90,3 +92,10 @@ def test_the_classifier_shuffles_no_row_per_term_and_topic(spark, matrix, traffi
         predicted = rows(filing.classify(matrix, labels, str(tmp_path)), "doc_id", "predicted")
     assert moved["rows"] < 4.5 * N_CELLS
     assert dict(predicted) == SUBJECTS
+
+
+def test_neighbors_are_found_without_a_row_per_meeting(matrix, traffic):
+    with traffic() as moved:
+        found = similarity.nearest_neighbors(matrix).toArrow()
+    assert moved["rows"] < 2 * N_CELLS
+    assert_same(found, Corpus(LINES).neighbors(5))
