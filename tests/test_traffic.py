@@ -99,3 +99,11 @@ def test_neighbors_are_found_without_a_row_per_meeting(matrix, traffic):
         found = similarity.nearest_neighbors(matrix).toArrow()
     assert moved["rows"] < 2 * N_CELLS
     assert_same(found, Corpus(LINES).neighbors(5))
+
+
+def test_profiles_go_to_the_documents(spark, matrix, traffic, tmp_path):
+    labels = literal_table(spark, SUBJECTS.items(), "doc_id string, topic string")
+    with traffic() as moved:
+        filed = rows(filing.file_by_profile(matrix, labels, str(tmp_path)), "doc_id", "topic")
+    assert moved["rows"] < 3 * N_CELLS
+    assert dict(filed) == SUBJECTS
