@@ -44,6 +44,21 @@ def cluster_documents(
     it, so no cluster runs empty.
     """
     vectors = UnitVectors.of(matrix)
+    with vectors.entries.resident():
+        fitted, centres = _settle(vectors, k, restless_share, max_passes)
+    weights = centres.join(vectors.terms, "term_key").select(
+        "term", F.posexplode("factor").alias("cluster", "weight")
+    )
+    return Clustering(
+        fitted.join(vectors.docs, "doc_key").select("doc_id", "cluster", "similarity"),
+        weights.where(F.col("weight") > 0).select("cluster", "term", "weight"),
+    )
+
+
+def _settle(
+    vectors: UnitVectors, k: int, restless_share: float, max_passes: int
+) -> tuple[DataFrame, DataFrame]:
+    """The documents with their last `cluster` and `similarity`, and the centres of those."""
     assigned = _first_assignment(vectors, k)
     for _ in range(max_passes):
         fitted, centres = _measure(vectors, assigned, k)
@@ -59,17 +74,10 @@ def cluster_documents(
             break
         moves = would_move & ~F.col("doc_key").isin([c.anchor for c in clusters])
         target = F.when(moves, _arg_max("cosines")).otherwise(F.col("cluster"))
-        assigned = fitted.select("doc_key", "n_entries", target.alias("cluster"))
+        assigned = fitted.select("doc_key", target.alias("cluster"))
     else:
-        warnings.warn(f"the clusters have not settled after {max_passes} passes", stacklevel=2)
-
-    weights = centres.join(vectors.terms, "term_key").select(
-        "term", F.posexplode("factor").alias("cluster", "weight")
-    )
-    return Clustering(
-        fitted.join(vectors.docs, "doc_key").select("doc_id", "cluster", "similarity"),
-        weights.where(F.col("weight") > 0).select("cluster", "term", "weight"),
-    )
+        warnings.warn(f"the clusters have not settled after {max_passes} passes", stacklevel=3)
+    return fitted, centres
 
 
 def _first_assignment(vectors: UnitVectors, k: int) -> DataFrame:
@@ -92,7 +100,7 @@ def _measure(vectors: UnitVectors, assigned: DataFrame, k: int) -> tuple[DataFra
     """The documents with their `cluster` and their `cosines` with all centres, and the centres."""
     membership = per_column("double(cluster = {})", range(k))
     centres = materialize(vectors.gather(assigned.withColumn("factor", membership), k), "centres")
-    products = vectors.project(centres, k).join(assigned.drop("n_entries"), "doc_key", "left")
+    products = vectors.project(centres, k).join(assigned, "doc_key", "left")
     stored, lengths = side_by_side(
         assigned.sparkSession,
         lambda: materialize(products, "products"),

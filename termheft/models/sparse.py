@@ -4,18 +4,32 @@ A dense *factor table* has one row per document or per term, with a short array
 nor the matrix is ever gathered in one place, so documents and vocabulary can both be of any size.
 """
 
+import sys
 from collections.abc import Iterable
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termheft.operators.joins import lookup
+from termheft.models.block_matrix import BLOCK_SCALE, BlockMatrix, as_columns, as_lists, to_shards
+from termheft.operators.blocks import (
+    PARCELS,
+    SLOT_BITS,
+    Blocks,
+    block_count,
+    pack,
+    positions,
+    with_block,
+)
 from termheft.operators.matrix import TermMatrix
-from termheft.operators.weighting import apply_weights, vector_lengths
-from termheft.session import side_by_side
 from termheft.sources.scratch import materialize
 
+# The executors need not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def per_column(template: str, columns: Iterable[int]) -> Column:
     """An array with one SQL expression per column of a factor table, built in a single call."""
@@ -26,48 +40,103 @@ def per_column(template: str, columns: Iterable[int]) -> Column:
 class UnitVectors:
     """The documents' non-zero tfidf vectors at length 1, under numeric keys that shuffle cheaply.
 
-    `entries` is `(doc_key, term_key, weight)`. `docs` and `terms` give the names behind the keys.
+    `docs` and `terms` give the names behind the keys. Products are summed in double precision;
+    their `precision`, `double` or `float`, is that in which the factors travel.
     """
 
-    entries: DataFrame
+    entries: BlockMatrix
     docs: DataFrame
     terms: DataFrame
 
     @classmethod
     def of(cls, matrix: TermMatrix, min_df: int = 1) -> "UnitVectors":
         """Terms in fewer than `min_df` documents count towards the length and are then dropped."""
-        key = F.monotonically_increasing_id()
-        kept = matrix.weights.where(F.col("df") >= min_df).select("term", "df", "idf")
-        lengths = vector_lengths(matrix.scores).where(F.col("length") > 0)
-        terms, docs = side_by_side(
-            matrix.spark,
-            lambda: materialize(kept.withColumn("term_key", key), "terms"),
-            lambda: materialize(lengths.withColumn("doc_key", key), "documents"),
-        )
-        scores = apply_weights(matrix.cells, terms, uses="df").select("doc_id", "term_key", "tfidf")
-        entries = lookup(scores, docs, ["doc_id"], uses="n_terms").select(
-            "doc_key", "term_key", (F.col("tfidf") / F.col("length")).alias("weight")
-        )
+        key = F.when(F.col("df") >= min_df, F.monotonically_increasing_id())
+        terms = matrix.weights.select("term", "df", "idf", key.alias("term_key"))
+        terms = materialize(terms, "terms")
+        count = block_count(matrix.cells, BLOCK_SCALE)
+        cells = with_block(matrix.cells.select("doc_id", "term", "tf").dropna(), count)
+        entries = BlockMatrix.of(cells, terms.drop("df"), count, _at_unit_length)
+
+        def keyed(block: int, docs: pa.Table) -> list:
+            return [(block << SLOT_BITS) + np.arange(len(docs)), docs["doc_id"]]
+
+        names = Blocks(entries.blocks.parcels.where(F.col("name") == "docs"), count)
+        schema = cells.select(F.lit(0).cast("long").alias("doc_key"), "doc_id").schema
         return cls(
-            materialize(entries, "entries"),
-            docs.select("doc_key", "doc_id"),
-            terms.select("term_key", "term", "df"),
+            entries,
+            materialize(names.apply(keyed, schema), "documents"),
+            terms.select("term_key", "term", "df").dropna(),
         )
 
-    def project(self, term_factors: DataFrame, width: int) -> DataFrame:
+    def project(self, term_factors: DataFrame, width: int, precision: str = "double") -> DataFrame:
         """Each document's dot products with the `width` columns of a factor table over terms."""
-        return self._multiply(term_factors, "term_key", "doc_key", width)
-
-    def gather(self, doc_factors: DataFrame, width: int) -> DataFrame:
-        """For each of `width` columns, the sum of the documents' vectors times their factor."""
-        return self._multiply(doc_factors, "doc_key", "term_key", width)
-
-    def _multiply(self, factors: DataFrame, inner: str, outer: str, width: int) -> DataFrame:
-        """The result counts each key's `n_entries`, by which the next product finds busy keys."""
-        sums = per_column("sum(weight * factor[{}])", range(width))
-        uses = "n_entries" if "n_entries" in factors.columns else None
-        return (
-            lookup(self.entries, factors, [inner], uses=uses)
-            .groupBy(outer)
-            .agg(sums.alias("factor"), F.count("*").alias("n_entries"))
-        )
+
+        def multiply(block: int, cells=None, terms=None, factors=None, **others):
+            if cells is None or factors is None:
+                return None
+            slots = positions(factors["term_key"], terms["term_key"])
+            docs, sums = _product(cells, terms, "term", "doc", slots, as_columns(factors, width))
+            return [(block << SLOT_BITS) + docs, as_lists(sums)]
+
+        sent = self.entries.distribute(self.entries.sharded(term_factors, precision))
+        return self.entries.blocks.apply(multiply, f"doc_key long, factor array<{precision}>", sent)
+
+    def gather(
+        self,
+        doc_factors: DataFrame,
+        width: int,
+        precision: str = "double",
+        plus: DataFrame | None = None,
+    ) -> DataFrame:
+        """For each of `width` columns, the sum of the documents' vectors times their factor.
+
+        `plus` is a factor table over terms that is added to the result.
+        """
+        count = self.entries.blocks.count
+
+        def multiply(block: int, cells=None, terms=None, factors=None, **others):
+            if cells is None or factors is None:
+                return None
+            slots = factors["doc_key"].to_numpy() - (block << SLOT_BITS)
+            columns = as_columns(factors, width)
+            reached, sums = _product(cells, terms, "doc", "term", slots, columns)
+            keys = terms["term_key"].to_numpy()[reached]
+            return to_shards(keys, sums.astype(columns.dtype), count)
+
+        block = F.shiftright("doc_key", SLOT_BITS).cast("int").alias("block")
+        factor = F.col("factor").cast(f"array<{precision}>")
+        sent = pack(factors=doc_factors.select(block, "doc_key", factor))
+        shares = self.entries.blocks.apply(multiply, PARCELS, sent)
+        if plus is not None:
+            shares = shares.union(self.entries.sharded(plus, precision))
+        return self.entries.add_up(shares)
+
+
+def _at_unit_length(cells: pa.Table, docs: pa.Table, terms: pa.Table) -> tuple[pa.Table, ...]:
+    """A cell's weight is its `scale` times its term's idf. Unlike weights, scales compress well."""
+    doc, term, tf = (cells[name].to_numpy() for name in ("doc", "term", "tf"))
+    lengths = np.sqrt(np.bincount(doc, (tf * terms["idf"].to_numpy()[term]) ** 2))
+    has_length, has_key = lengths > 0, terms["term_key"].is_valid().to_numpy()
+    kept = has_length[doc] & has_key[term]
+    cells = {
+        "doc": np.cumsum(has_length, dtype=np.int32)[doc[kept]] - 1,
+        "term": np.cumsum(has_key, dtype=np.int32)[term[kept]] - 1,
+        "scale": tf[kept] / lengths[doc[kept]],
+    }
+    return pa.table(cells), docs.filter(has_length), terms.filter(has_key)
+
+
+def _product(
+    cells: pa.Table, terms: pa.Table, inner: str, outer: str, slots: np.ndarray, columns: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The `outer` positions that the factors of the `inner` ones in `slots` reach, and the sums."""
+    weight = cells["scale"].to_numpy() * terms["idf"].to_numpy()[cells["term"].to_numpy()]
+    source = positions(cells[inner], pa.array(slots, pa.int32())).astype(np.intp)
+    met = source >= 0
+    source, target, weight = source[met], cells[outer].to_numpy()[met].astype(np.intp), weight[met]
+    reached = np.flatnonzero(np.bincount(target))
+    sums = np.empty((len(columns), len(reached)))
+    for row, column in zip(sums, np.ascontiguousarray(columns)):
+        row[:] = np.bincount(target, weight * column.take(source))[reached]
+    return reached, sums

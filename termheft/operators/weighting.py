@@ -71,14 +71,6 @@ def apply_weights(
     return weighted.withColumn("tfidf", F.col("tf") * F.col("idf"))
 
 
-def vector_lengths(scores: DataFrame) -> DataFrame:
-    """Each document's Euclidean `length` and number of entries `n_terms`."""
-    return scores.groupBy("doc_id").agg(
-        F.sqrt(F.sum(F.col("tfidf") * F.col("tfidf"))).alias("length"),
-        F.count("*").alias("n_terms"),
-    )
-
-
 def unit_vectors(scores: DataFrame, n_blocks: int | None = None) -> DataFrame:
     """Add `weight`, the tfidf scaled so that each document has length 1. Zero vectors stay zero.
 

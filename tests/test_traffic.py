@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from termheft import TermMatrix
-from termheft.models import mixtures
+from termheft.models import clusters, mixtures
 from termheft.operators import similarity
 from termheft.plans import filing
 from termheft.sources.tables import literal_table
@@ -107,3 +107,14 @@ def test_profiles_go_to_the_documents(spark, matrix, traffic, tmp_path):
         filed = rows(filing.file_by_profile(matrix, labels, str(tmp_path)), "doc_id", "topic")
     assert moved["rows"] < 3 * N_CELLS
     assert dict(filed) == SUBJECTS
+
+
+def test_cluster_passes_leave_the_matrix_in_place(matrix, traffic):
+    with traffic() as moved:
+        members = rows(clusters.cluster_documents(matrix, k=4).members)
+    assert moved["rows"] < N_CELLS
+    vectors = Corpus(LINES).vectors
+    centres = [sum(vectors[x] for x, own, _ in members if own == number) for number in range(4)]
+    cosines = [vectors[x] @ centres[n] / (centres[n] @ centres[n]) ** 0.5 for x, n, _ in members]
+    assert [row[0] for row in members] == list(SUBJECTS)
+    assert [row[2] for row in members] == pytest.approx(cosines, rel=1e-9)
