@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termheft.session import derived_session
-from termheft.sizing import core_count, task_count
+from termheft.sizing import task_count
 from termheft.sources.filesystem import SharedPath
 from termheft.sources.scratch import scratch_path
 from termheft.sources.text_files import unpack_files, watch_corpus
@@ -12,6 +12,10 @@ from termheft.streaming.runner import StreamJob
 
 BATCHES = 3
 
+# A file stream tracks its files in the Spark driver. Listing them in jobs would ship the status of
+# every file there again for each scan of the folders, each batch and each restart.
+DIRECT_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": str(2**31 - 1)}
+
 
 def batch_number(rows: DataFrame, time_column: str | None, n_batches: int = BATCHES) -> Column:
     """Each row's batch, from 0: equal spans of a timestamp column, or a hash if there is none."""
@@ -58,8 +62,7 @@ def replay_files(files: DataFrame, job: StreamJob, n_batches: int = BATCHES) ->
     spark = files.sparkSession
     inbox = scratch_path(spark, "inbox")
     wave = batch_number(files, "modified_at", n_batches)
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(core_count(spark))}
-    watcher = derived_session(spark, listing)
+    watcher = derived_session(spark, DIRECT_LISTING)
     for number in range(n_batches):
         folders = unpack_files(files.where(wave == number), inbox)
         job.start(watch_corpus(watcher, folders), availableNow=True).awaitTermination()

@@ -13,6 +13,7 @@ from termheft.models import clusters, mixtures
 from termheft.operators import similarity
 from termheft.plans import filing
 from termheft.sources.tables import literal_table
+from termheft.streaming import backfill, counts
 from tests.brute_force import Corpus
 from tests.support import assert_same, documents, rows, settings
 
@@ -118,3 +119,16 @@ def test_cluster_passes_leave_the_matrix_in_place(matrix, traffic):
     cosines = [vectors[x] @ centres[n] / (centres[n] @ centres[n]) ** 0.5 for x, n, _ in members]
     assert [row[0] for row in members] == list(SUBJECTS)
     assert [row[2] for row in members] == pytest.approx(cosines, rel=1e-9)
+
+
+def test_replayed_files_are_not_listed_by_jobs(spark, traffic, tmp_path):
+    files = spark.range(120).selectExpr(
+        "concat('folder', id % 40, '/', id, '.txt') AS file_path",
+        "timestamp_seconds(id) AS modified_at",
+        "binary('word') AS file_bytes",
+    )
+    job = counts.LiveCounts(spark, str(tmp_path))
+    with traffic() as moved:
+        backfill.replay_files(files, job, n_batches=2)
+    assert moved["listings"] == 0
+    assert_same(job.result(), [(f"{number}.txt", "word", 1, 1) for number in range(120)])
