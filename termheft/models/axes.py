@@ -54,7 +54,8 @@ def find_axes(
     n_axes = min(n_axes, width)
     origin = F.array_repeat(F.lit(0.0), n_axes)
     if n_axes:
-        basis = _dominant_basis(vectors, width, n_axes, energy_gap, max_passes)
+        with vectors.entries.resident():
+            basis = _dominant_basis(vectors, width, n_axes, energy_gap, max_passes)
     else:
         basis = vectors.terms.select("term_key", origin.alias("factor"))
     loadings = basis.join(vectors.terms, "term_key").select(
@@ -74,13 +75,16 @@ def _dominant_basis(
 
     On the flattest spectra that remainder shrinks like 1/p over p passes, so it is p - 1 times
     the last gain. On any steeper one it is less. The start is noise that leans to common terms.
+
+    A pass corrects the errors of the one before, so its factors can travel in single precision.
+    The basis is kept and made orthonormal in double precision.
     """
     noise = per_column("sqrt(df) * xxhash64({}, term) / pow(2, 63)", range(width))
     basis = vectors.terms.select("term_key", noise.alias("factor"))
-    captured = 0.0
+    captured, precision = 0.0, vectors.entries.precision
     for number in range(1, max_passes + 1):
         basis = materialize(basis, "basis")
-        image = materialize(vectors.project(basis, width), "image")
+        image = materialize(vectors.project(basis, width, precision), "image")
         energies, rotation = _best_rotation(basis, image, width)
         previous, captured = captured, energies[:n_axes].sum()
         remainder = max(number - 1, 1) * (captured - previous)
@@ -90,10 +94,9 @@ def _dominant_basis(
             warnings.warn(f"the axes have not settled after {max_passes} passes", stacklevel=3)
             break
         retained = float(RETAINED * energies[0])
-        blend = F.zip_with("factor", "old", lambda new, old: new + retained * old)
-        old = basis.select("term_key", F.col("factor").alias("old"))
-        grown = vectors.gather(image, width).join(old, "term_key").withColumn("factor", blend)
-        basis = _rotate(grown.drop("old"), rotation / (energies + retained))
+        old = basis.withColumn("factor", F.transform("factor", lambda value: retained * value))
+        grown = vectors.gather(image, width, precision, plus=old)
+        basis = _rotate(grown, rotation / (energies + retained))
     return materialize(_rotate(basis, rotation[:, :n_axes]), "axes")
 
 

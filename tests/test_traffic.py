@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from termheft import TermMatrix
-from termheft.models import clusters, mixtures
+from termheft.models import axes, clusters, mixtures
 from termheft.operators import similarity
 from termheft.plans import filing
 from termheft.sources.tables import literal_table
@@ -132,3 +132,11 @@ def test_replayed_files_are_not_listed_by_jobs(spark, traffic, tmp_path):
         backfill.replay_files(files, job, n_batches=2)
     assert moved["listings"] == 0
     assert_same(job.result(), [(f"{number}.txt", "word", 1, 1) for number in range(120)])
+
+
+def test_axis_passes_shuffle_neither_cells_nor_basis_rows(matrix, traffic):
+    with traffic() as moved:
+        found = axes.find_axes(matrix, n_axes=3)
+    assert moved["rows"] < N_CELLS / 3
+    lengths = found.loadings.groupBy("axis").agg(F.sum(F.col("loading") ** 2))
+    assert_same(lengths, [(1, 1.0), (2, 1.0), (3, 1.0)])
