@@ -2,43 +2,124 @@
 
 from functools import reduce
 
+import numpy as np
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termheft.functions.scalars import RANKING_DECIMALS
 from termheft.functions.text import WORDS, Tokenizer
-from termheft.operators.joins import lookup
+from termheft.operators.blocks import (
+    Blocks,
+    block_count,
+    numbered,
+    pack,
+    positions,
+    routed,
+    with_block,
+)
+from termheft.operators.counting import LINE_OVERHEAD_BYTES, SHARDS_PER_TASK
 from termheft.operators.matrix import TermMatrix
 from termheft.operators.ranking import best
-from termheft.session import side_by_side
 from termheft.sources.scratch import materialize
 
+BLOCK_TEXT_BYTES = 1 << 24
+
 
 def covering_lines(docs: DataFrame, n_lines: int = 3, tokenizer: Tokenizer = WORDS) -> DataFrame:
     """`(doc_id, rank, line, gain)`: up to `n_lines` of each document's `(doc_id, text)` lines.
 
     Each choice is the line whose terms add most tfidf to those already covered; ties go to the
-    smaller line. All documents choose together, by sums per line, so none is gathered in one task.
+    smaller line. Lines and scores are dealt to blocks once, a large document's to several, and
+    from then on only each block's best lines and the terms that they cover are moved.
     """
     if n_lines < 1:
         raise ValueError("a summary needs at least one line")
-    # The keys rise with the text, so they can stand in for it when ties are broken.
-    distinct = docs.select("doc_id", "text").distinct().orderBy("text", "doc_id")
-    scores, lines = side_by_side(
-        docs.sparkSession,
-        lambda: TermMatrix.from_lines(docs, tokenizer).scores.select("doc_id", "term", "tfidf"),
-        lambda: materialize(distinct.withColumn("key", F.monotonically_increasing_id()), "lines"),
-    )
-    terms = F.explode(F.array_distinct(tokenizer.terms("text"))).alias("term")
-    uncovered = lookup(lines.select("doc_id", "key", terms), scores, ["doc_id", "term"])
-
-    choices = []
-    for rank in range(1, n_lines + 1):
-        if choices:
-            covered = uncovered.join(choices[-1], "key", "left_semi").select("doc_id", "term")
-            uncovered = lookup(uncovered, covered, ["doc_id", "term"], "left_anti")
-        uncovered = materialize(uncovered, "uncovered")
-        gains = uncovered.groupBy("doc_id", "key").agg(F.sum("tfidf").alias("gain"))
-        chosen = best(gains, 1, ["doc_id"], "gain", "key").withColumn("rank", F.lit(rank))
-        choices.append(materialize(chosen.drop("doc_id"), "choices"))
-    summaries = reduce(DataFrame.union, choices).join(lines, "key")
+    matrix = TermMatrix.from_lines(docs, tokenizer)
+    lines = docs.select("doc_id", "text").dropna()
+    splits, count = _split_documents(lines, block_count(matrix.cells))
+
+    def with_pieces(rows: DataFrame) -> DataFrame:
+        return with_block(rows, count).join(splits, "doc_id", "left").fillna(1, "n_pieces")
+
+    def moved_on(rows: DataFrame) -> DataFrame:
+        block = (F.col("block") + F.col("piece")) % count
+        return rows.withColumn("block", block).drop("piece", "n_pieces")
+
+    lines = moved_on(with_pieces(lines).withColumn("piece", F.pmod(F.hash("text"), "n_pieces")))
+    terms = F.array_distinct(tokenizer.terms("text"))
+    scores = matrix.scores.select("doc_id", "term", "tfidf")
+    if splits.isEmpty():
+        scores = with_block(scores, count)
+    else:
+        scores = materialize(scores, "scores")
+        wanted = lines.join(splits, "doc_id", "left_semi").withColumn("term", F.explode(terms))
+        scores = with_block(scores.join(splits, "doc_id", "left_anti"), count).unionByName(
+            routed(scores.join(splits, "doc_id", "left_semi"), wanted, "doc_id", "term")
+        )
+    parcels = pack(lines=lines.withColumn("terms", terms), scores=scores)
+    blocks = Blocks(materialize(parcels, "lines"), count)
+    schema = lines.select("doc_id", "text", F.lit(0.0).alias("gain")).schema
+
+    choices, covered = [], None
+    with blocks.resident():
+        for rank in range(1, n_lines + 1):
+            offers = blocks.apply(_best_lines(), schema, covered)
+            chosen = best(offers, 1, ["doc_id"], "gain", "text").withColumn("rank", F.lit(rank))
+            choices.append(materialize(chosen, "choices"))
+            summaries = reduce(DataFrame.union, choices)
+            held = with_pieces(summaries.select("doc_id", terms.alias("terms")))
+            every_piece = F.explode(F.sequence(F.lit(0), F.col("n_pieces") - 1))
+            covered = pack(covered=moved_on(held.withColumn("piece", every_piece)))
     return summaries.select("doc_id", "rank", F.col("text").alias("line"), "gain")
+
+
+def _split_documents(lines: DataFrame, count: int) -> tuple[DataFrame, int]:
+    """`(doc_id, n_pieces)` for the documents that would crowd a block, and at least `count` blocks.
+
+    Each of those exceeds 1 / SHARDS_PER_TASK of a block's bytes, which bounds their number.
+    """
+    n_bytes = F.sum(F.octet_length("text") + LINE_OVERHEAD_BYTES).alias("n_bytes")
+    sizes = materialize(lines.groupBy("doc_id").agg(n_bytes), "sizes")
+    total = sizes.agg(F.sum("n_bytes")).first()[0] or 1
+    count = max(count, total // BLOCK_TEXT_BYTES + 1)
+    n_pieces = F.least(F.ceil(F.col("n_bytes") / total * SHARDS_PER_TASK * count), F.lit(count))
+    splits = sizes.where(n_pieces > 1).select("doc_id", n_pieces.cast("int").alias("n_pieces"))
+    return F.broadcast(splits), count
+
+
+def _best_lines():
+    """The work on one block: the lines that may have their document's highest rounded gain."""
+
+    def offer(block: int, lines=None, scores=None, covered=None):
+        if lines is None or scores is None:
+            return None
+        (doc, doc_ids), (term, terms) = numbered(scores["doc_id"]), numbered(scores["term"])
+        cells = doc.astype(np.int64) * len(terms) + term
+        order = np.argsort(cells)
+        cells, tfidf = cells[order], scores["tfidf"].to_numpy()[order]
+
+        def held(rows) -> tuple[np.ndarray, np.ndarray]:
+            """The row and the cell of each of the rows' terms that has a score in this block."""
+            lists = rows["terms"].combine_chunks()
+            row = pc.list_parent_indices(lists).to_numpy()
+            slot = positions(lists.flatten(), terms)
+            wanted = positions(rows["doc_id"], doc_ids).astype(np.int64)[row] * len(terms) + slot
+            cell = np.minimum(np.searchsorted(cells, wanted), len(cells) - 1)
+            is_here = (slot >= 0) & (cells[cell] == wanted)
+            return row[is_here], cell[is_here]
+
+        is_open = np.ones(len(cells), bool)
+        if covered is not None:
+            is_open[held(covered)[1]] = False
+        line, cell = held(lines)
+        line, cell = line[is_open[cell]], cell[is_open[cell]]
+        eligible = np.flatnonzero(np.bincount(line))
+        gains = np.bincount(line, tfidf[cell])[eligible]
+        owner = positions(lines["doc_id"], doc_ids)[eligible]
+        highest = np.full(len(doc_ids), -np.inf)
+        np.maximum.at(highest, owner, gains)
+        is_close = gains >= highest[owner] - 2 * 10.0**-RANKING_DECIMALS
+        return [*lines.select(["doc_id", "text"]).take(eligible[is_close]).columns, gains[is_close]]
+
+    return offer

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from termheft import TermMatrix
 from termheft.models import axes, clusters, mixtures
-from termheft.operators import similarity
+from termheft.operators import similarity, summaries
 from termheft.plans import filing
 from termheft.sources.tables import literal_table
 from termheft.streaming import backfill, counts
@@ -140,3 +140,12 @@ def test_axis_passes_shuffle_neither_cells_nor_basis_rows(matrix, traffic):
     assert moved["rows"] < N_CELLS / 3
     lengths = found.loadings.groupBy("axis").agg(F.sum(F.col("loading") ** 2))
     assert_same(lengths, [(1, 1.0), (2, 1.0), (3, 1.0)])
+
+
+def test_summary_choices_leave_the_lines_in_place(spark, traffic):
+    docs = documents(spark, *LINES, *[("long", text) for _, text in LINES[:60]])
+    with traffic() as moved:
+        chosen = summaries.covering_lines(docs).toArrow()
+    assert moved["rows"] < 2.5 * N_CELLS
+    assert len(chosen) == len(LINES) + 3
+    assert_same(chosen, summaries.covering_lines(docs))
