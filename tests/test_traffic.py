@@ -149,3 +149,11 @@ def test_summary_choices_leave_the_lines_in_place(spark, traffic):
     assert moved["rows"] < 2.5 * N_CELLS
     assert len(chosen) == len(LINES) + 3
     assert_same(chosen, summaries.covering_lines(docs))
+
+
+def test_pairs_are_verified_without_a_row_per_shared_term(matrix, traffic):
+    with traffic() as moved:
+        found = similarity.similar_pairs(matrix).toArrow()
+    assert moved["rows"] < 2 * N_CELLS
+    cosines = Corpus(LINES).cosines().items()
+    assert_same(found, [(a, b, x) for (a, b), x in cosines if a < b and round(x, 9) >= 0.5])
