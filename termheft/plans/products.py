@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from termheft.functions.text import WORDS, Tokenizer
 from termheft.operators import stopwords, timeline, vocabulary
+from termheft.operators.blocks import block_count
 from termheft.operators.counting import count_whole_documents
 from termheft.operators.matrix import TermMatrix
 from termheft.operators.weighting import apply_weights, unit_vectors, with_tf
@@ -97,8 +98,8 @@ def publish_vectors(
 ) -> DataFrame:
     """Publish a pruned `vocabulary` and the unit-length `vectors` over it; return the vectors."""
     terms = publish_table(vocabulary.pruned(matrix, min_df, max_share), base, "vocabulary")
-    scores = apply_weights(matrix.cells, terms)
-    vectors = unit_vectors(scores).select("doc_id", "term_id", "weight")
+    scores = apply_weights(matrix.cells, terms).select("doc_id", "term_id", "tfidf")
+    vectors = unit_vectors(scores, block_count(matrix.cells)).select("doc_id", "term_id", "weight")
     return publish_table(vectors, base, "vectors")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from termheft import TermMatrix
 from termheft.models import axes, clusters, mixtures
 from termheft.operators import similarity, summaries
-from termheft.plans import filing
+from termheft.plans import filing, products
 from termheft.sources.tables import literal_table
 from termheft.streaming import backfill, counts
 from tests.brute_force import Corpus
@@ -157,3 +157,11 @@ def test_pairs_are_verified_without_a_row_per_shared_term(matrix, traffic):
     assert moved["rows"] < 2 * N_CELLS
     cosines = Corpus(LINES).cosines().items()
     assert_same(found, [(a, b, x) for (a, b), x in cosines if a < b and round(x, 9) >= 0.5])
+
+
+def test_published_vectors_are_weighed_once(matrix, traffic, tmp_path):
+    with traffic() as moved:
+        vectors = products.publish_vectors(matrix, str(tmp_path))
+    assert moved["rows"] < 2 * N_CELLS
+    lengths = vectors.groupBy("doc_id").agg(F.sum(F.col("weight") ** 2))
+    assert_same(lengths, [(x, 1.0) for x in SUBJECTS])
