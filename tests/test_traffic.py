@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from termheft import TermMatrix
 from termheft.models import axes, clusters, mixtures
 from termheft.operators import similarity, summaries
-from termheft.plans import filing, products
+from termheft.plans import filing, products, weigh
 from termheft.sources.tables import literal_table
 from termheft.streaming import backfill, counts
 from tests.brute_force import Corpus
@@ -165,3 +165,11 @@ def test_published_vectors_are_weighed_once(matrix, traffic, tmp_path):
     assert moved["rows"] < 2 * N_CELLS
     lengths = vectors.groupBy("doc_id").agg(F.sum(F.col("weight") ** 2))
     assert_same(lengths, [(x, 1.0) for x in SUBJECTS])
+
+
+def test_a_run_sends_the_weights_to_the_documents(spark, matrix, traffic, tmp_path):
+    with traffic() as moved:
+        weigh.weigh_table(documents(spark, *LINES), str(tmp_path))
+    assert moved["rows"] < N_CELLS
+    written = spark.read.parquet(str(tmp_path / "step4_tfidf"))
+    assert_same(written, matrix.scores.select("doc_id", "term", "tfidf"))
