@@ -5,10 +5,12 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from termheft.operators.joins import lookup
+from termheft.operators.blocks import Blocks, block_count, pack, routed, with_block
 from termheft.session import side_by_side
 from termheft.sources import tsv
 from termheft.sources.filesystem import SharedPath
@@ -138,14 +140,28 @@ class Outputs:
         """All six relations side by side, in one row per document and term."""
         readers = [partial(self.read, relation) for relation in RUN_RELATIONS]
         counts, totals, tf, idf, tfidf, top = side_by_side(self.spark, *readers)
-        stacked = reduce(
-            lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True),
-            [lookup(counts, totals, ["doc_id"]), lookup(tf, idf, ["term"]), tfidf, top],
-        )
-        # No relation repeats a key, so there is nothing to combine before the shuffle.
-        pairs = stacked.repartition("doc_id", "term").groupBy("doc_id", "term")
-        measures = ["f", "total", "tf", "idf", "tfidf", "rank"]
-        return pairs.max(*measures).toDF("doc_id", "term", *measures)
+        pair, measures = ["doc_id", "term"], ["f", "total", "tf", "idf", "tfidf", "rank"]
+        stack = partial(DataFrame.unionByName, allowMissingColumns=True)
+        schema = reduce(stack, [counts, totals, tf, idf, tfidf, top]).select(pair + measures).schema
+        fields = to_arrow_schema(schema.toNullable())
+
+        def combine(block: int, **tables: pa.Table) -> list:
+            parts = [fields.empty_table(), *(tables[x] for x in ("tfidf", "top") if x in tables)]
+            for cells, table, key in (("counts", "totals", "doc_id"), ("tf", "idf", "term")):
+                if cells in tables and table in tables:
+                    join = partial(tables[cells].join, join_type="inner", use_threads=False)
+                    parts.append(join(tables[table], key))
+            stacked = pa.concat_tables(parts, promote_options="permissive")
+            pairs = stacked.group_by(pair, use_threads=False)
+            combined = pairs.aggregate([(name, "max") for name in measures])
+            return combined.select(pair + [f"{name}_max" for name in measures]).columns
+
+        # A block holds three relations of the matrix's size.
+        count = block_count(counts, 1 / 3)
+        by_document = {"counts": counts, "totals": totals, "tf": tf, "tfidf": tfidf, "top": top}
+        blocked = {name: with_block(rows, count) for name, rows in by_document.items()}
+        parcels = pack(**blocked, idf=routed(idf, blocked["tf"], "term"))
+        return Blocks(parcels, count).apply(combine, schema)
 
     def row_counts(self, *relations: Relation) -> DataFrame:
         """`(output, n_rows)` for each of the relations, by the name of its folder."""

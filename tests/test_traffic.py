@@ -173,3 +173,12 @@ def test_a_run_sends_the_weights_to_the_documents(spark, matrix, traffic, tmp_pa
     assert moved["rows"] < N_CELLS
     written = spark.read.parquet(str(tmp_path / "step4_tfidf"))
     assert_same(written, matrix.scores.select("doc_id", "term", "tfidf"))
+
+
+def test_a_run_is_read_back_without_stacking_its_tables(spark, matrix, traffic, tmp_path):
+    outputs = weigh.weigh_table(documents(spark, *LINES), str(tmp_path))
+    with traffic() as moved:
+        combined = outputs.read_combined().toArrow()
+    assert moved["rows"] < N_CELLS
+    ranked = matrix.scores.join(matrix.top_terms().drop("f"), ["doc_id", "term"], "left")
+    assert_same(combined, ranked.select(*combined.column_names))
