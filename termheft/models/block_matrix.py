@@ -15,7 +15,16 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termheft.operators.blocks import PARCELS, Blocks, numbered, pack, positions, routed, wrap
+from termheft.operators.blocks import (
+    PARCELS,
+    Blocks,
+    block_rows,
+    numbered,
+    pack,
+    positions,
+    routed,
+    wrap,
+)
 from termheft.sources.scratch import materialize
 
 # Numbered cells are small, and a larger block has fewer terms for each of its cells.
@@ -30,11 +39,13 @@ class BlockMatrix:
     """A matrix in `blocks`, and the `routes` by which each shard knows who needs its terms.
 
     A block has `docs`, `terms` in the order of their `term_key`, and `cells`, whose `doc` and
-    `term` are positions in those.
+    `term` are positions in those. `precision` is the type in which estimates should travel:
+    `double`, or `float` for a matrix that is large enough for their bytes to matter.
     """
 
     blocks: Blocks
     routes: Blocks
+    precision: str
 
     @classmethod
     def of(
@@ -60,12 +71,8 @@ class BlockMatrix:
         named = Blocks(pack(cells=cells, terms=routed(terms, cells, "term")), count)
         parcels = materialize(named.apply(encode, PARCELS), "blocks")
         routes = Blocks(parcels.where(F.col("name") == "terms"), count).apply(requests, PARCELS)
-        return cls(Blocks(parcels, count), Blocks(materialize(routes, "routes"), count))
-
-    @property
-    def precision(self) -> str:
-        """The type in which estimates travel: single precision once they go to several blocks."""
-        return "float" if self.blocks.count > 1 else "double"
+        precision = "float" if cells.count() > block_rows(cells.sparkSession) else "double"
+        return cls(Blocks(parcels, count), Blocks(materialize(routes, "routes"), count), precision)
 
     @contextmanager
     def resident(self) -> Iterator[None]:

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import StorageLevel, cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -92,11 +92,16 @@ class Blocks:
         )
 
 
+def block_rows(spark: SparkSession) -> int:
+    """The usual number of rows in a full block."""
+    return int(spark.conf.get(BLOCK_SETTING, str(BLOCK_ROWS)))
+
+
 def block_count(rows: DataFrame, scale: float = 1) -> int:
     """Blocks enough to busy the cores and to give none much over `scale` times the usual rows."""
     spark = rows.sparkSession
-    block_rows = scale * int(spark.conf.get(BLOCK_SETTING, str(BLOCK_ROWS)))
-    return max(int(rows.count() / block_rows) + 1, min(task_count(rows), core_count(spark)))
+    n_filled = int(rows.count() / (scale * block_rows(spark))) + 1
+    return max(n_filled, min(task_count(rows), core_count(spark)))
 
 
 def with_block(rows: DataFrame, count: int, key: Column | str = "doc_id") -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from termheft import TermMatrix
-from termheft.models import axes, clusters, mixtures
+from termheft.models import axes, clusters, mixtures, sparse
 from termheft.operators import similarity, summaries
 from termheft.plans import filing, products, weigh
 from termheft.sources.tables import literal_table
@@ -87,6 +87,13 @@ def test_topics_do_not_depend_on_how_parts_share_blocks(spark, matrix):
     assert spread == pytest.approx(shares(), abs=1e-3)
 
 
+def test_only_large_matrices_send_estimates_in_single_precision(spark, matrix):
+    with settings(spark, {"spark.termheft.minTaskBytes": "1000"}):
+        assert sparse.UnitVectors.of(matrix).entries.precision == "double"
+    with settings(spark, NO_BROADCAST):
+        assert sparse.UnitVectors.of(matrix).entries.precision == "float"
+
+
 def test_the_classifier_shuffles_no_row_per_term_and_topic(spark, matrix, traffic, tmp_path):
     labels = literal_table(spark, SUBJECTS.items(), "doc_id string, topic string")
     with traffic() as moved:
