@@ -27,6 +27,7 @@ BLOCK_ROWS = 1 << 21
 BUNDLE_BYTES = 1 << 26
 PARCEL_BYTES = 1 << 22
 PARCELS = "block int, name string, data binary"
+BALES = "block int, name array<string>, data array<binary>"
 
 # A document's key is its block, followed by so many bits for its position in the block.
 SLOT_BITS = 32
@@ -57,21 +58,6 @@ class Blocks:
 
         return self._grouped(run, schema, sent)
 
-    def stream(
-        self, work: Callable, schema: StructType | str, sent: DataFrame | None = None
-    ) -> DataFrame:
-        """Like `apply`, for work that yields its rows in chunks because they may outgrow memory."""
-        schema, fields = _schemas(schema)
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if batches := list(batches):
-                parcels = pa.Table.from_batches(batches)
-                for columns in work(parcels["block"][0].as_py(), **_unwrap(parcels)):
-                    yield from _typed(columns, fields)
-
-        parcels = self.parcels if sent is None else self._grouped(lambda x: x, PARCELS, sent)
-        return parcels.mapInArrow(run, schema)
-
     @contextmanager
     def resident(self) -> Iterator[None]:
         """Keep the blocks on the executors meanwhile, so that only what is sent to them moves."""
@@ -167,6 +153,42 @@ def wrap(tables: Mapping[str, tuple[np.ndarray | int, pa.Table]]) -> list[pa.Arr
     return list(map(pa.array, (numbers, names, contents), (pa.int32(), pa.string(), pa.binary())))
 
 
+def bale(block: int, **tables: pa.Table) -> list[pa.Array]:
+    """Within a task: the columns of one row that holds the parcels of all a block's tables."""
+    _, *parcels = wrap({name: (block, rows) for name, rows in tables.items()})
+    return [pa.array([block]), *(pa.ListArray.from_arrays([0, len(x)], x) for x in parcels)]
+
+
+def pairwise(
+    bales: DataFrame, load: Callable, work: Callable, schema: StructType | str
+) -> DataFrame:
+    """The rows that `work(one, other)` yields for every two stored bales, and each with itself.
+
+    It gets what `load(block, **tables)` makes of them, two blocks at a time. A bale is read again
+    where it is needed, since a shuffle would put a copy on disk for each of its partners.
+    """
+    schema, fields = _schemas(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        loaded = {}
+        for pair in (pair for batch in batches for pair in zip(*batch.columns)):
+            blocks = [row["block"].as_py() for row in pair]
+            loaded = {block: loaded[block] for block in blocks if block in loaded}
+            for block, row in zip(blocks, pair):
+                if block not in loaded:
+                    parcels = pa.table({x: row[x].values for x in ("name", "data")})
+                    loaded[block] = load(block, **_unwrap(parcels))
+            for columns in work(*map(loaded.get, blocks)):
+                yield from _typed(columns, fields)
+
+    left, right = (bales.select(F.struct("*").alias(side)) for side in ("one", "other"))
+    one, other = F.col("one.block"), F.col("other.block")
+    # Which of two blocks comes first alternates, so that the tasks get like shares of the pairs.
+    is_taken = (one <= other) == ((one + other) % 2 == 0)
+    pairs = left.crossJoin(right.hint("shuffle_replicate_nl")).where(is_taken)
+    return pairs.mapInArrow(run, schema)
+
+
 def numbered(values: pa.ChunkedArray) -> tuple[np.ndarray, pa.Array]:
     """Each value's number among the distinct values, and those."""
     if pa.types.is_nested(values.type):

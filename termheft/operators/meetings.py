@@ -5,16 +5,18 @@ cells run from its commonest band to its rarest. Its `key` is its block followed
 """
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
-from termheft.operators.blocks import SLOT_BITS, numbered, positions, stretches, wrap
+from termheft.operators.blocks import SLOT_BITS, bale, numbered, positions, stretches, wrap
 
-CHUNK_ROWS = 1 << 20
-STRIP_DOCS = 1 << 16
+CHUNK_ROWS = 1 << 15
+CHUNK_PAIRS = 1 << 18
+SIEVE_SLOTS = 1 << 17
 SEARCH_SLACK = 1e-6
 
 # The executors need not have the library installed.
@@ -54,98 +56,99 @@ def tails(horizon: float, block: int, cells: pa.Table, docs: pa.Table, terms: pa
     return [docs["doc_id"].take(doc), own.keys[doc], own.band[first], own.reach[first], *halves]
 
 
-def announce(horizon: float, count: int, block: int, cells, docs, terms, **marks) -> list:
-    """Parcels for the terms' shards: the postings, and the block's furthest reach at each place.
+def index(horizon: float, block: int, cells, docs, terms, copies=None, outdone=None) -> list | None:
+    """The bale of a block's shared cells and its postings, the cells at which documents can meet.
 
-    The postings of a common term are dealt to several shards, which each learn of all its hosts.
+    A term has two places to meet: outdone documents wait at the odd one, and never visit it.
     """
     own = _Vectors(block, cells, docs, terms)
-    at, postings = own.postings(horizon, **marks)
-    place, reach = postings["place"].to_numpy(), postings["reach"].to_numpy()
-    n_strips = np.minimum(terms["df"].to_numpy()[own.term[at]] // STRIP_DOCS + 1, count)
-    order = np.lexsort([-reach, place])
-    furthest = order[np.unique(place[order], return_index=True)[1]]
-    strip = stretches(np.zeros_like(furthest), n_strips[furthest])
-    host = np.repeat(furthest, n_strips[furthest])
-    hosts = {"place": place[host], "reach": reach[host], "home": np.full(len(host), block)}
-    return wrap(
-        {
-            "postings": ((place // 2 + own.doc[at] % n_strips) % count, postings),
-            "hosts": ((place[host] // 2 + strip) % count, pa.table(hosts)),
-        }
+    is_outdone, outdone_reach = np.zeros(len(cells), bool), np.zeros(len(docs))
+    if outdone is not None:
+        row = positions(pa.array(own.keys), outdone["key"])[own.doc]
+        is_outdone = (row >= 0) & (own.band >= outdone["band"].to_numpy()[row])
+        np.maximum.at(outdone_reach, own.doc[is_outdone], own.reach[is_outdone])
+    has_copies, is_leader = np.zeros(len(docs), bool), np.ones(len(docs), bool)
+    if copies is not None:
+        doc = copies["key"].to_numpy() - own.keys[0]
+        has_copies[doc], is_leader[doc] = True, copies["is_leader"].to_numpy()
+
+    kept = own.is_shared & is_leader[own.doc]
+    place, reach = (2 * own.term_key + is_outdone)[kept], own.reach[kept]
+    at = np.flatnonzero(reach >= horizon)
+    if not len(at):
+        return None
+    at = at[np.lexsort([reach[at], place[at]])]
+    marks = {"n_terms": own.sizes, "outdone_reach": outdone_reach, "has_copies": has_copies}
+    return bale(
+        block,
+        cells=cells.filter(kept),
+        docs=pa.table({"doc_id": docs["doc_id"], "length": own.lengths, **marks}),
+        terms=terms.select(["term_key", "idf"]).slice(0, own.term[kept].max() + 1),
+        postings=pa.table({"place": place[at], "reach": reach[at], "cell": at.astype(np.int32)}),
     )
 
 
-def forward(horizon: float, shard: int, hosts, postings=None) -> Iterator[list]:
-    """Parcels that take postings to where they have a match. Of two blocks, only one visits."""
-    if postings is None:
-        return
-    visits = _visits(postings)
-    origins, homes = visits["key"].to_numpy() >> SLOT_BITS, hosts["home"].to_numpy()
-    for visit, host in _matches(visits, hosts, horizon):
-        origin, home = origins[visit], homes[host]
-        goes = (origin != home) & ((origin < home) == ((origin + home) % 2 == 0))
-        yield wrap({"visits": (home[goes], visits.take(visit[goes]))})
+class Index:
+    """What `index` stored of a block, as arrays. Its postings run by `place`, then by `reach`."""
 
+    def __init__(self, block: int, cells, docs, terms, postings):
+        self.block, self.doc_ids, self.term_keys = block, docs["doc_id"], terms["term_key"]
+        lengths, self.n_terms, self.outdone_reach, self.has_copies = (
+            docs[name].to_numpy() for name in ("length", "n_terms", "outdone_reach", "has_copies")
+        )
+        doc, self.term, f = (x.to_numpy() for x in cells.columns)
+        self.weight = f * terms["idf"].to_numpy()[self.term] / lengths[doc]
+        self.present = doc.astype(np.int64) * len(terms) + self.term
+        self.sizes = np.bincount(doc, minlength=len(docs))
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.place, self.reach, cell = (x.to_numpy() for x in postings.columns)
+        self.posted_doc, self.posted_weight = doc[cell].astype(np.int64), self.weight[cell]
 
-def meet(horizon: float, evidence: float, block: int, cells, docs, terms, visits=None, **marks):
-    """The keys of the shorter and the longer document of each candidate that meets in the block."""
-    own = _Vectors(block, cells, docs, terms)
-    at, hosts = own.postings(horizon, **marks)
-    local = _visits(hosts)
-    visits = (local if visits is None else pa.concat_tables([local, visits])).sort_by("key")
-    guest, native = ({x: rows[x].to_numpy() for x in rows.column_names} for rows in (visits, hosts))
-    guest_number = np.unique(guest["key"], return_inverse=True)[1]
-    for visit, host in _matches(visits, hosts, horizon, together=guest_number):
-        keys = guest["key"][visit]
-        once = (keys >> SLOT_BITS != block) | (keys < native["key"][host])
-        visit, host = visit[once], host[once]
-        pairs = guest_number[visit] * len(docs) + own.doc[at[host]]
-        _, first, pair = np.unique(pairs, return_index=True, return_inverse=True)
-        gathered = np.bincount(pair, guest["weight"][visit] * native["weight"][host])
-        visit, host = visit[first], host[first]
-        may_have_missed = guest["outdone_reach"][visit] * native["outdone_reach"][host] >= horizon
-        is_candidate = (gathered >= evidence) | may_have_missed
-        visit, host = visit[is_candidate], host[is_candidate]
-        ends = np.stack([guest["key"][visit], native["key"][host]])
-        yield np.where(guest["n_terms"][visit] <= native["n_terms"][host], ends, ends[::-1])
-
-
-def lend(block: int, cells, docs, terms, requests=None) -> Iterator[list]:
-    """Parcels that take the counts of the requested documents' shared terms to each `home`."""
-    if requests is None:
-        return
-    own = _Vectors(block, cells, docs, terms)
-    requests = requests.sort_by("home")
-    doc, home = requests["key"].to_numpy() - own.keys[0], requests["home"].to_numpy()
-    yield wrap({"guests": (home, pa.table({"key": own.keys[doc], "length": own.lengths[doc]}))})
-    for request, at in _expanded(own.starts[doc], own.sizes[doc]):
-        request, at = request[own.is_shared[at]], at[own.is_shared[at]]
-        lent = {"key": own.keys[own.doc[at]], "term_key": own.term_key[at], "f": own.f[at]}
-        yield wrap({"lent": (home[request], pa.table(lent))})
-
-
-def verify(block: int, cells, docs, terms, pairs=None, guests=None, lent=None):
-    """The exact cosine of each pair of a guest `a` and one of the block's own documents `b`."""
-    if pairs is None:
-        return None
-    own = _Vectors(block, cells, docs, terms)
-    guest = positions(lent["key"], guests["key"])
-    term = positions(lent["term_key"], terms["term_key"])
-    known = np.flatnonzero(term >= 0)
-    known = known[np.argsort(guest[known], kind="stable")]
-    guest, term, f = guest[known], term[known], lent["f"].to_numpy()[known]
-    weight = f * terms["idf"].to_numpy()[term] / guests["length"].to_numpy()[guest]
-    sizes = np.bincount(guest, minlength=len(guests))
-
-    pairs = pairs.sort_by("b")
-    a, b = positions(pairs["a"], guests["key"]), pairs["b"].to_numpy() - own.keys[0]
-    present, cosines = own.doc * len(terms) + own.term, np.zeros(len(pairs))
-    for pair, at in _expanded((np.cumsum(sizes) - sizes)[a], sizes[a]):
-        wanted = b[pair] * len(terms) + term[at]
-        cell = np.minimum(np.searchsorted(present, wanted), len(present) - 1)
-        np.add.at(cosines, pair, weight[at] * own.weight[cell] * (present[cell] == wanted))
-    return [pairs["a"], pairs["b"], cosines]
+    @cached_property
+    def line(self) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """The places, where their postings end, and the postings as ascending points on a line.
+
+        There each place has a stretch to itself, within which its postings stand by their reach.
+        """
+        number, places = numbered(pa.chunked_array([self.place]))
+        return places, np.cumsum(np.bincount(number)), 4.0 * number + self.reach
+
+
+def compare(
+    horizon: float, evidence: float, wanted: Callable | None, host: Index, guest: Index
+) -> Iterator[list]:
+    """The ids and exact cosine of two blocks' candidates, and whether either document has copies.
+
+    `wanted(a, b, cosines)` can tell which pairs of a chunk are worth leaving the task.
+    """
+    in_host = positions(guest.term_keys, host.term_keys)
+    in_guest = positions(host.term_keys, guest.term_keys)
+    for pairs in _pooled(_candidates(horizon, evidence, host, guest)):
+        a, b = np.divmod(pairs, len(host.doc_ids))
+        cosines, is_shorter = np.empty(len(pairs)), guest.n_terms[a] <= host.n_terms[b]
+        cosines[is_shorter] = _cosines(guest, a[is_shorter], host, b[is_shorter], in_host)
+        cosines[~is_shorter] = _cosines(host, b[~is_shorter], guest, a[~is_shorter], in_guest)
+        if wanted:
+            kept = wanted(a, b, cosines)
+            a, b, cosines = a[kept], b[kept], cosines[kept]
+        has_copies = guest.has_copies[a] | host.has_copies[b]
+        yield [guest.doc_ids.take(a), host.doc_ids.take(b), cosines, has_copies]
+
+
+def reaching(threshold: float, a: np.ndarray, b: np.ndarray, cosines: np.ndarray) -> np.ndarray:
+    """Whether each pair may reach the threshold once its cosine is rounded."""
+    return cosines >= threshold - SEARCH_SLACK
+
+
+def leading(k: int, a: np.ndarray, b: np.ndarray, cosines: np.ndarray) -> np.ndarray:
+    """Whether each pair may be among the `k` best of either document once cosines are rounded."""
+    kept = np.zeros(len(cosines), bool)
+    for doc in (a, b):
+        order = np.lexsort([-cosines, doc])
+        sizes = np.bincount(doc)
+        last = (np.cumsum(sizes) - sizes + np.minimum(sizes, k) - 1)[doc]
+        kept |= cosines >= cosines[order[last]] - SEARCH_SLACK
+    return kept
 
 
 class _Vectors:
@@ -179,50 +182,73 @@ class _Vectors:
         term, value = self.term_key.view(np.uint64), values.view(np.uint64)
         return [_mixed(_mixed(term) ^ value), _mixed(_mixed(~value) ^ term)]
 
-    def postings(self, horizon: float, copies=None, outdone=None) -> tuple[np.ndarray, pa.Table]:
-        """The cells at which documents can meet, and a row for each of them.
 
-        A term has two places to meet: outdone documents wait at the odd one, and never visit it.
-        """
-        is_outdone, outdone_reach = np.zeros(len(self.doc), bool), np.zeros(len(self.keys))
-        if outdone is not None:
-            row = positions(pa.array(self.keys), outdone["key"])[self.doc]
-            is_outdone = (row >= 0) & (self.band >= outdone["band"].to_numpy()[row])
-            np.maximum.at(outdone_reach, self.doc[is_outdone], self.reach[is_outdone])
-        kept = self.is_shared & (self.reach >= horizon)
-        if copies is not None:
-            kept &= ~np.isin(self.keys, copies["key"].to_numpy())[self.doc]
-        at, doc = np.flatnonzero(kept), self.doc[kept]
-        rows = {
-            "place": 2 * self.term_key[at] + is_outdone[at],
-            "key": self.keys[doc],
-            "n_terms": self.sizes[doc].astype(np.int32),
-            "weight": self.weight[at],
-            "reach": self.reach[at],
-            "outdone_reach": outdone_reach[doc],
-        }
-        return at, pa.table(rows)
-
-
-def _visits(postings: pa.Table) -> pa.Table:
-    """Everyone visits a term's even place, and those who are not outdone its odd one too."""
-    place, others = postings["place"].to_numpy(), postings.drop_columns("place")
-    even, odd = (others.append_column("place", pa.array(x)) for x in (place & ~1, place | 1))
-    return pa.concat_tables([even, odd.filter(place % 2 == 0)]).combine_chunks()
-
-
-def _matches(visits: pa.Table, hosts: pa.Table, horizon: float, together=None) -> Iterator[tuple]:
-    """Chunks of the rows of both that are at one place and whose reaches pass the horizon."""
-    place, places = numbered(hosts["place"])
-    reach, guest_reach = hosts["reach"].to_numpy(), visits["reach"].to_numpy()
-    # On this line each place has a stretch to itself, within which its hosts stand by their reach.
-    line = 4.0 * place + reach
-    order = np.argsort(line)
-    line, origin = line[order], 4.0 * positions(visits["place"], places)
-    starts = np.searchsorted(line, origin + horizon / guest_reach - SEARCH_SLACK)
-    for visit, at in _expanded(starts, np.searchsorted(line, origin + 2) - starts, together):
-        passes = guest_reach[visit] * reach[order[at]] >= horizon
-        yield visit[passes], order[at[passes]]
+def _candidates(horizon: float, evidence: float, host: Index, guest: Index) -> Iterator[np.ndarray]:
+    """Chunks of the pairs that gather enough where they meet, numbered by guest and then by host.
+
+    A pair of outdone documents that may have missed a meeting is a candidate in any case.
+    """
+    may_miss = guest.outdone_reach.max() * host.outdone_reach.max() >= horizon
+    for visit, at in _matches(horizon, host, guest):
+        a, b = guest.posted_doc[visit], host.posted_doc[at]
+        gains = guest.posted_weight[visit] * host.posted_weight[at]
+        if may_miss:
+            gains[guest.outdone_reach[a] * host.outdone_reach[b] >= horizon] = np.inf
+        pairs = a * len(host.doc_ids) + b
+        # Pairs that share a slot only overstate their gains, so few are left to sort and none lost.
+        slot = pairs & (SIEVE_SLOTS - 1)
+        left = np.flatnonzero(np.bincount(slot, gains)[slot] >= evidence)
+        left = left[guest.reach[visit[left]] * host.reach[at[left]] >= horizon]
+        if host.block == guest.block:
+            left = left[a[left] < b[left]]
+        pairs, pair = np.unique(pairs[left], return_inverse=True)
+        yield pairs[np.bincount(pair, gains[left]) >= evidence]
+
+
+def _matches(horizon: float, host: Index, guest: Index) -> Iterator[tuple]:
+    """Chunks of the postings of both that are at one place and may pass the horizon.
+
+    Everyone visits a term's even place, and those who are not outdone its odd one too. All the
+    visits of a document are in one chunk.
+    """
+    places, ends, line = host.line
+    guest_places, guest_ends, _ = guest.line
+    own, n_postings = guest_places.to_numpy(), np.diff(guest_ends, prepend=0)
+    even, odd = (positions(pa.array(x), places) for x in (own & ~1, own | 1))
+    place = np.repeat([even, np.where(own % 2, -1, odd)], n_postings, axis=1)
+    visit, place = np.nonzero(place >= 0)[1], place[place >= 0]
+    starts = np.searchsorted(line, 4.0 * place + horizon / guest.reach[visit] - SEARCH_SLACK)
+    sizes = ends[place] - starts
+    order = np.flatnonzero(sizes)
+    order = order[np.argsort(guest.posted_doc[visit[order]])]
+    visit = visit[order]
+    for row, at in _expanded(starts[order], sizes[order], together=guest.posted_doc[visit]):
+        yield visit[row], at
+
+
+def _cosines(short: Index, a: np.ndarray, long: Index, b: np.ndarray, term_in_long) -> np.ndarray:
+    """The exact cosine of each pair, for which the terms of `a` are looked up in `b`."""
+    cosines, order = np.zeros(len(a)), np.argsort(b)
+    for row, at in _expanded(short.starts[a[order]], short.sizes[a[order]]):
+        pair, term = order[row], term_in_long[short.term[at]]
+        sought = b[pair] * len(long.term_keys) + term
+        cell = np.minimum(np.searchsorted(long.present, sought), len(long.present) - 1)
+        hit = np.flatnonzero((long.present[cell] == sought) & (term >= 0))
+        np.add.at(cosines, pair[hit], short.weight[at[hit]] * long.weight[cell[hit]])
+    return cosines
+
+
+def _pooled(chunks: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    """The chunks, joined until they hold enough pairs to be worth verifying together."""
+    waiting, n_pairs = [], 0
+    for chunk in chunks:
+        waiting.append(chunk)
+        n_pairs += len(chunk)
+        if n_pairs >= CHUNK_PAIRS:
+            yield np.concatenate(waiting)
+            waiting, n_pairs = [], 0
+    if n_pairs:
+        yield np.concatenate(waiting)
 
 
 def _expanded(starts: np.ndarray, sizes: np.ndarray, together=None) -> Iterator[tuple]:

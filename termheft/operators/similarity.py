@@ -14,25 +14,29 @@ in their rare terms and have the same counts from some band on. Where only k nei
 a document is *outdone* from a band on if k + 1 others have the same counts there and reach further.
 It can then be a neighbour only by an earlier term, so two outdone documents need not meet.
 
-The vectors lie in blocks of documents that stay on the executors. A posting visits only the blocks
-in which it has a match, and a candidate's shorter document is lent to the block of the longer.
+The vectors lie in blocks of documents, each stored once with its postings. Every two blocks are
+compared in a task that finds their candidates and verifies them on the spot, so postings and
+candidates are never shuffled. Reading and comparing still grow with the square of the blocks.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from termheft.functions.scalars import comparable
 from termheft.operators import meetings
 from termheft.operators.blocks import (
+    BALES,
     PARCELS,
     SLOT_BITS,
     Blocks,
     block_count,
     pack,
+    pairwise,
     routed,
     with_block,
 )
@@ -44,8 +48,6 @@ from termheft.sources.scratch import materialize
 BANDS_PER_DOUBLING = 2
 HORIZON_SHARE = 0.85
 FLOAT_SLACK = 1e-8
-BLOCK_PAIRS = 1 << 21
-BLOCK_LENT_CELLS = 1 << 23
 
 
 def similar_pairs(matrix: TermMatrix, threshold: float = 0.5) -> DataFrame:
@@ -53,11 +55,11 @@ def similar_pairs(matrix: TermMatrix, threshold: float = 0.5) -> DataFrame:
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     space = _VectorSpace.of(matrix)
-    horizon = HORIZON_SHARE * threshold
-    pairs = space.cosines(horizon, threshold - horizon).where(comparable("cosine") >= threshold)
-    pairs = space.named(pairs)
+    pairs = space.pairs_from(threshold)
     if not space.groups.isEmpty():
-        pairs = _pair_up_copies(pairs.unionByName(space.self_pairs()), space)
+        copied = pairs.where("has_copies").drop("has_copies").unionByName(space.self_pairs())
+        single = pairs.where(~F.col("has_copies")).drop("has_copies")
+        pairs = single.unionByName(_pair_up_copies(copied, space))
     return pairs.select(
         F.least("a", "b").alias("doc_a"), F.greatest("a", "b").alias("doc_b"), "cosine"
     )
@@ -72,9 +74,7 @@ def nearest_neighbors(
     if at least `evidence` of its cosine comes from the rarer terms, as it nearly always does.
     """
     space = _VectorSpace.of(matrix, n_rivals=k + 1)
-    ends = [F.struct(F.col(x).alias("a"), F.col(y).alias("b")) for x, y in ("ab", "ba")]
-    pairs = space.named(space.cosines(horizon, evidence))
-    near = best(pairs.select(F.inline(F.array(*ends)), "cosine"), k, ["a"], "cosine", "b")
+    near = space.nearest(k, horizon, evidence)
     if not space.groups.isEmpty():
         near = _share_among_copies(near.drop("rank").unionByName(space.self_pairs()), space, k)
     return near.select(
@@ -124,57 +124,40 @@ class _VectorSpace:
         """The leaders of the groups of copies, each paired with itself."""
         return self.groups.select("leader", "leader", F.lit(1.0)).toDF("a", "b", "cosine")
 
-    def named(self, pairs: DataFrame) -> DataFrame:
-        """Replace the keys in `(a, b, cosine)` by document ids."""
-        for end in ("a", "b"):
-            names = self.docs.select(F.col("key").alias(end), "doc_id")
-            pairs = lookup(pairs, names, [end]).withColumn(end, F.col("doc_id")).drop("doc_id")
-        return pairs
-
-    def cosines(self, horizon: float, evidence: float) -> DataFrame:
-        """`(a, b, cosine)` for the candidates. Each costs as many rows as its shorter document."""
-        with self.blocks.resident():
-            candidates = materialize(self._candidates(horizon, evidence), "candidates")
-            n_waves = self._wave_count(candidates)
-            wave = F.pmod(F.hash("a"), F.lit(n_waves))
-            found = [self._verified(candidates.where(wave == number)) for number in range(n_waves)]
-        return reduce(DataFrame.union, found)
-
-    def _candidates(self, horizon: float, evidence: float) -> DataFrame:
-        """The keys of the pairs that gather enough where they meet, `a` being the shorter.
-
-        A pair of outdone documents that may have missed a meeting is a candidate in any case.
-        """
-        horizon, count = max(horizon - FLOAT_SLACK, 0), self.blocks.count
-        copies = _with_leaders(self.docs, self.groups).where(F.col("doc_id") != F.col("leader"))
-        marks = {"copies": copies.select(_home("key"), "key")}
+    def pairs_from(self, threshold: float) -> DataFrame:
+        """A stored table of `(a, b, cosine, has_copies)` for vectors that reach the threshold."""
+        horizon, wanted = HORIZON_SHARE * threshold, partial(meetings.reaching, threshold)
+        found = self._candidates(horizon, threshold - horizon, wanted)
+        return materialize(found.where(comparable("cosine") >= threshold), "pairs")
+
+    def nearest(self, k: int, horizon: float, evidence: float) -> DataFrame:
+        """A stored table of `(a, b, cosine, rank)` for each vector's `k` best candidates."""
+        ends = [F.struct(F.col(x).alias("a"), F.col(y).alias("b")) for x, y in ("ab", "ba")]
+        found = self._candidates(horizon, evidence, partial(meetings.leading, k))
+        offers = found.select(F.inline(F.array(*ends)), "cosine")
+        return materialize(best(offers, k, ["a"], "cosine", "b"), "near")
+
+    def _candidates(
+        self, horizon: float, evidence: float, wanted: Callable | None = None
+    ) -> DataFrame:
+        """`(a, b, cosine, has_copies)` for the `wanted` pairs that gather enough when they meet."""
+        horizon, id_type = max(horizon - FLOAT_SLACK, 0), self.docs.schema["doc_id"].dataType
+        ends = [StructField(end, id_type) for end in ("a", "b")]
+        schema = StructType([*ends, *StructType.fromDDL("cosine double, has_copies boolean")])
+        compare = partial(meetings.compare, horizon, evidence - FLOAT_SLACK, wanted)
+        return pairwise(self._index(horizon), meetings.Index, compare, schema)
+
+    def _index(self, horizon: float) -> DataFrame:
+        """The stored bales of the blocks in which some document can meet another."""
+        copies = lookup(self.docs, self.groups, ["signature"], uses="n_copies")
+        is_leader = (F.col("doc_id") == F.col("leader")).alias("is_leader")
+        marks = {"copies": copies.select(_home("key"), "key", is_leader)}
         if self.n_rivals:
             schema = _signed(self.docs, "key long, band int, reach double")
             tails = self.blocks.apply(partial(meetings.tails, horizon), schema)
             marks["outdone"] = _outdone_from(materialize(tails, "tails"), self.n_rivals)
-        marks = materialize(pack(**marks), "marks")
-
-        postings = self.blocks.apply(partial(meetings.announce, horizon, count), PARCELS, marks)
-        visits = Blocks(postings, count).stream(partial(meetings.forward, horizon), PARCELS)
-        meet = partial(meetings.meet, horizon, evidence - FLOAT_SLACK)
-        return self.blocks.stream(meet, "a long, b long", visits.union(marks))
-
-    def _wave_count(self, candidates: DataFrame) -> int:
-        """In how many waves the candidates must be verified for each block's to fit in memory."""
-        loans = candidates.groupBy(_home("b"), F.col("a").alias("key")).count()
-        loads = (
-            loans.join(self.docs.select("key", "n_terms"), "key")
-            .groupBy("block")
-            .agg(F.greatest(F.sum("count") / BLOCK_PAIRS, F.sum("n_terms") / BLOCK_LENT_CELLS))
-        )
-        return loads.toDF("block", "load").agg(F.ceil(F.max("load"))).first()[0] or 1
-
-    def _verified(self, candidates: DataFrame) -> DataFrame:
-        requests = candidates.select(_home("a"), "a", _home("b")).toDF("block", "key", "home")
-        lent = self.blocks.stream(meetings.lend, PARCELS, pack(requests=requests.distinct()))
-        sent = lent.union(pack(pairs=candidates.select(_home("b"), "a", "b")))
-        cosines = self.blocks.apply(meetings.verify, "a long, b long, cosine double", sent)
-        return materialize(cosines, "pairs")
+        bales = self.blocks.apply(partial(meetings.index, horizon), BALES, pack(**marks))
+        return materialize(bales, "index")
 
 
 def _home(key: str) -> Column:
@@ -216,7 +199,7 @@ def _share_among_copies(near: DataFrame, space: _VectorSpace, k: int) -> DataFra
     """
     members = materialize(space.members, "members")
     firsts = top_k(members, k + 1, ["leader"], ["doc_id"]).drop("rank").toDF("b", "neighbor")
-    named = lookup(materialize(near, "near"), firsts, ["b"])
+    named = lookup(near, firsts, ["b"])
     offers = best(named, k + 1, ["a"], "cosine", "neighbor").select("a", "neighbor", "cosine")
     offers = materialize(offers.toDF("leader", "b", "cosine"), "offers")
     offered = lookup(members.toDF("leader", "a"), offers, ["leader"])

@@ -4,7 +4,7 @@ from termheft import TermMatrix
 from termheft.operators.similarity import _VectorSpace, nearest_neighbors, similar_pairs
 from tests.brute_force import Corpus
 from tests.odd_tables import prose
-from tests.support import assert_same, documents
+from tests.support import assert_same, documents, settings
 
 # Short texts give cosines of every size. A third of the documents are copies of one of them.
 VARIED = prose(120, length=6)
@@ -57,6 +57,16 @@ def test_near_copies_get_their_exact_neighbors(spark):
     assert_same(found.where("cosine >= 0.4"), expected)
 
 
+def test_copies_and_near_copies_are_found_across_blocks(spark):
+    lines = near_copies(90) + [(f"x-{doc_id}", text) for doc_id, text in LINES]
+    matrix, corpus = TermMatrix.from_lines(documents(spark, *lines)), Corpus(lines)
+    with settings(spark, {"spark.termheft.blockRows": str(matrix.cells.count() // 10)}):
+        pairs, near = similar_pairs(matrix).toArrow(), nearest_neighbors(matrix).toArrow()
+    cosines = corpus.cosines().items()
+    assert_same(pairs, [(a, b, x) for (a, b), x in cosines if a < b and round(x, 9) >= 0.5])
+    assert_same(near, nearest_neighbors(matrix))
+
+
 def test_candidates_grow_in_step_with_a_group_of_near_copies(spark):
     def n_candidates(count: int) -> int:
         matrix = TermMatrix.from_lines(documents(spark, *near_copies(count)))

@@ -35,7 +35,10 @@ def matrix(spark):
 
 @pytest.fixture
 def traffic(spark, tmp_path_factory):
-    """Counts, from an event log, the `rows` that a block of code shuffles and its `listings`."""
+    """Counts, from an event log, the `rows` that a block of code shuffles and its `listings`.
+
+    Its `bytes` are all that it shuffles, spills and writes.
+    """
 
     @contextmanager
     def recorded():
@@ -61,8 +64,12 @@ def traffic(spark, tmp_path_factory):
             log.stop()
         with open(folder / "events", encoding="utf-8") as events:
             for event in map(json.loads, events):
-                written = event.get("Task Metrics", {}).get("Shuffle Write Metrics", {})
+                task = event.get("Task Metrics", {})
+                written = task.get("Shuffle Write Metrics", {})
                 totals["rows"] += written.get("Shuffle Records Written", 0)
+                totals["bytes"] += written.get("Shuffle Bytes Written", 0)
+                totals["bytes"] += task.get("Disk Bytes Spilled", 0)
+                totals["bytes"] += task.get("Output Metrics", {}).get("Bytes Written", 0)
                 description = event.get("Properties", {}).get("spark.job.description", "")
                 totals["listings"] += description.startswith("Listing leaf files")
         assert totals["rows"] > 0
@@ -166,6 +173,38 @@ def test_pairs_are_verified_without_a_row_per_shared_term(matrix, traffic):
     assert_same(found, [(a, b, x) for (a, b), x in cosines if a < b and round(x, 9) >= 0.5])
 
 
+def test_the_search_for_pairs_takes_disk_in_step_with_the_corpus(spark, traffic):
+    def n_bytes(n_docs: int) -> int:
+        # Made-up words, so few that every document has candidates in every block.
+        lines = [
+            (f"d{n:04d}", " ".join(f"w{x}" for x in random.Random(n).sample(range(200), 20)))
+            for n in range(n_docs)
+        ]
+        lines += [(f"near-{doc_id}", f"{text} w0") for doc_id, text in lines[::10]]
+        matrix = TermMatrix.from_lines(documents(spark, *lines))
+        with traffic() as moved:
+            found = similarity.similar_pairs(matrix).toArrow()
+        cosines = Corpus(lines).cosines().items()
+        assert_same(found, [(a, b, x) for (a, b), x in cosines if a < b and round(x, 9) >= 0.5])
+        return moved["bytes"]
+
+    assert n_bytes(1200) < 4 * n_bytes(300)
+
+
+def test_pairs_without_copies_are_not_shuffled(spark, traffic):
+    # Made-up words: 200 near copies that are all related, and two exact copies apart from them.
+    lines = [(f"near{n:03d}", "one two three " * 5 + f"own{n}") for n in range(200)]
+    lines += [("twin", LINES[0][1]), *LINES[:200]]
+    matrix = TermMatrix.from_lines(documents(spark, *lines))
+    with traffic() as moved:
+        found = similarity.similar_pairs(matrix).toArrow()
+    cosines = Corpus(lines).cosines().items()
+    assert_same(found, [(a, b, x) for (a, b), x in cosines if a < b and round(x, 9) >= 0.5])
+    with traffic() as unrelated:
+        assert similarity.similar_pairs(TermMatrix(matrix.cells), 1.0).count() == 1
+    assert moved["rows"] - unrelated["rows"] < len(found) / 10
+
+
 def test_published_vectors_are_weighed_once(matrix, traffic, tmp_path):
     with traffic() as moved:
         vectors = products.publish_vectors(matrix, str(tmp_path))
